@@ -1,0 +1,56 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+
+from repocatalog.functions.sql import columns
+from repocatalog.sources.scratch import checkpoint
+
+TILE_ROWS = 512
+
+_MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate that has one row per join key.
+
+    Adaptive execution splits a hot key over several tasks only if the join shares its partitioning
+    with no aggregate before or after it. The two `coalesce` calls merge nothing; they keep Spark
+    from saving a shuffle of the small summary at the price of sending a whole key to one task.
+    """
+    joined = rows.join(summary.coalesce(_MORE_THAN_ANY_SHUFFLE_HAS), on, how)
+    return joined.coalesce(_MORE_THAN_ANY_SHUFFLE_HAS)
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join on a key that may have many rows on both sides.
+
+    Spark balances joins by their input, but here the output is what grows. The rows of a large key
+    are therefore cut into a grid of tiles, about `tile_rows` on each edge, that run separately.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    sizes = sides.groupBy(key).agg(
+        *columns(
+            left_tiles=f"ceil(count_if(is_left) / {tile_rows})",
+            right_tiles=f"ceil(count_if(NOT is_left) / {tile_rows})",
+        )
+    )
+    grids = checkpoint(sizes.where("left_tiles * right_tiles > 1"))
+    if not grids.n_rows:
+        return left.join(right, key)
+
+    tile = [key, "left_tile", "right_tile"]
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(grids.lookup, key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_tiles, 1)) AS {own}_tile",
+            f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
+        )
+        return placed.repartition(n_partitions, *tile)
+
+    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop(*tile[1:])

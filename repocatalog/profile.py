@@ -1,0 +1,102 @@
+"""Everything that is particular to one repository site: address, markup, labels and wording.
+
+Jobs take a `Site`. To harvest another repository, derive one from the default:
+`dataclasses.replace(DEFAULT_SITE, base_url="https://example.org", handle_prefix="123")`.
+"""
+
+from dataclasses import dataclass
+
+Words = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Labels:
+    """The labels under which item pages show each field, most trusted first."""
+
+    titles: Words = (
+        "DCTERMS.title",
+        "DCTERMS.alternative",
+        "citation_title",
+        "Titill",
+        "Title",
+        "dc.title",
+        "dc_title_alternative",
+    )
+    alternative_titles: Words = ("DCTERMS.alternative", "dc_title_alternative")
+    icelandic_abstracts: Words = ("DCTERMS.abstract", "Útdráttur")
+    english_abstracts: Words = ("Abstract", "dc.description.abstract")
+    descriptions: Words = ("DCTERMS.description",)
+    degrees: Words = ("Námsstig", "Degree", "dc.description.degree")
+    types: Words = ("DCTERMS.type", "Type", "dc.type")
+    sponsors: Words = ("Styrktaraðili", "Sponsor")
+    notes: Words = ("Athugasemdir", "Athugasemd", "Notes", "Note")
+    related_urls: Words = ("Tengd vefslóð", "Related URL", "DCTERMS.relation")
+    pdf_urls: Words = ("citation_pdf_url", "PDF", "Bitstream")
+    subjects: Words = ("DCTERMS.subject", "citation_keywords", "Efnisorð", "dc.subject")
+    authors: Words = (
+        "DCTERMS.creator",
+        "citation_author",
+        "Höfundur",
+        "Höfundar",
+        "Author",
+        "dc.contributor.author",
+    )
+    advisors: Words = ("Leiðbeinandi", "Leiðbeinendur", "Advisor", "dc.contributor.advisor")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where things stand in the markup. Selectors are `tag`, `.class` or `tag.class`."""
+
+    field_block: str = "div.attr"
+    field_label: str = ".attrLabel"
+    field_content: str = ".attrContent"
+    trail: str = "span.trail"
+    file_table: str = "table.t-data-grid"
+    file_label_header: str = "t4"
+    file_type_header: str = "t5"
+
+
+@dataclass(frozen=True)
+class Wording:
+    """The words and patterns that the record rules look for. Words are in lower case."""
+
+    next_link_texts: Words = ("next", "naesta", "næsta", ">")
+    icelandic_letters: str = "áðéíóúýþæö"
+    abstract_prefixes: Words = ("íslenskt ágrip", "ágrip")
+    note_prefixes: Words = ("athugasemd", "athugsemd")
+    note_phrases: Words = ("ritgerðin er lokuð", "vantar forsíðu", "closed")
+    ignored_keywords: Words = ("thesis",)
+    # File labels that mark the full text, best first.
+    full_text_labels: Words = ("heildartexti", "meginmál")
+    # Degree levels and the substrings that reveal them; the first level that fits wins.
+    degree_cues: tuple[tuple[str, Words], ...] = (
+        ("phd", ("doktor", "phd")),
+        ("master", ("meist", "master", "msc")),
+        ("bachelor", ("bachelor", "b.sc", "bsc")),
+    )
+    # One person within a longer value: a name with life years, or "Last, First".
+    person_pattern: str = "[A-Za-zÁ-ÖÞáðéíóúýþæö][^,0-9]{2,}[0-9]{4}-([0-9]{4})?|[^,]+,[^,]+"
+
+
+@dataclass(frozen=True)
+class Site:
+    """One repository site."""
+
+    base_url: str = "https://repo.test"
+    handle_prefix: str = "99901"
+    results_per_page: int = 25
+    labels: Labels = Labels()
+    layout: Layout = Layout()
+    wording: Wording = Wording()
+
+    @property
+    def home_url(self) -> str:
+        """The base URL with exactly one trailing slash; links are resolved against it."""
+        return self.base_url.rstrip("/") + "/"
+
+
+DEFAULT_SITE = Site()
+
+# The years of acceptance that a sweep covers unless it is given others.
+SWEEP_YEARS = range(2010, 2027)

@@ -1,0 +1,42 @@
+"""Starting Spark, running jobs side by side, and getting code to the tasks."""
+
+import sys
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# No result depends on these settings; they suit the work.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark delete the checkpoints of finished iterations.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column operation multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, overridden by the given ones."""
+    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the plan, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

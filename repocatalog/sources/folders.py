@@ -1,0 +1,55 @@
+"""Small files and folders on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(self.location)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def absolute_location(self) -> str:
+        """The location with its scheme, independent of any working directory."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    @property
+    def uri(self) -> str:
+        """The absolute location with special characters escaped, for libraries other than Spark."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder. Raises `FileExistsError` rather than mix with what is there."""
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(self._path)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file of that name."""
+        return self._file_system.exists(self._to_path(self._path, name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._to_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if it is there."""
+        draft = self._to_path(self._path, f"draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._file_system.rename(draft, self._to_path(self._path, name)):
+            self._file_system.delete(draft, False)
+            raise FileExistsError(f"{self.location}/{name}")

@@ -1,0 +1,93 @@
+"""Intermediate results that survive the loss of executors.
+
+Everything goes below the shared folder that the cluster names in `spark.checkpoint.dir`.
+"""
+
+import re
+import tempfile
+import threading
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from repocatalog.functions.sql import Sql, columns
+
+# At eight bytes each, the numbers in a broadcast checkpoint take at most 16 MB.
+MAX_BROADCAST_NUMBERS = 2_000_000
+
+_root_lock = threading.Lock()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder below `spark.checkpoint.dir`.
+
+    Without that setting a local session gets a temporary folder. A cluster does not, because its
+    executors could not see it.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    with _root_lock:
+        current = context.getCheckpointDir()
+        if configured and not (current and _lies_below(current, configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="repocatalog-"))
+        return context.getCheckpointDir()
+
+
+def _lies_below(location: str, folder: str) -> bool:
+    without_scheme = re.sub(r"^\w+:/+|^\./", "", folder).rstrip("/")
+    return location.rpartition("/")[0].endswith(without_scheme)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A location in scratch space that nothing has used yet."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_counted(rows: DataFrame, location: str) -> int:
+    """Write rows as Parquet to a location that must not exist, and return their number."""
+    observation = Observation()
+    rows.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(location)
+    return observation.get["n_rows"]
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute wide rows once, as a Parquet table, so that each reader scans only its columns."""
+    spark = rows.sparkSession
+    location = new_folder(spark, purpose)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """Rows whose lineage has been cut, and what was measured while they were written."""
+
+    rows: DataFrame
+    n_rows: int
+    measures: dict[str, Any]
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as a side of a join: broadcast if they are provably small, else shuffled."""
+        fields = self.rows.schema.fields
+        fixed_width = all(isinstance(field.dataType, NumericType) for field in fields)
+        if fixed_width and self.n_rows * len(fields) <= MAX_BROADCAST_NUMBERS:
+            return F.broadcast(self.rows)
+        return self.rows
+
+
+def checkpoint(rows: DataFrame, **measures: Sql) -> Checkpoint:
+    """Cut the lineage of narrow rows. `measures` are aggregates taken in the same pass."""
+    scratch_root(rows.sparkSession)
+    observation = Observation()
+    saved = rows.observe(observation, *columns(n_rows="count(*)", **measures)).checkpoint()
+    measured = observation.get
+    return Checkpoint(saved, measured.pop("n_rows"), measured)
