@@ -27,12 +27,13 @@ ship_with_tasks(__name__)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Every branch may end at the end of the page, so a page that was cut off is read in linear time.
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
       | (script|style)(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</\1\s*>|\Z)
-      | (/?[a-z]{_TAG_REST})(?:>|\Z)
+      | (/?[a-z]{_TAG_REST})>
+      | [a-z].*
       | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -11,8 +11,8 @@ Sql = str
 
 
 def quote(value: str) -> Sql:
-    """A string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal. `${` is escaped too, or Spark would substitute a setting for it."""
+    escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
     return f"'{escaped}'"
 
 

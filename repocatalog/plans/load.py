@@ -180,11 +180,19 @@ def _prepare_work_list(
     return prepare_load(
         change,
         items.where("source != 'missing'"),
-        missing=partial(change.overwrite, MISSING_PAGES, items.where("source = 'missing'")),
+        missing=partial(_list_missing, change, items),
         cache=partial(_fill_cache, cache, uncached),
     )
 
 
+def _list_missing(change: Change, items: DataFrame) -> int:
+    """Bring `missing_pages` up to date, and count the items of this run that are on it."""
+    listed, missing = change.read(MISSING_PAGES), items.where("source = 'missing'")
+    found = listed.join(items.where("source != 'missing'"), "thesis_id", "left_semi")
+    change.replace(MISSING_PAGES, found, missing.join(listed, "thesis_id", "left_anti"))
+    return missing.count()
+
+
 def _fill_cache(cache: Snapshot, pages: DataFrame) -> int:
     """The cache may get ahead of the catalog: a restart then reads the same pages from it."""
     change = cache.begin()

@@ -25,8 +25,8 @@ REJECTED_LISTINGS = Table(
     "rejected_listings",
     "page_id bigint, row_pos int, date_text string, title string, authors string, item_url string",
 )
-# The items for which the last load found no page.
-MISSING_PAGES = Table("missing_pages", "thesis_id bigint, item_url string")
+# Items that a load wanted but found no page for, until a later load finds one.
+MISSING_PAGES = Table("missing_pages", "thesis_id bigint, item_url string", key="thesis_id")
 
 
 def open_catalog(spark: SparkSession, folder: str) -> Snapshot:
