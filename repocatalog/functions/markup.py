@@ -1,7 +1,7 @@
-"""The one step that reads HTML: a page becomes a flat list of the elements a job asks for.
+"""The one step that reads HTML: a page becomes nested lists of the elements a job asks for.
 
 Spark cannot match unbalanced tags, so this helper does that inside the tasks, over Arrow batches.
-It knows nothing of the site. What the elements mean is decided by Spark expressions over the list.
+It knows nothing of the site. What the elements mean is decided by Spark expressions over the lists.
 
 Markup nests as written: no element is implied or closed by a start tag, and an end tag closes
 everything up to its nearest open match. Comments, scripts and styles hold neither elements nor
@@ -9,147 +9,152 @@ text.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections.abc import Mapping
+from functools import cache
 from html import unescape
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from repocatalog.functions.sql import Sql, quote
 from repocatalog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_PAGES_AT_A_TIME = 256
+_VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-# Every branch may end at the end of the page, so a page that was cut off is read in linear time.
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+# No branch backtracks, and a tag that the page's end cuts off is dropped: time stays linear.
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
+_SCRIPT, _STYLE = (
+    rf"(?i:{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}\s*>|\Z))" for name in ("script", "style")
+)
 _MARKUP = re.compile(
-    rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (script|style)(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</\1\s*>|\Z)
-      | (/?[a-z]{_TAG_REST})>
-      | [a-z].*
-      | [!?/][^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"<(?:(?=[sS])(?:{_SCRIPT}|{_STYLE})|(/?[a-zA-Z]{_TAG_REST})>|[a-zA-Z].*"
+    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL,
 )
-_TAG_NAME = re.compile(r"(/?)([^\s/]+)")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s="']*/\Z""")
+_TAG_NAME = re.compile(r"/?([^\s/]*)")
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?:.*[\s"'])?+[^=]*/""", re.DOTALL)
 # In an attribute `&copy=1` is a query parameter, not an entity that lacks its semicolon.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|\w++(?!=))")
 
 
-class Pick(NamedTuple):
-    """Elements that a job wants, and what it wants to know about them.
+class Pick:
+    """Elements that a job wants, in document order, and what it wants to know about each.
 
-    `selectors` holds alternatives separated by spaces, each `tag`, `.class` or `tag.class`.
+    `selectors` holds alternatives separated by spaces, each `tag`, `.class` or `tag.class`. A fact
+    is `text` (cleaned; null if blank), `position` (rising through the page), `parent` (the parent's
+    position) or the name of an attribute. `within` picks among each element's descendants.
     """
 
-    kind: str
-    selectors: str
-    text: bool = False
-    attributes: tuple[str, ...] = ()
+    def __init__(self, selectors: str, *facts: str, **within: "Pick"):
+        self.selectors = tuple(selector.partition(".")[::2] for selector in selectors.split())
+        self.facts, self.within = facts, within
 
 
-def outline(html: str, picks: Sequence[Pick]) -> Column:
-    """The picked elements of the page in column `html`, in document order.
+def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
+    """A struct with one list per pick for the page in column `html`. A null page has no elements."""
 
-    Each has its pick's `kind`, a `parent` that is equal among siblings, the index `first` and the
-    number `size` of its descendants in the same list, its cleaned `text`, and one field for each
-    attribute asked for. A null page has no elements.
-    """
-    names = list(dict.fromkeys(name for pick in picks for name in pick.attributes))
-    fields = [("kind", "string"), ("parent", "int"), ("first", "int"), ("size", "int")]
-    fields += [(name, "string") for name in ["text", *names]]
-    arrow_types = {"string": pa.string(), "int": pa.int32()}
-    arrow_type = pa.list_(pa.struct([(name, arrow_types[kind]) for name, kind in fields]))
-    wanted = [
-        (*selector.partition(".")[::2], pick)
-        for pick in dict.fromkeys(picks)
-        for selector in pick.selectors.split()
-    ]
-
-    def outline_pages(pages: pa.Array) -> pa.Array:
-        read_tag = cache(partial(_read_tag, wanted, names))
+    def read_pages(pages: pa.Array) -> pa.Array:
         distinct = pages.fill_null("").dictionary_encode()
-        outlines = [_outline_page(page, read_tag) for page in distinct.dictionary.to_pylist()]
-        return pa.array(outlines, arrow_type).take(distinct.indices)
+        starts = range(0, max(len(distinct.dictionary), 1), _PAGES_AT_A_TIME)
+        groups = (distinct.dictionary.slice(start, _PAGES_AT_A_TIME) for start in starts)
+        found = [_Tags(group.to_pylist()).per_page(picks) for group in groups]
+        return pa.concat_arrays(found).take(distinct.indices)
 
-    spark_type = f"array<struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields)}>>"
+    result_type = from_arrow_type(_Tags([]).per_page(picks).type)
     # The function is pure. Declaring otherwise keeps Spark from copying it into later filters.
-    return F.arrow_udf(outline_pages, spark_type).asNondeterministic()(html)
-
-
-def of_kind(elements: Sql, kind: str) -> Sql:
-    """The elements of one kind in a list."""
-    return f"filter({elements}, element -> element.kind = {quote(kind)})"
-
-
-def inside(element: Sql, kind: str) -> Sql:
-    """An element's descendants of one kind. The page's outline must be in column `elements`."""
-    slots = f"array_repeat({element}.first, coalesce({element}.size, 0))"
-    return of_kind(f"transform({slots}, (start, step) -> elements[start + step])", kind)
-
-
-def inside_any(containers: Sql, kind: str) -> Sql:
-    """The elements of one kind within any of the containers, each once."""
-    found = f"transform({containers}, container -> {inside('container', kind)})"
-    return f"array_distinct(flatten({found}))"
-
-
-def _read_tag(wanted: list[tuple[str, str, Pick]], names: list[str], source: str) -> tuple:
-    """A tag's name, whether it opens and whether it closes an element, and the picks it meets."""
-    head = _TAG_NAME.match(source)
-    name = head[2].lower()
-    if head[1]:
-        return name, False, True, ()
-    attributes = {
-        key.lower(): _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
-        for key, *value in _ATTRIBUTE.findall(source, head.end())
-    }
-    classes = ["", *attributes.get("class", "").split()]
-    met = {
-        pick: [attributes.get(key) if key in pick.attributes else None for key in names]
-        for tag, css_class, pick in wanted
-        if tag in ("", name) and css_class in classes
-    }
-    closes = name in _VOID_TAGS or (source[-1] == "/" and bool(_SELF_CLOSING.search(source)))
-    return name, True, closes, tuple(met.items())
-
-
-def _outline_page(page: str, read_tag: Callable[[str], tuple]) -> list[tuple]:
-    pieces = _MARKUP.split(page)
-    texts, tags = pieces[0::3], pieces[2::3]
-    elements: list = []
-    open_elements = [("", 0, 0, ())]
-    n_open: dict[str, int] = defaultdict(int)
-
-    def close_innermost(end: int) -> str:
-        name, start, first, met = open_elements.pop()
-        n_open[name] -= 1
-        for slot, (pick, values) in enumerate(met, first - len(met)):
-            text = pick.text and " ".join(unescape(" ".join(texts[start:end])).split())
-            parent, size = open_elements[-1][1], len(elements) - first
-            elements[slot] = (pick.kind, parent, first, size, text or None, *values)
-        return name
-
-    for position, source in enumerate(tags, 1):
-        if source is None:
-            continue
-        name, opens, closes, met = read_tag(source)
-        if opens:
-            elements += met
-            open_elements.append((name, position, len(elements), met))
-            n_open[name] += 1
-        if closes and n_open[name]:
-            while close_innermost(position) != name:
-                pass
-    while len(open_elements) > 1:
-        close_innermost(len(texts))
-    return elements
+    return F.arrow_udf(read_pages, result_type).asNondeterministic()(html)
+
+
+class _Tags:
+    """The tags of some pages in one sequence. `texts[n]` follows tag `n`; a blank tag opens a page."""
+
+    def __init__(self, pages: list[str]):
+        tags, self.texts, bounds = [], [], [0]
+        for page in pages:
+            pieces = _MARKUP.split(page)
+            tags += ["", *pieces[1::2]]
+            self.texts += pieces[0::2]
+            bounds.append(len(tags))
+        distinct = pa.array(tags, pa.string()).fill_null("").dictionary_encode()
+        self.sources, self.codes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+        self.names = [_TAG_NAME.match(source)[1].lower() for source in self.sources]
+        self.attributes = cache(_attributes)
+        self.roots = np.array(bounds[:-1], int)
+        self.ends, self.parents = self._nest(bounds)
+
+    def _nest(self, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """For each start tag, where its element ends and where its parent starts."""
+        roles = list(map(_role, self.names, self.sources))
+        codes = self.codes.tolist()
+        ends, parents = [0] * len(codes), [0] * len(codes)
+        for root, end in zip(bounds, bounds[1:]):
+            path, open_at = [root], {}
+            for position in range(root + 1, end):
+                name, opens, closes = roles[codes[position]]
+                if opens:
+                    parents[position] = path[-1]
+                    path.append(position)
+                    open_at.setdefault(name, []).append(position)
+                if closes and (candidates := open_at.get(name)):
+                    match = candidates[-1]
+                    while path[-1] >= match:
+                        ends[open_at[self.names[codes[path.pop()]]].pop()] = position
+            for position in path:
+                ends[position] = end
+        return np.array(ends, int), np.array(parents, int)
+
+    def per_page(self, picks: Mapping[str, Pick]) -> pa.StructArray:
+        return self._describe(self.roots, Pick("", **picks))
+
+    def _describe(self, elements: np.ndarray, pick: Pick) -> pa.StructArray:
+        fields = {fact: self._fact(elements, fact) for fact in pick.facts}
+        fields |= {name: self._inside(elements, inner) for name, inner in pick.within.items()}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def _inside(self, containers: np.ndarray, pick: Pick) -> pa.ListArray:
+        fits = np.zeros(len(self.sources), bool)
+        for tag, css_class in pick.selectors:
+            for code, (name, source) in enumerate(zip(self.names, self.sources)):
+                if tag in ("", name) and css_class in source and source[0] != "/":
+                    classes = self.attributes(source).get("class", "").split() if css_class else [""]
+                    fits[code] |= css_class in classes
+        found = np.flatnonzero(fits[self.codes])
+        first = np.searchsorted(found, containers, "right")
+        counts = np.maximum(np.searchsorted(found, self.ends[containers]) - first, 0)
+        offsets = np.append(0, np.cumsum(counts))
+        elements = found[np.repeat(first - offsets[:-1], counts) + np.arange(offsets[-1])]
+        return pa.ListArray.from_arrays(offsets, self._describe(elements, pick))
+
+    def _fact(self, elements: np.ndarray, fact: str) -> pa.Array:
+        if fact in ("position", "parent"):
+            return pa.array(elements if fact == "position" else self.parents[elements])
+        if fact == "text":
+            spans = zip(elements.tolist(), self.ends[elements].tolist())
+            raw = [" ".join(self.texts[start:end]) for start, end in spans]
+            return pa.array([" ".join(unescape(text).split()) or None for text in raw], pa.string())
+        sources = (self.sources[code] for code in self.codes[elements].tolist())
+        return pa.array([self.attributes(source).get(fact) for source in sources], pa.string())
+
+
+def _role(name: str, source: str) -> tuple[str, bool, bool]:
+    """A tag's name, whether it opens an element, and whether it closes one."""
+    if not source or source[0] == "/":
+        return name, False, True
+    is_empty = name in _VOID_TAGS or (source[-1] == "/" and bool(_SELF_CLOSING.fullmatch(source)))
+    return name, True, is_empty
+
+
+def _attributes(source: str) -> dict[str, str]:
+    attributes = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source)[1:]:
+        value = double_quoted or single_quoted or bare
+        if "&" in value:
+            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+        attributes[name.lower()] = value
+    return attributes

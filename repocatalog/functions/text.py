@@ -3,9 +3,13 @@
 from repocatalog.functions.sql import Sql, let, matches, quote
 
 # Unicode white space, the no-break space and U+001C to U+001F included.
-WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+WHITESPACE_RUN = r"(?U:[\s\x1c-\x1f]+)"
+# Any run but a single plain space. Leaving those alone makes cleaning prose several times faster.
+_UNTIDY_RUN = r"(?U)[\s\x1c-\x1f](?:[\s\x1c-\x1f]+|(?<! ))"
 _WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# Most texts are Latin-1 without `µ` and `ß`, and need no more than lower-casing.
+_FOLDS_TO_LOWER_CASE = r"^[\x00-\xb4\xb6-\xde\xe0-\xff]*+\z"
 # Final sigma and the Cherokee letters are the only ones that do not fold to their lower case.
 _CHEROKEE = "".join(map(chr, range(0x13A0, 0x13F6)))
 _UNFOLDED, _FOLDED = "ς" + _CHEROKEE.lower(), "σ" + _CHEROKEE
@@ -19,9 +23,14 @@ def trimmed(text: Sql) -> Sql:
     return f"btrim({text}, {quote(_WHITESPACE)})"
 
 
+def squeezed(text: Sql) -> Sql:
+    """The text trimmed, with each run of white space made one space."""
+    return f"trim(regexp_replace({text}, {quote(_UNTIDY_RUN)}, ' '))"
+
+
 def cleaned(text: Sql) -> Sql:
-    """The text trimmed, with each run of white space made one space; null if nothing is left."""
-    return f"nullif(trim(regexp_replace({text}, {quote(WHITESPACE_RUN)}, ' ')), '')"
+    """The text squeezed; null if nothing is left."""
+    return f"nullif({squeezed(text)}, '')"
 
 
 def folded(text: Sql) -> Sql:
@@ -31,7 +40,8 @@ def folded(text: Sql) -> Sql:
     so that letter travels as a capital `ẞ`, which no lower-cased text contains.
     """
     expanded = f"replace(upper(replace(lower({text}), 'ı', 'ẞ')), 'ẞ', 'ı')"
-    return f"translate(lower({expanded}), {quote(_UNFOLDED)}, {quote(_FOLDED)})"
+    in_full = f"translate(lower({expanded}), {quote(_UNFOLDED)}, {quote(_FOLDED)})"
+    return f"if({matches(text, _FOLDS_TO_LOWER_CASE)}, lower({text}), {in_full})"
 
 
 def match_key(text: Sql) -> Sql:
@@ -58,7 +68,7 @@ def parsed_date(text: Sql) -> Sql:
 
 def cleaned_values(values: Sql) -> Sql:
     """Each value of a list cleaned, blanks dropped."""
-    return f"array_compact(transform({values}, raw -> {cleaned('raw')}))"
+    return f"filter(transform({values}, raw -> {squeezed('raw')}), tidy -> tidy != '')"
 
 
 def distinct_values(values: Sql) -> Sql:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions import names
-from repocatalog.functions.sql import array_of, let, named, struct
+from repocatalog.functions.sql import array_of, let, named
 from repocatalog.functions.text import first_value, joined_values
 from repocatalog.operators import page_parts
 from repocatalog.operators.captures import once_per_capture
@@ -60,23 +60,19 @@ def flag_person_candidates(pairs: DataFrame) -> DataFrame:
 
 def with_field_values(pages: DataFrame, fields: Mapping[str, Words]) -> DataFrame:
     """Add one list per field to pages with `pairs`: the values of its labels, label by label."""
-    keyed = struct(key="lower(pair.label)", label="pair.label", value="pair.value")
-    label_values = let(
-        "same",
-        "filter(keyed, pair -> pair.key = wanted)",
-        let(
-            "spelling",
-            "try_element_at(array_distinct(same.label), -1)",
-            "filter(same, pair -> pair.label = spelling).value",
-        ),
-    )
-    label_lists = ", ".join(array_of(map(str.lower, labels)) for labels in fields.values())
-    values = let(
-        "keyed",
-        f"transform(pairs, pair -> {keyed})",
-        f"""transform(array({label_lists}), labels ->
-            flatten(transform(array_intersect(labels, keyed.key), wanted -> {label_values})))""",
+    # With the spelling that starts last in front, a key's first occurrence is the one that counts.
+    spellings = "reverse(array_distinct(labelled.label))"
+    under_key = let(
+        "spelling",
+        "spellings[array_position(keys, key) - 1]",
+        "filter(labelled, pair -> pair.label = spelling).value",
     )
+    under_keys = f"transform(filter(wanted, key -> array_contains(keys, key)), key -> {under_key})"
+    key_lists = ", ".join(array_of(map(str.lower, labels)) for labels in fields.values())
+    values = f"transform(array({key_lists}), wanted -> flatten({under_keys}))"
+    values = let("keys", "transform(spellings, label -> lower(label))", values)
+    values = let("labelled", "pairs", let("spellings", spellings, values))
+
     lists = {name: f"field_values[{index}]" for index, name in enumerate(fields)}
     with_values = pages.selectExpr("*", *named(field_values=values))
     return with_values.selectExpr("* EXCEPT (field_values)", *named(**lists))

@@ -1,7 +1,7 @@
-"""The parts of result pages and item pages, described over a page's outline.
+"""The parts of result pages and item pages.
 
-A `Part` names the elements it needs and the expression that reads them. `read_parts` serves any
-number of parts with one pass over the HTML.
+A `Part` names the elements it needs and the expression that reads them from the struct `page`.
+`read_parts` serves any number of parts with one pass over the HTML.
 """
 
 from typing import NamedTuple
@@ -9,60 +9,48 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from repocatalog.functions import urls
-from repocatalog.functions.markup import Pick, inside, inside_any, of_kind, outline
+from repocatalog.functions.markup import Pick, pick_elements
 from repocatalog.functions.sql import Sql, any_of, array_of, let, matches, named, struct
-from repocatalog.functions.text import cleaned, first_value, parsed_date
+from repocatalog.functions.text import first_value, parsed_date, squeezed
 from repocatalog.profile import Site
 
-_ROW = Pick("row", "tr")
-_CELL = Pick("cell", "th td", text=True)
-_LINK = Pick("link", "a", text=True, attributes=("href", "rel"))
-
 
 class Part(NamedTuple):
     """Something to read from a page."""
 
-    picks: tuple[Pick, ...]
+    picks: dict[str, Pick]
     value: Sql
 
 
 def read_parts(pages: DataFrame, **parts: Part) -> DataFrame:
     """Add one column per part to a table of pages."""
-    picks = [pick for part in parts.values() for pick in part.picks]
+    picks = {name: pick for part in parts.values() for name, pick in part.picks.items()}
     values = {name: part.value for name, part in parts.items()}
-    outlined = pages.withColumn("elements", outline("html", picks))
-    return outlined.selectExpr("* EXCEPT (elements)", *named(**values))
-
-
-def _all(kind: str) -> Sql:
-    return of_kind("elements", kind)
-
-
-def _with_href(anchors: Sql) -> Sql:
-    return f"filter({anchors}, anchor -> anchor.href IS NOT NULL)"
+    picked = pages.withColumn("page", pick_elements("html", picks))
+    return picked.selectExpr("* EXCEPT (page)", *named(**values))
 
 
 def hrefs() -> Part:
     """The href of every link, as written."""
-    return Part((_LINK,), f"{_with_href(_all('link'))}.href")
+    return Part({"anchors": Pick("a", "href")}, "array_compact(page.anchors.href)")
 
 
 def next_url(site: Site) -> Part:
     """Where the link to the next result page leads. A link's text counts before its `rel`."""
-    reads_next = f"array_contains({array_of(site.wording.next_link_texts)}, lower(link.text))"
-    by_text = first_value(f"filter({_with_href(_all('link'))}, link -> {reads_next}).href")
-    by_rel = first_value(f"filter({_all('link')}, link -> contains(link.rel, 'next')).href")
+    reads_next = f"array_contains({array_of(site.wording.next_link_texts)}, lower(a.text))"
+    by_text = first_value(f"filter(page.links, a -> a.href IS NOT NULL AND {reads_next}).href")
+    by_rel = first_value("filter(page.links, a -> contains(a.rel, 'next')).href")
     href = f"coalesce({by_text}, nullif({by_rel}, ''))"
-    return Part((_LINK,), let("href", href, urls.absolute_url("href", site)))
+    picks = {"links": Pick("a", "text", "href", "rel")}
+    return Part(picks, let("href", href, urls.absolute_url("href", site)))
 
 
 def result_rows(site: Site) -> Part:
     """The listed theses: table rows with three or more cells whose first link is to a handle."""
-    row_content = struct(
-        cells=f"{inside('tr', 'cell')}.text", link=first_value(_with_href(inside("tr", "link")))
-    )
-    results = f"""filter(transform({_all("row")}, tr -> {row_content}),
-                         tr -> size(tr.cells) >= 3 AND contains(tr.link.href, '/handle/'))"""
+    picks = {"listed": Pick("tr", cells=Pick("th td", "text"), links=Pick("a", "text", "href"))}
+    link = first_value("filter(tr.links, a -> a.href IS NOT NULL)")
+    rows = f"transform(page.listed, tr -> {struct(cells='tr.cells.text', link=link)})"
+    results = f"filter({rows}, tr -> size(tr.cells) >= 3 AND contains(tr.link.href, '/handle/'))"
     listing = struct(
         id=urls.listed_item_id("address"),
         date_text="result.cells[0]",
@@ -72,7 +60,7 @@ def result_rows(site: Site) -> Part:
         item_url="address",
     )
     typed = let("address", urls.absolute_url("result.link.href", site), listing)
-    return Part((_ROW, _CELL, _LINK), f"transform({results}, result -> {typed})")
+    return Part(picks, f"transform({results}, result -> {typed})")
 
 
 def _shown_pairs(source: int, candidates: Sql) -> Sql:
@@ -84,99 +72,90 @@ def _shown_pairs(source: int, candidates: Sql) -> Sql:
 
 def table_pairs() -> Part:
     """Source 0: the first two cells of every table row."""
-    candidates = f"transform({_all('row')}, tr -> {inside('tr', 'cell')}.text)"
-    return Part((_ROW, _CELL), _shown_pairs(0, candidates))
+    picks = {"rows": Pick("tr", cells=Pick("th td", "text"))}
+    return Part(picks, _shown_pairs(0, "transform(page.rows, tr -> tr.cells.text)"))
 
 
 def definition_pairs() -> Part:
     """Source 1: every `dt` with the next `dd` among its siblings."""
-    picks = (Pick("term", "dt", text=True), Pick("definition", "dd", text=True))
+    facts = ("parent", "position", "text")
+    picks = {"terms": Pick("dt", *facts), "definitions": Pick("dd", *facts)}
     # With siblings sorted together, the number of definitions that stand before a term is the
     # index of the next one. That takes a sort, where a search per term would be quadratic.
-    place = struct(parent="entry.parent", pos="entry.first", kind="entry.kind", text="entry.text")
-    entries = f"concat({_all('term')}, {_all('definition')})"
-    terms = """filter(transform(siblings, (entry, rank) -> struct(entry AS entry, rank AS rank)),
-                      term -> term.entry.kind = 'term')"""
+    siblings = """sort_array(concat(
+        transform(page.terms, dt -> struct(dt AS element, true AS is_term)),
+        transform(page.definitions, dd -> struct(dd AS element, false AS is_term))))"""
+    ranked = f"if(sibling.is_term, {struct(dt='sibling.element', rank='rank')}, NULL)"
+    terms = f"array_compact(transform({siblings}, (sibling, rank) -> {ranked}))"
     texts = let(
-        "following",
+        "dd",
         "get(definitions, term.rank - terms_before)",
-        "array(term.entry.text, if(following.parent = term.entry.parent, following.text, NULL))",
+        "array(term.dt.text, if(dd.parent = term.dt.parent, dd.text, NULL))",
     )
-    matched = struct(pos="term.entry.pos", texts=texts)
+    matched = struct(position="term.dt.position", texts=texts)
     candidates = let(
-        "siblings",
-        f"sort_array(transform({entries}, entry -> {place}))",
-        let(
-            "definitions",
-            of_kind("siblings", "definition"),
-            f"sort_array(transform({terms}, (term, terms_before) -> {matched})).texts",
-        ),
+        "definitions",
+        "sort_array(page.definitions)",
+        f"sort_array(transform({terms}, (term, terms_before) -> {matched})).texts",
     )
     return Part(picks, _shown_pairs(1, candidates))
 
 
 def meta_pairs() -> Part:
-    """Source 2: the name or property of every `meta` tag with its content."""
-    pick = Pick("meta", "meta", attributes=("name", "property", "content"))
-    label = "if(tag.name != '', tag.name, tag.property)"
-    pair = struct(source="2", label=label, value=f"coalesce({cleaned('tag.content')}, tag.content)")
-    complete = f"filter({_all('meta')}, tag -> {label} != '' AND tag.content != '')"
-    return Part((pick,), f"transform({complete}, tag -> {pair})")
+    """Source 2: the name or property of every `meta` tag with its content, even a blank one."""
+    picks = {"metas": Pick("meta", "name", "property", "content")}
+    label = "if(meta.name != '', meta.name, meta.property)"
+    value = let("tidy", squeezed("meta.content"), "if(tidy = '', meta.content, tidy)")
+    complete = f"filter(page.metas, meta -> {label} != '' AND meta.content != '')"
+    pair = struct(source="2", label=label, value=value)
+    return Part(picks, f"transform({complete}, meta -> {pair})")
 
 
 def attribute_pairs(site: Site) -> Part:
     """Source 3: the label of every field block with each list item, or else all, of its content."""
-    picks = (
-        Pick("block", site.layout.field_block),
-        Pick("label", site.layout.field_label, text=True),
-        Pick("body", site.layout.field_content, text=True),
-        Pick("item", "li", text=True),
-    )
-    shown = let("items", inside("body", "item"), "if(size(items) > 0, items, array(body))")
-    per_block = let(
-        "label",
-        first_value(inside("block", "label")),
-        let(
-            "body",
-            first_value(inside("block", "body")),
-            f"transform({shown}, shown -> array(label.text, shown.text))",
-        ),
+    blocks = Pick(
+        site.layout.field_block,
+        labels=Pick(site.layout.field_label, "text"),
+        bodies=Pick(site.layout.field_content, "text", items=Pick("li", "text")),
     )
-    candidates = f"flatten(transform({_all('block')}, block -> {per_block}))"
-    return Part(picks, _shown_pairs(3, candidates))
+    label, body = first_value("block.labels"), first_value("block.bodies")
+    shown = f"if(size({body}.items) > 0, {body}.items.text, array({body}.text))"
+    per_block = f"transform({shown}, shown -> array({label}.text, shown))"
+    candidates = f"flatten(transform(page.blocks, block -> {per_block}))"
+    return Part({"blocks": blocks}, _shown_pairs(3, candidates))
 
 
 def pairs(site: Site) -> Part:
     """Every `(source, label, value)` of an item page, by source and then in document order."""
     sources = (table_pairs(), definition_pairs(), meta_pairs(), attribute_pairs(site))
-    picks = tuple(pick for source in sources for pick in source.picks)
+    picks = {name: pick for source in sources for name, pick in source.picks.items()}
     return Part(picks, f"concat({', '.join(source.value for source in sources)})")
 
 
+def _in_any(lists: Sql) -> Sql:
+    """Elements of containers that may be nested, each once. They must have a `position`."""
+    return f"if(size({lists}) = 1, {lists}[0], array_distinct(flatten({lists})))"
+
+
 def trail(site: Site) -> Part:
     """The texts of the breadcrumb links, blanks skipped."""
-    crumbs = inside_any(_all("trail"), "link")
-    return Part((Pick("trail", site.layout.trail), _LINK), f"array_compact({crumbs}.text)")
+    picks = {"trails": Pick(site.layout.trail, links=Pick("a", "position", "text"))}
+    return Part(picks, f"array_compact({_in_any('page.trails.links')}.text)")
 
 
 def files(site: Site) -> Part:
     """The `(label, file_type, href)` of every body row of the first file table."""
-    picks = (
-        Pick("grid", site.layout.file_table),
-        Pick("tbody", "tbody"),
-        Pick("td", "td", text=True, attributes=("headers",)),
-        _ROW,
-        _LINK,
-    )
+    rows = Pick("tr", "position", cells=Pick("td", "text", "headers"), links=Pick("a", "href"))
+    picks = {"grids": Pick(site.layout.file_table, bodies=Pick("tbody", rows=rows))}
 
     def under(header: str) -> Sql:
         lists_header = matches("td.headers", rf"(?<!\S){any_of([header])}(?!\S)")
-        return f"try_element_at(filter({inside('tr', 'td')}, td -> {lists_header}).text, -1)"
+        return f"try_element_at(filter(tr.cells, td -> {lists_header}).text, -1)"
 
     file = struct(
         label=under(site.layout.file_label_header),
         file_type=under(site.layout.file_type_header),
-        href=first_value(f"{_with_href(inside('tr', 'link'))}.href"),
+        href=first_value("array_compact(tr.links.href)"),
     )
-    bodies = let("grid", first_value(_all("grid")), inside("grid", "tbody"))
-    return Part(picks, f"transform({inside_any(bodies, 'row')}, tr -> {file})")
+    body_rows = _in_any("flatten(slice(page.grids.bodies, 1, 1)).rows")
+    return Part(picks, f"transform({body_rows}, tr -> {file})")
