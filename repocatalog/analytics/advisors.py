@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repocatalog.analytics.trends import ACTIVE_YEARS, COUNTS_BY_DEGREE
 from repocatalog.functions.sql import columns
 from repocatalog.operators.graphs import connected_components, nearest_sources, page_rank
-from repocatalog.operators.skew import join_in_tiles, join_summary
+from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.sources.scratch import checkpoint
 
 

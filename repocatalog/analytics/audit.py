@@ -15,8 +15,9 @@ from repocatalog.functions.text import (
     match_key,
     trimmed,
 )
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary
 from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.sources.scratch import checkpoint
 
 
 def audit_catalog(
@@ -86,12 +87,13 @@ def flag_title_language(thesis: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
 
 def duplicate_deposits(thesis: DataFrame) -> DataFrame:
     """The theses that share title and authors with another, and the earliest of each such work."""
-    work = ["title_key", "authors_key"]
-    keys = named(title_key=match_key("title"), authors_key=match_key("authors"))
-    deposits = thesis.selectExpr("id", "date_accepted", *keys).dropna(subset=["id", *work])
+    key = f"sha2(concat_ws('\\n', {match_key('title')}, {match_key('authors')}), 256)"
+    is_filled = f"id IS NOT NULL AND {trimmed('title')} != '' AND {trimmed('authors')} != ''"
+    keyed = thesis.where(is_filled).selectExpr("id", "date_accepted", *named(work=key))
+    deposits = checkpoint(keyed).rows
     earliest = "min_by(id, struct(date_accepted IS NULL, date_accepted, id))"
-    works = deposits.groupBy(work).agg(*columns(original_id=earliest, n_copies="count(*)"))
-    repeated = join_summary(deposits, works.where("n_copies > 1"), work)
+    works = deposits.groupBy("work").agg(*columns(original_id=earliest, n_copies="count(*)"))
+    repeated = join_summary(deposits, works.where("n_copies > 1"), "work")
     return repeated.select("id", "original_id", "n_copies")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary
 from repocatalog.sources.scratch import checkpoint
 
 # A keyword on more than this share of the theses, and on more than a handful, belongs to no one

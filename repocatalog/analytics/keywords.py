@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.analytics.trends import dated_theses
 from repocatalog.functions.sql import columns
-from repocatalog.operators.skew import TILE_ROWS, join_in_tiles, join_summary
+from repocatalog.operators.balance import TILE_ROWS, join_in_tiles, join_summary
 from repocatalog.sources.scratch import checkpoint
 
 _PAIR = ["keyword_a", "keyword_b"]

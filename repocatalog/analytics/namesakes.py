@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from repocatalog.functions.names import match_form
 from repocatalog.functions.sql import columns, named
 from repocatalog.operators.graphs import connected_components
-from repocatalog.operators.skew import join_in_tiles, join_summary
+from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.sources.scratch import checkpoint
 
 

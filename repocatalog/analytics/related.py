@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, columns
-from repocatalog.operators.skew import join_in_tiles, join_summary
+from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.sources.scratch import checkpoint
 
 # Larger sets have too many triples; they are matched on single keywords.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from repocatalog.analytics.classifiers import holdout_split
 from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import words
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary
 from repocatalog.sources.scratch import stage
 
 # Each clue is treated as if it also had this many theses without the keyword, which keeps a rule

@@ -2,10 +2,6 @@
 
 Spark cannot match unbalanced tags, so this helper does that inside the tasks, over Arrow batches.
 It knows nothing of the site. What the elements mean is decided by Spark expressions over the lists.
-
-Markup nests as written: no element is implied or closed by a start tag, and an end tag closes
-everything up to its nearest open match. Comments, scripts and styles hold neither elements nor
-text.
 """
 
 import re
@@ -15,32 +11,25 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from repocatalog.functions.tags import element_ends, matching, parents, split_tags
 from repocatalog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PAGES_AT_A_TIME = 256
-_VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
-
-# No branch backtracks, and a tag that the page's end cuts off is dropped: time stays linear.
-_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
-_SCRIPT, _STYLE = (
-    rf"(?i:{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?:</{name}\s*>|\Z))" for name in ("script", "style")
-)
-_MARKUP = re.compile(
-    rf"<(?:(?=[sS])(?:{_SCRIPT}|{_STYLE})|(/?[a-zA-Z]{_TAG_REST})>|[a-zA-Z].*"
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
-    re.ASCII | re.DOTALL,
-)
-_TAG_NAME = re.compile(r"/?([^\s/]*)")
+_PAGES_AT_A_TIME = 512
+
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+# In `<a href=x/>` the slash belongs to the value and closes nothing.
+_CLOSES_ITSELF = rf"""^<(?i:{_VOID_TAGS})[\s/>]|(?:^|[\s"'])[^\s"'=]*/>$"""
 _ATTRIBUTE = re.compile(r"""[\s/]*([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SELF_CLOSING = re.compile(r"""(?:.*[\s"'])?+[^=]*/""", re.DOTALL)
+_TEXT_ENTITY = re.compile(r"&#?\w{1,32};?")
 # In an attribute `&copy=1` is a query parameter, not an entity that lacks its semicolon.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|\w++(?!=))")
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w{1,32};?|\w+;|\w++(?!=))")
 
 
 class Pick:
@@ -52,7 +41,7 @@ class Pick:
     """
 
     def __init__(self, selectors: str, *facts: str, **within: "Pick"):
-        self.selectors = tuple(selector.partition(".")[::2] for selector in selectors.split())
+        self.selectors = [selector.partition(".")[::2] for selector in selectors.split()]
         self.facts, self.within = facts, within
 
 
@@ -63,98 +52,96 @@ def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
         distinct = pages.fill_null("").dictionary_encode()
         starts = range(0, max(len(distinct.dictionary), 1), _PAGES_AT_A_TIME)
         groups = (distinct.dictionary.slice(start, _PAGES_AT_A_TIME) for start in starts)
-        found = [_Tags(group.to_pylist()).per_page(picks) for group in groups]
+        found = [_Elements(group).per_page(picks) for group in groups]
         return pa.concat_arrays(found).take(distinct.indices)
 
-    result_type = from_arrow_type(_Tags([]).per_page(picks).type)
-    # The function is pure. Declaring otherwise keeps Spark from copying it into later filters.
-    return F.arrow_udf(read_pages, result_type).asNondeterministic()(html)
+    result_type = from_arrow_type(read_pages(pa.array([""])).type)
+    # Declaring the function nondeterministic keeps Spark from copying it into later filters.
+    return F.arrow_udf(read_pages, result_type).asNondeterministic()(F.make_valid_utf8(html))
 
 
-class _Tags:
-    """The tags of some pages in one sequence. `texts[n]` follows tag `n`; a blank tag opens a page."""
+class _Elements:
+    """The elements of some pages, each known by the index of its start tag.
 
-    def __init__(self, pages: list[str]):
-        tags, self.texts, bounds = [], [], [0]
-        for page in pages:
-            pieces = _MARKUP.split(page)
-            tags += ["", *pieces[1::2]]
-            self.texts += pieces[0::2]
-            bounds.append(len(tags))
-        distinct = pa.array(tags, pa.string()).fill_null("").dictionary_encode()
-        self.sources, self.codes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
-        self.names = [_TAG_NAME.match(source)[1].lower() for source in self.sources]
+    Most tags recur, so each distinct one in `tags` is examined once; `codes` points there.
+    """
+
+    def __init__(self, pages: pa.Array):
+        all_tags, self.texts, self.roots = split_tags(pages)
+        distinct = all_tags.dictionary_encode()
+        self.tags, self.codes = distinct.dictionary, distinct.indices.to_numpy()
+        names = pc.extract_regex(self.tags, r"^<?/?(?P<name>[^\s/>]*)").field("name")
+        self.names = pc.ascii_lower(names).dictionary_encode()
+        self.is_start = matching(self.tags, "^<[a-zA-Z]")
+        stays_open = self.is_start & ~matching(self.tags, _CLOSES_ITSELF)
+        steps = stays_open.astype(np.int8) - matching(self.tags, "^</")
+        name_codes = self.names.indices.to_numpy()
+        self.ends = element_ends(name_codes[self.codes], steps[self.codes], self.roots)
         self.attributes = cache(_attributes)
-        self.roots = np.array(bounds[:-1], int)
-        self.ends, self.parents = self._nest(bounds)
-
-    def _nest(self, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """For each start tag, where its element ends and where its parent starts."""
-        roles = list(map(_role, self.names, self.sources))
-        codes = self.codes.tolist()
-        ends, parents = [0] * len(codes), [0] * len(codes)
-        for root, end in zip(bounds, bounds[1:]):
-            path, open_at = [root], {}
-            for position in range(root + 1, end):
-                name, opens, closes = roles[codes[position]]
-                if opens:
-                    parents[position] = path[-1]
-                    path.append(position)
-                    open_at.setdefault(name, []).append(position)
-                if closes and (candidates := open_at.get(name)):
-                    match = candidates[-1]
-                    while path[-1] >= match:
-                        ends[open_at[self.names[codes[path.pop()]]].pop()] = position
-            for position in path:
-                ends[position] = end
-        return np.array(ends, int), np.array(parents, int)
 
     def per_page(self, picks: Mapping[str, Pick]) -> pa.StructArray:
         return self._describe(self.roots, Pick("", **picks))
 
     def _describe(self, elements: np.ndarray, pick: Pick) -> pa.StructArray:
         fields = {fact: self._fact(elements, fact) for fact in pick.facts}
-        fields |= {name: self._inside(elements, inner) for name, inner in pick.within.items()}
+        for name, inner in pick.within.items():
+            found = self._select(inner)
+            first, stop = found.searchsorted(elements, "right"), found.searchsorted(self.ends[elements])
+            offsets, members = _ranges(first, stop)
+            fields[name] = pa.ListArray.from_arrays(offsets, self._describe(found[members], inner))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def _inside(self, containers: np.ndarray, pick: Pick) -> pa.ListArray:
-        fits = np.zeros(len(self.sources), bool)
-        for tag, css_class in pick.selectors:
-            for code, (name, source) in enumerate(zip(self.names, self.sources)):
-                if tag in ("", name) and css_class in source and source[0] != "/":
-                    classes = self.attributes(source).get("class", "").split() if css_class else [""]
-                    fits[code] |= css_class in classes
-        found = np.flatnonzero(fits[self.codes])
-        first = np.searchsorted(found, containers, "right")
-        counts = np.maximum(np.searchsorted(found, self.ends[containers]) - first, 0)
-        offsets = np.append(0, np.cumsum(counts))
-        elements = found[np.repeat(first - offsets[:-1], counts) + np.arange(offsets[-1])]
-        return pa.ListArray.from_arrays(offsets, self._describe(elements, pick))
+    def _select(self, pick: Pick) -> np.ndarray:
+        selected = np.zeros(len(self.tags), bool)
+        for name, css_class in pick.selectors:
+            fits = self.is_start.copy()
+            if name:
+                fits &= self.names.indices.to_numpy() == self.names.dictionary.index(name).as_py()
+            if css_class:
+                fits &= matching(self.tags, re.escape(css_class))
+                classes = self._attribute(np.flatnonzero(fits), "class")
+                fits[fits] = [css_class in (listed or "").split() for listed in classes]
+            selected |= fits
+        return np.flatnonzero(selected[self.codes])
 
     def _fact(self, elements: np.ndarray, fact: str) -> pa.Array:
-        if fact in ("position", "parent"):
-            return pa.array(elements if fact == "position" else self.parents[elements])
         if fact == "text":
-            spans = zip(elements.tolist(), self.ends[elements].tolist())
-            raw = [" ".join(self.texts[start:end]) for start, end in spans]
-            return pa.array([" ".join(unescape(text).split()) or None for text in raw], pa.string())
-        sources = (self.sources[code] for code in self.codes[elements].tolist())
-        return pa.array([self.attributes(source).get(fact) for source in sources], pa.string())
-
-
-def _role(name: str, source: str) -> tuple[str, bool, bool]:
-    """A tag's name, whether it opens an element, and whether it closes one."""
-    if not source or source[0] == "/":
-        return name, False, True
-    is_empty = name in _VOID_TAGS or (source[-1] == "/" and bool(_SELF_CLOSING.fullmatch(source)))
-    return name, True, is_empty
-
-
-def _attributes(source: str) -> dict[str, str]:
+            return self._text(elements)
+        if fact == "position":
+            return pa.array(elements)
+        if fact == "parent":
+            return pa.array(parents(elements, self.ends))
+        codes, back = np.unique(self.codes[elements], return_inverse=True)
+        return pa.array(self._attribute(codes, fact), pa.string()).take(back)
+
+    def _attribute(self, codes: np.ndarray, name: str) -> list[str | None]:
+        return [self.attributes(tag).get(name) for tag in self.tags.take(codes).to_numpy(False)]
+
+    def _text(self, elements: np.ndarray) -> pa.Array:
+        offsets, members = _ranges(elements, self.ends[elements])
+        pieces = pa.ListArray.from_arrays(offsets, self.texts.take(members).cast(pa.string()))
+        raw = pc.binary_join(pieces, " ")
+        has_entity = pc.match_substring(raw, "&")
+        decoded = [_decoded(text, _TEXT_ENTITY) for text in raw.filter(has_entity).to_pylist()]
+        texts = pc.replace_with_mask(raw, has_entity, pa.array(decoded, pa.string()))
+        tidy = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)), " ")
+        return pc.if_else(pc.equal(tidy, ""), None, tidy)
+
+
+def _ranges(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The list offsets and the members of the ranges from each `first` up to its `stop`."""
+    sizes = np.maximum(stop - first, 0)
+    offsets = np.append(0, np.cumsum(sizes))
+    return offsets, np.repeat(first - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def _attributes(tag: str) -> dict[str, str]:
     attributes = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source)[1:]:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag[1:-1])[1:]:
         value = double_quoted or single_quoted or bare
-        if "&" in value:
-            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
-        attributes[name.lower()] = value
+        attributes[name.lower()] = _decoded(value, _ATTRIBUTE_ENTITY) if "&" in value else value
     return attributes
+
+
+def _decoded(text: str, entities: re.Pattern) -> str:
+    return entities.sub(lambda entity: unescape(entity[0]), text)

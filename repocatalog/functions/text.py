@@ -46,7 +46,7 @@ def folded(text: Sql) -> Sql:
 
 def match_key(text: Sql) -> Sql:
     """The form in which texts are equal regardless of case and spacing; null when blank."""
-    return folded(cleaned(text))
+    return let("tidy", squeezed(text), f"if(tidy = '', NULL, {folded('tidy')})")
 
 
 def has_any_letter(text: Sql, letters: str) -> Sql:

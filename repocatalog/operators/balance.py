@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks evenly loaded: when the input is small, and when one key holds most of it."""
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,22 @@ from repocatalog.sources.scratch import checkpoint
 TILE_ROWS = 512
 
 _MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
+# Spark cuts files into splits of at least this size by default.
+_SMALLEST_SPLIT = 4 << 20
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process, if their input is small.
+
+    Text compresses so well that many seconds of parsing fit into what Spark takes for one small
+    partition. Larger input has enough partitions by itself and is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(inputs.apply(n).computeStats().sizeInBytes() for n in range(inputs.size()))
+    return rows.repartition(cores, *keys) if n_bytes < cores * _SMALLEST_SPLIT else rows
 
 
 def join_summary(

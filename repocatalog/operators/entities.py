@@ -52,7 +52,7 @@ def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
 def link_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     """One `thesis_keywords` row per mention; an item's keywords are distinct already."""
     identities = keywords.selectExpr("id AS keyword_id", "keyword_norm")
-    return mentions.join(identities, "keyword_norm").select(THESIS_KEYWORDS.columns)
+    return mentions.join(identities, "keyword_norm").select(THESIS_KEYWORDS.columns).hint("rebalance")
 
 
 def _identities(people: DataFrame) -> DataFrame:

@@ -13,16 +13,14 @@ from repocatalog.functions import names
 from repocatalog.functions.sql import array_of, let, named
 from repocatalog.functions.text import first_value, joined_values
 from repocatalog.operators import page_parts
-from repocatalog.operators.captures import once_per_capture
-from repocatalog.operators.page_parts import Part, read_parts
+from repocatalog.operators.page_parts import Part, read_per_capture
 from repocatalog.profile import DEFAULT_SITE, Site, Words
 
 
 def extract_entries(captures: DataFrame, part: Part, *kept: str) -> DataFrame:
     """One row per capture and entry of a part that is a list of structs, numbered by `pos`."""
-    pages = read_parts(captures, entries=part).select("page_id", *kept, "entries")
     return (
-        once_per_capture(pages)
+        read_per_capture(captures, *kept, entries=part)
         .selectExpr("page_id", *kept, "posexplode(entries) AS (pos, entry)")
         .select("page_id", *kept, "pos", "entry.*")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary
 from repocatalog.session import ship_with_tasks
 from repocatalog.sources.scratch import checkpoint
 

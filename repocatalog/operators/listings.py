@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions import urls
 from repocatalog.operators import page_parts
-from repocatalog.operators.captures import once_per_capture
-from repocatalog.operators.page_parts import read_parts
+from repocatalog.operators.balance import spread
+from repocatalog.operators.page_parts import read_parts, read_per_capture
 from repocatalog.profile import DEFAULT_SITE, Site
 
 
 def extract_listing_rows(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One typed row per listed thesis and capture, with `page_id`, `fetched_at` and `row_pos`."""
-    pages = read_parts(captures, results=page_parts.result_rows(site))
-    return unnest_results(once_per_capture(pages.select("page_id", "fetched_at", "results")))
+    pages = read_per_capture(captures, "fetched_at", results=page_parts.result_rows(site))
+    return unnest_results(pages)
 
 
 def listing_rows_with_repeats(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """As `extract_listing_rows`, without the shuffle that removes captures logged twice."""
-    pages = read_parts(captures, results=page_parts.result_rows(site))
+    pages = read_parts(spread(captures), results=page_parts.result_rows(site))
     return unnest_results(pages.select("page_id", "fetched_at", "results"))
 
 
@@ -37,15 +37,13 @@ def first_listings(rows: DataFrame, *order: str) -> DataFrame:
 
 def extract_next_links(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each capture's `next_url`, or null on a page that links to no next page."""
-    pages = read_parts(captures, next_url=page_parts.next_url(site))
-    return once_per_capture(pages.select("page_id", "next_url"))
+    return read_per_capture(captures, next_url=page_parts.next_url(site))
 
 
 def resolve_links(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every link of every capture: as written, made absolute, and the handle it points to."""
-    pages = read_parts(captures, hrefs=page_parts.hrefs())
     return (
-        once_per_capture(pages.select("page_id", "hrefs"))
+        read_per_capture(captures, hrefs=page_parts.hrefs())
         .selectExpr("page_id", "posexplode(hrefs) AS (pos, href)")
         .withColumn("url", F.expr(urls.absolute_url("href", site)))
         .withColumn("handle", F.expr(urls.handle("url")))

@@ -12,6 +12,8 @@ from repocatalog.functions import urls
 from repocatalog.functions.markup import Pick, pick_elements
 from repocatalog.functions.sql import Sql, any_of, array_of, let, matches, named, struct
 from repocatalog.functions.text import first_value, parsed_date, squeezed
+from repocatalog.operators.balance import spread
+from repocatalog.operators.captures import once_per_capture
 from repocatalog.profile import Site
 
 
@@ -30,6 +32,12 @@ def read_parts(pages: DataFrame, **parts: Part) -> DataFrame:
     return picked.selectExpr("* EXCEPT (page)", *named(**values))
 
 
+def read_per_capture(captures: DataFrame, *kept: str, **parts: Part) -> DataFrame:
+    """One row per capture in a log: its `page_id`, the `kept` columns and the parts."""
+    pages = read_parts(spread(captures, "page_id"), **parts)
+    return once_per_capture(pages.select("page_id", *kept, *parts))
+
+
 def hrefs() -> Part:
     """The href of every link, as written."""
     return Part({"anchors": Pick("a", "href")}, "array_compact(page.anchors.href)")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from repocatalog.functions import urls
 from repocatalog.functions.sql import named
 from repocatalog.operators import page_parts
+from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import first_captures
 from repocatalog.operators.page_parts import read_parts
 from repocatalog.profile import DEFAULT_SITE, Site
@@ -28,7 +29,7 @@ _JUMPS_PER_PASS = 3
 def read_result_pages(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The first capture of every URL, parsed once: `results`, `n_rows` and `next_url`."""
     pages = read_parts(
-        first_captures(captures, "url"),
+        spread(first_captures(captures, "url")),
         results=page_parts.result_rows(site),
         next_url=page_parts.next_url(site),
     )

@@ -11,6 +11,7 @@ from repocatalog.functions import record_rules as rules
 from repocatalog.functions.sql import Sql, named
 from repocatalog.functions.text import first_value, folded, joined_values
 from repocatalog.operators import page_parts
+from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import item_captures, once_per_capture
 from repocatalog.operators.fields import with_field_values
 from repocatalog.operators.page_parts import read_parts
@@ -95,12 +96,13 @@ def capture_records(
     captures: DataFrame, columns: Sequence[str], site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The `page_id` and the given record columns of each capture, failed ones included."""
-    return once_per_capture(read_records(captures.select("page_id", "html"), columns, site))
+    pages = spread(captures.select("page_id", "html"), "page_id")
+    return once_per_capture(read_records(pages, columns, site))
 
 
 def build_metadata(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The full metadata record of each usable capture of an item."""
-    pages = item_captures(captures).select("page_id", "thesis_id", "html")
+    pages = spread(item_captures(captures).select("page_id", "thesis_id", "html"), "page_id")
     return once_per_capture(read_records(pages, RECORD_FIELDS, site))
 
 

@@ -69,6 +69,15 @@ def find_pages(work: DataFrame, cached: DataFrame, captures: DataFrame) -> DataF
     )
 
 
+def items_without_page(
+    work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The work items that `find_pages` has no page for, with their URL. Only ids are shuffled."""
+    have_page = cached.select("thesis_id").union(item_captures(captures).select("thesis_id"))
+    missing = work.join(have_page.distinct(), "thesis_id", "left_anti")
+    return missing.selectExpr("*", *named(item_url=urls.item_url("thesis_id", site)))
+
+
 def attach_pages(
     work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:

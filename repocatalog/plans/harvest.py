@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
 from repocatalog.operators.searches import plan_searches, resolve_searches
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary
 from repocatalog.profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.session import run_together
 from repocatalog.sources.catalog import REJECTED_LISTINGS, REJECTED_SEARCHES, open_catalog
-from repocatalog.sources.scratch import stage
+from repocatalog.sources.scratch import checkpoint
 from repocatalog.sources.store import Change, Snapshot
 from repocatalog.sources.tables import THESIS
 
@@ -47,7 +47,7 @@ def ingest_listings(
 ) -> HarvestReport:
     """Add every thesis listed anywhere in a capture log. An id's earliest logged row is stored."""
     change = open_catalog(captures.sparkSession, catalog_folder).begin()
-    rows = stage(extract_listing_rows(captures, site), "listing-rows")
+    rows = checkpoint(extract_listing_rows(captures, site)).rows
     return _store(change, rows, _absent(change, first_listings(rows, "page_id", "row_pos")))
 
 
@@ -110,7 +110,8 @@ def _visit(searches: DataFrame, pages: DataFrame) -> DataFrame:
 def _listed_rows(visits: DataFrame, pages: DataFrame) -> DataFrame:
     """The rows of every visited page, with the first visit to it."""
     first_visits = visits.groupBy("page_id").agg(F.expr("min(struct(search_id, page_no)) AS visit"))
-    return unnest_results(pages.join(first_visits, "page_id").select("page_id", "visit.*", "results"))
+    visited = pages.join(first_visits, "page_id").select("page_id", "visit.*", "results")
+    return checkpoint(unnest_results(visited)).rows
 
 
 def _found_by_searches(change: Change, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from repocatalog.operators import entities
+from repocatalog.operators.balance import spread
 from repocatalog.operators.records import keyword_mentions, person_mentions, read_records
 from repocatalog.operators.work_lists import attach_pages, pending_items, requested_items
 from repocatalog.profile import DEFAULT_SITE, Site
@@ -126,7 +127,7 @@ def load_pages(pages: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE)
 def parse_in_id_order(pages: DataFrame, columns: Sequence[str], site: Site) -> DataFrame:
     """Parse one page per item into staged records that are to be loaded in id order."""
     ordered = pages.selectExpr("*", "thesis_id AS item_seq")
-    return stage(read_records(ordered, columns, site), "records")
+    return stage(read_records(spread(ordered), columns, site), "records")
 
 
 def prepare_load(change: Change, records: DataFrame, **more: Callable[[], int]) -> PreparedLoad:
@@ -174,7 +175,7 @@ def _prepare_work_list(
     pages = attach_pages(work, cached_pages(cache), captures, site).selectExpr(
         "*", "if(source = 'capture', html, NULL) AS uncached_html"
     )
-    items = stage(read_records(pages, ALL_COLUMNS, site), "records")
+    items = stage(read_records(spread(pages), ALL_COLUMNS, site), "records")
     uncached = items.where("source = 'capture'").withColumnRenamed("uncached_html", "html")
     change = catalog.begin()
     return prepare_load(
@@ -189,7 +190,8 @@ def _list_missing(change: Change, items: DataFrame) -> int:
     """Bring `missing_pages` up to date, and count the items of this run that are on it."""
     listed, missing = change.read(MISSING_PAGES), items.where("source = 'missing'")
     found = listed.join(items.where("source != 'missing'"), "thesis_id", "left_semi")
-    change.replace(MISSING_PAGES, found, missing.join(listed, "thesis_id", "left_anti"))
+    unlisted = missing.join(listed, "thesis_id", "left_anti")
+    change.replace(MISSING_PAGES, found, unlisted.hint("rebalance"))
     return missing.count()
 
 

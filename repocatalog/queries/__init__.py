@@ -9,8 +9,36 @@ The folder `sql` states the relational queries a second time, as plain DuckDB SQ
 the two.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from repocatalog.queries import (
+    item_pages,
+    listings,
+    loading,
+    people,
+    quality,
+    raw_pages,
+    reports,
+    streams,
+    subjects,
+)
+
+_MODULES = (listings, item_pages, raw_pages, loading, reports, quality, people, subjects, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name: the public functions of this package's topic modules."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def plain_sql() -> dict[str, str]:
     """The plain SQL statement of each query that has one, by query name."""

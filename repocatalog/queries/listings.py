@@ -10,7 +10,6 @@ from repocatalog.sources.tables import (
     LISTING_PAGES,
     SEARCHES,
     THESIS,
-    read_spread,
     read_table,
     read_tables,
 )
@@ -29,18 +28,18 @@ def build_search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theses listed on every captured result page: id, date, title, authors and URL."""
-    captures = read_spread(spark, data_dir, LISTING_PAGES)
+    captures = read_table(spark, data_dir, LISTING_PAGES)
     return listings.extract_listing_rows(captures).drop("fetched_at")
 
 
 def extract_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured result page's link to the next page."""
-    return listings.extract_next_links(read_spread(spark, data_dir, LISTING_PAGES))
+    return listings.extract_next_links(read_table(spark, data_dir, LISTING_PAGES))
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on the result pages, made absolute, with the handle it points to."""
-    return listings.resolve_links(read_spread(spark, data_dir, LISTING_PAGES))
+    return listings.resolve_links(read_table(spark, data_dir, LISTING_PAGES))
 
 
 def walk_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def walk_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every thesis listed in the capture log; returns `thesis` with the new rows marked."""
     before = working_catalog(spark, data_dir, THESIS)
-    report = harvest.ingest_listings(read_spread(spark, data_dir, LISTING_PAGES), before.folder)
+    report = harvest.ingest_listings(read_table(spark, data_dir, LISTING_PAGES), before.folder)
     return read_with_additions(before, report.catalog, THESIS).where("id IS NOT NULL")
 
 

@@ -11,8 +11,8 @@ from repocatalog.operators.captures import first_captures, item_captures
 from repocatalog.operators.views import with_link_counts
 from repocatalog.plans import load, refresh
 from repocatalog.profile import DEFAULT_SITE
-from repocatalog.queries.raw_pages import export_cache
 from repocatalog.queries.workspace import (
+    cache_as_files,
     flag_members,
     read_with_additions,
     working_cache,
@@ -35,7 +35,6 @@ from repocatalog.sources.tables import (
     THESIS_KEYWORDS,
     THESIS_METADATA,
     THESIS_PEOPLE,
-    read_spread,
     read_table,
     read_tables,
 )
@@ -98,7 +97,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_catalog_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cache, as a folder of files, into an empty catalog; returns its wide view."""
-    pages = read_page_files(spark, export_cache(spark, data_dir))
+    pages = read_page_files(spark, cache_as_files(spark, data_dir))
     return wide_view(load.load_pages(pages, new_folder(spark, "catalog")).catalog)
 
 
@@ -111,7 +110,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degree_trend_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bachelor's and master's theses per year and university, straight from the raw pages."""
-    listing_pages = read_spread(spark, data_dir, LISTING_PAGES)
+    listing_pages = read_table(spark, data_dir, LISTING_PAGES)
     return refresh.degree_trend_from_pages(listing_pages, read_table(spark, data_dir, ITEM_PAGES))
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repocatalog.operators import captures, work_lists
-from repocatalog.queries.workspace import working_cache
+from repocatalog.operators import captures, fetch_plan, work_lists
+from repocatalog.queries.workspace import cache_as_files, working_cache
 from repocatalog.sources import page_cache, page_files
 from repocatalog.sources.scratch import new_folder
 from repocatalog.sources.tables import (
@@ -11,9 +11,9 @@ from repocatalog.sources.tables import (
     ITEM_PAGES,
     LISTING_PAGES,
     LOAD_REQUESTS,
+    SEARCHES,
     THESIS,
     THESIS_METADATA,
-    read_spread,
     read_table,
     read_tables,
 )
@@ -21,13 +21,6 @@ from repocatalog.sources.tables import (
 _SIZE_AND_DIGEST = ("bigint(octet_length(html)) AS n_bytes", "sha2(html, 256) AS sha256")
 
 
-def export_cache(spark: SparkSession, data_dir: str) -> str:
-    """Write `cached_pages` as files into a new folder, and return that folder."""
-    folder = new_folder(spark, "page-files")
-    page_files.write_page_files(read_spread(spark, data_dir, CACHED_PAGES), folder)
-    return folder
-
-
 def fingerprint_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured URL with its page store key, its item id and its number of captures."""
     return captures.fingerprint_urls(*read_tables(spark, data_dir, LISTING_PAGES, ITEM_PAGES))
@@ -45,6 +38,15 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_lists.attach_pages(pending.select("thesis_id"), page_cache.pages_in_files(files), log)
 
 
+def plan_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result pages and item pages that the two passes wait for, with their failed attempts."""
+    pending = work_lists.pending_items(*read_tables(spark, data_dir, THESIS, THESIS_METADATA))
+    files, log = read_tables(spark, data_dir, CACHED_PAGES, ITEM_PAGES)
+    items = fetch_plan.item_fetches(pending, page_cache.pages_in_files(files), log)
+    listings = fetch_plan.listing_fetches(*read_tables(spark, data_dir, SEARCHES, LISTING_PAGES))
+    return listings.selectExpr("'listing' AS kind", "*").union(items.selectExpr("'item'", "*"))
+
+
 def update_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly captured items to the page cache; returns each entry's size and digest."""
     log = read_table(spark, data_dir, ITEM_PAGES)
@@ -55,6 +57,6 @@ def update_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the cache, as a folder of files, into one table; returns each page's size and digest."""
-    folder = export_cache(spark, data_dir)
+    folder = cache_as_files(spark, data_dir)
     pages = page_files.import_page_files(spark, folder, new_folder(spark, "pages"))
     return pages.selectExpr("thesis_id", "url", *_SIZE_AND_DIGEST)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.sources.catalog import adopt_into_catalog, open_catalog
 from repocatalog.sources.page_cache import adopt_files
+from repocatalog.sources.page_files import write_page_files
 from repocatalog.sources.scratch import new_folder
 from repocatalog.sources.store import Snapshot
-from repocatalog.sources.tables import CACHED_PAGES, Table, table_path
+from repocatalog.sources.tables import CACHED_PAGES, Table, read_table, table_path
 
 
 def working_catalog(spark: SparkSession, data_dir: str, *tables: Table) -> Snapshot:
@@ -20,6 +21,13 @@ def working_cache(spark: SparkSession, data_dir: str) -> str:
     return adopt_files(spark, new_folder(spark, "page-cache"), files).folder
 
 
+def cache_as_files(spark: SparkSession, data_dir: str) -> str:
+    """A new folder that holds the data folder's `cached_pages` as one file per row."""
+    folder = new_folder(spark, "page-files")
+    write_page_files(read_table(spark, data_dir, CACHED_PAGES), folder)
+    return folder
+
+
 def read_with_additions(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     """A table that has only grown between two versions, with `is_new` on the added rows."""
     stored = before.read(table).selectExpr("*", "false AS is_new")

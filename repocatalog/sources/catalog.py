@@ -52,6 +52,15 @@ def adopt_into_catalog(catalog: Snapshot, data_dir: str, *tables: Table) -> Snap
     return change.commit()
 
 
+def export_catalog(catalog: Snapshot, data_dir: str) -> None:
+    """Write the six tables as plain Parquet into a data folder that has none of them yet."""
+    writes = (
+        partial(catalog.read(table).write.parquet, table_path(data_dir, table))
+        for table in CATALOG_TABLES
+    )
+    run_together(catalog.spark, *writes)
+
+
 def wide_view(catalog: Snapshot) -> DataFrame:
     """The view `v_thesis_metadata`: each record with its authors, advisors and keywords."""
     return metadata_view(*map(catalog.read, RECORD_TABLES))

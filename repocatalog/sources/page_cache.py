@@ -53,16 +53,22 @@ def cache_entries(cache: Snapshot) -> DataFrame:
     return files.where(IS_USABLE).union(unfilled).union(added)
 
 
-def add_captures(change: Change, captures: DataFrame, adopted_ids: DataFrame | None = None) -> int:
-    """Write the first usable capture of each item that has no usable page, and count them.
+def add_pages(change: Change, pages: DataFrame, adopted_ids: DataFrame | None = None) -> int:
+    """Of one `html` per `thesis_id`, write those of items without a usable page, and count them.
 
     `adopted_ids`, the `thesis_id`s of `adopted_pages`, spares reading the adopted files again.
     """
+    if "page_id" not in pages.columns:
+        pages = pages.selectExpr("*", "CAST(NULL AS bigint) AS page_id")
     if adopted_ids is None:
         adopted_ids = adopted_pages(change).select("thesis_id")
     cached_ids = adopted_ids.union(added_pages(change).select("thesis_id"))
-    candidates = first_captures(item_captures(captures), "thesis_id")
-    return change.append(ADDED_PAGES, candidates.join(cached_ids, "thesis_id", "left_anti"))
+    return change.append(ADDED_PAGES, pages.join(cached_ids, "thesis_id", "left_anti"))
+
+
+def add_captures(change: Change, captures: DataFrame, adopted_ids: DataFrame | None = None) -> int:
+    """As `add_pages`, for the first usable capture of each item in a log."""
+    return add_pages(change, first_captures(item_captures(captures), "thesis_id"), adopted_ids)
 
 
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import matches, named
+from repocatalog.operators.balance import spread
 from repocatalog.profile import DEFAULT_SITE, Site
 from repocatalog.sources.folders import Folder
 from repocatalog.sources.page_cache import pages_in_files
@@ -42,7 +43,7 @@ def write_page_files(files: DataFrame, folder: str) -> int:
 
     is_plain = f"{matches('file_name', _PLAIN_NAME)} AND octet_length(file_name) <= 255"
     contents = files.where(is_plain).selectExpr("file_name", "coalesce(html, '') AS html")
-    counts = contents.mapInArrow(write_batches, "n_files bigint")
+    counts = spread(contents).mapInArrow(write_batches, "n_files bigint")
     return counts.selectExpr("coalesce(sum(n_files), 0)").first()[0]
 
 

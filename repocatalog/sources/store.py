@@ -26,13 +26,19 @@ class Snapshot:
     spark: SparkSession
     folder: str
     version: int = 0
-    schemas: dict[str, str] = field(default_factory=dict)
+    # Per table, its schema and key.
+    declared: dict[str, list[str | None]] = field(default_factory=dict)
     # Per table, the locations of its rows and of the keys whose earlier rows no longer count.
     parts: dict[str, list[str]] = field(default_factory=dict)
     retired: dict[str, list[str]] = field(default_factory=dict)
     # Per stream, the last batch that the tables include.
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that exist."""
+        return [Table(name, *declaration) for name, declaration in self.declared.items()]
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table, with its declared schema; none if it was never written."""
         parts = self.parts.get(table.name, [])
@@ -81,7 +87,7 @@ class Change:
 
     def create(self, table: Table) -> None:
         """Declare a table, empty, unless it exists."""
-        self._draft.schemas.setdefault(table.name, table.schema)
+        self._draft.declared.setdefault(table.name, [table.schema, table.key])
         self._draft.parts.setdefault(table.name, [])
 
     def adopt(self, table: Table, location: str) -> None:
@@ -95,8 +101,8 @@ class Change:
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> int:
         """Put rows in place of the committed ones that have one of the keys; count the new rows.
 
-        Only the keys and the new rows are written, so the cost does not depend on the size of the
-        table. Readers skip the outdated rows until the table is next overwritten.
+        Of the table only the key column is read, and only the new rows and the keys that had rows
+        are written. Readers skip the outdated rows until the table is next overwritten.
         """
         _, n_rows = run_together(
             self._base.spark,
@@ -134,8 +140,9 @@ class Change:
     def _retire(self, table: Table, keys: DataFrame) -> None:
         if not self._base.parts.get(table.name):
             return
+        stored = self._base.read(table).select(table.key).join(keys, table.key, "left_semi")
         marks = (f"{table.key} AS retired_key", f"{self._draft.version}L AS retired_in")
-        part, n_keys = self._write(table, "retired", keys.selectExpr(*marks))
+        part, n_keys = self._write(table, "retired", stored.distinct().selectExpr(*marks))
         if n_keys:
             self._draft.retired.setdefault(table.name, []).append(part)
 
@@ -177,5 +184,5 @@ def _manifest_name(version: int) -> str:
 
 
 def _manifest(snapshot: Snapshot) -> str:
-    sections = ("schemas", "parts", "retired", "batches")
+    sections = ("declared", "parts", "retired", "batches")
     return json.dumps({name: getattr(snapshot, name) for name in sections}, indent=1, sort_keys=True)

@@ -91,19 +91,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table whose rows are costly to process, in at least one partition per core.
-
-    Text compresses so well that minutes of work can fit into one file split. A table with enough
-    splits of its own, as any large one has, is not shuffled.
-    """
-    rows = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, table.columns[0])
-
-
 def read_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from repocatalog.functions.sql import columns, named
 from repocatalog.operators.captures import IS_USABLE, item_captures, newer_captures, with_item_id
 from repocatalog.operators.listings import listing_rows_with_repeats
 from repocatalog.operators.records import read_records
-from repocatalog.operators.skew import join_summary
+from repocatalog.operators.balance import join_summary, spread
 from repocatalog.profile import DEFAULT_SITE, Site
 from repocatalog.session import run_together, ship_with_tasks
 from repocatalog.sources.scratch import checkpoint
@@ -66,7 +66,8 @@ def stream_degree_trend(
 
     def recount(change: Change, batch: DataFrame) -> None:
         placed = change.read(PLACEMENTS)
-        fresh = checkpoint(read_records(newer_captures(batch, placed), placement[1:], site)).rows
+        pages = spread(newer_captures(batch, placed))
+        fresh = checkpoint(read_records(pages, placement[1:], site)).rows
         moved_ids = fresh.select("thesis_id")
         by_page = placed.select(placement).join(moved_ids, "thesis_id", "left_semi")
         never_placed = moved_ids.join(placed, "thesis_id", "left_anti")
@@ -87,7 +88,7 @@ def stream_degree_trend(
         )
 
     stored = open_store(spark, folder)
-    if DEGREE_TREND.name not in stored.schemas:
+    if DEGREE_TREND not in stored.tables:
         start = stored.begin()
         start.create(DEGREE_TREND)
         start.append(DEGREE_TREND, degree_trend(thesis, metadata))

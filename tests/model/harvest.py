@@ -1,10 +1,11 @@
 """Expected results of the queries over result pages."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 from urllib.parse import quote_plus, urljoin, urlsplit
 
-from tests.model.dataset import in_time_order
+from tests.model.dataset import grouped, in_time_order
 from tests.model.pages import HOME, head, page
 
 
@@ -24,12 +25,23 @@ def one_page_on(url, rpp):
 
 
 def _chain(histories, url, rpp, paginate=True):
+    """The captures that a search visits, and the URL that it would need next, if any."""
     visited = {}
-    while url in histories and url not in visited and (paginate or not visited):
+    while url in histories and url not in visited:
         visited[url] = histories[url][0]
         content = page(visited[url]["html"])
-        url = content.next_url or (one_page_on(url, rpp) if len(content.results) >= rpp else None)
-    return list(visited.values())
+        by_offset = one_page_on(url, rpp) if len(content.results) >= rpp else None
+        url = (content.next_url or by_offset) if paginate else None
+    return list(visited.values()), None if url in histories else url
+
+
+def _searched(data):
+    histories = data.histories("listing_pages", str)
+    for _, search in sorted(data.by("searches", "search_id").items()):
+        rpp = 25 if search["rpp"] is None else search["rpp"]
+        built = search["location"] and search_url(search["location"], search["year"], rpp)
+        start = search["url"] or built or None
+        yield search, *_chain(histories, start, rpp, search["paginate"] is not False)
 
 
 def _listed(captures):
@@ -60,15 +72,24 @@ def resolve_links(data):
 
 
 def walk_listing_pages(data):
-    histories = data.histories("listing_pages", str)
-    for _, search in sorted(data.by("searches", "search_id").items()):
-        rpp = 25 if search["rpp"] is None else search["rpp"]
-        built = search["location"] and search_url(search["location"], search["year"], rpp)
-        chain = _chain(histories, search["url"] or built or None, rpp, search["paginate"] is not False)
+    for search, chain, _ in _searched(data):
         for page_no, capture in enumerate(chain):
             yield search | capture | {"page_no": page_no, "n_rows": len(_listed([capture]))}
 
 
+def plan_page_fetches(data):
+    served = data.by("thesis_metadata", "thesis_id") | data.first_pages() | data.cached_pages()
+    wanted = {
+        "listing": [url for _, _, url in _searched(data) if url],
+        "item": [f"{HOME}handle/99901/{item}" for item in data.by("thesis", "id").keys() - served],
+    }
+    for kind, urls in wanted.items():
+        attempts = grouped((row["url"], row["fetched_at"]) for row in data.captures(f"{kind}_pages"))
+        for url, n_waiting in Counter(urls).items():
+            failed = {"n_failed": len(attempts[url]), "last_failed_at": max(attempts[url], default=None)}
+            yield {"kind": kind, "url": url, "n_waiting": n_waiting, **failed}
+
+
 def ingest_listing_pages(data):
     return _insert(data.by("thesis", "id"), extract_listing_rows(data))
 
@@ -85,7 +106,7 @@ def sweep(data):
     histories, thesis, yields = data.histories("listing_pages", str), data.by("thesis", "id"), []
     for name, collection in sorted(data.by("collections", "name").items()):
         for year in range(2010, 2027) if collection["location"] else ():
-            chain = _chain(histories, search_url(collection["location"], year, 25), 25)
+            chain, _ = _chain(histories, search_url(collection["location"], year, 25), 25)
             rows = _listed(chain)
             ids = [row["id"] for row in rows]
             unseen = {row["id"]: row for row in reversed(rows) if row["id"] not in thesis}

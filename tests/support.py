@@ -1,10 +1,7 @@
 """Building small tables, finding a query's expected rows, and comparing results."""
 
-import inspect
 import math
-import pkgutil
 from datetime import UTC, datetime, timedelta
-from importlib import import_module
 
 import duckdb
 import pyarrow as pa
@@ -17,12 +14,7 @@ from tests.model.dataset import Dataset
 
 INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name and not name.startswith("_")
-}
+QUERIES = queries.all_queries()
 PLAIN_SQL = queries.plain_sql()
 MODELS = {
     name: function

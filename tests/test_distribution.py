@@ -9,7 +9,7 @@ import pytest
 from repocatalog.analytics.keywords import keyword_cooccurrence
 from repocatalog.operators import graphs
 from repocatalog.operators.ordering import number_rows
-from repocatalog.operators.skew import join_in_tiles, join_summary
+from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.sources import tables
 from tests.model import networks
 from tests.model.harvest import one_page_on

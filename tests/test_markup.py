@@ -54,6 +54,12 @@ def test_query_parameters_are_not_taken_for_entities(spark):
     assert row["hrefs"] == ["?a&copy=1&section=2&b<"]
 
 
+def test_invalid_bytes_and_absurd_entities_do_not_stop_a_job(spark):
+    pages = spark.range(1).selectExpr("'<dt>a</dt><dd>' || string(X'FF') || '&#' || repeat('9', 5000) AS html")
+    (pair,) = page_parts.read_parts(pages, pairs=page_parts.definition_pairs()).select("pairs").first()[0]
+    assert pair.value.startswith("\ufffd\ufffd")
+
+
 def test_deep_long_and_unfinished_pages_are_read_whole(spark):
     n = 20_000
     pages = [

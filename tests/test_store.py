@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
-from repocatalog.plans.maintenance import compact_catalog
+from repocatalog.plans.maintenance import compact_tables
 from repocatalog.queries.loading import create_catalog
 from repocatalog.sources import scratch
 from repocatalog.sources.catalog import copy_into_catalog, open_catalog, register_catalog
@@ -65,10 +65,10 @@ def test_rows_can_be_replaced_removed_and_added_again(spark, catalog):
 
 def test_compaction_keeps_the_content(spark, catalog):
     scattered = replaced(catalog, [(1,)], [(1, None, "uno")])
-    compacted = compact_catalog(spark, catalog.folder)
+    compacted = compact_tables(scattered)
     assert scattered.is_scattered(THESIS) and not compacted.is_scattered(THESIS)
     assert titles(compacted) == titles(scattered)
-    assert compact_catalog(spark, catalog.folder) == compacted
+    assert compact_tables(compacted) == compacted
 
 
 def test_a_failed_write_hides_the_writes_that_succeeded(spark, catalog):
