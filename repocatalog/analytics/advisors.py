@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from repocatalog.analytics.trends import ACTIVE_YEARS, COUNTS_BY_DEGREE
 from repocatalog.functions.sql import columns
-from repocatalog.operators.graphs import connected_components, nearest_sources, page_rank
 from repocatalog.operators.balance import join_in_tiles, join_summary
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.operators.graphs import connected_components, nearest_sources, page_rank
+from repocatalog.runtime.scratch import checkpoint
 
 
 def _in_role(thesis_people: DataFrame, role: str, name: str) -> DataFrame:
@@ -30,27 +30,29 @@ def advisor_workload(
     The shared load counts a thesis with several advisors as a fraction for each.
     """
     advising = _in_role(thesis_people, "advisor", "person_id")
-    shares = advising.groupBy("thesis_id").agg(*columns(share="1 / count(*)"))
-    totals = {"n_theses": "count(*)", **COUNTS_BY_DEGREE}
-    workloads = (
-        join_summary(advising, shares, "thesis_id")
+    theses = (
+        advising.groupBy("thesis_id")
+        .agg(*columns(share="1 / count(*)"))
         .join(metadata.select("thesis_id", "degree_level"), "thesis_id", "left")
         .join(thesis.selectExpr("id AS thesis_id", "date_accepted"), "thesis_id", "left")
+    )
+    counts = {"n_theses": "count(*)", **COUNTS_BY_DEGREE}
+    activity = {"shared_load": "sum(share)", **ACTIVE_YEARS}
+    workloads = (
+        join_summary(advising, theses, "thesis_id")
         .groupBy("person_id")
-        .agg(*columns(**totals, shared_load="sum(share)", **ACTIVE_YEARS))
+        .agg(*columns(**counts, **activity))
     )
     students = supervisions(thesis_people).groupBy(*columns(person_id="advisor")).count()
     return (
         workloads.join(students, "person_id", "left")
         .join(people.selectExpr("id AS person_id", "name"), "person_id")
-        .selectExpr(
-            "person_id", "name", *totals, "coalesce(count, 0) AS n_students", "shared_load", *ACTIVE_YEARS
-        )
+        .selectExpr("person_id", "name", *counts, "coalesce(count, 0) AS n_students", *activity)
     )
 
 
 def co_advisor_pairs(thesis_people: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Advisors who share theses: how many, what part of their work, and in how many universities."""
+    """Advisors who share theses: how many, what part of their work, in how many universities."""
     first = _in_role(thesis_people, "advisor", "person_a")
     second = _in_role(thesis_people, "advisor", "person_b")
     placed = first.join(metadata.select("thesis_id", "university"), "thesis_id", "left")

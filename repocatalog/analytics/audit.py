@@ -16,8 +16,8 @@ from repocatalog.functions.text import (
     trimmed,
 )
 from repocatalog.operators.balance import join_summary
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 
 def audit_catalog(
@@ -68,7 +68,9 @@ def audit_catalog(
 
 def _occurrences(**sides: DataFrame) -> DataFrame:
     """Per `key`, how often it occurs in each of several one-column tables."""
-    tagged = (keys.toDF("key").selectExpr("key", f"{quote(n)} AS side") for n, keys in sides.items())
+    tagged = (
+        keys.toDF("key").selectExpr("key", f"{quote(name)} AS side") for name, keys in sides.items()
+    )
     counts = {name: f"count_if(side = {quote(name)})" for name in sides}
     return reduce(DataFrame.union, tagged).groupBy("key").agg(*columns(**counts))
 

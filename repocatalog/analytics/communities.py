@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
 
 # A keyword on more than this share of the theses, and on more than a handful, belongs to no one
 # subject. It would pull all areas together, so its vote counts only where no other does.
@@ -25,13 +25,8 @@ def keyword_communities(
 ) -> DataFrame:
     """Each keyword in use with its area, which is named after its most used specific keyword."""
     known = keywords.selectExpr("id AS keyword_id", "keyword")
-    links = checkpoint(thesis_keywords.join(known, "keyword_id").select("thesis_id", "keyword_id")).rows
-    n_all = links.selectExpr("count(DISTINCT thesis_id)").scalar()
-    weight = f"int(n_theses <= greatest({_GENERAL_SHARE} * n_all, {_HANDFUL})) AS weight"
-    usage = links.groupBy("keyword_id").agg(*columns(n_theses="count(*)")).withColumn("n_all", n_all)
-    areas = checkpoint(
-        usage.selectExpr("keyword_id", "n_theses", weight, "keyword_id AS area", "n_theses AS pull")
-    )
+    links = checkpoint(thesis_keywords.join(known, "keyword_id", "left_semi")).rows
+    areas = checkpoint(_own_areas(links))
     for _ in range(max_iterations):
         of_theses = _elect(links.join(areas.lookup, "keyword_id"), "thesis_id")
         of_keywords = _elect(join_summary(links, of_theses, "thesis_id"), "keyword_id")
@@ -43,11 +38,23 @@ def keyword_communities(
     return _name_areas(areas.lookup.join(known, "keyword_id"))
 
 
+def _own_areas(links: DataFrame) -> DataFrame:
+    """Each keyword as an `area`, with the `weight` of its vote and the `pull` that breaks ties."""
+    weight = f"int(n_theses <= greatest({_GENERAL_SHARE} * n_all, {_HANDFUL})) AS weight"
+    return (
+        links.groupBy("keyword_id")
+        .agg(*columns(n_theses="count(*)"))
+        .withColumn("n_all", links.selectExpr("count(DISTINCT thesis_id)").scalar())
+        .selectExpr("keyword_id", "n_theses", weight, "keyword_id AS area", "n_theses AS pull")
+    )
+
+
 def _elect(votes: DataFrame, voter: str) -> DataFrame:
     """The area with the most weight per voter; ties go to the area of the more used keyword."""
     tallies = votes.groupBy(voter, "area", "pull").agg(*columns(votes="sum(weight)"))
     winners = tallies.groupBy(voter).agg(F.expr("max(struct(votes, pull, area)) AS winner"))
-    return winners.selectExpr(voter, "winner.area", "winner.pull", "int(winner.votes > 0) AS weight")
+    weight = "int(winner.votes > 0) AS weight"
+    return winners.selectExpr(voter, "winner.area", "winner.pull", weight)
 
 
 def _name_areas(members: DataFrame) -> DataFrame:

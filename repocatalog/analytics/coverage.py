@@ -7,7 +7,7 @@ from repocatalog.analytics.trends import or_unknown
 from repocatalog.functions.sql import columns, named
 from repocatalog.operators.views import thesis_view
 from repocatalog.operators.work_lists import without_metadata
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 KEY_FIELDS = ["title_is", "title_en", "abstract_is", "abstract_en", "sponsor", "pdf_url"]
 
@@ -21,7 +21,9 @@ def metadata_coverage(thesis: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def missing_metadata(thesis: DataFrame, metadata: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def missing_metadata(
+    thesis: DataFrame, metadata: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The id and URL of each listed thesis without metadata, in id order."""
     missing = without_metadata(thesis, metadata).select("id").orderBy(F.asc_nulls_last("id"))
     return thesis_view(missing, site)

@@ -1,12 +1,14 @@
 """Which keywords are used where, and which go together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.analytics.trends import dated_theses
 from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import TILE_ROWS, join_in_tiles, join_summary
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
 
 _PAIR = ["keyword_a", "keyword_b"]
 
@@ -24,7 +26,7 @@ def top_keywords_per_year(
     # Spark applies the limit within each task first, so the window sees no whole group.
     rank = "row_number() OVER (PARTITION BY university, year ORDER BY n_theses DESC, keyword_id)"
     leaders = (
-        thesis_keywords.join(theses, "thesis_id")
+        join_summary(thesis_keywords, theses, "thesis_id")
         .groupBy(*group, "keyword_id")
         .agg(*columns(n_theses="count(*)"))
         .join(keywords.selectExpr("id AS keyword_id", "keyword"), "keyword_id")
@@ -48,15 +50,15 @@ def keyword_cooccurrence(
     of keywords from which a thesis is searched rather than expanded; it does not change the result.
     """
     known = keywords.selectExpr("id AS keyword_id", "keyword_norm")
-    links = thesis_keywords.select("thesis_id", "keyword_id").join(known, "keyword_id", "left_semi")
-    frequent = links.groupBy("keyword_id").count().where(f"count >= {min_theses}")
+    links = thesis_keywords.select("thesis_id", "keyword_id")
+    usage = links.groupBy("keyword_id").count()
+    frequent = usage.where(f"count >= {min_theses}").join(known, "keyword_id")
     useful = checkpoint(join_summary(links, frequent, "keyword_id", "left_semi")).rows
 
     pairs = _count_pairs(useful, min_theses, large_thesis).where(f"n_theses >= {min_theses}")
-    described = frequent.join(known, "keyword_id")
-    pairs = join_summary(pairs, described.toDF("keyword_a", "n_a", "norm_a"), "keyword_a")
-    pairs = join_summary(pairs, described.toDF("keyword_b", "n_b", "norm_b"), "keyword_b")
-    n_all = links.selectExpr("count(DISTINCT thesis_id)").scalar()
+    pairs = join_summary(pairs, frequent.toDF("keyword_a", "n_a", "norm_a"), "keyword_a")
+    pairs = join_summary(pairs, frequent.toDF("keyword_b", "n_b", "norm_b"), "keyword_b")
+    n_all = links.join(known, "keyword_id").selectExpr("count(DISTINCT thesis_id)").scalar()
     lift = "double(n_theses) * n_all / (double(n_a) * n_b) AS lift"
     return pairs.withColumn("n_all", n_all).selectExpr(*_PAIR, "norm_a", "norm_b", "n_theses", lift)
 
@@ -88,7 +90,7 @@ def _count_pairs(links: DataFrame, min_theses: int, large_thesis: int) -> DataFr
     return counts.groupBy(_PAIR).agg(F.expr("sum(n_theses) AS n_theses"))
 
 
-def _expand_pairs(links: DataFrame, join) -> DataFrame:
+def _expand_pairs(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     first, second = (links.withColumnRenamed("keyword_id", name) for name in _PAIR)
     ordered = join(first, second, "thesis_id").where("keyword_a < keyword_b")
     return ordered.groupBy(_PAIR).agg(F.expr("count(*) AS n_theses"))

@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.names import match_form
 from repocatalog.functions.sql import columns, named
+from repocatalog.operators.balance import join_in_tiles, join_summary, spread
 from repocatalog.operators.graphs import connected_components
-from repocatalog.operators.balance import join_in_tiles, join_summary
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import Checkpoint, checkpoint
 
 
 def similar_person_names(people: DataFrame) -> DataFrame:
     """Every pair of similar people, with the `distance` of their forms: 0 or 1."""
     members = _members(people)
-    spellings = _spellings(members)
-    itself = spellings.where("n_members > 1").selectExpr(
+    itself = members.rows.where("id = spelling AND n_members > 1").selectExpr(
         "spelling AS src", "spelling AS dst", "0 AS distance"
     )
-    links = checkpoint(_similar_spellings(spellings).unionByName(itself)).lookup
-    one_side = members.join(links, F.expr("spelling = src")).selectExpr(
+    links = checkpoint(_similar_spellings(members).unionByName(itself)).lookup
+    one_side = members.rows.join(links, F.expr("spelling = src")).selectExpr(
         "id AS one", "src", "dst", "distance"
     )
-    other_side = members.selectExpr("id AS other", "spelling AS dst")
+    other_side = members.rows.selectExpr("id AS other", "spelling AS dst")
     return (
         join_in_tiles(one_side, other_side, "dst")
         .where("src != dst OR one < other")
@@ -35,13 +34,13 @@ def similar_person_names(people: DataFrame) -> DataFrame:
 
 
 def choose_survivors(people: DataFrame) -> DataFrame:
-    """Each `person_id` with its `survivor_id`: the lowest id that a chain of similar people reaches.
+    """Each `person_id` with its `survivor_id`: the lowest id in its chain of similar people.
 
     People of one spelling are tied to its first holder, so their pairs are never listed.
     """
     members = _members(people)
-    groups = connected_components(_similar_spellings(_spellings(members)))
-    return members.join(groups, F.expr("spelling = node"), "left").selectExpr(
+    groups = connected_components(_similar_spellings(members))
+    return members.rows.join(groups, F.expr("spelling = node"), "left").selectExpr(
         "id AS person_id", "coalesce(component, spelling, id) AS survivor_id"
     )
 
@@ -55,20 +54,18 @@ def relink_to_survivors(thesis_people: DataFrame, survivors: DataFrame) -> DataF
     )
 
 
-def _members(people: DataFrame) -> DataFrame:
+def _members(people: DataFrame) -> Checkpoint:
     """Each person with their `spelling`: the lowest id that has the same form and year."""
-    forms = people.selectExpr("id", *named(form=match_form("name"), born="struct(year_born)"))
+    identity = named(form=match_form("name"), born="struct(year_born)")
+    forms = spread(people).selectExpr("id", *identity)
     holders = forms.groupBy("form", "born").agg(*columns(spelling="min(id)", n_members="count(*)"))
     members = join_summary(forms, holders, ["form", "born"], "left")
-    return checkpoint(members.selectExpr("* EXCEPT (born)", "born.year_born")).rows
+    return checkpoint(members.selectExpr("* EXCEPT (born)", "born.year_born"))
 
 
-def _spellings(members: DataFrame) -> DataFrame:
-    return members.where("id = spelling").drop("id")
-
-
-def _similar_spellings(spellings: DataFrame) -> DataFrame:
+def _similar_spellings(members: Checkpoint) -> DataFrame:
     """Each pair of similar spellings once, as `src`, `dst` and `distance`."""
+    spellings = members.spread.where("id = spelling")
     dated = spellings.where("year_born IS NOT NULL")
     undated = spellings.where("year_born IS NULL").selectExpr("form", "spelling AS dst")
     same_form = dated.join(undated, "form").selectExpr("spelling AS src", "dst", "0 AS distance")
@@ -83,11 +80,14 @@ def _one_edit_apart(dated: DataFrame) -> DataFrame:
     in the character taken out, so the alphabet bounds the size of a key's group.
     """
     rest = "concat(left(form, gap - 1), substr(form, gap + 1))"
-    variants = dated.selectExpr("*", "explode(sequence(0, length(form))) AS gap").selectExpr(
-        "spelling", "gap", f"unhex(md5(concat_ws(' ', year_born, {rest}))) AS rest"
+    # A 128-bit digest keeps the keys of a long name short. Gap 0 stands for the whole form.
+    digest = {"high": f"xxhash64(year_born, {rest})", "low": f"xxhash64({rest}, year_born)"}
+    gaps = dated.selectExpr("*", "explode(sequence(0, length(form))) AS gap")
+    variants = gaps.selectExpr(*named(**digest), "spelling", "gap").hint("merge")
+    return (
+        variants.toDF(*digest, "src", "src_gap")
+        .join(variants.toDF(*digest, "dst", "dst_gap"), list(digest))
+        .where("src < dst AND (src_gap = dst_gap OR least(src_gap, dst_gap) = 0)")
+        .select("src", "dst")
+        .distinct()
     )
-    one = variants.selectExpr("rest", "spelling AS src", "gap AS src_gap")
-    other = variants.selectExpr("rest", "spelling AS dst", "gap AS dst_gap")
-    # Gap 0 stands for the whole form.
-    fits = "src_gap > 0 AND (dst_gap = 0 OR (dst_gap = src_gap AND src < dst))"
-    return one.hint("shuffle_hash").join(other, "rest").where(fits).select("src", "dst").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, columns
 from repocatalog.operators.balance import join_in_tiles, join_summary
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import Checkpoint, checkpoint
 
 # Larger sets have too many triples; they are matched on single keywords.
 _SMALL_SET = 12
@@ -30,15 +30,15 @@ _OVERLAP_WITH_SMALLER = "greatest(3, (3 * size + 4) DIV 5)"
 def related_theses(thesis_keywords: DataFrame) -> DataFrame:
     """Every pair of related theses, with `n_shared` keywords and their `jaccard` similarity."""
     members = _keyword_sets(thesis_keywords)
-    sets = members.where("thesis_id = set_id").selectExpr("*", "size(keywords) AS size")
+    sets = members.spread.where("thesis_id = set_id").selectExpr("*", "size(keywords) AS size")
     equal = sets.where("n_members > 1").selectExpr(
         "set_id AS small", "set_id AS large", "size AS n_shared", "1D AS jaccard"
     )
     links = checkpoint(_related_sets(sets).unionByName(equal)).lookup
-    one_side = members.join(links, F.expr("set_id = small")).selectExpr(
+    one_side = members.rows.join(links, F.expr("set_id = small")).selectExpr(
         "thesis_id AS one", *links.columns
     )
-    other_side = members.selectExpr("thesis_id AS other", "set_id AS large")
+    other_side = members.rows.selectExpr("thesis_id AS other", "set_id AS large")
     ordered = ("least(one, other) AS thesis_a", "greatest(one, other) AS thesis_b")
     return (
         join_in_tiles(one_side, other_side, "large")
@@ -47,8 +47,8 @@ def related_theses(thesis_keywords: DataFrame) -> DataFrame:
     )
 
 
-def _keyword_sets(thesis_keywords: DataFrame) -> DataFrame:
-    """Each thesis with its `keywords`, rarest first, and `set_id`: the first thesis with that set."""
+def _keyword_sets(thesis_keywords: DataFrame) -> Checkpoint:
+    """Each thesis with its `keywords`, rarest first, and `set_id`: the first thesis with them."""
     usage = thesis_keywords.groupBy("keyword_id").count()
     sets = (
         join_summary(thesis_keywords, usage, "keyword_id")
@@ -57,7 +57,7 @@ def _keyword_sets(thesis_keywords: DataFrame) -> DataFrame:
         .where("size(keywords) >= 3")
     )
     holders = sets.groupBy("keywords").agg(*columns(set_id="min(thesis_id)", n_members="count(*)"))
-    return checkpoint(join_summary(sets, holders, "keywords")).rows
+    return checkpoint(join_summary(sets, holders, "keywords"))
 
 
 def _related_sets(sets: DataFrame) -> DataFrame:
@@ -86,17 +86,20 @@ def _signatures(sets: DataFrame, side: str, overlap: Sql, triples_up_to: int) ->
 
     `reach` is the most that the set can share if a key's keywords are the first shared ones.
     """
-    longest_prefix = triples_up_to * 2 // 5 + 3
-    positions = ", ".join(f"array{triple}" for triple in combinations(range(longest_prefix), 3))
-    triples = f"""transform(
-        filter(array({positions}), at -> size <= {triples_up_to} AND at[2] < spare + 3),
-        at -> struct(xxhash64(keywords[at[0]], keywords[at[1]], keywords[at[2]]) AS signature,
-                     size - at[2] + 2 AS reach))"""
-    singles = f"""transform(
-        slice(keywords, 1, if(size > {_SMALL_SET}, spare + 1, 0)),
-        (keyword, at) -> struct(xxhash64(keyword) AS signature, size - at AS reach))"""
-    return sets.selectExpr("*", f"int(size - {overlap}) AS spare").selectExpr(
-        f"set_id AS {side}",
-        f"size AS {side}_size",
-        f"inline(concat({triples}, {singles})) AS (signature, {side}_reach)",
+    sets = sets.selectExpr("*", f"int(size - {overlap}) AS spare")
+    positions = ", ".join(
+        f"array({', '.join(f'array{triple}' for triple in combinations(range(spare + 3), 3))})"
+        for spare in range(triples_up_to * 2 // 5 + 1)
     )
+    triple = "xxhash64(keywords[at[0]], keywords[at[1]], keywords[at[2]])"
+    triples = (
+        sets.where(f"size <= {triples_up_to}")
+        .selectExpr("*", f"explode(array({positions})[spare]) AS at")
+        .selectExpr(triple, "set_id", "size", "size - at[2] + 2")
+    )
+    singles = (
+        sets.where(f"size > {_SMALL_SET}")
+        .selectExpr("set_id", "size", "posexplode(slice(keywords, 1, spare + 1)) AS (at, keyword)")
+        .selectExpr("xxhash64(keyword)", "set_id", "size", "size - at")
+    )
+    return triples.union(singles).toDF("signature", side, f"{side}_size", f"{side}_reach")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from repocatalog.analytics.trends import dated_theses
 from repocatalog.functions.record_rules import keyword_pieces
 from repocatalog.functions.sql import columns, named
-from repocatalog.functions.text import cleaned, match_key
+from repocatalog.functions.text import match_key, squeezed
+from repocatalog.operators.balance import join_summary
 
 # 2**14 registers give a standard error of 0.8% and nearly exact small counts.
 _LOG_REGISTERS = 14
@@ -32,7 +33,7 @@ def approx_distinct_entities(
     }
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in kinds}
     return (
-        entities.join(dated_theses(thesis, metadata), "thesis_id")
+        join_summary(entities, dated_theses(thesis, metadata), "thesis_id")
         .groupBy("university", "year")
         .agg(*columns(n_theses="count_if(kind = 'thesis')", **sketches))
         .selectExpr("* EXCEPT (year)", "explode(array(year, NULL)) AS period")
@@ -45,13 +46,13 @@ def approx_abstract_lengths(metadata: DataFrame) -> DataFrame:
     """Percentiles of abstract length per degree and language, off by at most 0.01% in rank."""
     shares = ", ".join(str(percentile / 100) for percentile in _PERCENTILES)
     percentiles = {f"p{percentile}": f"found[{at}]" for at, percentile in enumerate(_PERCENTILES)}
-    icelandic, english = (f"length({cleaned(text)})" for text in ("abstract_is", "abstract_en"))
+    icelandic, english = (f"length({squeezed(text)})" for text in ("abstract_is", "abstract_en"))
     return (
         metadata.selectExpr(
             "coalesce(degree_level, 'unknown') AS degree_level",
             f"stack(2, 'is', {icelandic}, 'en', {english}) AS (lang, length)",
         )
-        .where("length IS NOT NULL")
+        .where("length > 0")
         .groupBy("degree_level", "lang")
         .agg(
             *columns(

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from repocatalog.analytics.classifiers import holdout_split
 from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import words
-from repocatalog.operators.balance import join_summary
-from repocatalog.sources.scratch import stage
+from repocatalog.operators.balance import join_in_tiles, join_summary, spread
+from repocatalog.runtime.scratch import stage
 
 # Each clue is treated as if it also had this many theses without the keyword, which keeps a rule
 # seen once from beating one seen often.
@@ -25,9 +25,10 @@ def suggest_keywords(
     """The `count` best keywords, by `rank`, for each untagged thesis and each held-out one."""
     clues = stage(_clues(metadata, thesis_people, thesis_keywords), "clues")
     known = clues.where("split = 'train'")
-    support = known.join(thesis_keywords, "thesis_id").groupBy("clue", "keyword_id")
+    examples = join_in_tiles(known, thesis_keywords, "thesis_id")
+    support = examples.groupBy("clue", "keyword_id").agg(*columns(score="count(*)"))
     rules = (
-        _best(support.agg(*columns(score="count(*)")), "clue", count)
+        _best(support, "clue", count)
         .join(known.groupBy("clue").count(), "clue")
         .selectExpr("clue", "keyword_id", f"score / (count + {_DOUBT}) AS confidence")
     )
@@ -48,7 +49,8 @@ def _clues(metadata: DataFrame, thesis_people: DataFrame, thesis_keywords: DataF
     places = "array('any thesis', 'faculty ' || faculty, 'category ' || study_category)"
     clues = f"concat({places}, coalesce(persons, array()), {words('title_is', 'title_en')})"
     return (
-        metadata.join(tagged, "thesis_id", "left")
+        spread(metadata)
+        .join(tagged, "thesis_id", "left")
         .join(persons, "thesis_id", "left")
         .selectExpr(
             "thesis_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, columns, named
 from repocatalog.functions.text import cleaned, folded
-from repocatalog.profile import SWEEP_YEARS
+from repocatalog.site_profile import SWEEP_YEARS
 
 DEGREE_LEVELS = ("bachelor", "master", "phd")
 TREND_KEYS = ["year", "university", "degree_level"]

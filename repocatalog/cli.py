@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.plans import harvest, load, maintenance, refresh
-from repocatalog.profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.queries import all_queries
-from repocatalog.session import start_session
+from repocatalog.runtime.session import start_session
+from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.sources import page_cache, tables
 from repocatalog.sources.catalog import export_catalog, open_catalog, register_catalog
 from repocatalog.sources.page_files import read_page_files
@@ -48,7 +48,8 @@ def _init(spark: SparkSession, options: Options) -> None:
 def _search(spark: SparkSession, options: Options) -> None:
     """Pass one for one search, or else for all in the table `searches`."""
     if options.url or options.location:
-        search = (0, options.location, options.year, options.rpp, options.url, not options.no_paginate)
+        paginate = not options.no_paginate
+        search = (0, options.location, options.year, options.rpp, options.url, paginate)
         searches = spark.createDataFrame([search], tables.SEARCHES.schema)
     else:
         searches = read_table(spark, options.data, tables.SEARCHES)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from repocatalog.functions.tags import element_ends, matching, parents, split_tags
-from repocatalog.session import ship_with_tasks
+from repocatalog.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -46,7 +46,7 @@ class Pick:
 
 
 def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
-    """A struct with one list per pick for the page in column `html`. A null page has no elements."""
+    """A struct with one list per pick for the page in column `html`, which may be null."""
 
     def read_pages(pages: pa.Array) -> pa.Array:
         distinct = pages.fill_null("").dictionary_encode()
@@ -86,7 +86,8 @@ class _Elements:
         fields = {fact: self._fact(elements, fact) for fact in pick.facts}
         for name, inner in pick.within.items():
             found = self._select(inner)
-            first, stop = found.searchsorted(elements, "right"), found.searchsorted(self.ends[elements])
+            first = found.searchsorted(elements, "right")
+            stop = found.searchsorted(self.ends[elements])
             offsets, members = _ranges(first, stop)
             fields[name] = pa.ListArray.from_arrays(offsets, self._describe(found[members], inner))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -2,7 +2,7 @@
 
 from repocatalog.functions.sql import Sql, extract_number, let, matches, quote
 from repocatalog.functions.text import cleaned_values, match_key
-from repocatalog.profile import Wording
+from repocatalog.site_profile import Wording
 
 _LIFE_YEARS = r"([0-9]{4})-([0-9]{4})?\z"
 _LONE_YEAR = r"(?:^|[^\p{L}\p{N}_])[0-9]{4}(?![\p{L}\p{N}_])"

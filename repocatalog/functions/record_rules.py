@@ -13,7 +13,7 @@ from repocatalog.functions.text import (
     joined_values,
 )
 from repocatalog.functions.urls import absolute_url
-from repocatalog.profile import Site, Wording
+from repocatalog.site_profile import Site, Wording
 
 _MASTERS = quote("Master's")
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from repocatalog.session import ship_with_tasks
+from repocatalog.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -40,11 +40,14 @@ def split_tags(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """
     encoded = [b"<?>" + page for page in pages.cast(pa.large_binary()).to_pylist()]
     data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+
+    # Guess that every `<` starts a tag that ends at the next `>`.
     octets = np.frombuffer(data + b"<>", np.uint8)
     openers, closers = np.flatnonzero(octets == ord("<")), np.flatnonzero(octets == ord(">"))
     starts = openers[:-1]
     stops = np.minimum(closers[np.searchsorted(closers, starts)] + 1, openers[1:])
 
+    # Read again, exactly, wherever the guess is in doubt. That may swallow the next guesses.
     guesses = _cut(data, starts, stops)[0].dictionary_encode()
     is_plain = matching(guesses.dictionary, _PLAIN_TAG) & ~matching(guesses.dictionary, _HIDING_TAG)
     is_tag, is_markup = is_plain[guesses.indices.to_numpy()], np.ones(len(starts), bool)
@@ -56,8 +59,9 @@ def split_tags(pages: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         else:
             is_markup[at] = False
 
-    tags, texts = _cut(data, starts[is_markup], stops[is_markup])
-    return pc.if_else(is_tag[is_markup], tags, ""), texts, starts[is_markup].searchsorted(bounds[:-1])
+    starts, stops, is_tag = starts[is_markup], stops[is_markup], is_tag[is_markup]
+    tags, texts = _cut(data, starts, stops)
+    return pc.if_else(is_tag, tags, ""), texts, starts.searchsorted(bounds[:-1])
 
 
 def matching(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -80,15 +84,19 @@ def element_ends(names: np.ndarray, steps: np.ndarray, roots: np.ndarray) -> np.
     """
     ends, is_root = np.arange(len(names)), np.zeros(len(names), bool)
     ends[roots], is_root[roots] = np.append(roots, len(names))[1:], True
+
+    # Take out start tags that their end tag follows directly, for as long as that pays.
     left = np.flatnonzero((steps != 0) | is_root)
     while len(left):
         this, following = left[:-1], left[1:]
-        pairs = np.flatnonzero((steps[this] - steps[following] == 2) & (names[this] == names[following]))
+        start_then_end = (steps[this] == 1) & (steps[following] == -1)
+        pairs = np.flatnonzero(start_then_end & (names[this] == names[following]))
         ends[this[pairs]] = following[pairs]
         left = np.delete(left, np.append(pairs, pairs + 1))
         if 32 * len(pairs) < len(left):
             break
 
+    # What is left is unbalanced or very deep. A step of 0 now marks the start of a page.
     for at, name, step in zip(left.tolist(), names[left].tolist(), steps[left].tolist()):
         if step == 0:
             page_end, path, open_tags = ends[at], [], defaultdict(list)
@@ -109,7 +117,8 @@ def parents(elements: np.ndarray, ends: np.ndarray) -> np.ndarray:
     closings = np.sort(ends[containers])
 
     def by_depth(tags: np.ndarray) -> np.ndarray:
-        return (containers.searchsorted(tags) - closings.searchsorted(tags, "right")) * n_tags + tags
+        depths = containers.searchsorted(tags) - closings.searchsorted(tags, "right")
+        return depths * n_tags + tags
 
     ordered = np.sort(by_depth(containers))
     return ordered[ordered.searchsorted(by_depth(elements) - n_tags) - 1] % n_tags

@@ -3,9 +3,7 @@
 from repocatalog.functions.sql import Sql, let, matches, quote
 
 # Unicode white space, the no-break space and U+001C to U+001F included.
-WHITESPACE_RUN = r"(?U:[\s\x1c-\x1f]+)"
-# Any run but a single plain space. Leaving those alone makes cleaning prose several times faster.
-_UNTIDY_RUN = r"(?U)[\s\x1c-\x1f](?:[\s\x1c-\x1f]+|(?<! ))"
+WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 _WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Most texts are Latin-1 without `µ` and `ß`, and need no more than lower-casing.
@@ -25,7 +23,7 @@ def trimmed(text: Sql) -> Sql:
 
 def squeezed(text: Sql) -> Sql:
     """The text trimmed, with each run of white space made one space."""
-    return f"trim(regexp_replace({text}, {quote(_UNTIDY_RUN)}, ' '))"
+    return f"trim(regexp_replace({text}, {quote(WHITESPACE_RUN)}, ' '))"
 
 
 def cleaned(text: Sql) -> Sql:

@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 from repocatalog.functions.sql import Sql, extract, extract_number, let, matches, quote
 from repocatalog.functions.text import WHITESPACE_RUN, trimmed
-from repocatalog.profile import Site
+from repocatalog.site_profile import Site
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 _ROOT_PATH_REST = rf"(?s)^((?:{_SCHEME})?(?://[^/?#]*)?)([^?#]*)(.*)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from repocatalog.functions.sql import columns
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
 
 TILE_ROWS = 512
 

@@ -7,8 +7,9 @@ and `item_seq` of their item.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocatalog.functions.sql import columns
 from repocatalog.operators.ordering import number_rows
-from repocatalog.sources.tables import KEYWORDS, PEOPLE, THESIS_KEYWORDS
+from repocatalog.sources.tables import KEYWORDS, PEOPLE, THESIS_KEYWORDS, THESIS_PEOPLE
 
 _SAME_PERSON = "name = stored_name AND year_born <=> stored_year"
 
@@ -26,7 +27,8 @@ def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
         .join(_identities(people), F.expr(_SAME_PERSON), "left_anti")
         .select("name", "year_born", "mention.*")
     )
-    return _with_next_ids(unseen, people, "item_seq", "advises", "sort_order").select(PEOPLE.columns)
+    numbered = _with_next_ids(unseen, people, "item_seq", "advises", "sort_order")
+    return numbered.select(PEOPLE.columns)
 
 
 def unseen_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -41,18 +43,26 @@ def unseen_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
-    """One `thesis_people` row per item, person and role, placed by the first mention."""
+    """One `thesis_people` row per item, person and role, placed by the first mention.
+
+    Should a person be stored twice, the link goes to the lower id.
+    """
     return (
         mentions.join(_identities(people), F.expr(_SAME_PERSON))
-        .groupBy("thesis_id", "person_id", "role")
-        .agg(F.expr("min(sort_order) AS sort_order"))
+        .groupBy("thesis_id", "role", "name", "year_born")
+        .agg(*columns(person_id="min(person_id)", sort_order="min(sort_order)"))
+        .select(THESIS_PEOPLE.columns)
     )
 
 
 def link_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One `thesis_keywords` row per mention; an item's keywords are distinct already."""
-    identities = keywords.selectExpr("id AS keyword_id", "keyword_norm")
-    return mentions.join(identities, "keyword_norm").select(THESIS_KEYWORDS.columns).hint("rebalance")
+    """One `thesis_keywords` row per mention. Of a keyword stored twice, the lower id counts."""
+    return (
+        mentions.join(keywords.select("id", "keyword_norm"), "keyword_norm")
+        .groupBy("thesis_id", "sort_order")
+        .agg(*columns(keyword_id="min(id)"))
+        .select(THESIS_KEYWORDS.columns)
+    )
 
 
 def _identities(people: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from repocatalog.functions.sql import columns
 from repocatalog.operators.paging import read_result_pages, unfetched_pages
 from repocatalog.operators.searches import resolve_searches
 from repocatalog.operators.work_lists import items_without_page
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 
-def listing_fetches(searches: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The result pages at which searches are stuck, with the number of searches waiting for each."""
+def listing_fetches(
+    searches: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The result pages at which searches are stuck, with the number of searches that wait."""
     stops = unfetched_pages(resolve_searches(searches, site), read_result_pages(captures, site))
     return _with_attempts(stops.groupBy("url").agg(*columns(n_waiting="count(*)")), captures)
 

@@ -14,7 +14,7 @@ from repocatalog.functions.sql import array_of, let, named
 from repocatalog.functions.text import first_value, joined_values
 from repocatalog.operators import page_parts
 from repocatalog.operators.page_parts import Part, read_per_capture
-from repocatalog.profile import DEFAULT_SITE, Site, Words
+from repocatalog.site_profile import DEFAULT_SITE, Site, Words
 
 
 def extract_entries(captures: DataFrame, part: Part, *kept: str) -> DataFrame:

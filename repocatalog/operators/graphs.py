@@ -10,13 +10,13 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
-from repocatalog.session import ship_with_tasks
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
+from repocatalog.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -94,8 +94,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     def hop(walks: DataFrame) -> DataFrame:
         best = F.expr("min(struct(distance + length AS distance, source)) AS best")
-        moved = walks.join(paths.lookup, F.expr("node = src")).groupBy("dst").agg(best)
-        return moved.selectExpr("dst AS node", "best.*")
+        return _along(paths.lookup, walks).agg(best).select("node", "best.*")
 
     paths = checkpoint(edges.selectExpr("src", "dst", "1L AS length"))
     reached = sources.selectExpr("node", "0L AS distance", "node AS source")
@@ -131,8 +130,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """
 
     def hop(mass: DataFrame) -> DataFrame:
-        moved = mass.join(shares.lookup, F.expr("node = src")).groupBy("dst")
-        return moved.agg(F.expr("sum(mass * share) AS mass")).withColumnRenamed("dst", "node")
+        return _along(shares.lookup, mass).agg(F.expr("sum(mass * share) AS mass"))
 
     per_sender = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
     shares = checkpoint(join_summary(edges, per_sender, "src"))
@@ -158,6 +156,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return reduce(DataFrame.unionByName, flows).groupBy("node").agg(score)
 
 
+def _along(edges: DataFrame, states: DataFrame) -> GroupedData:
+    """The state of each `node` sent along its edges, grouped by the `node` that receives it."""
+    outgoing = edges.withColumnRenamed("src", "node")
+    return join_summary(outgoing, states, "node").groupBy(*columns(node="dst"))
+
+
 def _after_each_hop(
     start: DataFrame, hop: Callable[[DataFrame], DataFrame], n_hops: int = _HOPS_PER_CHECKPOINT
 ) -> DataFrame:

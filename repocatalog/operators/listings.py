@@ -7,7 +7,7 @@ from repocatalog.functions import urls
 from repocatalog.operators import page_parts
 from repocatalog.operators.balance import spread
 from repocatalog.operators.page_parts import read_parts, read_per_capture
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 
 def extract_listing_rows(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
 
 
 def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:

@@ -14,7 +14,7 @@ from repocatalog.functions.sql import Sql, any_of, array_of, let, matches, named
 from repocatalog.functions.text import first_value, parsed_date, squeezed
 from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import once_per_capture
-from repocatalog.profile import Site
+from repocatalog.site_profile import Site
 
 
 class Part(NamedTuple):

@@ -16,9 +16,9 @@ from repocatalog.operators import page_parts
 from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import first_captures
 from repocatalog.operators.page_parts import read_parts
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.session import run_together
-from repocatalog.sources.scratch import checkpoint, stage
+from repocatalog.runtime.scratch import checkpoint, stage
+from repocatalog.runtime.session import run_together
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 # Searches that agree in these columns visit the same pages.
 ROUTE = ["start_url", "rpp", "paginate"]
@@ -88,7 +88,7 @@ def _successors(pages: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _jump_on(rows: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Take several jumps from each row's `page_id`. `landings` lists the pages, null past the end."""
+    """Jump on from each row's `page_id`. `landings` lists the pages met, null past the end."""
     onward = jumps.selectExpr("origin AS jump_from", "rpp AS jump_rpp", "page_id AS jump_to")
     fits = F.expr("page_id = jump_from AND coalesce(rpp = jump_rpp, true)")
     rows = rows.selectExpr("*", "array(page_id) AS landings")

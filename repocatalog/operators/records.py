@@ -6,8 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from repocatalog.functions import names
-from repocatalog.functions import record_rules as rules
+from repocatalog.functions import names, record_rules
 from repocatalog.functions.sql import Sql, named
 from repocatalog.functions.text import first_value, folded, joined_values
 from repocatalog.operators import page_parts
@@ -15,7 +14,7 @@ from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import item_captures, once_per_capture
 from repocatalog.operators.fields import with_field_values
 from repocatalog.operators.page_parts import read_parts
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.tables import RECORD_FIELDS
 
 # The breadcrumbs of an item page, from the top.
@@ -39,30 +38,30 @@ def _recipes(site: Site) -> dict[str, _Recipe]:
         return _Recipe((field,), first_value(field))
 
     abstracts = ("icelandic_abstracts", "english_abstracts")
-    level = by(rules.degree_level, "degrees", "types")
-    keywords = by(rules.keywords, "subjects")
+    level = by(record_rules.degree_level, "degrees", "types")
+    keywords = by(record_rules.keywords, "subjects")
     labelled = _Recipe(("notes",), joined_values("notes"))
-    described = by(rules.described_note, "descriptions")
+    described = by(record_rules.described_note, "descriptions")
     crumbs = {name: _Recipe(("trail",), f"get(trail, {at})") for at, name in enumerate(HIERARCHY)}
     return {
-        "title_is": by(rules.icelandic_title, "titles", "alternative_titles"),
-        "title_en": by(rules.english_title, "titles"),
-        "abstract_is": by(rules.icelandic_abstract, *abstracts, "descriptions"),
-        "abstract_en": by(rules.english_abstract, *abstracts),
-        "described_abstract": by(rules.described_abstract, "descriptions"),
+        "title_is": by(record_rules.icelandic_title, "titles", "alternative_titles"),
+        "title_en": by(record_rules.english_title, "titles"),
+        "abstract_is": by(record_rules.icelandic_abstract, *abstracts, "descriptions"),
+        "abstract_en": by(record_rules.english_abstract, *abstracts),
+        "described_abstract": by(record_rules.described_abstract, "descriptions"),
         "degree_text": first_of("degrees"),
         "degree_level": level,
-        "thesis_type": _Recipe(level.inputs, rules.thesis_type("types", level.value)),
+        "thesis_type": _Recipe(level.inputs, record_rules.thesis_type("types", level.value)),
         "sponsor": first_of("sponsors"),
         "labelled_note": labelled,
         "described_note": described,
         "note": _Recipe(
-            ("notes", "descriptions"), rules.merged_notes(labelled.value, described.value)
+            ("notes", "descriptions"), record_rules.merged_notes(labelled.value, described.value)
         ),
         "related_url": first_of("related_urls"),
         "keywords": keywords,
         "raw_keywords": _Recipe(keywords.inputs, joined_values(keywords.value)),
-        "pdf_url": _Recipe(("files", "pdf_urls"), rules.pdf_url("files", "pdf_urls", site)),
+        "pdf_url": _Recipe(("files", "pdf_urls"), record_rules.pdf_url("files", "pdf_urls", site)),
         "trail": _Recipe(("trail",), "trail"),
         **crumbs,
         "institution": crumbs["university"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import named
-from repocatalog.profile import DEFAULT_SITE, SWEEP_YEARS, Site
+from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 
 
 def plan_searches(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import columns, named, quote
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 _LISTS = {"authors": "author", "advisors": "advisor", "keywords": "keyword"}
 _IS_CREDITED = "role IN ('author', 'advisor')"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions import urls
-from repocatalog.functions.sql import named
+from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import trimmed
 from repocatalog.operators.captures import item_captures
-from repocatalog.profile import DEFAULT_SITE, Site
+from repocatalog.runtime.scratch import checkpoint
+from repocatalog.site_profile import DEFAULT_SITE, Site
 
 
 def select_items(requests: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -47,46 +48,42 @@ def pending_items(thesis: DataFrame, metadata: DataFrame) -> DataFrame:
     return pending.selectExpr("id AS thesis_id", "id AS item_seq")
 
 
-def find_pages(work: DataFrame, cached: DataFrame, captures: DataFrame) -> DataFrame:
-    """The page of each work item that has one: the cached page, or else the first capture.
+def attach_pages(
+    work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Every work item with its URL and its page: the cached one, or else the first capture.
 
-    `cached` has `thesis_id` and `html`. The result says in `source` where the `html` came from and,
-    for a capture, gives its `page_id`.
+    `cached` has `thesis_id` and `html`. In the result `source` is `cache`, `capture` (with the
+    capture's `page_id`) or `missing`.
     """
     from_cache = cached.selectExpr("thesis_id", "'cache' AS source", "html")
     from_log = item_captures(captures).selectExpr(
         "thesis_id", "'capture' AS source", "html", "page_id", "fetched_at"
     )
+    candidates = from_cache.unionByName(from_log, allowMissingColumns=True)
+
+    # A short work list discards the other pages before they are shuffled. With a long one, choosing
+    # comes first, which keeps a much-polled item out of any one task.
+    wanted = checkpoint(work.select("thesis_id"))
+    if wanted.is_small:
+        candidates = candidates.join(wanted.lookup, "thesis_id", "left_semi")
     best = "min_by(struct(source, page_id, html), struct(source != 'cache', fetched_at, page_id))"
-    # Choosing before joining keeps a much-polled item out of any one task. Spark moves the join
-    # ahead of the shuffle by itself when the work list is small enough to broadcast.
-    return (
-        from_cache.unionByName(from_log, allowMissingColumns=True)
-        .groupBy("thesis_id")
-        .agg(F.expr(f"{best} AS page"))
-        .join(work.select("thesis_id"), "thesis_id", "left_semi")
-        .select("thesis_id", "page.*")
+    pages = candidates.groupBy("thesis_id").agg(*columns(page=best))
+
+    attached = named(
+        item_url=urls.item_url("thesis_id", site),
+        source="coalesce(page.source, 'missing')",
+        page_id="page.page_id",
+        html="page.html",
     )
+    # Pages compress too well for their size on disk to show that they are unfit for a broadcast.
+    return work.join(pages.hint("merge"), "thesis_id", "left").selectExpr(*work.columns, *attached)
 
 
 def items_without_page(
     work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """The work items that `find_pages` has no page for, with their URL. Only ids are shuffled."""
+    """The work items that `attach_pages` would call missing, found without shuffling any page."""
     have_page = cached.select("thesis_id").union(item_captures(captures).select("thesis_id"))
     missing = work.join(have_page.distinct(), "thesis_id", "left_anti")
     return missing.selectExpr("*", *named(item_url=urls.item_url("thesis_id", site)))
-
-
-def attach_pages(
-    work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """Every work item with its URL and its page; `source` is `missing` if it must be fetched."""
-    # Pages compress too well for their size on disk to show that they are unfit for a broadcast.
-    pages = find_pages(work, cached, captures).hint("merge")
-    return work.join(pages, "thesis_id", "left").selectExpr(
-        *work.columns,
-        *named(item_url=urls.item_url("thesis_id", site), source="coalesce(source, 'missing')"),
-        "page_id",
-        "html",
-    )

@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocatalog.operators.balance import join_summary
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
 from repocatalog.operators.searches import plan_searches, resolve_searches
-from repocatalog.operators.balance import join_summary
-from repocatalog.profile import DEFAULT_SITE, SWEEP_YEARS, Site
-from repocatalog.session import run_together
+from repocatalog.runtime.scratch import checkpoint
+from repocatalog.runtime.session import run_together
+from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.sources.catalog import REJECTED_LISTINGS, REJECTED_SEARCHES, open_catalog
-from repocatalog.sources.scratch import checkpoint
 from repocatalog.sources.store import Change, Snapshot
 from repocatalog.sources.tables import THESIS
 

@@ -5,7 +5,8 @@ fully loaded or still pending.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +16,11 @@ from repocatalog.operators import entities
 from repocatalog.operators.balance import spread
 from repocatalog.operators.records import keyword_mentions, person_mentions, read_records
 from repocatalog.operators.work_lists import attach_pages, pending_items, requested_items
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.session import run_together
+from repocatalog.runtime.scratch import staged
+from repocatalog.runtime.session import run_together
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.catalog import MISSING_PAGES, open_catalog
 from repocatalog.sources.page_cache import ADDED_PAGES, cached_pages
-from repocatalog.sources.scratch import stage
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import (
     KEYWORDS,
@@ -52,24 +53,24 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class PreparedLoad:
-    """Parsed records and the independent writes that will store them, each giving a row count."""
+    """The independent writes that will store some parsed records. Each returns a row count."""
 
     change: Change
-    records: DataFrame
     writes: dict[str, Callable[[], int]]
 
     def write(self, *names: str) -> dict[str, int]:
         """Do the named writes, or all of them, without publishing anything to the catalog."""
         names = names or tuple(self.writes)
-        counts = run_together(self.records.sparkSession, *(self.writes[name] for name in names))
+        counts = run_together(self.change.base.spark, *(self.writes[name] for name in names))
         return dict(zip(names, counts))
 
     def run(self) -> LoadReport:
         """Do all writes, then publish them at once."""
         counts = self.write()
+        catalog = self.change.commit()
         report = LoadReport(
-            catalog=self.change.commit(),
-            loaded=self.records.select("thesis_id"),
+            catalog=catalog,
+            loaded=catalog.read_added(THESIS_METADATA, self.change.base).select("thesis_id"),
             n_loaded=counts["metadata"],
             n_new_people=counts["people"],
             n_new_keywords=counts["keywords"],
@@ -87,12 +88,13 @@ def load_pending_items(
     An item is read from the page cache, or else from its first capture, which then joins the
     cache. Items without a page stay pending and are listed in the table `missing_pages`.
     """
-    return prepare_pending_load(captures, catalog_folder, cache_folder, site).run()
+    with prepare_pending_load(captures, catalog_folder, cache_folder, site) as prepared:
+        return prepared.run()
 
 
 def prepare_pending_load(
     captures: DataFrame, catalog_folder: str, cache_folder: str, site: Site = DEFAULT_SITE
-) -> PreparedLoad:
+) -> AbstractContextManager[PreparedLoad]:
     """Do the reading and parsing of `load_pending_items`, and none of its writes."""
     catalog = open_catalog(captures.sparkSession, catalog_folder)
     work = pending_items(catalog.read(THESIS), catalog.read(THESIS_METADATA))
@@ -112,7 +114,8 @@ def reload_items(
     """
     catalog = open_catalog(captures.sparkSession, catalog_folder)
     work = requested_items(requests, site)
-    return _prepare_work_list(catalog, work, captures, cache_folder, site).run()
+    with _prepare_work_list(catalog, work, captures, cache_folder, site) as prepared:
+        return prepared.run()
 
 
 def load_pages(pages: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE) -> LoadReport:
@@ -121,13 +124,15 @@ def load_pages(pages: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE)
     With all cached pages and a new folder, this rebuilds the catalog after a change of rules.
     """
     catalog = open_catalog(pages.sparkSession, catalog_folder)
-    return prepare_load(catalog.begin(), parse_in_id_order(pages, ALL_COLUMNS, site)).run()
+    with staged(records_in_id_order(pages, site=site), "records") as records:
+        return prepare_load(catalog.begin(), records).run()
 
 
-def parse_in_id_order(pages: DataFrame, columns: Sequence[str], site: Site) -> DataFrame:
-    """Parse one page per item into staged records that are to be loaded in id order."""
-    ordered = pages.selectExpr("*", "thesis_id AS item_seq")
-    return stage(read_records(spread(ordered), columns, site), "records")
+def records_in_id_order(
+    pages: DataFrame, columns: Sequence[str] = ALL_COLUMNS, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The records of one page per item, to be loaded in id order."""
+    return read_records(spread(pages.selectExpr("*", "thesis_id AS item_seq")), columns, site)
 
 
 def prepare_load(change: Change, records: DataFrame, **more: Callable[[], int]) -> PreparedLoad:
@@ -136,8 +141,9 @@ def prepare_load(change: Change, records: DataFrame, **more: Callable[[], int])
         "metadata": partial(change.replace, THESIS_METADATA, records, records),
         "people": partial(replace_people, change, records),
         "keywords": partial(replace_keywords, change, records),
+        "no longer missing": partial(change.retire, MISSING_PAGES, records),
     }
-    return PreparedLoad(change, records, writes | more)
+    return PreparedLoad(change, writes | more)
 
 
 def add_people(change: Change, records: DataFrame) -> int:
@@ -168,30 +174,29 @@ def replace_keywords(change: Change, records: DataFrame) -> int:
     return n_new
 
 
+@contextmanager
 def _prepare_work_list(
     catalog: Snapshot, work: DataFrame, captures: DataFrame, cache_folder: str, site: Site
-) -> PreparedLoad:
+) -> Iterator[PreparedLoad]:
     cache = open_store(catalog.spark, cache_folder)
     pages = attach_pages(work, cached_pages(cache), captures, site).selectExpr(
         "*", "if(source = 'capture', html, NULL) AS uncached_html"
     )
-    items = stage(read_records(spread(pages), ALL_COLUMNS, site), "records")
-    uncached = items.where("source = 'capture'").withColumnRenamed("uncached_html", "html")
-    change = catalog.begin()
-    return prepare_load(
-        change,
-        items.where("source != 'missing'"),
-        missing=partial(_list_missing, change, items),
-        cache=partial(_fill_cache, cache, uncached),
-    )
+    with staged(read_records(spread(pages), ALL_COLUMNS, site), "records") as items:
+        uncached = items.where("source = 'capture'").withColumnRenamed("uncached_html", "html")
+        change = catalog.begin()
+        yield prepare_load(
+            change,
+            items.where("source != 'missing'"),
+            missing=partial(_list_missing, change, items.where("source = 'missing'")),
+            cache=partial(_fill_cache, cache, uncached),
+        )
 
 
-def _list_missing(change: Change, items: DataFrame) -> int:
-    """Bring `missing_pages` up to date, and count the items of this run that are on it."""
-    listed, missing = change.read(MISSING_PAGES), items.where("source = 'missing'")
-    found = listed.join(items.where("source != 'missing'"), "thesis_id", "left_semi")
-    unlisted = missing.join(listed, "thesis_id", "left_anti")
-    change.replace(MISSING_PAGES, found, unlisted.hint("rebalance"))
+def _list_missing(change: Change, missing: DataFrame) -> int:
+    """Put the items into `missing_pages` unless they are there, and count them all."""
+    unlisted = missing.join(change.base.read(MISSING_PAGES), "thesis_id", "left_anti")
+    change.append(MISSING_PAGES, unlisted.hint("rebalance"))
     return missing.count()
 
 

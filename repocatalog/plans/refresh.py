@@ -11,7 +11,7 @@ from repocatalog.operators.listings import first_listings, listing_rows_with_rep
 from repocatalog.operators.records import read_records
 from repocatalog.plans.harvest import SweepReport, harvest_collections
 from repocatalog.plans.load import LoadReport, load_pending_items
-from repocatalog.profile import DEFAULT_SITE, SWEEP_YEARS, Site
+from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.sources.tables import THESIS, THESIS_METADATA
 
 

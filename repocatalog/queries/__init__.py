@@ -2,8 +2,8 @@
 
 `data_dir` holds the input tables as `<table>.parquet` and is only ever read. A query that stores
 something does so in a new working catalog below `spark.checkpoint.dir`, which starts out with the
-data folder's tables, and returns what it reads back from there. To change a catalog that lasts, call
-the job in `repocatalog.plans` or `repocatalog.streaming` with that catalog's folder.
+data folder's tables, and returns what it reads back from there. To change a catalog that lasts,
+call the job in `repocatalog.plans` or `repocatalog.streaming` with that catalog's folder.
 
 The folder `sql` states the relational queries a second time, as plain DuckDB SQL. The tests compare
 the two.

@@ -1,8 +1,6 @@
 """Pass two and the whole workflow: from item pages into the catalog's tables."""
 
-import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +8,6 @@ from repocatalog.functions.sql import array_of, quote
 from repocatalog.operators.captures import first_captures, item_captures
 from repocatalog.operators.views import with_link_counts
 from repocatalog.plans import load, refresh
-from repocatalog.profile import DEFAULT_SITE
 from repocatalog.queries.workspace import (
     cache_as_files,
     flag_members,
@@ -18,9 +15,9 @@ from repocatalog.queries.workspace import (
     working_cache,
     working_catalog,
 )
+from repocatalog.runtime.scratch import checkpoint, new_folder
 from repocatalog.sources.catalog import copy_into_catalog, open_catalog, register_catalog, wide_view
 from repocatalog.sources.page_files import read_page_files
-from repocatalog.sources.scratch import new_folder
 from repocatalog.sources.store import Change, Snapshot
 from repocatalog.sources.tables import (
     CATALOG_TABLES,
@@ -48,16 +45,13 @@ def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "catalog")
     tables = {table: read_table(spark, data_dir, table) for table in CATALOG_TABLES}
     copy_into_catalog(open_catalog(spark, folder), tables)
-    sql_names = register_catalog(open_catalog(spark, folder), f"catalog_{uuid.uuid4().hex}_")
     summaries = (
-        spark.sql(
-            f"""SELECT {quote(relation)} AS relation, count(*) AS n_rows,
-                       {array_of(spark.table(sql_name).columns)} AS column_names
-                FROM {sql_name}"""
-        )
-        for relation, sql_name in sql_names.items()
+        f"""SELECT {quote(name)} AS relation, count(*) AS n_rows,
+                   {array_of(spark.table(name).columns)} AS column_names
+            FROM {name}"""
+        for name in register_catalog(open_catalog(spark, folder))
     )
-    return reduce(DataFrame.union, summaries)
+    return spark.sql(" UNION ALL ".join(summaries))
 
 
 def load_pending_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +78,10 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     before = working_catalog(spark, data_dir, *CATALOG_TABLES)
     job = (read_table(spark, data_dir, ITEM_PAGES), before.folder, working_cache(spark, data_dir))
-    load.prepare_pending_load(*job).write("cache", "metadata")
+    with load.prepare_pending_load(*job) as abandoned:
+        abandoned.write("cache", "metadata")
+    if open_catalog(spark, before.folder) != before:
+        raise RuntimeError("Readers can see the writes of an unfinished load.")
     after = load.load_pending_items(*job).catalog
 
     items = after.read(THESIS).where("id IS NOT NULL").selectExpr("id AS thesis_id")
@@ -150,7 +147,8 @@ def _load_step(
 ) -> tuple[Snapshot, DataFrame]:
     """Run one step of a load on every item's first capture. Returns the catalog and the items."""
     captures = item_captures(read_table(catalog.spark, data_dir, ITEM_PAGES))
-    records = load.parse_in_id_order(first_captures(captures, "thesis_id"), columns, DEFAULT_SITE)
+    pages = first_captures(captures, "thesis_id")
+    records = checkpoint(load.records_in_id_order(pages, columns)).rows
     change = catalog.begin()
     step(change, records)
     return change.commit(), records.select("thesis_id")

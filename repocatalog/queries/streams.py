@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.operators.views import with_link_counts
 from repocatalog.queries.workspace import flag_members, working_cache, working_catalog
+from repocatalog.runtime.scratch import new_folder
 from repocatalog.sources.page_cache import added_pages
-from repocatalog.sources.scratch import new_folder
 from repocatalog.sources.store import open_store
 from repocatalog.sources.tables import (
     ITEM_PAGES,

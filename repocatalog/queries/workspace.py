@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repocatalog.runtime.scratch import new_folder
 from repocatalog.sources.catalog import adopt_into_catalog, open_catalog
 from repocatalog.sources.page_cache import adopt_files
 from repocatalog.sources.page_files import write_page_files
-from repocatalog.sources.scratch import new_folder
 from repocatalog.sources.store import Snapshot
 from repocatalog.sources.tables import CACHED_PAGES, Table, read_table, table_path
 

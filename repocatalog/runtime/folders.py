@@ -1,6 +1,8 @@
 """Small files and folders on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,15 @@ class Folder:
             raise FileExistsError(self.location)
         self._file_system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make the folder, which must be new, and remove it again at the end of the block."""
+        self.create()
+        try:
+            yield self.location
+        finally:
+            self._file_system.delete(self._path, True)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of that name."""
         return self._file_system.exists(self._to_path(self._path, name))

@@ -7,6 +7,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from repocatalog.functions.sql import Sql, columns
+from repocatalog.runtime.folders import Folder
 
 # At eight bytes each, the numbers in a broadcast checkpoint take at most 16 MB.
 MAX_BROADCAST_NUMBERS = 2_000_000
@@ -60,10 +63,20 @@ def write_counted(rows: DataFrame, location: str) -> int:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute wide rows once, as a Parquet table, so that each reader scans only its columns."""
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As `stage`, for rows that are needed only within the block."""
     spark = rows.sparkSession
-    location = new_folder(spark, purpose)
+    with Folder(spark, new_folder(spark, purpose)).temporary() as location:
+        yield _written(rows, f"{location}/rows")
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @dataclass(frozen=True)
@@ -75,13 +88,23 @@ class Checkpoint:
     measures: dict[str, Any]
 
     @property
-    def lookup(self) -> DataFrame:
-        """The rows as a side of a join: broadcast if they are provably small, else shuffled."""
+    def is_small(self) -> bool:
+        """Whether the rows are provably small enough to broadcast."""
         fields = self.rows.schema.fields
         fixed_width = all(isinstance(field.dataType, NumericType) for field in fields)
-        if fixed_width and self.n_rows * len(fields) <= MAX_BROADCAST_NUMBERS:
-            return F.broadcast(self.rows)
-        return self.rows
+        return fixed_width and self.n_rows * len(fields) <= MAX_BROADCAST_NUMBERS
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as a side of a join: broadcast if they are small, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    @property
+    def spread(self) -> DataFrame:
+        """The rows in at least one partition per core, for a step that multiplies them."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        has_enough = self.rows.rdd.getNumPartitions() >= cores
+        return self.rows if has_enough else self.rows.repartition(cores)
 
 
 def checkpoint(rows: DataFrame, **measures: Sql) -> Checkpoint:

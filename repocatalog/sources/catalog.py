@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.operators.views import metadata_view, thesis_view
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.session import run_together
+from repocatalog.runtime.session import run_together
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.store import Snapshot, open_store
 from repocatalog.sources.tables import (
     CATALOG_TABLES,
@@ -66,13 +66,11 @@ def wide_view(catalog: Snapshot) -> DataFrame:
     return metadata_view(*map(catalog.read, RECORD_TABLES))
 
 
-def register_catalog(
-    catalog: Snapshot, prefix: str = "", site: Site = DEFAULT_SITE
-) -> dict[str, str]:
-    """Make the tables and views available to `spark.sql`. Returns the SQL name of each."""
-    relations = {table.name: catalog.read(table) for table in CATALOG_TABLES}
+def register_catalog(catalog: Snapshot, site: Site = DEFAULT_SITE) -> list[str]:
+    """Make the tables and the two views available to `spark.sql`, and return their names."""
+    relations = {table.name: catalog.read(table) for table in catalog.tables}
     relations["v_thesis"] = thesis_view(relations[THESIS.name], site)
     relations["v_thesis_metadata"] = metadata_view(*(relations[t.name] for t in RECORD_TABLES))
     for name, rows in relations.items():
-        rows.createOrReplaceTempView(prefix + name)
-    return {name: prefix + name for name in relations}
+        rows.createOrReplaceTempView(name)
+    return list(relations)

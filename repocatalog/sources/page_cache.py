@@ -1,8 +1,8 @@
 """The page cache: at most one raw page per item, which is never overwritten.
 
-It is a folder of stored tables (see `store`) rather than of page files, because no file system lists
-billions of small files quickly. A table of `file_name` and `html` that mirrors an older folder of
-files can be adopted as it is.
+It is a folder of stored tables (see `store`) rather than of page files, because no file system
+lists billions of small files quickly. A table of `file_name` and `html` that mirrors an older
+folder of files can be adopted as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession

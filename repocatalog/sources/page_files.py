@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repocatalog.functions import urls
 from repocatalog.functions.sql import matches, named
 from repocatalog.operators.balance import spread
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.sources.folders import Folder
+from repocatalog.runtime.folders import Folder
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.page_cache import pages_in_files
 from repocatalog.sources.tables import Table
 

@@ -9,13 +9,14 @@ repair. There is one writer at a time; of two that start from the same version,
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repocatalog.session import run_together
-from repocatalog.sources.folders import Folder
-from repocatalog.sources.scratch import write_counted
+from repocatalog.runtime.folders import Folder
+from repocatalog.runtime.scratch import write_counted
+from repocatalog.runtime.session import run_together
 from repocatalog.sources.tables import Table
 
 
@@ -68,7 +69,8 @@ class Snapshot:
 
     def _scan(self, parts: list[str], schema: str) -> DataFrame:
         if not parts:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+            no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
+            return self.spark.sql(no_rows)
         locations = [self.folder + part[1:] if part.startswith("./") else part for part in parts]
         return self.spark.read.schema(schema).parquet(*locations)
 
@@ -77,7 +79,7 @@ class Change:
     """Writes that nobody else sees before `commit`. Different tables may be written at once."""
 
     def __init__(self, base: Snapshot):
-        self._base = base
+        self.base = base
         content = json.loads(_manifest(base))
         self._draft = Snapshot(base.spark, base.folder, base.version + 1, **content)
 
@@ -92,24 +94,38 @@ class Change:
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of a table without copying it. It must stay in place."""
-        self._add_part(table, Folder(self._base.spark, location).absolute_location)
+        self._add_part(table, Folder(self.base.spark, location).absolute_location)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
-        return self._append(table, rows, dated=table.name in self._draft.retired)
+        columns = table.columns
+        if table.key and self.base.parts.get(table.name):
+            columns.append(f"{self._draft.version}L AS written_in")
+        part, n_rows = self._write(table, "rows", rows.selectExpr(*columns))
+        if n_rows:
+            self._add_part(table, part)
+        return n_rows
 
-    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> int:
-        """Put rows in place of the committed ones that have one of the keys; count the new rows.
+    def retire(self, table: Table, keys: DataFrame) -> int:
+        """Drop the committed rows that have one of the keys, and count the keys that had any.
 
-        Of the table only the key column is read, and only the new rows and the keys that had rows
-        are written. Readers skip the outdated rows until the table is next overwritten.
+        Of the table only the key column is read, and only keys are written. Readers skip the
+        retired rows until the table is next overwritten.
         """
-        _, n_rows = run_together(
-            self._base.spark,
-            lambda: self._retire(table, keys),
-            lambda: self._append(table, rows, dated=True),
-        )
-        return n_rows
+        if not self.base.parts.get(table.name):
+            return 0
+        stored = self.base.read(table).select(table.key).distinct()
+        hit = stored.join(keys, table.key, "left_semi")
+        marks = (f"{table.key} AS retired_key", f"{self._draft.version}L AS retired_in")
+        part, n_keys = self._write(table, "retired", hit.selectExpr(*marks))
+        if n_keys:
+            self._draft.retired.setdefault(table.name, []).append(part)
+        return n_keys
+
+    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> int:
+        """Retire the committed rows of the keys, add the given rows, and count those."""
+        steps = (partial(self.append, table, rows), partial(self.retire, table, keys))
+        return run_together(self.base.spark, *steps)[0]
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the whole content of a table and return their number."""
@@ -124,28 +140,12 @@ class Change:
     def commit(self) -> Snapshot:
         """Publish all writes at once. A change without any effect makes no new version."""
         draft = self._draft
-        if _manifest(draft) == _manifest(self._base):
-            return self._base
+        if _manifest(draft) == _manifest(self.base):
+            return self.base
         versions = _versions(draft.spark, draft.folder)
         versions.publish_text(_manifest_name(draft.version), _manifest(draft))
         return draft
 
-    def _append(self, table: Table, rows: DataFrame, dated: bool) -> int:
-        version = [f"{self._draft.version}L AS written_in"] if dated else []
-        part, n_rows = self._write(table, "rows", rows.selectExpr(*table.columns, *version))
-        if n_rows:
-            self._add_part(table, part)
-        return n_rows
-
-    def _retire(self, table: Table, keys: DataFrame) -> None:
-        if not self._base.parts.get(table.name):
-            return
-        stored = self._base.read(table).select(table.key).join(keys, table.key, "left_semi")
-        marks = (f"{table.key} AS retired_key", f"{self._draft.version}L AS retired_in")
-        part, n_keys = self._write(table, "retired", stored.distinct().selectExpr(*marks))
-        if n_keys:
-            self._draft.retired.setdefault(table.name, []).append(part)
-
     def _add_part(self, table: Table, part: str) -> None:
         self.create(table)
         self._draft.parts[table.name].append(part)
@@ -185,4 +185,5 @@ def _manifest_name(version: int) -> str:
 
 def _manifest(snapshot: Snapshot) -> str:
     sections = ("declared", "parts", "retired", "batches")
-    return json.dumps({name: getattr(snapshot, name) for name in sections}, indent=1, sort_keys=True)
+    content = {name: getattr(snapshot, name) for name in sections}
+    return json.dumps(content, indent=1, sort_keys=True)

@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries over capture logs that keep growing.
 
-Captures may arrive arbitrarily late, so no query drops rows behind a watermark. Each function starts
-its query and returns it. By default the query ends once it has caught up with its input; with
-`every="5 minutes"` it keeps running.
+Captures may arrive arbitrarily late, so no query drops rows behind a watermark. Each function
+starts its query and returns it. By default the query ends once it has caught up with its input;
+with `every="5 minutes"` it keeps running.
 """

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from repocatalog.operators.captures import newer_captures
 from repocatalog.operators.listings import extract_listing_rows, first_listings
 from repocatalog.plans.harvest import set_aside_rejects
-from repocatalog.plans.load import ALL_COLUMNS, parse_in_id_order, prepare_load
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.session import run_together
+from repocatalog.plans.load import prepare_load, records_in_id_order
+from repocatalog.runtime.scratch import checkpoint, staged
+from repocatalog.runtime.session import run_together
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources import page_cache
 from repocatalog.sources.catalog import open_catalog
-from repocatalog.sources.scratch import checkpoint
 from repocatalog.sources.store import Change, open_store
 from repocatalog.sources.tables import THESIS, Table
 from repocatalog.streaming.sink import start_stream
@@ -38,11 +38,11 @@ def stream_listing_ingest(
     def ingest(change: Change, batch: DataFrame) -> None:
         rows = checkpoint(extract_listing_rows(batch, site)).rows
         stored = change.read(THESIS).selectExpr("id", "true AS is_stored")
-        origins = change.read(LISTING_ORIGINS).selectExpr("id", "struct(page_id, row_pos) AS origin")
+        origins = change.read(LISTING_ORIGINS)
         winners = checkpoint(
             first_listings(rows, "page_id", "row_pos")
             .join(stored, "id", "left")
-            .join(origins, "id", "left")
+            .join(origins.selectExpr("id", "struct(page_id, row_pos) AS origin"), "id", "left")
             .where("is_stored IS NULL OR struct(page_id, row_pos) < origin")
         ).rows
         corrected = winners.where("is_stored")
@@ -67,9 +67,9 @@ def stream_item_load(
 
     def load(change: Change, batch: DataFrame) -> None:
         pages = newer_captures(batch, change.read(LOADED_CAPTURES))
-        records = parse_in_id_order(pages, ALL_COLUMNS, site)
-        note_origins = partial(change.replace, LOADED_CAPTURES, records, records)
-        prepare_load(change, records, origins=note_origins).write()
+        with staged(records_in_id_order(pages, site=site), "records") as records:
+            note_origins = partial(change.replace, LOADED_CAPTURES, records, records)
+            prepare_load(change, records, origins=note_origins).write()
 
     open_catalog(captures.sparkSession, catalog_folder)
     return start_stream("item_load", captures, catalog_folder, load, every)

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repocatalog.analytics.trends import IS_IN_TREND, TREND_KEYS, dated_theses, degree_trend
 from repocatalog.functions.sql import columns, named
+from repocatalog.operators.balance import join_summary, spread
 from repocatalog.operators.captures import IS_USABLE, item_captures, newer_captures, with_item_id
-from repocatalog.operators.listings import listing_rows_with_repeats
+from repocatalog.operators.page_parts import read_parts, result_rows
 from repocatalog.operators.records import read_records
-from repocatalog.operators.balance import join_summary, spread
-from repocatalog.profile import DEFAULT_SITE, Site
-from repocatalog.session import run_together, ship_with_tasks
-from repocatalog.sources.scratch import checkpoint
+from repocatalog.runtime.scratch import checkpoint
+from repocatalog.runtime.session import run_together, ship_with_tasks
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.store import Change, open_store
 from repocatalog.sources.tables import Table
 from repocatalog.streaming.sink import start_stream
@@ -29,12 +29,14 @@ DEGREE_TREND = Table(
 # Where the newest capture of each item places it in the trend.
 PLACEMENTS = Table(
     "placements",
-    "thesis_id bigint, page_id bigint, fetched_at timestamp, university string, degree_level string",
+    "thesis_id bigint, page_id bigint, fetched_at timestamp, "
+    "university string, degree_level string",
     key="thesis_id",
 )
 CAPTURE_HEALTH = Table(
     "capture_health",
-    "day date, n_captures bigint, n_failed bigint, n_bad_url bigint, n_items bigint, n_bytes bigint",
+    "day date, n_captures bigint, n_failed bigint, n_bad_url bigint, "
+    "n_items bigint, n_bytes bigint",
     key="day",
 )
 CAPTURE_LAGS = Table(
@@ -102,7 +104,7 @@ def stream_capture_health(
     """Keep the table `capture_health`: captures, failures, items and bytes per UTC day.
 
     Each capture yields a fact about itself and one about its item. Spark's state store lets each
-    distinct fact pass once and keeps the daily sums, so a batch costs the same however long the log.
+    distinct fact pass once and keeps the daily sums, so no batch reads earlier captures again.
     """
     is_item = f"thesis_id IS NOT NULL AND {IS_USABLE}"
     facts = (
@@ -152,18 +154,17 @@ def stream_listing_to_page_lag(
     site: Site = DEFAULT_SITE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `capture_lags`: when each item was first listed, and first captured after that.
+    """Keep the table `capture_lags`: when each item was first listed, and then first captured.
 
     Only a capture no more than `within` after the listing counts. Either side may arrive first; a
     batch matches anew just the items that it mentions.
     """
-    listings = listing_rows_with_repeats(listing_pages, site).where("id IS NOT NULL")
-    events = listings.selectExpr("id AS thesis_id", "fetched_at", "true AS is_listing").union(
-        item_captures(item_pages).selectExpr("thesis_id", "fetched_at", "false")
+    arrivals = listing_pages.select("fetched_at", "html").unionByName(
+        item_captures(item_pages).select("fetched_at", "thesis_id"), allowMissingColumns=True
     )
 
     def match(change: Change, batch: DataFrame) -> None:
-        seen = checkpoint(batch.distinct()).rows
+        seen = checkpoint(_sightings(batch, site)).rows
         new_times = seen.where("NOT is_listing").drop("is_listing")
         listed = (
             seen.groupBy("thesis_id")
@@ -179,7 +180,15 @@ def stream_listing_to_page_lag(
             partial(change.replace, CAPTURE_LAGS, listed, lags),
         )
 
-    return start_stream("listing_to_page_lag", events, folder, match, every)
+    return start_stream("listing_to_page_lag", arrivals, folder, match, every)
+
+
+def _sightings(arrivals: DataFrame, site: Site) -> DataFrame:
+    """When each item was listed or captured. Result pages have `html`, item captures an id."""
+    pages = read_parts(spread(arrivals), results=result_rows(site))
+    items = "explode(array_compact(array_append(results.id, thesis_id))) AS item"
+    sightings = pages.selectExpr(items, "fetched_at", "thesis_id IS NULL AS is_listing")
+    return sightings.withColumnRenamed("item", "thesis_id").distinct()
 
 
 def _capture_lags(listed: DataFrame, times: DataFrame, within: timedelta) -> DataFrame:

@@ -9,7 +9,8 @@ from tests.support import write_data_dir
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR to run on")
+    explanation = "the folder of TEST_DATA_DIR to run on; the accuracy tests need sf0.01 or more"
+    parser.addoption("--scale", default="sf0.01", help=explanation)
 
 
 @pytest.fixture(scope="session")

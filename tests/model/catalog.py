@@ -8,6 +8,10 @@ from tests.model.dataset import grouped
 from tests.model.pages import HOME, item_id, page
 
 
+def or_unknown(name):
+    return "Unknown" if name is None else name
+
+
 class Register:
     """Rows with an id and a unique identity. Unknown identities get the next id."""
 
@@ -43,10 +47,12 @@ class Catalog:
                 person = self.people.id_of(name=name, year_born=born, year_died=died)
                 link = key | {"person_id": person, "role": role, "sort_order": at}
                 credits.setdefault((person, role), link)
-            ids = [self.keywords.id_of(keyword_norm=n, keyword=k) for n, k in content.keywords.items()]
             self.metadata[item] = key | content.record
             self.credits[item] = list(credits.values())
-            self.subjects[item] = [key | {"keyword_id": k, "sort_order": at} for at, k in enumerate(ids)]
+            self.subjects[item] = []
+            for at, (norm, spelling) in enumerate(content.keywords.items()):
+                keyword = self.keywords.id_of(keyword_norm=norm, keyword=spelling)
+                self.subjects[item].append(key | {"keyword_id": keyword, "sort_order": at})
             self.loaded.add(item)
         return self
 
@@ -76,18 +82,20 @@ class Catalog:
         return dict.fromkeys(("is_new", "reloaded"), item in self.loaded)
 
     def wide(self):
-        return [row | self.names(i) | self.counts(i) | self.flags(i) for i, row in self.metadata.items()]
+        return [
+            row | self.names(item) | self.counts(item) | self.flags(item)
+            for item, row in self.metadata.items()
+        ]
 
     def flagged(self, links):
         return [link | self.flags(item) for item in links for link in links[item]]
 
     def trend(self, thesis):
         groups = Counter(
-            (thesis[item]["date_accepted"].year, row["university"], row["degree_level"])
-            for item, stored in self.metadata.items()
-            for row in [stored | {"university": "Unknown"} if stored["university"] is None else stored]
+            (accepted.year, or_unknown(row["university"]), row["degree_level"])
+            for item, row in self.metadata.items()
             if row["degree_level"] in ("bachelor", "master")
-            and thesis.get(item, {}).get("date_accepted")
+            and (accepted := thesis.get(item, {}).get("date_accepted"))
         )
         columns = ("year", "university", "degree_level", "thesis_count")
         return [dict(zip(columns, (*group, n))) for group, n in groups.items()]

@@ -44,7 +44,8 @@ class Dataset:
         return {key: rows for key, rows in histories.items() if key is not None}
 
     def first_pages(self):
-        return {item: rows[0]["html"] for item, rows in sorted(self.histories("item_pages").items())}
+        histories = self.histories("item_pages")
+        return {item: histories[item][0]["html"] for item in sorted(histories)}
 
     def cached_pages(self):
         files = {row["file_name"]: row["html"] for row in self["cached_pages"] if row["html"]}

@@ -84,9 +84,10 @@ def plan_page_fetches(data):
         "item": [f"{HOME}handle/99901/{item}" for item in data.by("thesis", "id").keys() - served],
     }
     for kind, urls in wanted.items():
-        attempts = grouped((row["url"], row["fetched_at"]) for row in data.captures(f"{kind}_pages"))
+        attempts = grouped((c["url"], c["fetched_at"]) for c in data.captures(f"{kind}_pages"))
         for url, n_waiting in Counter(urls).items():
-            failed = {"n_failed": len(attempts[url]), "last_failed_at": max(attempts[url], default=None)}
+            times = attempts[url]
+            failed = {"n_failed": len(times), "last_failed_at": max(times, default=None)}
             yield {"kind": kind, "url": url, "n_waiting": n_waiting, **failed}
 
 

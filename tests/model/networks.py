@@ -69,7 +69,10 @@ def merge_duplicate_people(data):
     pairs = [(pair["person_a"], pair["person_b"]) for pair in similar_person_names(data)]
     survivors = lowest_reachable(people, pairs)
     sizes = Counter(survivors.values())
-    links = {(survivors.get(k["person_id"]), k["thesis_id"], k["role"]) for k in data["thesis_people"]}
+    links = {
+        (survivors.get(link["person_id"]), link["thesis_id"], link["role"])
+        for link in data["thesis_people"]
+    }
     n_links = Counter(survivor for survivor, _, _ in links)
     for person, survivor in survivors.items():
         yield {
@@ -84,7 +87,7 @@ def merge_duplicate_people(data):
 def _advises(data):
     authors = data.links("thesis_people", "person_id", "author")
     advisors = data.links("thesis_people", "person_id", "advisor")
-    return {(a, b) for thesis in advisors for a in advisors[thesis] for b in authors[thesis] if a != b}
+    return {(a, b) for item in advisors for a in advisors[item] for b in authors[item] if a != b}
 
 
 def advisor_lineage(data):

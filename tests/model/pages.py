@@ -10,6 +10,7 @@ from tests.model.markup import parse, squeeze
 
 HOME = "https://repo.test/"
 LABELS, WORDING = DEFAULT_SITE.labels, DEFAULT_SITE.wording
+PERSON = re.compile(WORDING.person_pattern)
 CRUMBS = ("university", "faculty", "study_category", "thesis_type_label")
 
 
@@ -62,7 +63,8 @@ class Page:
     @cached_property
     def results(self):
         rows = [(head(row.links), row.below("th", "td")) for row in self.root.below("tr")]
-        kept = [(a, cells) for a, cells in rows if cells[2:] and a and "/handle/" in a.attrs["href"]]
+        linked = [(a, cells) for a, cells in rows if a and "/handle/" in a.attrs["href"]]
+        kept = [(a, cells) for a, cells in linked if cells[2:]]
         return [
             {
                 "row_pos": position,
@@ -99,7 +101,8 @@ class Page:
         for get in (node.attrs.get for node in below("meta")):
             yield 2, get("name") or get("property"), squeeze(get("content")) or get("content")
         for block in below("div", css="attr"):
-            for label, body in zip(block.below(css="attrLabel")[:1], block.below(css="attrContent")):
+            labels, bodies = block.below(css="attrLabel"), block.below(css="attrContent")
+            for label, body in zip(labels[:1], bodies):
                 yield from ((3, label.text, node.text) for node in body.below("li") or [body])
 
     @cached_property
@@ -148,7 +151,7 @@ class Page:
             texts = [
                 squeeze(text)
                 for value in self.values(labels)
-                for text in [hit[0] for hit in re.finditer(WORDING.person_pattern, value)] or [value]
+                for text in [hit[0] for hit in PERSON.finditer(value)] or [value]
             ]
             for position, text in enumerate(filter(None, texts)):
                 name, _, last_word = text.rpartition(" ")

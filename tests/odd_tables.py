@@ -57,7 +57,8 @@ Eva Dís 1991-, Ari Þór 1992-2001<p>Smith, John, 1970-</div>
 FILES = """<table class="a t-data-grid"><thead><tr><td headers="t5">PDF</td></tr></thead><tbody>
 <tr><td headers="t4 t5">pdf</td><td><a>locked</a></td></tr>
 <tr><td headers="t44">Heildartexti</td><td headers="t5">Pdf</td><td><a href="">x</a></td></tr>
-<tr><td headers="t4">MEGINMÁL 1</td><td headers="t5">pdf</td><td><a href="../a/./b?c&amp;d">x</a></tr>
+<tr><td headers="t4">MEGINMÁL 1</td><td headers="t5">pdf</td>
+<td><a href="../a/./b?c&amp;d">x</a></tr>
 <tr><td headers="t4">Heildartexti</td><td headers="t5">pdf</td><td headers="t5"><a href=z></a></tr>
 </tbody></table><table class="t-data-grid"><tbody><tr><td>second table</td></tr></tbody></table>"""
 
@@ -84,6 +85,8 @@ DESCRIBED = item_page(
 _FIRST = search_url("99901/1", 2019, 25)
 _SMALL = search_url("99901/2", None, 2)
 _FULL = search_url("99901/1", 2020, 25)
+_FIRST_REL_LEADS_NOWHERE = '<a rel="next"></a><a rel=next href=a>'
+_TEXT_BEATS_REL = '<a rel="next" href=b></a><a href>&gt;'
 
 ODD_TABLES = {
     tables.COLLECTIONS: [
@@ -113,8 +116,8 @@ ODD_TABLES = {
         *[capture(3, "https://repo.test/loop", result_page(104, 104, BIG, next_url=_FIRST))] * 3,
         capture(4, _SMALL, result_page(result_row(102, "1.1.0000"), result_row(2**63, "5.6.19"))),
         capture(5, one_page_on(_SMALL, 2), result_page(105, result_row(106, "01.10.0999"))),
-        capture(6, one_page_on(_SMALL, 4), result_page(107) + '<a rel="next"></a><a rel=next href=a>'),
-        capture(7, one_page_on(_SMALL, 1), result_page(108) + '<a rel="next" href=b></a><a href>&gt;'),
+        capture(6, one_page_on(_SMALL, 4), result_page(107) + _FIRST_REL_LEADS_NOWHERE),
+        capture(7, one_page_on(_SMALL, 1), result_page(108) + _TEXT_BEATS_REL),
         capture(8, one_page_on(_SMALL, 0), result_page(result_row("007", "5.6.2019 x"))),
         capture(10, _FULL, result_page(*range(200, 225))),
         capture(11, one_page_on(_FULL, 25), result_page(101, 225), -700),
@@ -207,7 +210,12 @@ ODD_TABLES = {
         (101, 12, "author", 0),
         (999, 12, "advisor", 0),
     ],
-    tables.KEYWORDS: [(1, "Grid", "grid"), (2, " Straße ", "strasse"), (3, "A", "b"), (7, "c", "c")],
+    tables.KEYWORDS: [
+        (1, "Grid", "grid"),
+        (2, " Straße ", "strasse"),
+        (3, "A", "b"),
+        (7, "c", "c"),
+    ],
     tables.THESIS_KEYWORDS: [
         *[(thesis, keyword, 0) for thesis in (1, 2, 3, 101) for keyword in (1, 2, 99)],
         (3, 3, 1),

@@ -8,8 +8,8 @@ import pytest
 
 from repocatalog.analytics.keywords import keyword_cooccurrence
 from repocatalog.operators import graphs
-from repocatalog.operators.ordering import number_rows
 from repocatalog.operators.balance import join_in_tiles, join_summary
+from repocatalog.operators.ordering import number_rows
 from repocatalog.sources import tables
 from tests.model import networks
 from tests.model.harvest import one_page_on
@@ -55,7 +55,8 @@ def test_rows_are_numbered_without_gaps(spark, draw):
 def test_a_hot_key_is_joined_in_tiles(spark):
     rows = [(max(n - 60, 0) // 2, n) for n in range(100)]
     left, right = (frame_of(spark, f"key int, {side} int", rows) for side in "ab")
-    joined = rows_of(join_in_tiles(left, right, "key", 8).selectExpr("a", "b", "spark_partition_id()"))
+    tiled = join_in_tiles(left, right, "key", tile_rows=8)
+    joined = rows_of(tiled.selectExpr("a", "b", "spark_partition_id()"))
     assert [row[:2] for row in joined] == [(a, b) for j, a in rows for k, b in rows if j == k]
     assert max(Counter(row[2] for row in joined).values()) < len(joined) / 3
 
@@ -87,7 +88,8 @@ def test_nearest_sources_along_a_long_chain_and_through_cycles(spark, draw):
     edges |= {tuple(draw.sample(range(100), 2)) for _ in range(130)}
     expected = networks.nearest_founders(edges)
     sources = [(node,) for node, (distance, _) in expected.items() if distance == 0]
-    found = graphs.nearest_sources(frame_of(spark, EDGES, edges), frame_of(spark, "node bigint", sources))
+    starts = frame_of(spark, "node bigint", sources)
+    found = graphs.nearest_sources(frame_of(spark, EDGES, edges), starts)
     assert {row[0]: row[1:] for row in rows_of(found)} == expected
 
 

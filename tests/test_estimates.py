@@ -9,6 +9,7 @@ import pytest
 from repocatalog.analytics import sketches
 from repocatalog.queries import reports, subjects
 from repocatalog.sources.tables import THESIS_METADATA
+from tests.model.catalog import or_unknown
 from tests.model.dataset import Dataset, grouped
 from tests.model.markup import squeeze
 from tests.model.pages import first_spellings
@@ -21,7 +22,8 @@ def folder(request):
 
 
 def assert_frequent_keywords(found, texts):
-    exact = Counter(norm for text in texts for norm in first_spellings(re.split("[;,]", text or "")))
+    pieces = (re.split("[;,]", text or "") for text in texts)
+    exact = Counter(norm for norms in map(first_spellings, pieces) for norm in norms)
     slack, estimates = exact.total() / 2000, dict(rows_of(found))
     assert estimates.keys() >= {norm for norm, n in exact.items() if n >= 2 * slack}
     for norm, estimate in estimates.items():
@@ -32,7 +34,7 @@ def test_distinct_entities_are_within_five_percent(spark, folder):
     data = Dataset(folder)
     metadata = data.by("thesis_metadata", "thesis_id")
     groups = grouped(
-        (("Unknown" if (name := metadata[item]["university"]) is None else name, year), item)
+        ((or_unknown(metadata[item]["university"]), year), item)
         for item, row in data.by("thesis", "id").items()
         if row["date_accepted"] and item in metadata
         for year in (row["date_accepted"].year, None)
@@ -42,7 +44,8 @@ def test_distinct_entities_are_within_five_percent(spark, folder):
     rows = rows_of(reports.approx_distinct_entities(spark, folder))
     assert {row[:2]: row[2] for row in rows} == {key: len(items) for key, items in groups.items()}
     for row in rows:
-        exact = [len({entity for item in groups[row[:2]] for entity in kind[item]}) for kind in links]
+        items = groups[row[:2]]
+        exact = [len({entity for item in items for entity in kind[item]}) for kind in links]
         assert row[3:] == pytest.approx(exact, rel=0.05)
 
 
@@ -54,7 +57,8 @@ def test_abstract_lengths_are_within_one_percent_in_rank(spark, folder):
         if (text := squeeze(row[f"abstract_{lang}"]))
     )
     rows = rows_of(reports.approx_abstract_lengths(spark, folder))
-    assert {row[:2]: row[2:4] for row in rows} == {key: (len(v), max(v)) for key, v in groups.items()}
+    exact = {key: (len(lengths), max(lengths)) for key, lengths in groups.items()}
+    assert {row[:2]: row[2:4] for row in rows} == exact
     for row in rows:
         lengths = groups[row[:2]]
         for share, found in zip((0.1, 0.5, 0.9, 0.99), row[4:], strict=True):

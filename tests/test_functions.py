@@ -64,7 +64,8 @@ def test_any_text_survives_quoting(spark, values):
 @few_batches
 @given(values=batches_of_text("#-, _a𝛑₂\n"))
 def test_person_candidates_agree_with_the_model(spark, values):
-    values = [value.replace("#", "1985") for value in values] + ["1985 " + "𝛑" * n for n in (115, 116)]
+    values = [value.replace("#", "1985") for value in values]
+    values += ["1985 " + "𝛑" * n for n in (115, 116)]
     check(spark, names.looks_like_person("value"), [(v, resembles_person(v)) for v in values])
 
 
@@ -109,8 +110,8 @@ def test_links_resolve_as_in_rfc_3986(spark):
     ],
 )
 def test_ids_and_handles(spark, rule, expected):
-    paths = ["/handle/1/007", "/handle/1/7/", "/handle/7", "/handle/1/7?x", "/handle/", "?/handle/7"]
-    assert evaluate(spark, rule("value"), [f"https://repo.test{path}" for path in paths]) == expected
+    paths = "/handle/1/007 /handle/1/7/ /handle/7 /handle/1/7?x /handle/ ?/handle/7".split()
+    check(spark, rule("value"), zip([f"https://repo.test{path}" for path in paths], expected))
 
 
 def test_mentions(spark):

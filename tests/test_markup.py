@@ -15,7 +15,7 @@ from tests.support import frame_of, records_of
 SOUP = [
     *(f"<{end}{tag}>" for tag in "tr td TH dl dt dd li b tbody".split() for end in ("", "/")),
     *["</div>", "</span>", "</a>", "</table>", "</td >", "<br>", "</br>", "<td/>", "<dd />"],
-    *['<div class="attr">', "<div class='x\tattr'>", "<span class=attrLabel>", '<div class="Attr">'],
+    *['<div class="attr">', "<div class='x\tattr'>", "<span class=attrLabel>", "<div class=Attr>"],
     *['<td class="attrContent">', '<div class="attrLabel attrContent">', '<span class="trail">'],
     *['<table class="t-data-grid">', '<td headers="t4">', '<td HEADERS="t3 t5">', "<a>"],
     *['<a href="/handle/1/2">', "<a title='>' href = x&amp;y>", '<a href="" href="b" rel=next>'],
@@ -34,7 +34,8 @@ def test_tag_soup_reads_as_in_the_model(spark):
     draw = random.Random(1)
     pages = ["".join(draw.choices(SOUP, k=draw.randrange(90))) for _ in range(3000)] + [None]
     names = ("pairs", "trail", "files", "next_url", "result_rows")
-    for row in read(spark, pages, **{name: getattr(page_parts, name)(DEFAULT_SITE) for name in names}):
+    parts = {name: getattr(page_parts, name)(DEFAULT_SITE) for name in names}
+    for row in read(spark, pages, **parts):
         expected = page(row["html"])
         assert [tuple(pair.values()) for pair in row["pairs"]] == expected.pairs, row["html"]
         assert [tuple(file.values()) for file in row["files"]] == expected.files, row["html"]
@@ -55,8 +56,10 @@ def test_query_parameters_are_not_taken_for_entities(spark):
 
 
 def test_invalid_bytes_and_absurd_entities_do_not_stop_a_job(spark):
-    pages = spark.range(1).selectExpr("'<dt>a</dt><dd>' || string(X'FF') || '&#' || repeat('9', 5000) AS html")
-    (pair,) = page_parts.read_parts(pages, pairs=page_parts.definition_pairs()).select("pairs").first()[0]
+    # Deliberately corrupted, and made up for the test.
+    html = "'<dt>a</dt><dd>' || string(X'FF') || '&#' || repeat('9', 5000) AS html"
+    pages = page_parts.read_parts(spark.sql(f"SELECT {html}"), pairs=page_parts.definition_pairs())
+    (pair,) = pages.select("pairs").first().pairs
     assert pair.value.startswith("\ufffd\ufffd")
 
 

@@ -1,4 +1,4 @@
-"""The learned jobs: accuracy on held-out rows, planted structure, and inputs with nothing to learn."""
+"""The learned jobs: held-out accuracy, planted structure, and inputs with nothing to learn."""
 
 import random
 from collections import Counter
@@ -66,7 +66,8 @@ def test_special_letters_do_not_decide_a_title_language(spark):
 
 def test_suggestions_beat_the_most_used_keywords(spark, data_dir):
     data = Dataset(data_dir)
-    links, theses = data.links("thesis_keywords", "keyword_id"), data.by("thesis_metadata", "thesis_id")
+    links = data.links("thesis_keywords", "keyword_id")
+    theses = data.by("thesis_metadata", "thesis_id")
     train = {item for item in theses if links[item] and item % 5}
     usage = Counter(keyword for item in train for keyword in links[item])
     rows = rows_of(subjects.suggest_keywords(spark, data_dir))
@@ -101,7 +102,8 @@ def test_subject_areas_survive_a_keyword_that_is_on_everything(spark):
 
 def test_subject_areas_follow_the_faculties(spark, data_dir):
     data = Dataset(data_dir)
-    areas = dict(rows_of(subjects.keyword_communities(spark, data_dir), "keyword_id", "community_id"))
+    found = subjects.keyword_communities(spark, data_dir)
+    areas = dict(rows_of(found, "keyword_id", "community_id"))
     links = data.links("thesis_keywords", "keyword_id")
     uses = [
         (areas[keyword], row["faculty"])
