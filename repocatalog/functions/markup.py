@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 _PAGES_AT_A_TIME = 512
 
+_SELECTOR = re.compile(r"([a-z0-9]*)(?:\.([\w-]+)|\[([a-z-]+)(?:~=(.+))?\])?")
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
 # In `<a href=x/>` the slash belongs to the value and closes nothing.
 _CLOSES_ITSELF = rf"""^<(?i:{_VOID_TAGS})[\s/>]|(?:^|[\s"'])[^\s"'=]*/>$"""
@@ -35,14 +36,24 @@ _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w{1,32};?|\w+;|\w++(?!=))")
 class Pick:
     """Elements that a job wants, in document order, and what it wants to know about each.
 
-    `selectors` holds alternatives separated by spaces, each `tag`, `.class` or `tag.class`. A fact
-    is `text` (cleaned; null if blank), `position` (rising through the page), `parent` (the parent's
-    position) or the name of an attribute. `within` picks among each element's descendants.
+    `selectors` holds alternatives separated by spaces, each a tag name, one of `.class`,
+    `[attribute]` and `[attribute~=word]`, or both. `limit` keeps only the first so many or, if
+    negative, the last. A fact is `text` (cleaned; null if blank), `position` (rising through the
+    page), `parent` (the parent's position) or the name of an attribute. `within` picks among each
+    element's descendants.
     """
 
-    def __init__(self, selectors: str, *facts: str, **within: "Pick"):
-        self.selectors = [selector.partition(".")[::2] for selector in selectors.split()]
-        self.facts, self.within = facts, within
+    def __init__(self, selectors: str, *facts: str, limit: int = 0, **within: "Pick"):
+        self.selectors = [_selector_parts(selector) for selector in selectors.split()]
+        self.facts, self.limit, self.within = facts, limit, within
+
+
+def _selector_parts(selector: str) -> tuple[str, str | None, str | None]:
+    """The tag name, the attribute that must be there, and the word that it must list."""
+    if not (parts := _SELECTOR.fullmatch(selector)):
+        raise ValueError(f"Unsupported selector: {selector}")
+    name, css_class, attribute, word = parts.groups()
+    return (name, "class", css_class) if css_class else (name, attribute, word)
 
 
 def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
@@ -85,25 +96,31 @@ class _Elements:
     def _describe(self, elements: np.ndarray, pick: Pick) -> pa.StructArray:
         fields = {fact: self._fact(elements, fact) for fact in pick.facts}
         for name, inner in pick.within.items():
-            found = self._select(inner)
-            first = found.searchsorted(elements, "right")
-            stop = found.searchsorted(self.ends[elements])
-            offsets, members = _ranges(first, stop)
-            fields[name] = pa.ListArray.from_arrays(offsets, self._describe(found[members], inner))
+            fields[name] = self._inside(elements, inner)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    def _select(self, pick: Pick) -> np.ndarray:
-        selected = np.zeros(len(self.tags), bool)
-        for name, css_class in pick.selectors:
-            fits = self.is_start.copy()
-            if name:
-                fits &= self.names.indices.to_numpy() == self.names.dictionary.index(name).as_py()
-            if css_class:
-                fits &= matching(self.tags, re.escape(css_class))
-                classes = self._attribute(np.flatnonzero(fits), "class")
-                fits[fits] = [css_class in (listed or "").split() for listed in classes]
-            selected |= fits
-        return np.flatnonzero(selected[self.codes])
+    def _inside(self, containers: np.ndarray, pick: Pick) -> pa.ListArray:
+        fits = np.any([self._fits(*selector) for selector in pick.selectors], axis=0)
+        found = np.flatnonzero(fits[self.codes])
+        first = found.searchsorted(containers, "right")
+        stop = found.searchsorted(self.ends[containers])
+        if pick.limit > 0:
+            stop = np.minimum(stop, first + pick.limit)
+        elif pick.limit < 0:
+            first = np.maximum(first, stop + pick.limit)
+        offsets, members = _ranges(first, stop)
+        return pa.ListArray.from_arrays(offsets, self._describe(found[members], pick))
+
+    def _fits(self, name: str, attribute: str | None, word: str | None) -> np.ndarray:
+        fits = self.is_start.copy()
+        if name:
+            fits &= self.names.indices.to_numpy() == self.names.dictionary.index(name).as_py()
+        if word:
+            fits &= matching(self.tags, re.escape(word))
+        if attribute:
+            values = self._attribute(np.flatnonzero(fits), attribute)
+            fits[fits] = [v is not None and (not word or word in v.split()) for v in values]
+        return fits
 
     def _fact(self, elements: np.ndarray, fact: str) -> pa.Array:
         if fact == "text":

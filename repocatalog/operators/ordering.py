@@ -1,8 +1,8 @@
 """Work in a total order that no single task has to hold."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from repocatalog.functions.sql import columns
 from repocatalog.runtime.scratch import checkpoint
 
 
@@ -21,8 +21,10 @@ def number_rows(rows: DataFrame, *order: str) -> DataFrame:
     """Add `row_no`, from 1 and without gaps, in an order that has no ties."""
     sliced = slice_in_order(rows, *order)
     # One row per shuffle partition, whatever the size of the data.
-    sizes = sliced.groupBy("slice").agg(F.expr("count(*) AS n"), F.expr("max(slice_row) AS last"))
-    shifts = sizes.coalesce(1).selectExpr("slice", "sum(n) OVER (ORDER BY slice) - last AS shift")
-    return sliced.join(F.broadcast(shifts), "slice").selectExpr(
-        *rows.columns, "slice_row + shift AS row_no"
-    )
+    slices = sliced.groupBy("slice").agg(*columns(size="count(*)", last="max(slice_row)")).collect()
+    shifts, n_rows = {}, 0
+    for number, size, last_row in sorted(slices):
+        n_rows += size
+        shifts[number] = n_rows - last_row
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return sliced.selectExpr(*rows.columns, f"slice_row + array({listed})[slice] AS row_no")

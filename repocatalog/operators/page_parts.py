@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from repocatalog.functions import urls
 from repocatalog.functions.markup import Pick, pick_elements
-from repocatalog.functions.sql import Sql, any_of, array_of, let, matches, named, struct
+from repocatalog.functions.sql import Sql, array_of, let, named, struct
 from repocatalog.functions.text import first_value, parsed_date, squeezed
 from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import once_per_capture
@@ -40,25 +40,26 @@ def read_per_capture(captures: DataFrame, *kept: str, **parts: Part) -> DataFram
 
 def hrefs() -> Part:
     """The href of every link, as written."""
-    return Part({"anchors": Pick("a", "href")}, "array_compact(page.anchors.href)")
+    return Part({"targets": Pick("a[href]", "href")}, "page.targets.href")
 
 
 def next_url(site: Site) -> Part:
     """Where the link to the next result page leads. A link's text counts before its `rel`."""
+    picks = {"links": Pick("a[href]", "text", "href"), "related": Pick("a[rel]", "rel", "href")}
     reads_next = f"array_contains({array_of(site.wording.next_link_texts)}, lower(a.text))"
-    by_text = first_value(f"filter(page.links, a -> a.href IS NOT NULL AND {reads_next}).href")
-    by_rel = first_value("filter(page.links, a -> contains(a.rel, 'next')).href")
+    by_text = first_value(f"filter(page.links, a -> {reads_next}).href")
+    by_rel = first_value("filter(page.related, a -> contains(a.rel, 'next')).href")
     href = f"coalesce({by_text}, nullif({by_rel}, ''))"
-    picks = {"links": Pick("a", "text", "href", "rel")}
     return Part(picks, let("href", href, urls.absolute_url("href", site)))
 
 
 def result_rows(site: Site) -> Part:
     """The listed theses: table rows with three or more cells whose first link is to a handle."""
-    picks = {"listed": Pick("tr", cells=Pick("th td", "text"), links=Pick("a", "text", "href"))}
-    link = first_value("filter(tr.links, a -> a.href IS NOT NULL)")
-    rows = f"transform(page.listed, tr -> {struct(cells='tr.cells.text', link=link)})"
-    results = f"filter({rows}, tr -> size(tr.cells) >= 3 AND contains(tr.link.href, '/handle/'))"
+    cells, links = Pick("th td", "text", limit=3), Pick("a[href]", "text", "href", limit=1)
+    picks = {"listed": Pick("tr", cells=cells, links=links)}
+    content = struct(cells="tr.cells.text", link=first_value("tr.links"))
+    rows = f"transform(page.listed, tr -> {content})"
+    results = f"filter({rows}, tr -> size(tr.cells) = 3 AND contains(tr.link.href, '/handle/'))"
     listing = struct(
         id=urls.listed_item_id("address"),
         date_text="result.cells[0]",
@@ -80,7 +81,7 @@ def _shown_pairs(source: int, candidates: Sql) -> Sql:
 
 def table_pairs() -> Part:
     """Source 0: the first two cells of every table row."""
-    picks = {"rows": Pick("tr", cells=Pick("th td", "text"))}
+    picks = {"rows": Pick("tr", cells=Pick("th td", "text", limit=2))}
     return Part(picks, _shown_pairs(0, "transform(page.rows, tr -> tr.cells.text)"))
 
 
@@ -123,8 +124,8 @@ def attribute_pairs(site: Site) -> Part:
     """Source 3: the label of every field block with each list item, or else all, of its content."""
     blocks = Pick(
         site.layout.field_block,
-        labels=Pick(site.layout.field_label, "text"),
-        bodies=Pick(site.layout.field_content, "text", items=Pick("li", "text")),
+        labels=Pick(site.layout.field_label, "text", limit=1),
+        bodies=Pick(site.layout.field_content, "text", limit=1, items=Pick("li", "text")),
     )
     label, body = first_value("block.labels"), first_value("block.bodies")
     shown = f"if(size({body}.items) > 0, {body}.items.text, array({body}.text))"
@@ -153,17 +154,18 @@ def trail(site: Site) -> Part:
 
 def files(site: Site) -> Part:
     """The `(label, file_type, href)` of every body row of the first file table."""
-    rows = Pick("tr", "position", cells=Pick("td", "text", "headers"), links=Pick("a", "href"))
-    picks = {"grids": Pick(site.layout.file_table, bodies=Pick("tbody", rows=rows))}
-
-    def under(header: str) -> Sql:
-        lists_header = matches("td.headers", rf"(?<!\S){any_of([header])}(?!\S)")
-        return f"try_element_at(filter(tr.cells, td -> {lists_header}).text, -1)"
-
+    rows = Pick(
+        "tr",
+        "position",
+        labels=Pick(f"td[headers~={site.layout.file_label_header}]", "text", limit=-1),
+        types=Pick(f"td[headers~={site.layout.file_type_header}]", "text", limit=-1),
+        links=Pick("a[href]", "href", limit=1),
+    )
+    picks = {"grids": Pick(site.layout.file_table, limit=1, bodies=Pick("tbody", rows=rows))}
     file = struct(
-        label=under(site.layout.file_label_header),
-        file_type=under(site.layout.file_type_header),
-        href=first_value("array_compact(tr.links.href)"),
+        label=first_value("tr.labels.text"),
+        file_type=first_value("tr.types.text"),
+        href=first_value("tr.links.href"),
     )
-    body_rows = _in_any("flatten(slice(page.grids.bodies, 1, 1)).rows")
+    body_rows = _in_any("flatten(page.grids.bodies).rows")
     return Part(picks, f"transform({body_rows}, tr -> {file})")

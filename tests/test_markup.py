@@ -3,6 +3,8 @@
 import random
 from dataclasses import replace
 
+import pytest
+
 from repocatalog import DEFAULT_SITE, Labels, Layout
 from repocatalog.operators import page_parts
 from repocatalog.operators.records import read_records
@@ -74,6 +76,17 @@ def test_deep_long_and_unfinished_pages_are_read_whole(spark):
         assert sum(pair["value"].count("word") for pair in row["pairs"]) == n
 
 
+def test_a_long_table_without_end_tags(spark):
+    html = "<table>" + '<tr><td>1.2.2020<td><a href="/handle/1/2">Title</a><td>Anna Berg' * 1000
+    (row,) = read(spark, [html], results=page_parts.result_rows(DEFAULT_SITE))
+    assert [result["title"] for result in row["results"]] == ["Title"] * 1000
+
+
+def test_unsupported_selectors_are_refused():
+    with pytest.raises(ValueError, match="nav>a"):
+        page_parts.trail(replace(DEFAULT_SITE, layout=Layout(trail="nav>a")))
+
+
 def test_a_whole_record(spark):
     (record,) = records_of(read_records(frame_of(spark, "html string", [(WIND,)]), RECORD_FIELDS))
     assert record == {
