@@ -111,6 +111,8 @@ def checkpoint(rows: DataFrame, **measures: Sql) -> Checkpoint:
     """Cut the lineage of narrow rows. `measures` are aggregates taken in the same pass."""
     scratch_root(rows.sparkSession)
     observation = Observation()
-    saved = rows.observe(observation, *columns(n_rows="count(*)", **measures)).checkpoint()
+    # As new columns, the saved ones cannot be confused with their source when the two are joined.
+    renamed = rows.toDF(*rows.columns)
+    saved = renamed.observe(observation, *columns(n_rows="count(*)", **measures)).checkpoint()
     measured = observation.get
     return Checkpoint(saved, measured.pop("n_rows"), measured)

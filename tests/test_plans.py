@@ -54,6 +54,12 @@ def test_without_broadcasts_the_results_are_the_same(spark, odd_dir, name):
     assert not re.search("Broadcast|Cartesian", final_plan(result))
 
 
+@pytest.mark.parametrize("name", ["walk_listing_pages", "upsert_people"])
+def test_without_adaptive_execution_the_results_are_the_same(spark, odd_dir, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
+
+
 def test_a_load_leaves_no_copy_of_the_pages_in_scratch_space(spark, odd_dir):
     QUERIES["load_pending_items"](spark, odd_dir)
     assert not list(Path(urlsplit(scratch.scratch_root(spark)).path).glob("records-*"))
