@@ -39,13 +39,15 @@ class Pick:
     `selectors` holds alternatives separated by spaces, each a tag name, one of `.class`,
     `[attribute]` and `[attribute~=word]`, or both. `limit` keeps only the first so many or, if
     negative, the last. A fact is `text` (cleaned; null if blank), `position` (rising through the
-    page), `parent` (the parent's position) or the name of an attribute. `within` picks among each
-    element's descendants.
+    page), `parent` (the parent's position) or the name of an attribute; with `tidy`, attributes
+    that are not blank are cleaned too. `within` picks among each element's descendants.
     """
 
-    def __init__(self, selectors: str, *facts: str, limit: int = 0, **within: "Pick"):
+    def __init__(
+        self, selectors: str, *facts: str, limit: int = 0, tidy: bool = False, **within: "Pick"
+    ):
         self.selectors = [_selector_parts(selector) for selector in selectors.split()]
-        self.facts, self.limit, self.within = facts, limit, within
+        self.facts, self.limit, self.tidy, self.within = facts, limit, tidy, within
 
 
 def _selector_parts(selector: str) -> tuple[str, str | None, str | None]:
@@ -63,12 +65,12 @@ def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
         distinct = pages.fill_null("").dictionary_encode()
         starts = range(0, max(len(distinct.dictionary), 1), _PAGES_AT_A_TIME)
         groups = (distinct.dictionary.slice(start, _PAGES_AT_A_TIME) for start in starts)
-        found = [_Elements(group).per_page(picks) for group in groups]
+        found = [_Elements(_valid_utf8(group)).per_page(picks) for group in groups]
         return pa.concat_arrays(found).take(distinct.indices)
 
     result_type = from_arrow_type(read_pages(pa.array([""])).type)
     # Declaring the function nondeterministic keeps Spark from copying it into later filters.
-    return F.arrow_udf(read_pages, result_type).asNondeterministic()(F.make_valid_utf8(html))
+    return F.arrow_udf(read_pages, result_type).asNondeterministic()(html)
 
 
 class _Elements:
@@ -94,7 +96,7 @@ class _Elements:
         return self._describe(self.roots, Pick("", **picks))
 
     def _describe(self, elements: np.ndarray, pick: Pick) -> pa.StructArray:
-        fields = {fact: self._fact(elements, fact) for fact in pick.facts}
+        fields = {fact: self._fact(elements, fact, pick.tidy) for fact in pick.facts}
         for name, inner in pick.within.items():
             fields[name] = self._inside(elements, inner)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -122,7 +124,7 @@ class _Elements:
             fits[fits] = [v is not None and (not word or word in v.split()) for v in values]
         return fits
 
-    def _fact(self, elements: np.ndarray, fact: str) -> pa.Array:
+    def _fact(self, elements: np.ndarray, fact: str, tidy: bool) -> pa.Array:
         if fact == "text":
             return self._text(elements)
         if fact == "position":
@@ -130,7 +132,8 @@ class _Elements:
         if fact == "parent":
             return pa.array(parents(elements, self.ends))
         codes, back = np.unique(self.codes[elements], return_inverse=True)
-        return pa.array(self._attribute(codes, fact), pa.string()).take(back)
+        values = pa.array(self._attribute(codes, fact), pa.string())
+        return (pc.coalesce(_cleaned(values), values) if tidy else values).take(back)
 
     def _attribute(self, codes: np.ndarray, name: str) -> list[str | None]:
         return [self.attributes(tag).get(name) for tag in self.tags.take(codes).to_numpy(False)]
@@ -141,9 +144,21 @@ class _Elements:
         raw = pc.binary_join(pieces, " ")
         has_entity = pc.match_substring(raw, "&")
         decoded = [_decoded(text, _TEXT_ENTITY) for text in raw.filter(has_entity).to_pylist()]
-        texts = pc.replace_with_mask(raw, has_entity, pa.array(decoded, pa.string()))
-        tidy = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)), " ")
-        return pc.if_else(pc.equal(tidy, ""), None, tidy)
+        return _cleaned(pc.replace_with_mask(raw, has_entity, pa.array(decoded, pa.string())))
+
+
+def _valid_utf8(pages: pa.Array) -> pa.Array:
+    try:
+        pages.validate(full=True)
+        return pages
+    except pa.ArrowInvalid:
+        raw = pages.cast(pa.binary()).to_pylist()
+        return pa.array([page.decode(errors="replace") for page in raw])
+
+
+def _cleaned(texts: pa.Array) -> pa.Array:
+    squeezed = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)), " ")
+    return pc.if_else(pc.equal(squeezed, ""), None, squeezed)
 
 
 def _ranges(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from repocatalog.functions.sql import Sql, extract, extract_number, let, matches
 from repocatalog.functions.text import WHITESPACE_RUN, trimmed
 from repocatalog.site_profile import Site
 
+_ALL_DIGITS = r"^[0-9]+\z"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 _ROOT_PATH_REST = rf"(?s)^((?:{_SCHEME})?(?://[^/?#]*)?)([^?#]*)(.*)"
 _AROUND_START = r"(?s)^(.*?[?&]start=)(-?[0-9]+)(.*)"
@@ -49,8 +50,9 @@ def item_id(url: Sql) -> Sql:
 
 def listed_item_id(url: Sql) -> Sql:
     """The id in a result row's link: the last segment of a handle URL, if it is all digits."""
-    last_segment = extract_number(url, r"/([0-9]+)\z")
-    return f"if(contains({url}, '/handle/'), {last_segment}, NULL)"
+    last_segment = f"substring_index({url}, '/', -1)"
+    is_id = f"contains({url}, '/handle/') AND {matches(last_segment, _ALL_DIGITS)}"
+    return f"if({is_id}, try_cast({last_segment} AS bigint), NULL)"
 
 
 def item_url(thesis_id: Sql, site: Site) -> Sql:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from repocatalog.functions import urls
 from repocatalog.functions.markup import Pick, pick_elements
 from repocatalog.functions.sql import Sql, array_of, let, named, struct
-from repocatalog.functions.text import first_value, parsed_date, squeezed
+from repocatalog.functions.text import first_value, parsed_date
 from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import once_per_capture
 from repocatalog.site_profile import Site
@@ -112,11 +112,10 @@ def definition_pairs() -> Part:
 
 def meta_pairs() -> Part:
     """Source 2: the name or property of every `meta` tag with its content, even a blank one."""
-    picks = {"metas": Pick("meta", "name", "property", "content")}
+    picks = {"metas": Pick("meta", "name", "property", "content", tidy=True)}
     label = "if(meta.name != '', meta.name, meta.property)"
-    value = let("tidy", squeezed("meta.content"), "if(tidy = '', meta.content, tidy)")
     complete = f"filter(page.metas, meta -> {label} != '' AND meta.content != '')"
-    pair = struct(source="2", label=label, value=value)
+    pair = struct(source="2", label=label, value="meta.content")
     return Part(picks, f"transform({complete}, meta -> {pair})")
 
 

@@ -179,6 +179,8 @@ def _prepare_work_list(
     catalog: Snapshot, work: DataFrame, captures: DataFrame, cache_folder: str, site: Site
 ) -> Iterator[PreparedLoad]:
     cache = open_store(catalog.spark, cache_folder)
+    if cache.folder == catalog.folder:
+        raise ValueError("The page cache needs a folder of its own, apart from the catalog.")
     pages = attach_pages(work, cached_pages(cache), captures, site).selectExpr(
         "*", "if(source = 'capture', html, NULL) AS uncached_html"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repocatalog.operators import captures, fetch_plan, work_lists
 from repocatalog.queries.workspace import cache_as_files, working_cache
 from repocatalog.runtime.scratch import new_folder
-from repocatalog.sources import page_cache, page_files
+from repocatalog.sources import page_cache, page_files, url_store
 from repocatalog.sources.tables import (
     CACHED_PAGES,
     ITEM_PAGES,
@@ -55,6 +55,13 @@ def update_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.selectExpr("file_name", *_SIZE_AND_DIGEST, "was_added AS is_new")
 
 
+def update_url_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one page per result page URL; returns each page's key, size and digest."""
+    log = read_table(spark, data_dir, LISTING_PAGES)
+    store = url_store.update_url_store(log, new_folder(spark, "url-store"))
+    return store.read(url_store.STORED_PAGES).selectExpr("* EXCEPT (html)", *_SIZE_AND_DIGEST)
+
+
 def import_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the cache, as a folder of files, into one table; returns each page's size and digest."""
     folder = cache_as_files(spark, data_dir)

@@ -95,6 +95,20 @@ def profile_field_labels(data):
         }
 
 
+def unmapped_labels(data):
+    mapped = {label.lower() for labels in vars(LABELS).values() for label in labels}
+    labels = grouped((pair["label"].lower(), pair) for pair in flag_person_candidates(data))
+    for key, pairs in labels.items():
+        if key not in mapped:
+            yield {
+                "label_key": key,
+                "n_pairs": len(pairs),
+                "n_pages": len({pair["page_id"] for pair in pairs}),
+                "person_share": sum(pair["is_candidate"] for pair in pairs) / len(pairs),
+                "example": pairs[0]["value"],
+            }
+
+
 def metadata_changes(data):
     stored, histories = data.by("thesis_metadata", "thesis_id"), data.histories("item_pages")
     for item in stored.keys() & histories.keys():
