@@ -26,6 +26,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if n_bytes < cores * _SMALLEST_SPLIT else rows
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """For aggregates in which every task emits a large state, such as a sketch or a model.
+
+    What has to be merged then depends on the size of the cluster and not on that of the data.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
