@@ -6,7 +6,7 @@ from repocatalog.analytics.trends import dated_theses
 from repocatalog.functions.record_rules import keyword_pieces
 from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import match_key, squeezed
-from repocatalog.operators.balance import join_summary, one_task_per_core
+from repocatalog.operators.balance import in_few_tasks, join_summary
 
 # 2**14 registers give a standard error of 0.8% and nearly exact small counts.
 _LOG_REGISTERS = 14
@@ -48,7 +48,7 @@ def approx_abstract_lengths(metadata: DataFrame) -> DataFrame:
     percentiles = {f"p{percentile}": f"found[{at}]" for at, percentile in enumerate(_PERCENTILES)}
     icelandic, english = (f"length({squeezed(text)})" for text in ("abstract_is", "abstract_en"))
     return (
-        one_task_per_core(metadata)
+        in_few_tasks(metadata)
         .selectExpr(
             "coalesce(degree_level, 'unknown') AS degree_level",
             f"stack(2, 'is', {icelandic}, 'en', {english}) AS (lang, length)",
@@ -76,7 +76,7 @@ def approx_frequent_keywords(metadata: DataFrame, one_in: int = 1000) -> DataFra
     uses = metadata.selectExpr(f"explode(array_distinct(array_compact({norms}))) AS norm")
     leaders = f"approx_top_k(norm, {2 * one_in}, {16 * one_in})"
     return (
-        one_task_per_core(uses)
+        in_few_tasks(uses)
         .selectExpr("count(*) AS n_uses", f"{leaders} AS leaders")
         .selectExpr("n_uses", "inline(leaders) AS (keyword_norm, n_theses)")
         .where(f"n_theses * {4 * one_in} >= n_uses * 3")

@@ -7,13 +7,15 @@ from repocatalog.runtime.scratch import checkpoint
 
 TILE_ROWS = 512
 
+_FEW_TASKS = 1000
 _MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
-# Spark cuts files into splits of at least this size by default.
+# In bytes of input: what Spark makes a split of by default, and what is worth a task when parsed.
 _SMALLEST_SPLIT = 4 << 20
+_SMALLEST_SHARE = 64 << 10
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process, if their input is small.
+    """Share out rows that are costly to process among the cores, if their input is small.
 
     Text compresses so well that many seconds of parsing fit into what Spark takes for one small
     partition. Larger input has enough partitions by itself and is not shuffled.
@@ -23,15 +25,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(inputs.apply(n).computeStats().sizeInBytes() for n in range(inputs.size()))
-    return rows.repartition(cores, *keys) if n_bytes < cores * _SMALLEST_SPLIT else rows
+    if not _SMALLEST_SHARE < n_bytes < cores * _SMALLEST_SPLIT:
+        return rows
+    return rows.repartition(min(cores, n_bytes // _SMALLEST_SHARE + 1), *keys)
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
+def in_few_tasks(rows: DataFrame) -> DataFrame:
     """For aggregates in which every task emits a large state, such as a sketch or a model.
 
     What has to be merged then depends on the size of the cluster and not on that of the data.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(max(_FEW_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def join_summary(

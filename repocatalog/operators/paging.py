@@ -61,6 +61,7 @@ def walk_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
             partial(checkpoint, _lengthen(jumps.rows, jumps.lookup)),
         )
         reached, span = visits.rows, span * (_JUMPS_PER_PASS + 1)
+        # Only a search that has used the whole span can have pages left.
         if visits.measures["last_page"] != span - 1 or not jumps.n_rows:
             break
 
@@ -104,6 +105,7 @@ def _jump_on(rows: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def _lengthen(jumps: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The jumps of the next pass. Pages too near the end of their chain have none."""
     complete = f"landings[{_JUMPS_PER_PASS}] IS NOT NULL"
     return _jump_on(jumps, lookup).where(complete).select("origin", "rpp", "page_id")
 

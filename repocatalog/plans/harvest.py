@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
@@ -123,6 +124,7 @@ def _absent(change: Change, listings: DataFrame) -> DataFrame:
 
 
 def _store(change: Change, rows: DataFrame, additions: DataFrame) -> HarvestReport:
+    """Add the new theses, set aside the rows without an id, and publish both."""
     counts = run_together(
         rows.sparkSession,
         rows.count,
@@ -137,8 +139,9 @@ def _store(change: Change, rows: DataFrame, additions: DataFrame) -> HarvestRepo
 def _yields(
     searches: DataFrame, visits: DataFrame, pages: DataFrame, additions: DataFrame
 ) -> DataFrame:
-    totals = ("count(*) AS n_pages", "sum(n_rows) AS n_rows", "sum(n_rejected) AS n_rejected")
-    seen = visits.join(pages, "page_id").groupBy("start_url").agg(*map(F.expr, totals))
+    """Equal searches see the same pages and rows, but only the first of them adds theses."""
+    totals = columns(n_pages="count(*)", n_rows="sum(n_rows)", n_rejected="sum(n_rejected)")
+    seen = visits.join(pages, "page_id").groupBy("start_url").agg(*totals)
     added = additions.groupBy("search_id").agg(F.expr("count(*) AS n_added"))
     counts = ["n_pages", "n_rows", "n_rejected", "n_added"]
     return (

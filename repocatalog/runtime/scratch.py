@@ -22,6 +22,8 @@ from repocatalog.runtime.folders import Folder
 # At eight bytes each, the numbers in a broadcast checkpoint take at most 16 MB.
 MAX_BROADCAST_NUMBERS = 2_000_000
 
+_ROWS_WORTH_A_TASK = 1000
+
 _root_lock = threading.Lock()
 
 
@@ -101,10 +103,11 @@ class Checkpoint:
 
     @property
     def spread(self) -> DataFrame:
-        """The rows in at least one partition per core, for a step that multiplies them."""
+        """The rows shared out among the cores, for a step that multiplies them."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        has_enough = self.rows.rdd.getNumPartitions() >= cores
-        return self.rows if has_enough else self.rows.repartition(cores)
+        n_shares = min(cores, self.n_rows // _ROWS_WORTH_A_TASK)
+        has_enough = self.rows.rdd.getNumPartitions() >= n_shares
+        return self.rows if has_enough else self.rows.repartition(n_shares)
 
 
 def checkpoint(rows: DataFrame, **measures: Sql) -> Checkpoint:

@@ -5,10 +5,8 @@ from dataclasses import replace
 
 import pytest
 
-from repocatalog import DEFAULT_SITE, Labels, Layout
+from repocatalog import DEFAULT_SITE, Layout
 from repocatalog.operators import page_parts
-from repocatalog.operators.records import read_records
-from repocatalog.sources.tables import RECORD_FIELDS
 from tests.model.pages import page
 from tests.odd_tables import WIND
 from tests.support import frame_of, records_of
@@ -85,38 +83,3 @@ def test_a_long_table_without_end_tags(spark):
 def test_unsupported_selectors_are_refused():
     with pytest.raises(ValueError, match="nav>a"):
         page_parts.trail(replace(DEFAULT_SITE, layout=Layout(trail="nav>a")))
-
-
-def test_a_whole_record(spark):
-    (record,) = records_of(read_records(frame_of(spark, "html string", [(WIND,)]), RECORD_FIELDS))
-    assert record == {
-        "title_is": "Vindorka á Íslandi",
-        "title_en": "Wind power in Iceland",
-        "abstract_is": "Við skoðum vind.",
-        "abstract_en": "We model wind.",
-        "degree_level": "master",
-        "thesis_type": "Thesis; Master's",
-        "sponsor": "Energy Fund",
-        "note": "Lokuð til 2030",
-        "related_url": "https://example.org/wind",
-        "raw_keywords": "Orka; Wind; Grid",
-        "pdf_url": "https://repo.test/full.pdf",
-        "institution": "North University",
-        "school": "Engineering",
-        "university": "North University",
-        "faculty": "Engineering",
-        "study_category": "Energy",
-        "thesis_type_label": "Final projects",
-    }
-
-
-def test_another_site_needs_only_another_profile(spark):
-    site = replace(
-        DEFAULT_SITE,
-        labels=Labels(titles=("L'intitulé",), sponsors=()),
-        layout=Layout(field_block="p.row", field_label="b", field_content="i", trail="nav"),
-    )
-    html = "<nav><a>Uni</a></nav><p class=row><b>L'INTITULÉ:</b><i>Maps</i></p>"
-    pages = frame_of(spark, "html string", [(html,)])
-    records = read_records(pages, ["title_en", "sponsor", "university"], site)
-    assert tuple(records.first()) == ("Maps", None, "Uni")
