@@ -11,7 +11,7 @@ from repocatalog.functions import urls
 from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import trimmed
 from repocatalog.operators.captures import item_captures
-from repocatalog.runtime.scratch import checkpoint
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.site_profile import DEFAULT_SITE, Site
 
 
@@ -60,13 +60,10 @@ def attach_pages(
     from_log = item_captures(captures).selectExpr(
         "thesis_id", "'capture' AS source", "html", "page_id", "fetched_at"
     )
-    candidates = from_cache.unionByName(from_log, allowMissingColumns=True)
+    all_pages = from_cache.unionByName(from_log, allowMissingColumns=True)
 
-    # A short work list discards the other pages before they are shuffled. With a long one, choosing
-    # comes first, which keeps a much-polled item out of any one task.
-    wanted = checkpoint(work.select("thesis_id"))
-    if wanted.is_small:
-        candidates = candidates.join(wanted.lookup, "thesis_id", "left_semi")
+    # Choosing a page before the exact join keeps a much-polled item out of any one task.
+    candidates = prefilter(all_pages, work, "thesis_id")
     best = "min_by(struct(source, page_id, html), struct(source != 'cache', fetched_at, page_id))"
     pages = candidates.groupBy("thesis_id").agg(*columns(page=best))
 

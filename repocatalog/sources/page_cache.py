@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import named
-from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures
+from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures, with_item_id
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import CACHED_PAGES, Table
 
@@ -53,26 +54,29 @@ def cache_entries(cache: Snapshot) -> DataFrame:
     return files.where(IS_USABLE).union(unfilled).union(added)
 
 
-def add_pages(change: Change, pages: DataFrame, adopted_ids: DataFrame | None = None) -> int:
-    """Of one `html` per `thesis_id`, write those of items without a usable page, and count them.
+def cached_ids(cache: Snapshot | Change, adopted_ids: DataFrame | None = None) -> DataFrame:
+    """The `thesis_id` of every usable page.
 
-    `adopted_ids`, the `thesis_id`s of `adopted_pages`, spares reading the adopted files again.
+    `adopted_ids`, those of `adopted_pages`, spares reading the adopted files again.
     """
-    if "page_id" not in pages.columns:
-        pages = pages.selectExpr("*", "CAST(NULL AS bigint) AS page_id")
-    if adopted_ids is None:
-        adopted_ids = adopted_pages(change).select("thesis_id")
-    cached_ids = adopted_ids.union(added_pages(change).select("thesis_id"))
-    return change.append(ADDED_PAGES, pages.join(cached_ids, "thesis_id", "left_anti"))
+    adopted = adopted_pages(cache) if adopted_ids is None else adopted_ids
+    return adopted.select("thesis_id").union(added_pages(cache).select("thesis_id"))
 
 
-def add_captures(change: Change, captures: DataFrame, adopted_ids: DataFrame | None = None) -> int:
-    """As `add_pages`, for the first usable capture of each item in a log."""
-    return add_pages(change, first_captures(item_captures(captures), "thesis_id"), adopted_ids)
+def add_pages(change: Change, pages: DataFrame, adopted_ids: DataFrame | None = None) -> int:
+    """Of one `html` per `thesis_id`, write those of items without a usable page, and count them."""
+    if "page_id" not in pages.columns:
+        pages = pages.selectExpr("*", "CAST(NULL AS bigint) AS page_id")
+    absent = pages.join(cached_ids(change, adopted_ids), "thesis_id", "left_anti")
+    return change.append(ADDED_PAGES, absent)
 
 
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:
-    """Add newly captured items to the cache. Running it again adds nothing."""
+    """Add the first usable capture of each item that has no usable page. A rerun adds nothing."""
     change = open_store(captures.sparkSession, cache_folder).begin()
-    add_captures(change, captures)
+    # Most of a long log is cached already. Its URLs alone tell which pages are worth shuffling.
+    logged = with_item_id(captures).select("thesis_id").distinct()
+    uncached = logged.join(cached_ids(change), "thesis_id", "left_anti")
+    candidates = prefilter(item_captures(captures), uncached, "thesis_id")
+    add_pages(change, first_captures(candidates, "thesis_id"))
     return change.commit()

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from repocatalog.operators.captures import newer_captures
+from repocatalog.operators.captures import first_captures, item_captures, newer_captures
 from repocatalog.operators.listings import extract_listing_rows, first_listings
 from repocatalog.plans.harvest import set_aside_rejects
 from repocatalog.plans.load import prepare_load, records_in_id_order
@@ -82,5 +82,8 @@ def stream_page_cache(
     # Telling which adopted files are usable means reading them, so it is done once, not per batch.
     adopted = page_cache.adopted_pages(open_store(captures.sparkSession, cache_folder))
     adopted_ids = checkpoint(adopted.select("thesis_id")).rows
-    add = partial(page_cache.add_captures, adopted_ids=adopted_ids)
+
+    def add(change: Change, batch: DataFrame) -> None:
+        page_cache.add_pages(change, first_captures(item_captures(batch), "thesis_id"), adopted_ids)
+
     return start_stream("page_cache", captures, cache_folder, add, every)

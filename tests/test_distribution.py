@@ -10,6 +10,7 @@ from repocatalog.analytics.keywords import keyword_cooccurrence
 from repocatalog.operators import graphs
 from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.operators.ordering import number_rows
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.sources import tables
 from tests.model import networks
 from tests.model.harvest import one_page_on
@@ -52,6 +53,14 @@ def test_rows_are_numbered_without_gaps(spark, draw):
     assert rows_of(numbered) == [(*key, n) for n, key in enumerate(sorted(keys), 1)]
 
 
+@pytest.mark.parametrize(("n_words", "most_others"), [(1, 1), (210, 0.08), (100_000, 0.001)])
+def test_a_prefilter_of_any_size_keeps_all_wanted_rows(spark, n_words, most_others):
+    kept = prefilter(spark.range(-2000, 20_000), spark.range(-2000, 0), "id", n_words)
+    n_wanted, n_others = kept.selectExpr("count_if(id < 0)", "count_if(id >= 0)").first()
+    assert n_wanted == 2000
+    assert n_others <= most_others * 20_000
+
+
 def test_a_hot_key_is_joined_in_tiles(spark):
     rows = [(max(n - 60, 0) // 2, n) for n in range(100)]
     left, right = (frame_of(spark, f"key int, {side} int", rows) for side in "ab")

@@ -45,8 +45,17 @@ def test_reports_read_only_their_columns_and_rows(spark, odd_dir, configure):
     assert "html:string" not in final_plan(QUERIES["fingerprint_urls"](spark, odd_dir))
 
 
+def test_a_work_list_filters_pages_before_their_shuffle(spark, odd_dir):
+    result = QUERIES["attach_pages"](spark, odd_dir)
+    assert_same_rows(result, expected_rows("attach_pages", odd_dir))
+    above, _, below_the_shuffle = final_plan(result).partition("partial_min_by")
+    broadcast_joins = re.findall("BroadcastHashJoin.*", below_the_shuffle)
+    assert "Broadcast" not in above
+    assert broadcast_joins and all("word_no" in join for join in broadcast_joins)
+
+
 @pytest.mark.parametrize(
-    "name", ["attach_pages", "harvest_collections", "reload_requested_items", "advisor_lineage"]
+    "name", ["harvest_collections", "reload_requested_items", "advisor_lineage"]
 )
 def test_without_broadcasts_the_results_are_the_same(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
