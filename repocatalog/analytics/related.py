@@ -67,6 +67,7 @@ def _related_sets(sets: DataFrame) -> DataFrame:
     candidates = (
         join_in_tiles(as_small, as_large, "signature")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        # Three fifths of the union are three eighths of the two sizes together.
         .where("8 * least(small_reach, large_reach) >= 3 * (small_size + large_size)")
         .select("small", "large")
         .distinct()
@@ -85,6 +86,7 @@ def _signatures(sets: DataFrame, side: str, overlap: Sql, triples_up_to: int) ->
     """The join keys of each set as one side of a pair.
 
     `reach` is the most that the set can share if a key's keywords are the first shared ones.
+    `spare` is how many keywords it may leave unshared, and so how far into it those can lie.
     """
     sets = sets.selectExpr("*", f"int(size - {overlap}) AS spare")
     positions = ", ".join(

@@ -69,6 +69,7 @@ def with_field_values(pages: DataFrame, fields: Mapping[str, Words]) -> DataFram
     key_lists = ", ".join(array_of(map(str.lower, labels)) for labels in fields.values())
     values = f"transform(array({key_lists}), wanted -> flatten({under_keys}))"
     values = let("keys", "transform(spellings, label -> lower(label))", values)
+    # Binding the column too keeps Spark from inlining its expression into the lambdas above.
     values = let("labelled", "pairs", let("spellings", spellings, values))
 
     lists = {name: f"field_values[{index}]" for index, name in enumerate(fields)}

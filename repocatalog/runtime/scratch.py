@@ -40,7 +40,7 @@ def scratch_root(spark: SparkSession) -> str:
         if configured and not (current and _lies_below(current, configured)):
             context.setCheckpointDir(configured)
         elif not current:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="repocatalog-"))
         return context.getCheckpointDir()
