@@ -145,6 +145,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         flows.append(flow.rows.selectExpr("node", "mass", f"hop + {len(totals) - 1} AS hop"))
         totals += [flow.measures[name] or 0.0 for name in sums]
         latest = flow.rows.where(f"hop = {n_hops}").drop("hop")
+        if not shares.is_small:
+            # A node that got nothing in one hop gets nothing in any later one.
+            shares = checkpoint(shares.rows.join(latest, F.expr("src = node"), "left_semi"))
 
     # The base amount of an iteration is whatever makes the scores sum to one; newest first.
     bases: list[float] = []

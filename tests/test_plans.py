@@ -55,7 +55,8 @@ def test_a_work_list_filters_pages_before_their_shuffle(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["harvest_collections", "reload_requested_items", "advisor_lineage"]
+    "name",
+    ["harvest_collections", "reload_requested_items", "advisor_lineage", "advisor_influence"],
 )
 def test_without_broadcasts_the_results_are_the_same(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
