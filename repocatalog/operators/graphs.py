@@ -5,7 +5,7 @@ with a large share of the edges never lands in one task. None has a limit on dep
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import cycle
 
 import numpy as np
@@ -33,14 +33,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     MapReduce and Beyond" (2014), which need few passes even for long chains. Between steps, each
     task merges what is already connected among its own edges.
     """
-
-    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_as_stars, _chunks(batches, edges_per_chunk))
-
+    merge = partial(merge_locally, edges_per_chunk=edges_per_chunk)
     for step in cycle((_large_star, _small_star)):
         proper = edges.where("src != dst").select("src", "dst").distinct()
         # From here on every edge points from the higher node to the lower.
-        downward = checkpoint(proper.mapInArrow(merge_locally, "src bigint, dst bigint")).rows
+        downward = checkpoint(proper.mapInArrow(merge, "src bigint, dst bigint")).rows
         neighbours = (
             downward.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
             .groupBy("node")
@@ -63,6 +60,13 @@ def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(nodes, F.expr("src = node")).selectExpr(*moved)
 
 
+def merge_locally(
+    batches: Iterator[pa.RecordBatch], edges_per_chunk: int = EDGES_PER_CHUNK
+) -> Iterator[pa.RecordBatch]:
+    """Within a task: edges that connect the same nodes, at most one per node and chunk."""
+    return map(_as_stars, _chunks(batches, edges_per_chunk))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
     held = np.empty((2, 0), np.int64)
     for batch in batches:
