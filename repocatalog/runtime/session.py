@@ -1,11 +1,12 @@
 """Starting Spark, running jobs side by side, and getting code to the tasks."""
 
+import pickle
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they suit the work.
@@ -44,3 +45,13 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the plan, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share_with_tasks(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size, together with its class if that ships with the tasks."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
