@@ -71,13 +71,13 @@ def drop_near_duplicates(
     exceptions = checkpoint(
         verdicts.where("n_rows > 1 OR n_heads = 0"), n_repeated_heads="count_if(n_heads > 0)"
     )
-    kept = docs.where("doc_id IS NOT NULL").join(exceptions.lookup, "doc_id", "left_anti")
+    rows = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "struct(*) AS doc")
+    kept = rows.join(exceptions.lookup, "doc_id", "left_anti")
     if exceptions.measures["n_repeated_heads"]:
-        repeated = docs.join(exceptions.lookup.where("n_heads > 0"), "doc_id", "left_semi")
-        packed = repeated.selectExpr("doc_id", "struct(text) AS preference", "struct(*) AS doc")
-        chosen = packed.groupBy("doc_id").agg(*columns(doc="max_by(doc, preference)"))
-        kept = kept.unionByName(chosen.select("doc.*"))
-    return kept.to(docs.schema)
+        repeated = rows.join(exceptions.lookup.where("n_heads > 0"), "doc_id", "left_semi")
+        greatest = columns(doc="max_by(doc, struct(doc.text))")
+        kept = kept.union(repeated.groupBy("doc_id").agg(*greatest))
+    return kept.select("doc.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
