@@ -1,6 +1,6 @@
 """Keeping tasks evenly loaded: when the input is small, and when one key holds most of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from repocatalog.functions.sql import columns
 from repocatalog.runtime.scratch import checkpoint
@@ -39,7 +39,7 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join rows to an aggregate that has one row per join key.
 

@@ -1,12 +1,12 @@
 """Work in a total order that no single task has to hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from repocatalog.functions.sql import columns
 from repocatalog.runtime.scratch import checkpoint
 
 
-def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:
+def slice_in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Cut rows into consecutive ranges of similar size, numbered in order by `slice`.
 
     The order must have no ties. `slice_row` counts a slice's rows without gaps, from any start.
@@ -17,7 +17,7 @@ def slice_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return checkpoint(ranged.selectExpr("*", *numbers)).rows
 
 
-def number_rows(rows: DataFrame, *order: str) -> DataFrame:
+def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add `row_no`, from 1 and without gaps, in an order that has no ties."""
     sliced = slice_in_order(rows, *order)
     # One row per shuffle partition, whatever the size of the data.
