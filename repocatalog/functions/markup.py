@@ -5,7 +5,8 @@ It knows nothing of the site. What the elements mean is decided by Spark express
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import suppress
 from functools import cache
 from html import unescape
 
@@ -22,6 +23,8 @@ from repocatalog.runtime.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _PAGES_AT_A_TIME = 512
+# Pages are read in smaller groups if they, or one list of their texts, take more than this.
+_BYTES_AT_A_TIME = 16 << 20
 
 _SELECTOR = re.compile(r"([a-z0-9]*)(?:\.([\w-]+)|\[([a-z-]+)(?:~=(.+))?\])?")
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
@@ -41,13 +44,27 @@ class Pick:
     negative, the last. A fact is `text` (cleaned; null if blank), `position` (rising through the
     page), `parent` (the parent's position) or the name of an attribute; with `tidy`, attributes
     that are not blank are cleaned too. `within` picks among each element's descendants.
+
+    Unclosed elements hold the rest of their page, so building all their texts takes quadratic
+    space. Three conditions leave elements out before that: `having` those in which another pick
+    finds nothing, `beside` those with no sibling that it finds, and `reading`, after the limit,
+    those whose text is none of some labels, whatever its case and final colons.
     """
 
     def __init__(
-        self, selectors: str, *facts: str, limit: int = 0, tidy: bool = False, **within: "Pick"
+        self,
+        selectors: str,
+        *facts: str,
+        limit: int = 0,
+        tidy: bool = False,
+        having: "Pick | None" = None,
+        beside: "Pick | None" = None,
+        reading: Collection[str] | None = None,
+        **within: "Pick",
     ):
         self.selectors = [_selector_parts(selector) for selector in selectors.split()]
         self.facts, self.limit, self.tidy, self.within = facts, limit, tidy, within
+        self.having, self.beside, self.reading = having, beside, reading
 
 
 def _selector_parts(selector: str) -> tuple[str, str | None, str | None]:
@@ -61,16 +78,28 @@ def _selector_parts(selector: str) -> tuple[str, str | None, str | None]:
 def pick_elements(html: str, picks: Mapping[str, Pick]) -> Column:
     """A struct with one list per pick for the page in column `html`, which may be null."""
 
-    def read_pages(pages: pa.Array) -> pa.Array:
-        distinct = pages.fill_null("").dictionary_encode()
-        starts = range(0, max(len(distinct.dictionary), 1), _PAGES_AT_A_TIME)
-        groups = (distinct.dictionary.slice(start, _PAGES_AT_A_TIME) for start in starts)
-        found = [_Elements(_valid_utf8(group)).per_page(picks) for group in groups]
-        return pa.concat_arrays(found).take(distinct.indices)
+    def read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            for start in range(0, len(pages), _PAGES_AT_A_TIME):
+                yield from read_pages(pages.slice(start, _PAGES_AT_A_TIME), picks)
 
-    result_type = from_arrow_type(read_pages(pa.array([""])).type)
+    result_type = from_arrow_type(next(read_pages(pa.array([""]), picks)).type)
     # Declaring the function nondeterministic keeps Spark from copying it into later filters.
-    return F.arrow_udf(read_pages, result_type).asNondeterministic()(html)
+    return F.arrow_udf(read_batches, result_type).asNondeterministic()(html)
+
+
+def read_pages(pages: pa.Array, picks: Mapping[str, Pick]) -> Iterator[pa.StructArray]:
+    """The picks of the pages in order, in as many groups as it takes to keep each one small."""
+    distinct = pages.fill_null("").dictionary_encode()
+    with suppress(_TooMuchAtOnce):
+        yield _Elements(_valid_utf8(distinct.dictionary)).per_page(picks).take(distinct.indices)
+        return
+    for half in (pages[: len(pages) // 2], pages[len(pages) // 2 :]):
+        yield from read_pages(half, picks)
+
+
+class _TooMuchAtOnce(Exception):
+    """Several pages are too large to be read together."""
 
 
 class _Elements:
@@ -80,6 +109,8 @@ class _Elements:
     """
 
     def __init__(self, pages: pa.Array):
+        self.n_pages = len(pages)
+        self._reserve(pages.nbytes)
         all_tags, self.texts, self.roots = split_tags(pages)
         distinct = all_tags.dictionary_encode()
         self.tags, self.codes = distinct.dictionary, distinct.indices.to_numpy()
@@ -101,9 +132,23 @@ class _Elements:
             fields[name] = self._inside(elements, inner)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def _reserve(self, n_bytes: int) -> None:
+        if n_bytes > _BYTES_AT_A_TIME and self.n_pages > 1:
+            raise _TooMuchAtOnce
+
     def _inside(self, containers: np.ndarray, pick: Pick) -> pa.ListArray:
+        offsets, elements = self._find(containers, pick)
+        return pa.ListArray.from_arrays(offsets, self._describe(elements, pick))
+
+    def _find(self, containers: np.ndarray, pick: Pick) -> tuple[np.ndarray, np.ndarray]:
+        """The list offsets and the elements that a pick finds in each container."""
         fits = np.any([self._fits(*selector) for selector in pick.selectors], axis=0)
         found = np.flatnonzero(fits[self.codes])
+        if pick.having:
+            found = found[np.diff(self._find(found, pick.having)[0]) > 0]
+        if pick.beside:
+            families = parents(self._find(self.roots, pick.beside)[1], self.ends)
+            found = found[np.isin(parents(found, self.ends), families)]
         first = found.searchsorted(containers, "right")
         stop = found.searchsorted(self.ends[containers])
         if pick.limit > 0:
@@ -111,14 +156,18 @@ class _Elements:
         elif pick.limit < 0:
             first = np.maximum(first, stop + pick.limit)
         offsets, members = _ranges(first, stop)
-        return pa.ListArray.from_arrays(offsets, self._describe(found[members], pick))
+        if pick.reading is None:
+            return offsets, found[members]
+        is_label = self._reads(found[members], pick.reading)
+        return np.append(0, np.cumsum(is_label))[offsets], found[members][is_label]
 
     def _fits(self, name: str, attribute: str | None, word: str | None) -> np.ndarray:
         fits = self.is_start.copy()
         if name:
             fits &= self.names.indices.to_numpy() == self.names.dictionary.index(name).as_py()
         if word:
-            fits &= matching(self.tags, re.escape(word))
+            # The word may be spelled with entities.
+            fits &= matching(self.tags, f"{re.escape(word)}|&")
         if attribute:
             values = self._attribute(np.flatnonzero(fits), attribute)
             fits[fits] = [v is not None and (not word or word in v.split()) for v in values]
@@ -138,13 +187,44 @@ class _Elements:
     def _attribute(self, codes: np.ndarray, name: str) -> list[str | None]:
         return [self.attributes(tag).get(name) for tag in self.tags.take(codes).to_numpy(False)]
 
+    def _reads(self, elements: np.ndarray, labels: Collection[str]) -> np.ndarray:
+        """Which elements have one of the labels as their text. Longer texts are never built."""
+        wanted = {label.casefold() for label in labels}
+        pieces, first, stop = self._pieces(elements)
+        lengths = pc.subtract(pc.utf8_length(pieces), pc.count_substring(pieces, ":"))
+        reads = _joined_lengths(lengths, first, stop) <= max(map(len, wanted), default=0)
+        texts = _joined(pieces, first[reads], stop[reads]).dictionary_encode()
+        verdicts = [text.rstrip(":").casefold() in wanted for text in texts.dictionary.to_pylist()]
+        reads[reads] = np.array(verdicts, bool)[texts.indices.to_numpy()]
+        return reads
+
     def _text(self, elements: np.ndarray) -> pa.Array:
-        offsets, members = _ranges(elements, self.ends[elements])
-        pieces = pa.ListArray.from_arrays(offsets, self.texts.take(members).cast(pa.string()))
-        raw = pc.binary_join(pieces, " ")
+        pieces, first, stop = self._pieces(elements)
+        self._reserve(_joined_lengths(pc.binary_length(pieces), first, stop).sum())
+        return pc.if_else(stop > first, _joined(pieces, first, stop), None)
+
+    def _pieces(self, elements: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The cleaned texts between the elements' tags, each once, and every element's range."""
+        ends, n_tags = self.ends[elements], len(self.ends) + 1
+        opened, closed = (np.bincount(tags, minlength=n_tags) for tags in (elements, ends))
+        depth = np.cumsum(opened - closed)
+        covered = np.flatnonzero(depth)
+        raw = self.texts.take(covered).cast(pa.string())
         has_entity = pc.match_substring(raw, "&")
         decoded = [_decoded(text, _TEXT_ENTITY) for text in raw.filter(has_entity).to_pylist()]
-        return _cleaned(pc.replace_with_mask(raw, has_entity, pa.array(decoded, pa.string())))
+        pieces = _cleaned(pc.replace_with_mask(raw, has_entity, pa.array(decoded, pa.string())))
+        filled = covered[pieces.is_valid().to_numpy(zero_copy_only=False)]
+        return pieces.drop_null(), filled.searchsorted(elements), filled.searchsorted(ends)
+
+
+def _joined(pieces: pa.Array, first: np.ndarray, stop: np.ndarray) -> pa.Array:
+    offsets, members = _ranges(first, stop)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(members)), " ")
+
+
+def _joined_lengths(lengths: pa.Array, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    totals = np.append(0, np.cumsum(lengths.to_numpy() + 1))
+    return totals[stop] - totals[first] - 1
 
 
 def _valid_utf8(pages: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ A `Part` names the elements it needs and the expression that reads them from the
 `read_parts` serves any number of parts with one pass over the HTML.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import once_per_capture
 from repocatalog.site_profile import Site
 
+# The labels whose pairs a job reads, in any case. None stands for all.
+Wanted = Collection[str] | None
+
 
 class Part(NamedTuple):
     """Something to read from a page."""
@@ -53,6 +57,14 @@ def next_url(site: Site) -> Part:
     return Part(picks, let("href", href, urls.absolute_url("href", site)))
 
 
+def n_results() -> Part:
+    """The number of `result_rows`, for which no text has to be read."""
+    cells, links = Pick("th td", "position", limit=3), Pick("a[href]", "href", limit=1)
+    is_result = f"size(tr.cells) = 3 AND contains({first_value('tr.links')}.href, '/handle/')"
+    count = f"bigint(size(filter(page.counted, tr -> {is_result})))"
+    return Part({"counted": Pick("tr", cells=cells, links=links)}, count)
+
+
 def result_rows(site: Site) -> Part:
     """The listed theses: table rows with three or more cells whose first link is to a handle."""
     cells, links = Pick("th td", "text", limit=3), Pick("a[href]", "text", "href", limit=1)
@@ -79,16 +91,23 @@ def _shown_pairs(source: int, candidates: Sql) -> Sql:
     return f"transform(filter({candidates}, texts -> {complete}), texts -> {pair})"
 
 
-def table_pairs() -> Part:
+def _label(selectors: str, wanted: Wanted, limit: int = 1) -> Pick | None:
+    return None if wanted is None else Pick(selectors, limit=limit, reading=wanted)
+
+
+def table_pairs(wanted: Wanted = None) -> Part:
     """Source 0: the first two cells of every table row."""
-    picks = {"rows": Pick("tr", cells=Pick("th td", "text", limit=2))}
-    return Part(picks, _shown_pairs(0, "transform(page.rows, tr -> tr.cells.text)"))
+    rows = Pick("tr", having=_label("th td", wanted), cells=Pick("th td", "text", limit=2))
+    return Part({"rows": rows}, _shown_pairs(0, "transform(page.rows, tr -> tr.cells.text)"))
 
 
-def definition_pairs() -> Part:
+def definition_pairs(wanted: Wanted = None) -> Part:
     """Source 1: every `dt` with the next `dd` among its siblings."""
     facts = ("parent", "position", "text")
-    picks = {"terms": Pick("dt", *facts), "definitions": Pick("dd", *facts)}
+    picks = {
+        "terms": Pick("dt", *facts, reading=wanted),
+        "definitions": Pick("dd", *facts, beside=_label("dt", wanted, limit=0)),
+    }
     # With siblings sorted together, the number of definitions that stand before a term is the
     # index of the next one. That takes a sort, where a search per term would be quadratic.
     siblings = """sort_array(concat(
@@ -119,10 +138,11 @@ def meta_pairs() -> Part:
     return Part(picks, f"transform({complete}, meta -> {pair})")
 
 
-def attribute_pairs(site: Site) -> Part:
+def attribute_pairs(site: Site, wanted: Wanted = None) -> Part:
     """Source 3: the label of every field block with each list item, or else all, of its content."""
     blocks = Pick(
         site.layout.field_block,
+        having=_label(site.layout.field_label, wanted),
         labels=Pick(site.layout.field_label, "text", limit=1),
         bodies=Pick(site.layout.field_content, "text", limit=1, items=Pick("li", "text")),
     )
@@ -133,9 +153,17 @@ def attribute_pairs(site: Site) -> Part:
     return Part({"blocks": blocks}, _shown_pairs(3, candidates))
 
 
-def pairs(site: Site) -> Part:
-    """Every `(source, label, value)` of an item page, by source and then in document order."""
-    sources = (table_pairs(), definition_pairs(), meta_pairs(), attribute_pairs(site))
+def pairs(site: Site, wanted: Wanted = None) -> Part:
+    """Every `(source, label, value)` of an item page, by source and then in document order.
+
+    Pairs whose label is not wanted may be left out, and their values are then never built.
+    """
+    sources = (
+        table_pairs(wanted),
+        definition_pairs(wanted),
+        meta_pairs(),
+        attribute_pairs(site, wanted),
+    )
     picks = {name: pick for source in sources for name, pick in source.picks.items()}
     return Part(picks, f"concat({', '.join(source.value for source in sources)})")
 

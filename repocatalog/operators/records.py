@@ -84,7 +84,8 @@ def read_records(pages: DataFrame, columns: Sequence[str], site: Site = DEFAULT_
     parts = {"trail": page_parts.trail(site), "files": page_parts.files(site)}
     parts = {name: part for name, part in parts.items() if name in inputs}
     if fields:
-        read = with_field_values(read_parts(pages, pairs=page_parts.pairs(site), **parts), fields)
+        pairs = page_parts.pairs(site, {label for labels in fields.values() for label in labels})
+        read = with_field_values(read_parts(pages, pairs=pairs, **parts), fields)
     else:
         read = read_parts(pages, **parts)
     kept = [column for column in pages.columns if column != "html"]
@@ -99,6 +100,17 @@ def capture_records(
     return once_per_capture(read_records(pages, columns, site))
 
 
+def item_records(
+    captures: DataFrame, columns: Sequence[str], site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The `thesis_id`, `page_id`, `fetched_at` and record columns of each usable row of a log.
+
+    To choose among an item's captures after this step shuffles records rather than pages.
+    """
+    pages = item_captures(captures).select("thesis_id", "page_id", "fetched_at", "html")
+    return read_records(spread(pages, "thesis_id"), columns, site)
+
+
 def build_metadata(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The full metadata record of each usable capture of an item."""
     pages = spread(item_captures(captures).select("page_id", "thesis_id", "html"), "page_id")

@@ -3,13 +3,16 @@
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from repocatalog import DEFAULT_SITE, Layout
+from repocatalog.functions import markup
 from repocatalog.operators import page_parts
+from repocatalog.sources.tables import ITEM_PAGES, THESIS
 from tests.model.pages import page
 from tests.odd_tables import WIND
-from tests.support import frame_of, records_of
+from tests.support import QUERIES, capture, frame_of, records_of, rows_of, write_data_dir
 
 # Made up for the test: pieces from which badly nested pages are drawn.
 SOUP = [
@@ -80,6 +83,59 @@ def test_a_long_table_without_end_tags(spark):
     assert [result["title"] for result in row["results"]] == ["Title"] * 1000
 
 
+def test_reading_only_wanted_labels_keeps_all_their_pairs(spark):
+    draw = random.Random(2)
+    soup = SOUP + ["<dt>title::</dt>", "<td>X</td>", "<b class=attrLabel>&#120;:</b>"] * 3
+    pages = ["".join(draw.choices(soup, k=draw.randrange(90))) for _ in range(3000)]
+    n_found = 0
+    for row in read(spark, pages, pairs=page_parts.pairs(DEFAULT_SITE, ["Title", "x"])):
+        found, expected = (
+            [pair for pair in pairs if pair[1].lower() in ("title", "x")]
+            for pairs in ([tuple(pair.values()) for pair in row["pairs"]], page(row["html"]).pairs)
+        )
+        assert found == expected, row["html"]
+        n_found += sum(source != 2 for source, _, _ in found)
+    assert n_found > 200
+
+
+def unclosed_table(number, n_rows=2400):
+    rows = "".join(f"<tr><td>Reading {n}<td>{number} metres and more" for n in range(n_rows))
+    return f"<table>{rows}<tr><th>Title</th><td>Soil {number}"
+
+
+@pytest.mark.parametrize("name", ["build_metadata", "load_pending_items"])
+def test_records_of_large_pages_with_unclosed_cells(spark, tmp_path, name):
+    log = [capture(n, n, unclosed_table(n)) for n in range(50)]
+    data_dir = write_data_dir(tmp_path, {ITEM_PAGES: log, THESIS: [(n,) for n in range(50)]})
+    titles = rows_of(QUERIES[name](spark, data_dir), "thesis_id", "title_en")
+    assert titles == [(n, f"Soil {n}") for n in range(50)]
+
+
+def test_the_text_of_unwanted_unclosed_cells_is_never_built():
+    pages = pa.array([unclosed_table(n) for n in range(50)])
+    groups = list(markup.read_pages(pages, page_parts.pairs(DEFAULT_SITE, ["Title"]).picks))
+    assert pages.nbytes > 50 * 95_000 and sum(group.nbytes for group in groups) < 10_000
+
+
+def test_pages_with_much_wanted_text_are_read_in_small_groups():
+    pages = pa.array([unclosed_table(n, n_rows=400) for n in range(16)])
+    groups = list(markup.read_pages(pages, page_parts.table_pairs().picks))
+    assert sum(map(len, groups)) == 16 and max(group.nbytes for group in groups) < 17 << 20
+
+
+def test_classes_and_headers_may_be_spelled_with_entities(spark):
+    html = (
+        '<span class="tr&#97;il"><a>Uni</a></span><table class="t&#45;data&#45;grid"><tbody><tr>'
+        '<td headers="t&#53;">PDF</td></tr></tbody></table><div class="&#x61;ttr">'
+        '<b class="attr&#76;abel">Title</b><i class="attrContent">Maps</i></div>'
+    )
+    parts = {name: getattr(page_parts, name)(DEFAULT_SITE) for name in ("trail", "files", "pairs")}
+    (row,) = read(spark, [html], **parts)
+    assert row["trail"] == ["Uni"]
+    assert row["files"] == [{"label": None, "file_type": "PDF", "href": None}]
+    assert row["pairs"] == [{"source": 3, "label": "Title", "value": "Maps"}]
+
+
 def test_unsupported_selectors_are_refused():
     with pytest.raises(ValueError, match="nav>a"):
         page_parts.trail(replace(DEFAULT_SITE, layout=Layout(trail="nav>a")))
