@@ -5,6 +5,8 @@ keywords are in, and each keyword the area that most of its theses are in. Votes
 links only, so no pairs of keywords are formed.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,35 +14,38 @@ from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
 from repocatalog.runtime.scratch import checkpoint
 
-# A keyword on more than this share of the theses, and on more than a handful, belongs to no one
-# subject. It would pull all areas together, so its vote counts only where no other does.
-_GENERAL_SHARE = 0.25
-_HANDFUL = 20
+# Votes are whole millionths, so the order of a sum cannot decide an election.
+_FULL_VOTE = 1_000_000
+
+log = logging.getLogger(__name__)
 
-_SETTLED_SHARE = 0.99
 
+def keyword_communities(keywords: DataFrame, thesis_keywords: DataFrame) -> DataFrame:
+    """Each keyword in use with its area, which is named after its most used specific keyword.
 
-def keyword_communities(
-    keywords: DataFrame, thesis_keywords: DataFrame, max_iterations: int = 10
-) -> DataFrame:
-    """Each keyword in use with its area, which is named after its most used specific keyword."""
+    Voting goes on until the areas are what they have been before: at a fixed point or in a cycle.
+    """
     known = keywords.selectExpr("id AS keyword_id", "keyword")
     links = checkpoint(thesis_keywords.join(known, "keyword_id", "left_semi")).rows
-    areas = checkpoint(_own_areas(links))
-    for _ in range(max_iterations):
+    state = "bit_xor(xxhash64(keyword_id, area))"
+    areas, earlier = checkpoint(_own_areas(links), state=state), []
+    while areas.measures["state"] not in earlier:
+        earlier.append(areas.measures["state"])
         of_theses = _elect(links.join(areas.lookup, "keyword_id"), "thesis_id")
         of_keywords = _elect(join_summary(links, of_theses, "thesis_id"), "keyword_id")
-        before = areas.lookup.selectExpr("keyword_id", "n_theses", "weight", "area AS former")
-        moved = of_keywords.drop("weight").join(before, "keyword_id")
-        areas = checkpoint(moved, n_settled="count_if(area = former)")
-        if areas.measures["n_settled"] >= _SETTLED_SHARE * areas.n_rows:
-            break
+        moved = of_keywords.drop("weight").join(areas.lookup.drop("area", "pull"), "keyword_id")
+        areas = checkpoint(moved, state=state)
+    period = len(earlier) - earlier.index(areas.measures["state"])
+    log.info("Subject areas repeat with period %d after %d votes", period, len(earlier))
     return _name_areas(areas.lookup.join(known, "keyword_id"))
 
 
 def _own_areas(links: DataFrame) -> DataFrame:
-    """Each keyword as an `area`, with the `weight` of its vote and the `pull` that breaks ties."""
-    weight = f"int(n_theses <= greatest({_GENERAL_SHARE} * n_all, {_HANDFUL})) AS weight"
+    """Each keyword as an `area`, with the `weight` of its vote and the `pull` that breaks ties.
+
+    A keyword on next to no thesis says little, and one on nearly all belongs to no one subject.
+    """
+    weight = f"ceil({_FULL_VOTE} * n_theses / (n_theses + 1) * (1 - n_theses / n_all)) AS weight"
     return (
         links.groupBy("keyword_id")
         .agg(*columns(n_theses="count(*)"))
@@ -53,12 +58,12 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
     """The area with the most weight per voter; ties go to the area of the more used keyword."""
     tallies = votes.groupBy(voter, "area", "pull").agg(*columns(votes="sum(weight)"))
     winners = tallies.groupBy(voter).agg(F.expr("max(struct(votes, pull, area)) AS winner"))
-    weight = "int(winner.votes > 0) AS weight"
+    weight = f"least(winner.votes, {_FULL_VOTE // 2}) AS weight"
     return winners.selectExpr(voter, "winner.area", "winner.pull", weight)
 
 
 def _name_areas(members: DataFrame) -> DataFrame:
-    leader = "max_by(struct(keyword_id, keyword), struct(weight, n_theses, ~keyword_id))"
+    leader = "max_by(struct(keyword_id, keyword), struct(weight * n_theses, ~keyword_id))"
     names = members.groupBy("area").agg(*columns(leader=leader, community_size="count(*)"))
     return join_summary(members, names, "area").selectExpr(
         "keyword_id",

@@ -12,7 +12,7 @@ from repocatalog.analytics.classifiers import holdout_split
 from repocatalog.functions.sql import columns, named
 from repocatalog.functions.text import words
 from repocatalog.operators.balance import join_in_tiles, join_summary, spread
-from repocatalog.runtime.scratch import stage
+from repocatalog.runtime.scratch import checkpoint
 
 # Each clue is treated as if it also had this many theses without the keyword, which keeps a rule
 # seen once from beating one seen often.
@@ -23,7 +23,7 @@ def suggest_keywords(
     metadata: DataFrame, thesis_people: DataFrame, thesis_keywords: DataFrame, count: int = 5
 ) -> DataFrame:
     """The `count` best keywords, by `rank`, for each untagged thesis and each held-out one."""
-    clues = stage(_clues(metadata, thesis_people, thesis_keywords), "clues")
+    clues = checkpoint(_clues(metadata, thesis_people, thesis_keywords)).rows
     known = clues.where("split = 'train'")
     examples = join_in_tiles(known, thesis_keywords, "thesis_id")
     support = examples.groupBy("clue", "keyword_id").agg(*columns(score="count(*)"))
@@ -42,21 +42,14 @@ def suggest_keywords(
 
 def _clues(metadata: DataFrame, thesis_people: DataFrame, thesis_keywords: DataFrame) -> DataFrame:
     tagged = thesis_keywords.selectExpr("thesis_id", "true AS is_tagged").distinct()
-    persons = thesis_people.groupBy("thesis_id").agg(
-        *columns(persons="collect_set('person ' || person_id)")
-    )
+    theses = spread(metadata).join(tagged, "thesis_id", "left")
+    theses = theses.selectExpr("*", *named(split=holdout_split("is_tagged", "untagged")))
     # Every thesis has the clue "any thesis", whose rules name the most used keywords.
     places = "array('any thesis', 'faculty ' || faculty, 'category ' || study_category)"
-    clues = f"concat({places}, coalesce(persons, array()), {words('title_is', 'title_en')})"
-    return (
-        spread(metadata)
-        .join(tagged, "thesis_id", "left")
-        .join(persons, "thesis_id", "left")
-        .selectExpr(
-            "thesis_id",
-            *named(split=holdout_split("is_tagged", "untagged")),
-            f"explode(array_distinct(array_compact({clues}))) AS clue",
-        )
+    clues = f"array_distinct(array_compact(concat({places}, {words('title_is', 'title_en')})))"
+    persons = thesis_people.selectExpr("thesis_id", "'person ' || person_id AS clue").distinct()
+    return theses.selectExpr("thesis_id", "split", f"explode({clues}) AS clue").union(
+        theses.select("thesis_id", "split").join(persons, "thesis_id")
     )
 
 

@@ -46,6 +46,31 @@ def test_classifiers_learn_from_training_rows_only(spark, training, expected):
     assert found[-1] == (5, "test", "held out", expected)
 
 
+def faculty_accuracy(spark, n_labels, per_label, common_words):
+    draw = random.Random(6)
+    records = [
+        {
+            "thesis_id": n,
+            "faculty": f"Faculty {n // per_label}",
+            "title_en": " ".join([*common_words(draw), *(f"{w}{n // per_label}" for w in "xyz")]),
+        }
+        for n in range(n_labels * per_label)
+    ]
+    found = rows_of(classifiers.predict_faculty(frame_of(spark, THESIS_METADATA, records)))
+    return fmean(row[2] == row[3] for row in found if row[1] == "test")
+
+
+def test_every_label_counts(spark):
+    assert faculty_accuracy(spark, 1025, 5, lambda _: []) == 1
+
+
+def test_rare_telling_words_count_among_commoner_ones(spark, as_if_large):
+    def common_words(draw):
+        return [f"common{n}" for n in draw.sample(range(4000), 20)]
+
+    assert faculty_accuracy(spark, 300, 5, common_words) >= 0.85
+
+
 def test_title_languages_mostly_agree_with_the_stored_ones(spark, data_dir):
     rows = rows_of(subjects.learn_title_language(spark, data_dir))
     assert [row[:3] for row in rows] == sorted(
@@ -100,6 +125,19 @@ def test_subject_areas_survive_a_keyword_that_is_on_everything(spark):
     assert all(leader in members for leader, members in areas.items())
 
 
+def test_an_area_spreads_along_a_chain_for_as_long_as_it_takes(spark, caplog):
+    # Each keyword is on more theses with the one before it than with the one after it.
+    pairs = [(n, n + 1) for n in range(13) for _ in range(14 - n)]
+    links = [(thesis, keyword, 0) for thesis, pair in enumerate(pairs) for keyword in pair]
+    links += [(1000 + n, 99, 0) for n in range(900)]
+    keywords = frame_of(spark, KEYWORDS, [(n, f"k{n}", f"k{n}") for n in range(100)])
+    with caplog.at_level("INFO", communities.__name__):
+        found = communities.keyword_communities(keywords, frame_of(spark, THESIS_KEYWORDS, links))
+    assert len(set(rows_of(found.where("keyword_id < 99"), "community_id"))) == 1
+    period, n_votes = caplog.records[-1].args
+    assert period == 1 and n_votes > 10
+
+
 def test_subject_areas_follow_the_faculties(spark, data_dir):
     data = Dataset(data_dir)
     found = subjects.keyword_communities(spark, data_dir)
@@ -125,7 +163,10 @@ def test_topics_follow_the_faculties_and_not_the_languages(spark, data_dir):
     assert purity((topic, one) for topic, one, other in languages if one != other) < 0.7
 
 
-@pytest.mark.parametrize("titles", [[], [None, " "], ["a b", "a b", "a", "c"]])
+@pytest.mark.parametrize("titles", [[], [None, " "], ["a b", "a b", "a", "c", None]])
 def test_topics_of_next_to_no_text(spark, titles):
     found = topics.cluster_thesis_topics(frame_of(spark, THESIS_METADATA, enumerate(titles)))
-    assert rows_of(found, "thesis_id") == [(n,) for n in range(len(titles))]
+    rows = rows_of(found, "thesis_id", "topic", "topic_size")
+    assert [(n, topic > topics.NO_TEXT, size > 0) for n, topic, size in rows] == [
+        (n, bool(title and title.strip()), True) for n, title in enumerate(titles)
+    ]
