@@ -5,12 +5,12 @@ of the union of their sets.
 
 Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). With each set sorted rarest keyword first, the first shared keywords of a related
-pair lie near the start of both sets. Small sets must agree on three of those, so a popular keyword
-alone brings no two theses together. Equal sets are compared once, however many theses have them.
+pair lie near the start of both sets. Keywords are dealt into classes by hash, more for larger sets,
+and among the first 2c + 1 shared ones of c classes three are of one class. Candidates must agree on
+such a triple, so a popular keyword alone brings no two theses together, and the triples of a set
+grow only in proportion to its size. Equal sets are compared once, however many theses have them.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,8 @@ from repocatalog.functions.sql import Sql, columns
 from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.runtime.scratch import Checkpoint, checkpoint
 
-# Larger sets have too many triples; they are matched on single keywords.
-_SMALL_SET = 12
-_LARGEST_PARTNER_OF_SMALL_SET = _SMALL_SET * 5 // 3
+# The number of classes doubles whenever the smaller set has twice this many keywords for each.
+_KEYWORDS_PER_CLASS = 6
 
 # The fewest keywords that a set shares with a related set that is no smaller, or no larger.
 _OVERLAP_WITH_LARGER = "greatest(3, (3 * size + 3) DIV 4)"
@@ -60,12 +59,17 @@ def _keyword_sets(thesis_keywords: DataFrame) -> Checkpoint:
     return checkpoint(join_summary(sets, holders, "keywords"))
 
 
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs of a `small` and a `large` set, once for each signature that they share."""
+    as_small = _signatures(sets, "small", _OVERLAP_WITH_LARGER, smallest_size="size")
+    as_large = _signatures(sets, "large", _OVERLAP_WITH_SMALLER, _OVERLAP_WITH_SMALLER)
+    return join_in_tiles(as_small, as_large, "signature")
+
+
 def _related_sets(sets: DataFrame) -> DataFrame:
     """The related pairs among distinct sets, as `small`, `large`, `n_shared` and `jaccard`."""
-    as_small = _signatures(sets, "small", _OVERLAP_WITH_LARGER, _SMALL_SET)
-    as_large = _signatures(sets, "large", _OVERLAP_WITH_SMALLER, _LARGEST_PARTNER_OF_SMALL_SET)
     candidates = (
-        join_in_tiles(as_small, as_large, "signature")
+        _candidates(sets)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         # Three fifths of the union are three eighths of the two sizes together.
         .where("8 * least(small_reach, large_reach) >= 3 * (small_size + large_size)")
@@ -82,26 +86,29 @@ def _related_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(sets: DataFrame, side: str, overlap: Sql, triples_up_to: int) -> DataFrame:
-    """The join keys of each set as one side of a pair.
+def _signatures(sets: DataFrame, side: str, overlap: Sql, smallest_size: Sql) -> DataFrame:
+    """The join keys of each set as one side of pairs whose smaller set has at least that size.
 
-    `reach` is the most that the set can share if a key's keywords are the first shared ones.
-    `spare` is how many keywords it may leave unshared, and so how far into it those can lie.
+    `reach` is the most that the set can share if a key's keywords are among the first shared ones.
     """
-    sets = sets.selectExpr("*", f"int(size - {overlap}) AS spare")
-    positions = ", ".join(
-        f"array({', '.join(f'array{triple}' for triple in combinations(range(spare + 3), 3))})"
-        for spare in range(triples_up_to * 2 // 5 + 1)
-    )
-    triple = "xxhash64(keywords[at[0]], keywords[at[1]], keywords[at[2]])"
-    triples = (
-        sets.where(f"size <= {triples_up_to}")
-        .selectExpr("*", f"explode(array({positions})[spare]) AS at")
-        .selectExpr(triple, "set_id", "size", "size - at[2] + 2")
-    )
-    singles = (
-        sets.where(f"size > {_SMALL_SET}")
-        .selectExpr("set_id", "size", "posexplode(slice(keywords, 1, spare + 1)) AS (at, keyword)")
-        .selectExpr("xxhash64(keyword)", "set_id", "size", "size - at")
+
+    def doublings(size: Sql) -> Sql:
+        return f"length(bin({size} DIV {_KEYWORDS_PER_CLASS})) - 1"
+
+    prefix = f"sequence(0, int(size - {overlap}) + 2 * n_classes)"
+    in_class = f"filter({prefix}, at -> pmod(xxhash64(keywords[at]), n_classes) = class_no)"
+    levels = f"sequence({doublings(smallest_size)}, {doublings('size')})"
+    classes = f"transform(sequence(0, n_classes - 1), class_no -> {in_class})"
+    reach = "size - places[k] + 2 * n_classes"
+    triple = ", ".join(f"keywords[places[{member}]]" for member in "ijk")
+    return (
+        sets.selectExpr("*", f"explode({levels}) AS n")
+        .selectExpr("set_id", "size", "keywords", "shiftleft(1, n) AS n_classes")
+        .selectExpr("*", f"explode({classes}) AS places")
+        .where("size(places) >= 3")
+        .selectExpr("*", "explode(sequence(2, size(places) - 1)) AS k")
+        .selectExpr("*", "explode(sequence(1, k - 1)) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .selectExpr(f"xxhash64(n_classes, {triple})", "set_id", "size", reach)
+        .toDF("signature", side, f"{side}_size", f"{side}_reach")
     )
-    return triples.union(singles).toDF("signature", side, f"{side}_size", f"{side}_reach")

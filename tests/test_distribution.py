@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from repocatalog.analytics import related
 from repocatalog.analytics.keywords import keyword_cooccurrence
 from repocatalog.operators import graphs
 from repocatalog.operators.balance import join_in_tiles, join_summary
@@ -140,6 +141,14 @@ def test_related_theses_of_all_sizes(check, draw):
     check("related_theses", {tables.THESIS_KEYWORDS: links})
 
 
+def test_unrelated_large_sets_give_few_candidates(spark, draw):
+    n_theses = 8000
+    links = [(n, keyword, 0) for n in range(n_theses) for keyword in draw.sample(range(2000), 15)]
+    sets = related._keyword_sets(frame_of(spark, tables.THESIS_KEYWORDS, links)).rows
+    candidates = related._candidates(sets.selectExpr("*", "size(keywords) AS size"))
+    assert candidates.where("small != large").count() < 10 * n_theses
+
+
 @pytest.mark.parametrize("name", ["similar_person_names", "merge_duplicate_people"])
 def test_names_over_a_tiny_alphabet(check, draw, name):
     drawn = ("".join(draw.choices("aAbß ,", k=draw.randint(1, 5))) for _ in range(400))
