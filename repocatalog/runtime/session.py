@@ -2,29 +2,36 @@
 
 import pickle
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they suit the work.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+STREAM_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark delete the checkpoints of finished iterations.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the log, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+RECOMMENDED_SETTINGS = {
+    **STREAM_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Let Spark delete the checkpoints of finished iterations.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column operation multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by the given ones."""
@@ -32,6 +39,20 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has left open."""
+    with _settings_lock:
+        left_open = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in left_open:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that each fills the cores that the others leave idle.
 

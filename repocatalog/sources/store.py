@@ -10,15 +10,20 @@ import json
 import uuid
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repocatalog.operators.balance import join_summary
 from repocatalog.runtime.folders import Folder
 from repocatalog.runtime.scratch import write_counted
 from repocatalog.runtime.session import run_together
 from repocatalog.sources.tables import Table
 
+# Recent parts of similar size are merged once there are this many.
+MERGE_FAN_IN = 4
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -32,6 +37,8 @@ class Snapshot:
     # Per table, the locations of its rows and of the keys whose earlier rows no longer count.
     parts: dict[str, list[str]] = field(default_factory=dict)
     retired: dict[str, list[str]] = field(default_factory=dict)
+    # The number of rows in each of those locations, unless it was adopted.
+    sizes: dict[str, int] = field(default_factory=dict)
     # Per stream, the last batch that the tables include.
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -42,16 +49,18 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table, with its declared schema; none if it was never written."""
-        parts = self.parts.get(table.name, [])
+        return self._live_rows(table, self.parts.get(table.name, []))
+
+    def _live_rows(self, table: Table, parts: list[str]) -> DataFrame:
         if not self.retired.get(table.name):
             return self._scan(parts, table.schema)
         rows = self._scan(parts, f"{table.schema}, written_in bigint")
-        retired = self._scan(
-            self.retired[table.name],
-            f"retired_key {table.column_types[table.key]}, retired_in bigint",
-        )
+        marks = self._marks(table, self.retired[table.name])
         is_outdated = f"{table.key} = retired_key AND coalesce(written_in, 0) < retired_in"
-        return rows.join(retired, F.expr(is_outdated), "left_anti").drop("written_in")
+        return join_summary(rows, marks, F.expr(is_outdated), "left_anti").drop("written_in")
+
+    def _marks(self, table: Table, parts: list[str]) -> DataFrame:
+        return self._scan(parts, f"retired_key {table.column_types[table.key]}, retired_in bigint")
 
     def read_added(self, table: Table, since: "Snapshot") -> DataFrame:
         """The rows written to a table after an earlier version, without reading any others."""
@@ -133,6 +142,14 @@ class Change:
         self._draft.parts.get(table.name, []).clear()
         return self.append(table, rows)
 
+    def merge_recent_parts(self) -> None:
+        """Rewrite the small parts that recent changes left in any table, without retired rows.
+
+        A part is rewritten only with later ones of at least half its size. Frequent small changes
+        so leave logarithmically many parts, and rewrite each row logarithmically often.
+        """
+        run_together(self.base.spark, *(partial(self._merge, table) for table in self.base.tables))
+
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record that this change holds a stream's batch."""
         self._draft.batches[stream] = batch_id
@@ -140,19 +157,46 @@ class Change:
     def commit(self) -> Snapshot:
         """Publish all writes at once. A change without any effect makes no new version."""
         draft = self._draft
+        for part in draft.sizes.keys() - chain(*draft.parts.values(), *draft.retired.values()):
+            del draft.sizes[part]
         if _manifest(draft) == _manifest(self.base):
             return self.base
         versions = _versions(draft.spark, draft.folder)
         versions.publish_text(_manifest_name(draft.version), _manifest(draft))
         return draft
 
+    def _merge(self, table: Table) -> None:
+        draft = self._draft
+        if recent := self._take_recent(draft.parts[table.name]):
+            live_rows = draft._live_rows(table, recent).hint("rebalance")
+            (self.append if draft.parts[table.name] else self.overwrite)(table, live_rows)
+        if recent := self._take_recent(draft.retired.get(table.name, [])):
+            marks = draft._marks(table, recent).groupBy("retired_key")
+            newest = marks.agg(F.max("retired_in").alias("retired_in"))
+            part, _ = self._write(table, "retired", newest)
+            draft.retired[table.name].append(part)
+
+    def _take_recent(self, parts: list[str]) -> list[str]:
+        """Remove and return the last parts of a list, if they are due to be merged."""
+        first, n_later_rows = len(parts), 0
+        for place in reversed(range(len(parts))):
+            if not (n_rows := self._draft.sizes.get(parts[place])):
+                break
+            first = place if n_rows <= 2 * n_later_rows else first
+            n_later_rows += n_rows
+        recent = parts[first:] if len(parts) - first >= MERGE_FAN_IN else []
+        del parts[len(parts) - len(recent) :]
+        return recent
+
     def _add_part(self, table: Table, part: str) -> None:
         self.create(table)
         self._draft.parts[table.name].append(part)
 
     def _write(self, table: Table, content: str, rows: DataFrame) -> tuple[str, int]:
         part = f"{table.name}/{content}-v{self._draft.version}-{uuid.uuid4().hex}"
-        return f"./{part}", write_counted(rows, f"{self._draft.folder}/{part}")
+        n_rows = write_counted(rows, f"{self._draft.folder}/{part}")
+        self._draft.sizes[f"./{part}"] = n_rows
+        return f"./{part}", n_rows
 
 
 def open_store(spark: SparkSession, folder: str) -> Snapshot:
@@ -184,6 +228,6 @@ def _manifest_name(version: int) -> str:
 
 
 def _manifest(snapshot: Snapshot) -> str:
-    sections = ("declared", "parts", "retired", "batches")
+    sections = ("declared", "parts", "retired", "sizes", "batches")
     content = {name: getattr(snapshot, name) for name in sections}
     return json.dumps(content, indent=1, sort_keys=True)

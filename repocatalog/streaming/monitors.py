@@ -13,6 +13,7 @@ from repocatalog.functions.sql import columns, named
 from repocatalog.operators.balance import join_summary, spread
 from repocatalog.operators.captures import IS_USABLE, item_captures, newer_captures, with_item_id
 from repocatalog.operators.page_parts import read_parts, result_rows
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.operators.records import read_records
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import run_together, ship_with_tasks
@@ -173,7 +174,8 @@ def stream_listing_to_page_lag(
             .selectExpr("thesis_id", "least(listed_at, newly_listed) AS listed_at")
             .where("listed_at IS NOT NULL")
         )
-        lags = _capture_lags(listed, change.read(CAPTURE_TIMES).union(new_times), within)
+        past_times = prefilter(change.read(CAPTURE_TIMES), seen, "thesis_id")
+        lags = _capture_lags(listed, past_times.union(new_times), within)
         run_together(
             batch.sparkSession,
             partial(change.append, CAPTURE_TIMES, new_times),

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from repocatalog.runtime.session import STREAM_SETTINGS, default_settings
 from repocatalog.sources.store import Change, open_store
 
 
@@ -19,6 +20,7 @@ def start_stream(
 
     The batch's number is committed together with its rows, so a batch that Spark replays after a
     restart is skipped. The query's own progress is kept under `streams/<name>` in the same folder.
+    It runs with `STREAM_SETTINGS` wherever the session has no value of its own.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -30,14 +32,17 @@ def start_stream(
             return
         change = stored.begin()
         apply_batch(change, batch)
+        change.merge_recent_parts()
         change.mark_batch(query_id, batch_id)
         change.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{folder}/streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # A query takes a copy of the session's settings when it starts.
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
+        return writer.start()
