@@ -3,6 +3,8 @@
 A fetch may be logged twice, may have failed, and may repeat an earlier fetch of the same URL.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from repocatalog.functions.sql import named
 
 # A failed fetch leaves a null or empty page.
 IS_USABLE = "(html IS NOT NULL AND html != '')"
+TIME_ORDER = ("fetched_at", "page_id")
 
 
 def once_per_capture(rows: DataFrame) -> DataFrame:
@@ -23,32 +26,44 @@ def with_item_id(captures: DataFrame) -> DataFrame:
     return captures.withColumn("thesis_id", F.expr(urls.item_id("url")))
 
 
+def logged_items(captures: DataFrame) -> DataFrame:
+    """Each `thesis_id` that a log's URLs point to. No page is read for that."""
+    return with_item_id(captures).select("thesis_id").dropna().distinct()
+
+
 def item_captures(captures: DataFrame) -> DataFrame:
     """The usable captures of item URLs, with their `thesis_id`."""
     return with_item_id(captures).where(f"thesis_id IS NOT NULL AND {IS_USABLE}")
 
 
-def first_captures(captures: DataFrame, key: str) -> DataFrame:
-    """The earliest usable capture of each key."""
-    return _one_capture(captures, key, "min_by")
+def earliest(rows: DataFrame, key: str, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """Of rows read from captures, the one of each key's earliest capture."""
+    return _one_row(rows, key, "min_by", order)
+
+
+def latest(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows read from captures, the one of each key's latest capture."""
+    return _one_row(rows, key, "max_by", TIME_ORDER)
 
 
-def last_captures(captures: DataFrame, key: str) -> DataFrame:
-    """The latest usable capture of each key."""
-    return _one_capture(captures, key, "max_by")
+def first_captures(captures: DataFrame, key: str, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """The earliest usable capture of each key. This shuffles pages, so filter them first."""
+    return earliest(captures.where(IS_USABLE).select(key, *order, "html"), key, order)
 
 
 def newer_captures(captures: DataFrame, seen: DataFrame) -> DataFrame:
     """The latest usable capture of each item, unless `seen` names one that is at least as late."""
     marks = seen.selectExpr("thesis_id AS seen_id", "struct(fetched_at, page_id) AS seen_at")
     is_stale = F.expr("thesis_id = seen_id AND struct(fetched_at, page_id) <= seen_at")
-    return last_captures(item_captures(captures), "thesis_id").join(marks, is_stale, "left_anti")
+    pages = item_captures(captures).select("thesis_id", *TIME_ORDER, "html")
+    return latest(pages, "thesis_id").join(marks, is_stale, "left_anti")
 
 
-def _one_capture(captures: DataFrame, key: str, choose: str) -> DataFrame:
-    # An aggregate, unlike a window, sends one page per key and task, however often a URL is polled.
-    chosen = f"{choose}(struct(page_id, fetched_at, html), struct(fetched_at, page_id)) AS chosen"
-    return captures.where(IS_USABLE).groupBy(key).agg(F.expr(chosen)).select(key, "chosen.*")
+def _one_row(rows: DataFrame, key: str, choose: str, order: Sequence[str]) -> DataFrame:
+    # An aggregate, unlike a window, sends one row per key and task, however often a URL is polled.
+    others = ", ".join(column for column in rows.columns if column != key)
+    chosen = f"{choose}(struct({others}), struct({', '.join(order)})) AS chosen"
+    return rows.groupBy(key).agg(F.expr(chosen)).select(key, "chosen.*")
 
 
 def fingerprint_urls(*logs: DataFrame) -> DataFrame:

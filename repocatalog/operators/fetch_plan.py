@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from repocatalog.functions.sql import columns
+from repocatalog.operators.captures import with_item_id
 from repocatalog.operators.paging import read_result_pages, unfetched_pages
 from repocatalog.operators.searches import resolve_searches
 from repocatalog.operators.work_lists import items_without_page
@@ -14,20 +15,25 @@ def listing_fetches(
 ) -> DataFrame:
     """The result pages at which searches are stuck, with the number of searches that wait."""
     stops = unfetched_pages(resolve_searches(searches, site), read_result_pages(captures, site))
-    return _with_attempts(stops.groupBy("url").agg(*columns(n_waiting="count(*)")), captures)
+    wanted = stops.groupBy("url").agg(*columns(n_waiting="count(*)"))
+    return _with_attempts(wanted, captures, "url")
 
 
 def item_fetches(
     work: DataFrame, cached: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """The pages of work items that are neither cached nor usably captured."""
+    """The pages of work items that are neither cached nor usably captured.
+
+    An attempt counts for its item under whichever host or prefix it was made.
+    """
     missing = items_without_page(work, cached, captures, site)
-    return _with_attempts(missing.selectExpr("item_url AS url", "1L AS n_waiting"), captures)
+    wanted = missing.selectExpr("thesis_id", "item_url AS url", "1L AS n_waiting")
+    return _with_attempts(wanted, with_item_id(captures), "thesis_id").drop("thesis_id")
 
 
-def _with_attempts(wanted: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add how often and how lately each URL was tried in vain, so that a fetcher can back off."""
-    attempts = captures.groupBy("url").agg(
+def _with_attempts(wanted: DataFrame, captures: DataFrame, key: str) -> DataFrame:
+    """Add how often and how lately each page was tried in vain, so that a fetcher can back off."""
+    attempts = captures.groupBy(key).agg(
         *columns(n_failed="count(DISTINCT page_id)", last_failed_at="max(fetched_at)")
     )
-    return wanted.join(attempts, "url", "left").fillna(0, "n_failed")
+    return wanted.join(attempts, key, "left").fillna(0, "n_failed")

@@ -5,8 +5,6 @@ pass quadruples the distance covered, and a chain of a million pages takes ten p
 ids take part in them.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,9 @@ from repocatalog.functions import urls
 from repocatalog.functions.sql import named
 from repocatalog.operators import page_parts
 from repocatalog.operators.balance import spread
-from repocatalog.operators.captures import first_captures
+from repocatalog.operators.captures import IS_USABLE, TIME_ORDER, earliest
 from repocatalog.operators.page_parts import read_parts
-from repocatalog.runtime.scratch import checkpoint, stage
-from repocatalog.runtime.session import run_together
+from repocatalog.runtime.scratch import checkpoint
 from repocatalog.site_profile import DEFAULT_SITE, Site
 
 # Searches that agree in these columns visit the same pages.
@@ -27,17 +24,14 @@ _JUMPS_PER_PASS = 3
 
 
 def read_result_pages(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The first capture of every URL, parsed once: `results`, `n_rows` and `next_url`."""
+    """What a walk needs of each `url`'s first capture: `page_id`, `n_rows` and `next_url`."""
     pages = read_parts(
-        spread(first_captures(captures, "url")),
-        results=page_parts.result_rows(site),
+        spread(captures.where(IS_USABLE)),
+        n_rows=page_parts.n_results(),
         next_url=page_parts.next_url(site),
     )
-    counts = named(
-        n_rows="CAST(size(results) AS bigint)",
-        n_rejected="CAST(size(filter(results, result -> result.id IS NULL)) AS bigint)",
-    )
-    return stage(pages.selectExpr("page_id", "url", "next_url", "results", *counts), "result-pages")
+    first = earliest(pages.select("url", *TIME_ORDER, "n_rows", "next_url"), "url")
+    return checkpoint(first.drop("fetched_at")).rows
 
 
 def walk_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
@@ -47,7 +41,6 @@ def walk_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     a page's next link; after a full page without one it raises the URL's offset. It ends at a URL
     that was not captured or that it has already visited.
     """
-    spark = pages.sparkSession
     first_pages = pages.selectExpr("url AS start_url", "page_id AS origin")
     started = searches.join(first_pages, "start_url")
     routes = started.where("paginate").select("origin", "rpp").distinct()
@@ -55,15 +48,12 @@ def walk_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     reached = routes.selectExpr("origin", "rpp", "origin AS page_id", "0L AS page_no")
     jumps, span = checkpoint(_successors(pages, searches)), 1
     while True:
-        visits, jumps = run_together(
-            spark,
-            partial(checkpoint, _extend(reached, jumps.lookup, span), last_page="max(page_no)"),
-            partial(checkpoint, _lengthen(jumps.rows, jumps.lookup)),
-        )
+        visits = checkpoint(_extend(reached, jumps.lookup, span), last_page="max(page_no)")
         reached, span = visits.rows, span * (_JUMPS_PER_PASS + 1)
         # Only a search that has used the whole span can have pages left.
-        if visits.measures["last_page"] != span - 1 or not jumps.n_rows:
+        if visits.measures["last_page"] != span - 1:
             break
+        jumps = checkpoint(_lengthen(jumps.rows, jumps.lookup))
 
     chains = visits.lookup.selectExpr("*", "true AS paginate")
     return started.join(chains, ["origin", "rpp", "paginate"], "left").selectExpr(

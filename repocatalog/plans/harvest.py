@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
+from repocatalog.operators.page_parts import read_per_capture, result_rows
 from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.operators.searches import plan_searches, resolve_searches
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import run_together
@@ -70,7 +72,7 @@ def harvest_searches(
     )
     if n_invalid:
         log.warning("Rejected %d searches that have neither a URL nor a location", n_invalid)
-    rows = _listed_rows(_visit(resolved.where("valid"), pages), pages)
+    rows = _listed_rows(_visit(resolved.where("valid"), pages), captures, site)
     return _store(change, rows, _found_by_searches(change, rows))
 
 
@@ -89,11 +91,10 @@ def harvest_collections(
         f"{site.results_per_page} AS rpp",
         "true AS paginate",
     )
-    pages = read_result_pages(captures, site)
-    visits = _visit(searches, pages)
-    rows = _listed_rows(visits, pages)
+    visits = _visit(searches, read_result_pages(captures, site))
+    rows = _listed_rows(visits, captures, site)
     additions = _found_by_searches(change, rows)
-    return SweepReport(_store(change, rows, additions), _yields(searches, visits, pages, additions))
+    return SweepReport(_store(change, rows, additions), _yields(searches, visits, rows, additions))
 
 
 def set_aside_rejects(change: Change, rows: DataFrame) -> int:
@@ -105,14 +106,16 @@ def set_aside_rejects(change: Change, rows: DataFrame) -> int:
 
 def _visit(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Walk only the first of equal searches: the others cannot find anything new."""
-    return walk_pages(searches.groupBy(ROUTE).agg(F.expr("min(search_id) AS search_id")), pages)
+    distinct = searches.groupBy(ROUTE).agg(F.expr("min(search_id) AS search_id"))
+    return checkpoint(walk_pages(distinct, pages)).rows
 
 
-def _listed_rows(visits: DataFrame, pages: DataFrame) -> DataFrame:
-    """The rows of every visited page, with the first visit to it."""
+def _listed_rows(visits: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
+    """The rows of every visited page, with the first visit to it. Other pages are not parsed."""
     first_visits = visits.groupBy("page_id").agg(F.expr("min(struct(search_id, page_no)) AS visit"))
-    visited = pages.join(first_visits, "page_id").select("page_id", "visit.*", "results")
-    return checkpoint(unnest_results(visited)).rows
+    visited = prefilter(captures, visits, "page_id")
+    pages = read_per_capture(visited, results=result_rows(site)).join(first_visits, "page_id")
+    return checkpoint(unnest_results(pages.select("page_id", "visit.*", "results"))).rows
 
 
 def _found_by_searches(change: Change, rows: DataFrame) -> DataFrame:
@@ -137,11 +140,13 @@ def _store(change: Change, rows: DataFrame, additions: DataFrame) -> HarvestRepo
 
 
 def _yields(
-    searches: DataFrame, visits: DataFrame, pages: DataFrame, additions: DataFrame
+    searches: DataFrame, visits: DataFrame, rows: DataFrame, additions: DataFrame
 ) -> DataFrame:
     """Equal searches see the same pages and rows, but only the first of them adds theses."""
     totals = columns(n_pages="count(*)", n_rows="sum(n_rows)", n_rejected="sum(n_rejected)")
-    seen = visits.join(pages, "page_id").groupBy("start_url").agg(*totals)
+    per_page = columns(n_rows="count(*)", n_rejected="count_if(id IS NULL)")
+    pages = rows.groupBy("page_id").agg(*per_page)
+    seen = join_summary(visits, pages, "page_id", "left").groupBy("start_url").agg(*totals)
     added = additions.groupBy("search_id").agg(F.expr("count(*) AS n_added"))
     counts = ["n_pages", "n_rows", "n_rejected", "n_added"]
     return (

@@ -5,22 +5,25 @@ fully loaded or still pending.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from repocatalog.functions import urls
+from repocatalog.functions.sql import named
 from repocatalog.operators import entities
 from repocatalog.operators.balance import spread
+from repocatalog.operators.prefilter import prefilter
 from repocatalog.operators.records import keyword_mentions, person_mentions, read_records
-from repocatalog.operators.work_lists import attach_pages, pending_items, requested_items
+from repocatalog.operators.work_lists import pending_items, requested_items
 from repocatalog.runtime.scratch import staged
 from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.catalog import MISSING_PAGES, open_catalog
-from repocatalog.sources.page_cache import ADDED_PAGES, cached_pages
+from repocatalog.sources.page_cache import add_first_captures, cached_pages
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import (
     KEYWORDS,
@@ -98,7 +101,7 @@ def prepare_pending_load(
     """Do the reading and parsing of `load_pending_items`, and none of its writes."""
     catalog = open_catalog(captures.sparkSession, catalog_folder)
     work = pending_items(catalog.read(THESIS), catalog.read(THESIS_METADATA))
-    return _prepare_work_list(catalog, work, captures, cache_folder, site)
+    return prepare_work_list(catalog.begin(), work, captures, cache_folder, site)
 
 
 def reload_items(
@@ -114,7 +117,7 @@ def reload_items(
     """
     catalog = open_catalog(captures.sparkSession, catalog_folder)
     work = requested_items(requests, site)
-    with _prepare_work_list(catalog, work, captures, cache_folder, site) as prepared:
+    with prepare_work_list(catalog.begin(), work, captures, cache_folder, site) as prepared:
         return prepared.run()
 
 
@@ -128,11 +131,9 @@ def load_pages(pages: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE)
         return prepare_load(catalog.begin(), records).run()
 
 
-def records_in_id_order(
-    pages: DataFrame, columns: Sequence[str] = ALL_COLUMNS, site: Site = DEFAULT_SITE
-) -> DataFrame:
+def records_in_id_order(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The records of one page per item, to be loaded in id order."""
-    return read_records(spread(pages.selectExpr("*", "thesis_id AS item_seq")), columns, site)
+    return read_records(spread(pages.selectExpr("*", "thesis_id AS item_seq")), ALL_COLUMNS, site)
 
 
 def prepare_load(change: Change, records: DataFrame, **more: Callable[[], int]) -> PreparedLoad:
@@ -175,23 +176,34 @@ def replace_keywords(change: Change, records: DataFrame) -> int:
 
 
 @contextmanager
-def _prepare_work_list(
-    catalog: Snapshot, work: DataFrame, captures: DataFrame, cache_folder: str, site: Site
+def prepare_work_list(
+    change: Change, work: DataFrame, captures: DataFrame, cache_folder: str, site: Site
 ) -> Iterator[PreparedLoad]:
-    cache = open_store(catalog.spark, cache_folder)
-    if cache.folder == catalog.folder:
+    """Plan the writes that load a work list as part of a change.
+
+    Uncached pages are written once, into the cache, and all pages are then parsed where they lie.
+    The cache may get ahead of the catalog: a restart then reads the same pages from it.
+    """
+    cache = open_store(captures.sparkSession, cache_folder).begin()
+    if cache.base.folder == change.base.folder:
         raise ValueError("The page cache needs a folder of its own, apart from the catalog.")
-    pages = attach_pages(work, cached_pages(cache), captures, site).selectExpr(
-        "*", "if(source = 'capture', html, NULL) AS uncached_html"
-    )
-    with staged(read_records(spread(pages), ALL_COLUMNS, site), "records") as items:
-        uncached = items.where("source = 'capture'").withColumnRenamed("uncached_html", "html")
-        change = catalog.begin()
+    n_cached = add_first_captures(cache, captures, work)
+
+    def publish_cache() -> int:
+        cache.commit()
+        return n_cached
+
+    pages = prefilter(cached_pages(cache), work, "thesis_id").selectExpr("*", "true AS has_page")
+    parsed = read_records(spread(pages), ALL_COLUMNS, site)
+    # Records compress too well for their size on disk to show that they are unfit for a broadcast.
+    with staged(work.join(parsed.hint("merge"), "thesis_id", "left"), "records") as items:
+        item_url = named(item_url=urls.item_url("thesis_id", site))
+        missing = items.where("has_page IS NULL").selectExpr("thesis_id", *item_url)
         yield prepare_load(
             change,
-            items.where("source != 'missing'"),
-            missing=partial(_list_missing, change, items.where("source = 'missing'")),
-            cache=partial(_fill_cache, cache, uncached),
+            items.where("has_page"),
+            missing=partial(_list_missing, change, missing),
+            cache=publish_cache,
         )
 
 
@@ -200,11 +212,3 @@ def _list_missing(change: Change, missing: DataFrame) -> int:
     unlisted = missing.join(change.base.read(MISSING_PAGES), "thesis_id", "left_anti")
     change.append(MISSING_PAGES, unlisted.hint("rebalance"))
     return missing.count()
-
-
-def _fill_cache(cache: Snapshot, pages: DataFrame) -> int:
-    """The cache may get ahead of the catalog: a restart then reads the same pages from it."""
-    change = cache.begin()
-    n_pages = change.append(ADDED_PAGES, pages)
-    change.commit()
-    return n_pages

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from repocatalog.analytics.trends import degree_trend
-from repocatalog.operators.balance import spread
-from repocatalog.operators.captures import first_captures, item_captures
+from repocatalog.operators.captures import earliest
 from repocatalog.operators.listings import first_listings, listing_rows_with_repeats
-from repocatalog.operators.records import read_records
+from repocatalog.operators.records import item_records
 from repocatalog.plans.harvest import SweepReport, harvest_collections
 from repocatalog.plans.load import LoadReport, load_pending_items
 from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
@@ -45,5 +44,5 @@ def degree_trend_from_pages(
 ) -> DataFrame:
     """The degree trend that a new catalog would show, as one query that stores nothing."""
     thesis = first_listings(listing_rows_with_repeats(listing_pages, site), "page_id", "row_pos")
-    pages = first_captures(item_captures(item_pages), "thesis_id").select("thesis_id", "html")
-    return degree_trend(thesis, read_records(spread(pages), ["degree_level", "university"], site))
+    records = item_records(item_pages, ["degree_level", "university"], site)
+    return degree_trend(thesis, earliest(records, "thesis_id"))

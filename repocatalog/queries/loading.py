@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions.sql import array_of, quote
-from repocatalog.operators.captures import first_captures, item_captures
+from repocatalog.operators.captures import earliest
+from repocatalog.operators.records import item_records
 from repocatalog.operators.views import with_link_counts
 from repocatalog.plans import load, refresh
 from repocatalog.queries.workspace import (
@@ -146,9 +147,9 @@ def _load_step(
     step: Callable[[Change, DataFrame], int],
 ) -> tuple[Snapshot, DataFrame]:
     """Run one step of a load on every item's first capture. Returns the catalog and the items."""
-    captures = item_captures(read_table(catalog.spark, data_dir, ITEM_PAGES))
-    pages = first_captures(captures, "thesis_id")
-    records = checkpoint(load.records_in_id_order(pages, columns)).rows
+    captured = item_records(read_table(catalog.spark, data_dir, ITEM_PAGES), columns)
+    first_records = earliest(captured, "thesis_id").selectExpr("*", "thesis_id AS item_seq")
+    records = checkpoint(first_records).spread
     change = catalog.begin()
     step(change, records)
     return change.commit(), records.select("thesis_id")

@@ -1,7 +1,9 @@
 """Finding and keeping raw pages: work lists, the page cache and folders of page files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from repocatalog.functions.sql import quote
 from repocatalog.operators import captures, fetch_plan, work_lists
 from repocatalog.queries.workspace import cache_as_files, working_cache
 from repocatalog.runtime.scratch import new_folder
@@ -62,6 +64,23 @@ def update_url_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(url_store.STORED_PAGES).selectExpr("* EXCEPT (html)", *_SIZE_AND_DIGEST)
 
 
+def serve_from_url_store(
+    spark: SparkSession, data_dir: str, second_run_from: str = "2026-10-16T00:00:00Z"
+) -> DataFrame:
+    """Replay both logs as requests, in two runs on one store; returns what each was served."""
+    listings, items = read_tables(spark, data_dir, LISTING_PAGES, ITEM_PAGES)
+    requests = listings.selectExpr("'listing' AS kind", "*").union(items.selectExpr("'item'", "*"))
+    folder = new_folder(spark, "url-store")
+    is_early = f"fetched_at < timestamp({quote(second_run_from)})"
+    first = url_store.serve_requests(requests.where(is_early), folder)
+    second = url_store.serve_requests(requests.where(f"NOT {is_early}"), folder)
+    page = f"struct({', '.join(_SIZE_AND_DIGEST)}) AS page"
+    outcomes = first.outcomes.union(second.outcomes)
+    answered = url_store.attach_stored_pages(outcomes, second.store, page)
+    served = answered.withColumn("page", F.expr("if(outcome = 'failed', NULL, page)"))
+    return served.select("kind", "page_id", "url", "store_key", "outcome", "page.*")
+
+
 def import_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the cache, as a folder of files, into one table; returns each page's size and digest."""
     folder = cache_as_files(spark, data_dir)

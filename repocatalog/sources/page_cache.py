@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import named
-from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures, with_item_id
+from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures, logged_items
 from repocatalog.operators.prefilter import prefilter
+from repocatalog.runtime.scratch import checkpoint
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import CACHED_PAGES, Table
 
@@ -41,7 +42,7 @@ def added_pages(cache: Snapshot | Change) -> DataFrame:
     return cache.read(ADDED_PAGES).selectExpr("thesis_id", *file_name, "page_id", "html")
 
 
-def cached_pages(cache: Snapshot) -> DataFrame:
+def cached_pages(cache: Snapshot | Change) -> DataFrame:
     """Every usable page: `thesis_id` and `html`."""
     return adopted_pages(cache).union(added_pages(cache).select("thesis_id", "html"))
 
@@ -63,20 +64,31 @@ def cached_ids(cache: Snapshot | Change, adopted_ids: DataFrame | None = None) -
     return adopted.select("thesis_id").union(added_pages(cache).select("thesis_id"))
 
 
-def add_pages(change: Change, pages: DataFrame, adopted_ids: DataFrame | None = None) -> int:
+def add_pages(change: Change, pages: DataFrame) -> int:
     """Of one `html` per `thesis_id`, write those of items without a usable page, and count them."""
-    if "page_id" not in pages.columns:
-        pages = pages.selectExpr("*", "CAST(NULL AS bigint) AS page_id")
-    absent = pages.join(cached_ids(change, adopted_ids), "thesis_id", "left_anti")
-    return change.append(ADDED_PAGES, absent)
+    absent = pages.join(cached_ids(change), "thesis_id", "left_anti")
+    return change.append(ADDED_PAGES, absent.selectExpr("*", "bigint(NULL) AS page_id"))
+
+
+def add_first_captures(
+    change: Change, captures: DataFrame, items: DataFrame, adopted_ids: DataFrame | None = None
+) -> int:
+    """Write the first usable capture of each of the items that has no usable page, and count them.
+
+    Most of a long log is cached already or not wanted. Those pages are discarded on the scan.
+    """
+    cached = cached_ids(change, adopted_ids)
+    uncached = items.select("thesis_id").join(cached, "thesis_id", "left_anti")
+    wanted = checkpoint(uncached)
+    if not wanted.n_rows:
+        return 0
+    candidates = prefilter(item_captures(captures), wanted.rows, "thesis_id")
+    pages = first_captures(candidates, "thesis_id")
+    return change.append(ADDED_PAGES, pages.join(wanted.lookup, "thesis_id", "left_semi"))
 
 
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:
     """Add the first usable capture of each item that has no usable page. A rerun adds nothing."""
     change = open_store(captures.sparkSession, cache_folder).begin()
-    # Most of a long log is cached already. Its URLs alone tell which pages are worth shuffling.
-    logged = with_item_id(captures).select("thesis_id").distinct()
-    uncached = logged.join(cached_ids(change), "thesis_id", "left_anti")
-    candidates = prefilter(item_captures(captures), uncached, "thesis_id")
-    add_pages(change, first_captures(candidates, "thesis_id"))
+    add_first_captures(change, captures, logged_items(captures))
     return change.commit()

@@ -3,11 +3,16 @@
 Like the page cache, which goes by item id, it is a folder of stored tables.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from repocatalog.functions import urls
-from repocatalog.functions.sql import named
-from repocatalog.operators.captures import first_captures
+from repocatalog.functions.sql import Sql, columns, named
+from repocatalog.operators.balance import join_summary
+from repocatalog.operators.captures import IS_USABLE, first_captures
+from repocatalog.operators.prefilter import prefilter
+from repocatalog.runtime.scratch import checkpoint
 from repocatalog.sources.store import Snapshot, open_store
 from repocatalog.sources.tables import Table
 
@@ -16,14 +21,50 @@ STORED_PAGES = Table("stored_pages", "store_key string, url string, page_id bigi
 _STORE_KEY = named(store_key=urls.store_key("url"))
 
 
-def update_url_store(captures: DataFrame, folder: str) -> Snapshot:
-    """Store the first usable capture of every URL that has no page yet."""
+@dataclass(frozen=True)
+class Serving:
+    """The store after a run, and each request with its `store_key` and `outcome`."""
+
+    store: Snapshot
+    outcomes: DataFrame
+
+
+def serve_requests(captures: DataFrame, folder: str) -> Serving:
+    """Take each capture as a request for its URL, in order of time, `kind` (if given) and id.
+
+    A request is a `hit` if the store has a page by then. Otherwise its own page is `stored`, or it
+    has `failed` if that is not usable. Only the pages of unstored URLs are shuffled.
+    """
     change = open_store(captures.sparkSession, folder).begin()
-    absent = first_captures(captures, "url").join(change.read(STORED_PAGES), "url", "left_anti")
+    order = [column for column in ("fetched_at", "kind", "page_id") if column in captures.columns]
+    turn = f"struct({', '.join(order)})"
+    unstored = checkpoint(
+        captures.groupBy("url")
+        .agg(*columns(first_usable=f"min(if({IS_USABLE}, {turn}, NULL))", is_new="true"))
+        .join(change.read(STORED_PAGES), "url", "left_anti")
+    ).rows
+    pages = first_captures(prefilter(captures, unstored, "url"), "url", order)
+    absent = pages.join(unstored, "url", "left_semi")
     change.append(STORED_PAGES, absent.selectExpr("*", *_STORE_KEY))
-    return change.commit()
 
+    outcome = f"""CASE
+        WHEN is_new IS NULL OR {turn} > first_usable THEN 'hit'
+        WHEN {turn} = first_usable THEN 'stored'
+        ELSE 'failed' END"""
+    requests = join_summary(captures.select("url", *order).distinct(), unstored, "url", "left")
+    outcomes = requests.selectExpr(*order[1:], "url", *_STORE_KEY, *named(outcome=outcome))
+    return Serving(change.commit(), outcomes)
+
+
+def update_url_store(captures: DataFrame, folder: str) -> Snapshot:
+    """Store the first usable capture of every URL that has no page yet."""
+    return serve_requests(captures, folder).store
+
+
+def attach_stored_pages(wanted: DataFrame, store: Snapshot, *content: Sql) -> DataFrame:
+    """Add the stored `html`, or else expressions over it, to rows that have a `url`.
 
-def attach_stored_pages(wanted: DataFrame, store: Snapshot) -> DataFrame:
-    """Add the stored `html` to rows that have a `url`; it is null where none is stored."""
-    return wanted.join(store.read(STORED_PAGES).select("url", "html").hint("merge"), "url", "left")
+    They are null where no page is stored. Expressions are evaluated before the shuffle.
+    """
+    pages = store.read(STORED_PAGES).selectExpr("url", *(content or ["html"]))
+    return wanted.join(pages.hint("merge"), "url", "left")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from repocatalog.operators.captures import first_captures, item_captures, newer_captures
+from repocatalog.operators.captures import logged_items, newer_captures
 from repocatalog.operators.listings import extract_listing_rows, first_listings
 from repocatalog.plans.harvest import set_aside_rejects
 from repocatalog.plans.load import prepare_load, records_in_id_order
@@ -84,6 +84,6 @@ def stream_page_cache(
     adopted_ids = checkpoint(adopted.select("thesis_id")).rows
 
     def add(change: Change, batch: DataFrame) -> None:
-        page_cache.add_pages(change, first_captures(item_captures(batch), "thesis_id"), adopted_ids)
+        page_cache.add_first_captures(change, batch, logged_items(batch), adopted_ids)
 
     return start_stream("page_cache", captures, cache_folder, add, every)

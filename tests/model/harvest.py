@@ -3,10 +3,12 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from hashlib import sha256
+from operator import itemgetter
 from urllib.parse import quote_plus, urljoin, urlsplit
 
 from tests.model.dataset import grouped, in_time_order
-from tests.model.pages import HOME, head, page
+from tests.model.pages import HOME, head, item_id, page
 
 
 def search_url(location, year, rpp):
@@ -84,13 +86,28 @@ def plan_page_fetches(data):
         "item": [f"{HOME}handle/99901/{item}" for item in data.by("thesis", "id").keys() - served],
     }
     for kind, urls in wanted.items():
-        attempts = grouped((c["url"], c["fetched_at"]) for c in data.captures(f"{kind}_pages"))
+        key = {"listing": str, "item": item_id}[kind]
+        attempts = grouped((key(c["url"]), c["fetched_at"]) for c in data.captures(f"{kind}_pages"))
         for url, n_waiting in Counter(urls).items():
-            times = attempts[url]
+            times = attempts[key(url)]
             failed = {"n_failed": len(times), "last_failed_at": max(times, default=None)}
             yield {"kind": kind, "url": url, "n_waiting": n_waiting, **failed}
 
 
+def serve_from_url_store(data):
+    kinds, store = ("item", "listing"), {}
+    requests = [c | {"kind": kind} for kind in kinds for c in data.captures(f"{kind}_pages")]
+    for request in sorted(requests, key=itemgetter("fetched_at", "kind", "page_id")):
+        key = f"{sha256(request['url'].encode()).hexdigest()}.html"
+        outcome = "hit" if key in store else "stored" if request["html"] else "failed"
+        if outcome == "stored":
+            store[key] = request["html"].encode()
+        served = store.get(key)
+        digest = served and sha256(served).hexdigest()
+        measures = {"n_bytes": served and len(served), "sha256": digest}
+        yield request | measures | {"store_key": key, "outcome": outcome}
+
+
 def ingest_listing_pages(data):
     return _insert(data.by("thesis", "id"), extract_listing_rows(data))
 

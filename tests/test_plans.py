@@ -1,6 +1,8 @@
 """The shape of the physical plans that large inputs get."""
 
+import random
 import re
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -8,7 +10,13 @@ import pytest
 
 from repocatalog.operators import balance
 from repocatalog.runtime import scratch
-from tests.support import QUERIES, assert_same_rows, expected_rows, final_plan
+from repocatalog.sources.page_cache import update_page_cache
+from repocatalog.sources.tables import ITEM_PAGES, LISTING_PAGES, read_table
+from repocatalog.sources.url_store import update_url_store
+from tests.odd_tables import ODD_TABLES
+from tests.support import QUERIES, assert_same_rows, expected_rows, final_plan, write_data_dir
+
+PADDING_BYTES = 100_000
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +44,52 @@ def test_pages_are_parsed_once_and_never_shuffled(spark, odd_dir, capsys, name):
     assert plan.index("Exchange") < plan.index("ArrowEvalPython")
 
 
+@pytest.fixture(scope="module")
+def padded_dir(tmp_path_factory):
+    """The odd tables, with a comment that cannot be compressed at the start of every page."""
+
+    def padded(page_id, url, fetched_at, html):
+        padding = random.Random(page_id).randbytes(PADDING_BYTES).hex()
+        return page_id, url, fetched_at, html and f"<!--{padding}-->{html}"
+
+    logs = {log: [padded(*row) for row in ODD_TABLES[log]] for log in (LISTING_PAGES, ITEM_PAGES)}
+    return write_data_dir(tmp_path_factory.mktemp("padded"), ODD_TABLES | logs)
+
+
+def shuffled_bytes(spark, job):
+    """What a job shuffles in all its steps, whatever the columns or buffers are called."""
+
+    def total():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    job()
+    return total() - before
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "walk_listing_pages",
+        "harvest_searches",
+        "metadata_changes",
+        "degree_trend_from_pages",
+        "upsert_keywords",
+    ],
+)
+def test_no_page_is_in_any_shuffle(spark, padded_dir, name):
+    n_bytes = shuffled_bytes(spark, lambda: QUERIES[name](spark, padded_dir).collect())
+    assert 0 < n_bytes < PADDING_BYTES
+
+
+@pytest.mark.parametrize("update", [update_url_store, update_page_cache])
+def test_stored_pages_are_not_shuffled_again(spark, padded_dir, tmp_path, update):
+    run = partial(update, read_table(spark, padded_dir, ITEM_PAGES), tmp_path)
+    assert shuffled_bytes(spark, run) > PADDING_BYTES > shuffled_bytes(spark, run)
+
+
 def test_reports_read_only_their_columns_and_rows(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(QUERIES["degree_trend"](spark, odd_dir))
@@ -70,6 +124,10 @@ def test_without_adaptive_execution_the_results_are_the_same(spark, odd_dir, con
     assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
 
 
-def test_a_load_leaves_no_copy_of_the_pages_in_scratch_space(spark, odd_dir):
-    QUERIES["load_pending_items"](spark, odd_dir)
-    assert not list(Path(urlsplit(scratch.scratch_root(spark)).path).glob("records-*"))
+@pytest.mark.parametrize("name", ["load_pending_items", "harvest_collections"])
+def test_a_job_leaves_no_copy_of_the_pages_in_scratch_space(spark, odd_dir, name):
+    root = Path(urlsplit(scratch.scratch_root(spark)).path)
+    before = set(root.iterdir())
+    QUERIES[name](spark, odd_dir)
+    purposes = {folder.name.rpartition("-")[0] for folder in set(root.iterdir()) - before}
+    assert purposes <= {"catalog", "page-cache", "rdd"}
