@@ -4,7 +4,8 @@ import re
 
 from repocatalog.sources.tables import RECORD_FIELDS
 from tests.model.dataset import grouped
-from tests.model.pages import LABELS, item_id, page
+from tests.model.pages import item_id, page
+from tests.model.vocabulary import LABELS
 
 
 def _pages(data):

@@ -5,11 +5,10 @@ from datetime import date
 from functools import cache, cached_property
 from urllib.parse import urljoin
 
-from repocatalog import DEFAULT_SITE
 from tests.model.markup import parse, squeeze
+from tests.model.vocabulary import LABELS, WORDING
 
 HOME = "https://repo.test/"
-LABELS, WORDING = DEFAULT_SITE.labels, DEFAULT_SITE.wording
 PERSON = re.compile(WORDING.person_pattern)
 CRUMBS = ("university", "faculty", "study_category", "thesis_type_label")
 

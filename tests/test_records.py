@@ -1,11 +1,12 @@
 """From fields to records: random field mixtures against the model, and worked examples."""
 
 import random
-from dataclasses import astuple, replace
+from dataclasses import asdict, replace
 
 from repocatalog import DEFAULT_SITE, Labels, Layout
 from repocatalog.operators.records import read_records
 from repocatalog.sources.tables import ITEM_PAGES, RECORD_FIELDS
+from tests.model.vocabulary import LABELS, WORDING
 from tests.odd_tables import WIND
 from tests.support import (
     QUERIES,
@@ -29,7 +30,7 @@ PIECES = [
 
 def test_random_fields_give_the_records_of_the_model(spark, tmp_path):
     draw = random.Random(4)
-    labels = [label for field in astuple(DEFAULT_SITE.labels) for label in field]
+    labels = [label for field in vars(LABELS).values() for label in field]
     labels += ["DCTERMS.description"] * 8
 
     def field():
@@ -43,6 +44,46 @@ def test_random_fields_give_the_records_of_the_model(spark, tmp_path):
         assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
 
 
+def test_the_default_site_has_the_expected_vocabulary():
+    assert asdict(DEFAULT_SITE.labels) == vars(LABELS)
+    assert asdict(DEFAULT_SITE.wording) == vars(WORDING)
+
+
+def test_each_label_is_read_and_outranks_the_later_ones(spark):
+    first_shown_in = {
+        "titles": "title_en",
+        "alternative_titles": "title_is",
+        "icelandic_abstracts": "abstract_en",
+        "english_abstracts": "abstract_en",
+        "descriptions": "described_note",
+        "degrees": "degree_text",
+        "types": "thesis_type",
+        "sponsors": "sponsor",
+        "notes": "labelled_note",
+        "related_urls": "related_url",
+        "pdf_urls": "pdf_url",
+        "subjects": "raw_keywords",
+        "authors": "author_mentions",
+        "advisors": "advisor_mentions",
+    }
+
+    def page_with(winner, *losers):
+        rows = [*((label, "other") for label in losers), (winner, "closed")]
+        return "".join(f"<tr><th>{label}:</th><td>{value}</td></tr>" for label, value in rows)
+
+    pages = [
+        (first_shown_in[field], page_with(*labels[rank:]))
+        for field, labels in vars(LABELS).items()
+        for rank in range(len(labels))
+    ]
+    columns = sorted(set(first_shown_in.values()))
+    frame = frame_of(spark, "shown_in string, html string", pages)
+    records = records_of(read_records(frame, columns))
+    assert len(records) == 46
+    for record in records:
+        assert "".join(record[record["shown_in"]]).startswith("closed"), record
+
+
 def test_a_whole_record(spark):
     (record,) = records_of(read_records(frame_of(spark, "html string", [(WIND,)]), RECORD_FIELDS))
     assert record == {
