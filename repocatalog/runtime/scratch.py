@@ -3,7 +3,9 @@
 Everything goes below the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -30,8 +32,8 @@ _root_lock = threading.Lock()
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`.
 
-    Without that setting a local session gets a temporary folder. A cluster does not, because its
-    executors could not see it.
+    Without that setting a local session gets a temporary folder, which goes when Python exits. A
+    cluster does not, because its executors could not see it.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -42,7 +44,9 @@ def scratch_root(spark: SparkSession) -> str:
         elif not current:
             if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="repocatalog-"))
+            own_folder = tempfile.mkdtemp(prefix="repocatalog-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
 
 

@@ -1,5 +1,6 @@
 """Folders with one `<id>.html` file per item page, as single-machine fetchers keep them."""
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.page_cache import pages_in_files
 from repocatalog.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 IMPORTED_PAGES = Table("imported_pages", "thesis_id bigint, url string, html string")
 
 # Spark counts every file as 4 MB at least, which makes a task of just 32 small ones.
@@ -26,8 +29,8 @@ _PLAIN_NAME = r"^(?!\.)[^/\\:\p{Cntrl}]+\z"
 def write_page_files(files: DataFrame, folder: str) -> int:
     """Write each row's `html` to a UTF-8 file `file_name` in a new folder, and count the files.
 
-    A row is left out if its name is not a plain file name. A retried task writes the same bytes
-    again.
+    Rows whose name is not a plain file name are left out, and a warning gives their number. A
+    retried task writes the same bytes again.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
@@ -42,6 +45,8 @@ def write_page_files(files: DataFrame, folder: str) -> int:
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     is_plain = f"{matches('file_name', _PLAIN_NAME)} AND octet_length(file_name) <= 255"
+    if n_skipped := files.where(f"({is_plain}) IS NOT TRUE").count():
+        log.warning("Leaving out %d files whose names are not plain file names", n_skipped)
     contents = files.where(is_plain).selectExpr("file_name", "coalesce(html, '') AS html")
     counts = spread(contents).mapInArrow(write_batches, "n_files bigint")
     return counts.selectExpr("coalesce(sum(n_files), 0)").first()[0]
