@@ -6,7 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repocatalog.plans import harvest, load, maintenance, refresh
+from repocatalog.plans import (
+    compaction,
+    harvest,
+    load,
+    maintenance,
+    merge,
+    refresh,
+    repair,
+    reports,
+)
 from repocatalog.queries import all_queries
 from repocatalog.runtime.session import start_session
 from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
@@ -102,9 +111,20 @@ def _merge_people(spark: SparkSession, options: Options) -> DataFrame:
     return groups.where("group_size > 1")
 
 
-def _compact(spark: SparkSession, options: Options) -> None:
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Add to the catalog what the catalog in another folder has and it lacks."""
+    merge.merge_catalogs(spark, _existing(spark, options.folder).folder, options.catalog)
+
+
+def _repair(spark: SparkSession, options: Options) -> DataFrame:
+    """Reload items without links, and remove dangling links and unused people and keywords."""
+    captures = read_table(spark, options.data, tables.ITEM_PAGES)
+    return repair.repair_catalog(captures, options.catalog, options.cache, _site(options)).actions
+
+
+def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Rewrite the tables that many changes have scattered."""
-    maintenance.compact_tables(_existing(spark, options.folder))
+    return compaction.compact_tables(spark, _existing(spark, options.folder).folder).summary
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -118,6 +138,14 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _report(spark: SparkSession, options: Options) -> None:
+    """Run named reports straight on the catalog. With --output each gets a subfolder."""
+    folder = _existing(spark, options.catalog).folder
+    for name, rows in reports.run_reports(spark, folder, options.reports, _site(options)).items():
+        print(name)
+        _deliver(rows, options.output and f"{options.output}/{name}")
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the named queries over a data folder."""
     return all_queries()[options.name](spark, options.data)
@@ -133,9 +161,12 @@ _COMMANDS = {
     "import-pages": (_import_pages, "folder", "--cache"),
     "rebuild": (_rebuild, "--catalog", "--cache", *_SITE),
     "merge-people": (_merge_people, "--catalog", "--output"),
-    "compact": (_compact, "folder"),
+    "merge": (_merge, "folder", "--catalog"),
+    "repair": (_repair, "--data", "--catalog", "--cache", *_SITE, "--output"),
+    "compact": (_compact, "folder", "--output"),
     "export": (_export, "folder", "--catalog"),
     "sql": (_sql, "statement", "--catalog", *_SITE, "--output"),
+    "report": (_report, "reports", "--catalog", *_SITE, "--output"),
     "query": (_query, "name", "--data", "--output"),
 }
 
@@ -155,10 +186,20 @@ def _existing(spark: SparkSession, folder: str) -> Snapshot:
     return stored
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(100, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="repocatalog")
     commands = parser.add_subparsers(required=True, metavar="command")
-    known = _OPTIONS | {"name": {"choices": sorted(all_queries()), "metavar": "name"}}
+    known = _OPTIONS | {
+        "name": {"choices": sorted(all_queries()), "metavar": "name"},
+        "reports": {"choices": sorted(reports.REPORTS), "metavar": "name", "nargs": "+"},
+    }
     for name, (run, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -173,10 +214,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("repocatalog").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or start_session("repocatalog"), options)
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(100, truncate=60)
+    if result is not None:
+        _deliver(result, options.output)
 
 
 if __name__ == "__main__":

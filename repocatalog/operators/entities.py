@@ -27,7 +27,7 @@ def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
         .join(_identities(people), F.expr(_SAME_PERSON), "left_anti")
         .select("name", "year_born", "mention.*")
     )
-    numbered = _with_next_ids(unseen, people, "item_seq", "advises", "sort_order")
+    numbered = with_next_ids(unseen, people, "item_seq", "advises", "sort_order")
     return numbered.select(PEOPLE.columns)
 
 
@@ -39,7 +39,7 @@ def unseen_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
         .join(keywords.select("keyword_norm"), "keyword_norm", "left_anti")
         .select("keyword_norm", "mention.*")
     )
-    return _with_next_ids(unseen, keywords, "item_seq", "sort_order").select(KEYWORDS.columns)
+    return with_next_ids(unseen, keywords, "item_seq", "sort_order").select(KEYWORDS.columns)
 
 
 def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
@@ -69,6 +69,7 @@ def _identities(people: DataFrame) -> DataFrame:
     return people.selectExpr("id AS person_id", "name AS stored_name", "year_born AS stored_year")
 
 
-def _with_next_ids(unseen: DataFrame, stored: DataFrame, *order: str) -> DataFrame:
+def with_next_ids(unseen: DataFrame, stored: DataFrame, *order: str) -> DataFrame:
+    """Give rows the consecutive ids, in that order, that follow the largest stored one."""
     last_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
     return number_rows(unseen, *order).withColumn("id", F.col("row_no") + last_id)

@@ -16,6 +16,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.queries import (
+    housekeeping,
     item_pages,
     listings,
     loading,
@@ -27,7 +28,18 @@ from repocatalog.queries import (
     subjects,
 )
 
-_MODULES = (listings, item_pages, raw_pages, loading, reports, quality, people, subjects, streams)
+_MODULES = (
+    listings,
+    item_pages,
+    raw_pages,
+    loading,
+    housekeeping,
+    reports,
+    quality,
+    people,
+    subjects,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

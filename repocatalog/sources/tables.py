@@ -76,6 +76,22 @@ RECORD_TABLES = (THESIS_METADATA, PEOPLE, THESIS_PEOPLE, KEYWORDS, THESIS_KEYWOR
 CATALOG_TABLES = (THESIS, *RECORD_TABLES)
 
 
+@dataclass(frozen=True)
+class Register:
+    """Numbered `entries`, told apart by an `identity`, and the `links` that refer to them."""
+
+    entries: Table
+    identity: tuple[str, ...]
+    links: Table
+    reference: str
+
+
+REGISTERS = (
+    Register(PEOPLE, ("name", "year_born"), THESIS_PEOPLE, "person_id"),
+    Register(KEYWORDS, ("keyword_norm",), THESIS_KEYWORDS, "keyword_id"),
+)
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps the table: a Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"

@@ -7,6 +7,8 @@ from tests.model import harvest
 from tests.model.dataset import grouped
 from tests.model.pages import HOME, item_id, page
 
+ITEMS = f"{HOME}handle/99901/"
+
 
 def or_unknown(name):
     return "Unknown" if name is None else name
@@ -18,7 +20,8 @@ class Register:
     def __init__(self, rows, *identity):
         self.identity = identity
         self.rows = {row["id"]: row | {"is_new": False} for row in rows}
-        self.ids = {tuple(map(row.get, identity)): row["id"] for row in rows}
+        lowest_last = (self.rows[key] for key in sorted(self.rows, reverse=True))
+        self.ids = {tuple(map(row.get, identity)): row["id"] for row in lowest_last}
         self.unused_ids = count(max(self.rows, default=0) + 1)
 
     def id_of(self, **row):
@@ -56,6 +59,9 @@ class Catalog:
             self.loaded.add(item)
         return self
 
+    def links(self, item):
+        return self.credits[item] + self.subjects[item]
+
     def links_of(self, item):
         return {
             "authors": [link for link in self.credits[item] if link["role"] == "author"],
@@ -116,13 +122,17 @@ def load_pending_items(data):
     return after_pending_load(data).wide()
 
 
-def reload_requested_items(data):
+def requested_items(data):
     urls = []
     for _, request in sorted(data.by("load_requests", "request_id").items()):
-        prefix = "" if request["urls"] else f"{HOME}handle/99901/"
+        prefix = "" if request["urls"] else ITEMS
         urls += [prefix + e.strip() for e in (request["urls"] or request["ids"] or "").split(",")]
+    return dict.fromkeys(map(item_id, urls))
+
+
+def reload_requested_items(data):
     pages = data.first_pages() | data.cached_pages()
-    return Catalog(data).load(pages, dict.fromkeys(map(item_id, urls))).wide()
+    return Catalog(data).load(pages, requested_items(data)).wide()
 
 
 def resume_interrupted_load(data):
@@ -172,3 +182,48 @@ def stream_item_load(data):
 
 def stream_degree_trend(data):
     return _at_newest_pages(data)[1].trend(data.by("thesis", "id"))
+
+
+def repair_catalog(data):
+    catalog = Catalog(data)
+    registers = [
+        ("people", catalog.people, "thesis_people", catalog.credits, "person_id"),
+        ("keywords", catalog.keywords, "thesis_keywords", catalog.subjects, "keyword_id"),
+    ]
+    actions = Counter(("thesis", None, "null_id") for row in data["thesis"] if row["id"] is None)
+    for _, register, table, links, column in registers:
+        for link in data[table]:
+            if link["thesis_id"] not in catalog.metadata or link[column] not in register.rows:
+                links[link["thesis_id"]].remove(link)
+                actions[table, link["thesis_id"], "dangling"] += 1
+    unlinked = [item for item in sorted(catalog.metadata) if not any(catalog.links(item))]
+    catalog.load(data.first_pages() | data.cached_pages(), unlinked)
+    for item in unlinked:
+        action = "reloaded" if item in catalog.loaded else "needs_page"
+        actions["thesis_metadata", item, action] = len(catalog.links(item))
+    for table, register, _, links, column in registers:
+        used = {link[column] for item in links for link in links[item]}
+        actions.update((table, key, "unused") for key in register.rows.keys() - used)
+    columns = ("relation", "id", "action", "n_rows")
+    return [dict(zip(columns, (*action, n_rows))) for action, n_rows in actions.items()]
+
+
+def run_catalog_reports(data):
+    catalog, listed = after_pending_load(data), data["thesis"]
+    missing = [row["id"] for row in listed if row["id"] not in catalog.metadata]
+    fields = ("title_is", "title_en", "abstract_is", "abstract_en", "sponsor", "pdf_url")
+    years = Counter(row["date_accepted"] and row["date_accepted"].year for row in listed)
+    reports = {
+        "counts_per_year": years.items(),
+        "metadata_coverage": [(len(listed), len(listed) - len(missing), len(missing))],
+        "missing_metadata": [(n, None if n is None else f"{ITEMS}{n}") for n in missing],
+        "completeness_flags": [
+            (item, *("false" if row[field] is None else "true" for field in fields))
+            for item, row in catalog.metadata.items()
+        ],
+        "degree_trend": [row.values() for row in catalog.trend(data.by("thesis", "id"))],
+    }
+    for name, rows in reports.items():
+        for row_no, row in enumerate(sorted(rows, key=lambda row: [(v is None, v) for v in row])):
+            cells = [None if value is None else str(value) for value in row]
+            yield {"report": name, "row_no": row_no, "cells": cells}

@@ -3,10 +3,12 @@
 import pytest
 
 from repocatalog.cli import main
+from repocatalog.plans.reports import REPORTS, run_reports
+from repocatalog.queries.workspace import working_catalog
 from repocatalog.sources.store import open_store
-from repocatalog.sources.tables import THESIS, THESIS_METADATA
+from repocatalog.sources.tables import CATALOG_TABLES, THESIS, THESIS_METADATA
 from tests.odd_tables import BIG, WIND
-from tests.support import rows_of
+from tests.support import assert_same_rows, expected_rows, rows_of
 
 
 def run(*arguments):
@@ -27,6 +29,18 @@ def test_search_load_export_and_query(spark, odd_dir, tmp_path, capsys):
     run("query", "metadata_coverage", "--data", tmp_path / "plain", "--output", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(5, 1, 4)]
 
+    output = ("--output", tmp_path / "reports", "--base-url", "https://other.test")
+    run("report", "metadata_coverage", "missing_metadata", *catalog, *output)
+    coverage, missing = (rows_of(spark.read.parquet(str(f))) for f in sorted(output[1].iterdir()))
+    assert coverage == [(5, 1, 4)] and missing[0] == (102, "https://other.test/handle/99901/102")
+    assert open_store(spark, tmp_path / "catalog") == stored
+
+
+def test_every_named_report_equals_its_query(spark, odd_dir):
+    catalog = working_catalog(spark, odd_dir, *CATALOG_TABLES)
+    for name, report in run_reports(spark, catalog.folder, REPORTS).items():
+        assert_same_rows(report, expected_rows(name, odd_dir))
+
 
 def test_rebuilding_from_a_folder_of_files_for_another_site(spark, tmp_path, capsys):
     (tmp_path / "7.html").write_text(WIND, encoding="utf-8")

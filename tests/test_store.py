@@ -1,17 +1,18 @@
 """Stored tables and scratch space."""
 
+import hashlib
 import shutil
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
-from repocatalog.plans.maintenance import compact_tables
+from repocatalog.plans.compaction import compact_tables
 from repocatalog.queries.loading import create_catalog
 from repocatalog.runtime import scratch
 from repocatalog.sources.catalog import copy_into_catalog, open_catalog, register_catalog
 from repocatalog.sources.page_files import read_page_files, write_page_files
-from repocatalog.sources.store import open_store
+from repocatalog.sources.store import Change, open_store
 from repocatalog.sources.tables import CACHED_PAGES, CATALOG_TABLES, PEOPLE, THESIS, THESIS_METADATA
 from tests.model.dataset import Dataset
 from tests.support import final_plan, frame_of, rows_of
@@ -66,10 +67,39 @@ def test_rows_can_be_replaced_removed_and_added_again(spark, catalog):
 
 def test_compaction_keeps_the_content(spark, catalog):
     scattered = replaced(catalog, [(1,)], [(1, None, "uno")])
-    compacted = compact_tables(scattered)
+    compaction = compact_tables(spark, catalog.folder)
+    compacted = compaction.stored
     assert scattered.is_scattered(THESIS) and not compacted.is_scattered(THESIS)
     assert titles(compacted) == titles(scattered)
-    assert compact_tables(compacted) == compacted
+    lines = ("1|<null>|uno|<null>", "2|<null>|two|<null>", "<null>|<null>|no id|<null>")
+    checksum = sum(int(hashlib.sha256(line.encode()).hexdigest()[:8], 16) for line in lines)
+    (*figures, files_before, files_after) = rows_of(compaction.summary.where("rows_after > 0"))[0]
+    assert figures == ["thesis", 3, 3, checksum, checksum] and files_before > files_after == 1
+    assert compact_tables(spark, catalog.folder).stored == compacted
+
+
+def test_a_compaction_that_would_lose_a_row_is_not_published(spark, catalog, monkeypatch):
+    scattered, overwrite = replaced(catalog, [(1,)], [(1, None, "uno")]), Change.overwrite
+    monkeypatch.setattr(Change, "overwrite", lambda *job: overwrite(*job[:2], job[2].limit(2)))
+    with pytest.raises(RuntimeError, match="would change the rows of thesis"):
+        compact_tables(spark, catalog.folder)
+    assert open_store(spark, catalog.folder) == scattered
+
+
+def test_merging_recent_parts_keeps_the_rows_and_leaves_large_parts_alone(spark, tmp_path):
+    expected = {n: "first" for n in range(100)}
+    rows = frame_of(spark, THESIS, [(n, None, title) for n, title in expected.items()])
+    start = stored = copy_into_catalog(open_catalog(spark, tmp_path), {THESIS: rows})
+    for n in range(1, 9):
+        change = stored.begin()
+        fresh = frame_of(spark, THESIS, [(0, None, f"poll {n}")])
+        change.replace(THESIS, frame_of(spark, THESIS, [(0,), (n,)]), fresh)
+        change.merge_recent_parts()
+        stored, expected[0] = change.commit(), f"poll {n}"
+        del expected[n]
+        assert len(stored.parts["thesis"]) <= 4 and len(stored.retired["thesis"]) <= 4
+    assert rows_of(stored.read(THESIS), "id", "title") == sorted(expected.items())
+    assert stored.parts["thesis"][0] == start.parts["thesis"][0]
 
 
 def test_a_failed_write_hides_the_writes_that_succeeded(spark, catalog):
@@ -92,10 +122,11 @@ def test_a_copied_folder_stands_on_its_own(spark, catalog, tmp_path):
     assert all("/copy/" in file for file in copy.read(THESIS).inputFiles())
 
 
-def test_page_files_stay_inside_a_new_folder(spark, tmp_path):
+def test_page_files_stay_inside_a_new_folder(spark, tmp_path, caplog):
     files = frame_of(spark, CACHED_PAGES, [("7.html", "a\r\nð"), ("../8.html", "b"), ("", "c")])
     folder = tmp_path / "síður 100%"
     assert write_page_files(files, folder) == 1
+    assert "Leaving out 2 files" in caplog.text
     assert list(tmp_path.rglob("*.html")) == [folder / "7.html"]
     assert rows_of(read_page_files(spark, folder), "thesis_id", "html") == [(7, "a\r\nð")]
     with pytest.raises(FileExistsError):
