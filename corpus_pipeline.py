@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's `documents`, through Parquet tables in scratch space."""
+    """Apply the stages to the data folder's `documents`, through Parquet in scratch space."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
