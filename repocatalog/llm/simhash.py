@@ -4,7 +4,7 @@ Texts are read once and never shuffled to find the groups. Copies collapse into
 before the search, and links are merged into stars in the task that finds them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice, repeat
 
@@ -127,27 +127,31 @@ def fingerprint_links(
 
 
 def _in_buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Copies of each `fingerprint` in buckets of bounded size, such that near ones share a `bucket`.
+    """Copies of each `fingerprint` in buckets of bounded size, so that near ones share a `bucket`.
 
-    The bits that vary within a crowded bucket are dealt into one part more than the distance. Two
-    near fingerprints then agree in a whole part, whose value names a smaller bucket. The first
-    bucket holds everything and is always split.
+    The bits are dealt into one part more than the distance. Two near fingerprints then agree in a
+    whole part, whose value names their bucket. A crowded bucket is split in the same way by the
+    bits that still vary within it.
     """
-    parts = {f"part_{n}": _share_of_bits("varying", n, max_distance + 1) for n in range(max_distance + 1)}
-    smaller = ", ".join(f"xxhash64(bucket, {part}, fingerprint & {part})" for part in parts)
-    placed, settled = distinct.selectExpr("0L AS bucket", "fingerprint"), []
+    n_parts = max_distance + 1
+    parts = {f"part_{n}": _share_of_bits("varying", n, n_parts) for n in range(n_parts)}
+
+    def split(rows: DataFrame, parent: Sql, masks: Iterable[Sql]) -> DataFrame:
+        names = ", ".join(f"xxhash64({parent}, {mask}, fingerprint & {mask})" for mask in masks)
+        return rows.selectExpr(f"explode(array({names})) AS bucket", "fingerprint")
+
+    of_all_bits = (f"{np.sum(1 << np.arange(n, 64, n_parts))}L" for n in range(n_parts))
+    placed, settled = split(distinct, "0L", of_all_bits), []
     while True:
         buckets = placed.groupBy("bucket").agg(
             *columns(size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
         )
-        is_crowded = f"size > {bucket_size if settled else 1} AND bit_count(varying) > {max_distance}"
+        is_crowded = f"size > {bucket_size} AND bit_count(varying) >= {n_parts}"
         crowded = checkpoint(buckets.where(is_crowded).selectExpr("bucket", *named(**parts)))
         if not crowded.n_rows:
             return reduce(DataFrame.unionByName, settled, placed)
         settled.append(placed.join(crowded.lookup, "bucket", "left_anti"))
-        placed = placed.join(crowded.lookup, "bucket").selectExpr(
-            f"explode(array({smaller})) AS bucket", "fingerprint"
-        )
+        placed = split(placed.join(crowded.lookup, "bucket"), "bucket", parts)
 
 
 def _share_of_bits(bits: Sql, share: int, n_shares: int) -> Sql:
