@@ -36,7 +36,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
 
     def __post_init__(self):
-        if self.tolerance(self.window) < self.max_substitutions or self.tolerance(self.min_tokens) < 0:
+        fits_short_items = self.tolerance(self.min_tokens) >= 0
+        if self.tolerance(self.window) < self.max_substitutions or not fits_short_items:
             raise ValueError("These masks would miss some overlaps.")
 
     def tolerance(self, length: int) -> int:
@@ -101,7 +102,7 @@ def flag_contamination(
     leaks = checkpoint(overlaps.agg(*columns(n_items="count(*)", item_id="min(item_id)"))).lookup
     flagged = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left")
     return flagged.selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "item_id"
+        "doc_id", "isnotnull(n_items) AS contaminated", "coalesce(n_items, 0) AS n_items", "item_id"
     )
 
 

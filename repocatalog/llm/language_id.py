@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 def keep_identified(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text is in a learned language with at least that score."""
+    """The rows of `docs`, unchanged, that are in a learned language with at least that score."""
     judged = identify_languages(docs.selectExpr("text", "struct(*) AS doc"), profiles)
     return judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}").select("doc.*")
 
@@ -156,7 +156,8 @@ def _alphabet(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     used = np.flatnonzero(np.bincount(codes))
     classes = [unicodedata.category(chr(code))[0] for code in used]
-    folded = [ord(chr(code).lower()[0]) if cls in "LM" else _SPACE for code, cls in zip(used, classes)]
+    lowered = [ord(chr(code).lower()[0]) for code in used]
+    folded = np.where(np.isin(classes, ["L", "M"]), lowered, _SPACE)
     alphabet, places = np.unique(folded, return_inverse=True)
     number_of_code, is_letter = np.zeros(used[-1] + 1, np.int32), np.zeros(used[-1] + 1, bool)
     number_of_code[used], is_letter[used] = places, np.equal(classes, "L")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import Sql, columns, named, quote
+from repocatalog.functions.sql import Sql, array_of, columns, named, quote
 from repocatalog.llm.warc_source import FILE_BYTES, read_warc, write_warc
 from repocatalog.operators.balance import join_summary, spread
 from repocatalog.runtime.scratch import checkpoint
@@ -14,7 +14,9 @@ from repocatalog.runtime.scratch import checkpoint
 MIN_REVISIT_BYTES = 100
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # A digest and an id take under 128 bytes, so this many take under 16 MB.
 _MAX_BROADCAST_DIGESTS = 125_000
@@ -59,7 +61,7 @@ def archive_pages(
     http_head = f"binary(format_string({quote(_HTTP_HEAD)}, length(payload)))"
     records = digested.join(originals, "digest", "left").selectExpr(
         *named(
-            headers=f"map({', '.join(f'{quote(name)}, {value}' for name, value in fields.items())})",
+            headers=f"map_from_arrays({array_of(fields)}, array({', '.join(fields.values())}))",
             block=f"concat({http_head}, if({is_revisit}, X'', payload))",
         )
     )

@@ -99,7 +99,7 @@ def _iban() -> Format:
         digits=f"slice({_SYMBOL_DIGITS}, 5, length(value))",
         radices=f"slice({_SYMBOL_RADICES}, 5, length(value))",
         written=let(
-            "draft", f"concat(left(value, 2), '00', {account})", f"overlay(draft, {check_digits}, 3)"
+            "draft", f"left(value, 2) || '00' || {account}", f"overlay(draft, {check_digits}, 3)"
         ),
     )
 
@@ -128,20 +128,21 @@ def _ip_address() -> Format:
         is_valid=f"forall({octets}, octet -> int(octet) < 256)",
         digits=f"transform({octets}, octet -> int(octet) - {lowest})",
         radices=f"transform({octets}, octet -> array(10, 90, 156)[length(octet) - 1])",
-        written=f"array_join(zip_with({octets}, permuted, (octet, d) -> string({lowest} + d)), '.')",
+        written=f"concat_ws('.', zip_with({octets}, permuted, (octet, d) -> string({lowest} + d)))",
     )
 
 
 def _date(body: str, layout: str) -> Format:
     """A day from 1900 to 2099. There are 73,049 of them, which is 17 times 4,297."""
     date = f"try_to_date(value, {quote(layout)})"
+    new_date = "DATE'1900-01-01' + (permuted[0] + 17 * permuted[1])"
     return Format(
         "date",
         body,
         is_valid=f"year({date}) BETWEEN 1900 AND 2099",
         digits=let("n", f"datediff({date}, DATE'1900-01-01')", "array(n % 17, int(n DIV 17))"),
         radices="array(17, 4297)",
-        written=f"date_format(DATE'1900-01-01' + (permuted[0] + 17 * permuted[1]), {quote(layout)})",
+        written=f"date_format({new_date}, {quote(layout)})",
     )
 
 

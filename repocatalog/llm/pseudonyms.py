@@ -80,7 +80,8 @@ def _any_candidate(formats: Sequence[Format]) -> str:
     shapes: dict[tuple[str, str], list[str]] = {}
     for form in formats:
         shapes.setdefault(form.edges, []).append(form.shape)
-    return "|".join(f"{left}(?:{'|'.join(alike)}){right}" for (left, right), alike in shapes.items())
+    groups = (f"{left}(?:{'|'.join(alike)}){right}" for (left, right), alike in shapes.items())
+    return "|".join(groups)
 
 
 def _case(found: Sql, key: str, form: Format) -> Sql:

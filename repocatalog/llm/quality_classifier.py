@@ -32,7 +32,7 @@ _TRAINING_SLICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Training:
-    """At most `max_examples` labelled ids, chosen by hash, are learned from, with their whole texts.
+    """The model learns from the whole texts of at most `max_examples` ids, chosen by hash.
 
     A shard with fewer than `min_steps` examples goes over them several times in each epoch. The
     model has `n_buckets` times `dimensions` weights, 8 MB by default.
@@ -55,7 +55,7 @@ def train_classifier(
     labels takes the lowest. Without any example the model gives every text the score 0.5.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
-    ranked = usable.agg(*columns(label="int(min(label))")).selectExpr("*", "xxhash64(doc_id) AS draw")
+    ranked = usable.agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
     sample = checkpoint(ranked.orderBy("draw").limit(training.max_examples))
     texts = spread(docs.select("doc_id", "text")).join(sample.lookup, "doc_id")
     examples = checkpoint(

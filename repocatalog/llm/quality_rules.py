@@ -45,7 +45,9 @@ _COORDINATES = {
 
 
 def judge_quality(
-    docs: DataFrame, cohorts: Sequence[str] = ("lang", "source"), rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    cohorts: Sequence[str] = ("lang", "source"),
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """For each row of `docs`: `doc_id`, its statistics, `base_failed`, `kept` and `distance`.
 
@@ -62,7 +64,8 @@ def judge_quality(
     texts = spread(docs.selectExpr("doc_id", "coalesce(text, '') AS text", f"{cohort} AS cohort"))
     split = texts.selectExpr(
         "*",
-        *named(words=words_of("text"), lines=rf"filter(split(text, '\n'), l -> {matches('l', WORD)})"),
+        f"{words_of('text')} AS words",
+        rf"filter(split(text, '\n'), line -> {matches('line', WORD)}) AS lines",
     )
     measured = checkpoint(split.selectExpr("doc_id", "cohort", *named(**statistics))).rows
 
@@ -106,7 +109,7 @@ def _n_repeat_words(words: Sql, width: int) -> Sql:
     has_twin = "w.phrase IN (get(ranked, i - 1).phrase, get(ranked, i + 1).phrase)"
     repeated = let(
         "ranked",
-        f"sort_array(transform({starts}, start -> named_struct('phrase', {window}, 'start', start)))",
+        f"sort_array(transform({starts}, start -> {struct(phrase=window, start='start')}))",
         f"sort_array(transform(filter(ranked, (w, i) -> {has_twin}), w -> w.start))",
     )
     newly_covered = f"transform(found, (start, i) -> least({width}, start - get(found, i - 1)))"

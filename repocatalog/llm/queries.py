@@ -91,15 +91,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = f"{_fold(5)} = 0"
     taught = labels.where(f"NOT {held_out}").selectExpr("doc_id", "quality AS label")
     return score_documents(docs, train_classifier(docs, taught)).selectExpr(
-        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {MIN_QUALITY_SCORE}) AS predicted"
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        f"int(score >= {MIN_QUALITY_SCORE}) AS predicted",
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     pieces = tokenize_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
+    summed = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
 def plain_sql(name: str) -> str:

@@ -50,7 +50,7 @@ class RobustCovariance:
         )
 
     def fit(self, points: DataFrame) -> Checkpoint:
-        """Each `cohort` with its `mean_*`, its `precision_*` matrix and the `log_det` of its scatter.
+        """Each `cohort` with its `mean_*`, its `precision_*` matrix and its scatter's `log_det`.
 
         The best subset that concentration finds is widened by one reweighting step.
         """
@@ -95,7 +95,8 @@ class RobustCovariance:
         )
         wanted = f"floor({self._support} * sum(n) OVER (PARTITION BY cohort, start)) + 1"
         nearer = "sum(n) OVER (PARTITION BY cohort, start ORDER BY ring) - n"
-        shares = rings.selectExpr("*", f"greatest(0, least(1, ({wanted} - ({nearer})) / n)) AS share")
+        share = f"greatest(0, least(1, ({wanted} - ({nearer})) / n)) AS share"
+        shares = rings.selectExpr("*", share)
         moments = shares.groupBy("cohort", "start", "lowest").agg(
             *columns(**{name: f"sum(share * {name}) / sum(share * n)" for name in sums})
         )

@@ -36,7 +36,8 @@ class Features:
         marked = [f" {word} " for word in words.vocabulary.to_pylist()]
         word_hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in marked), np.uint64)
         lengths = pc.utf8_length(words.vocabulary).to_numpy() + 2
-        self._entry_of_subword, subwords = _subwords(code_points("".join(marked)), lengths, word_hashes)
+        codes = code_points("".join(marked))
+        self._entry_of_subword, subwords = _subwords(codes, lengths, word_hashes)
         self._subwords = self._buckets(subwords)
         self._n_subwords = np.bincount(self._entry_of_subword, minlength=len(marked))
 
@@ -124,7 +125,8 @@ class SubwordModel:
         average = shares @ vectors
         error = rate * softmax(average @ self.output + self.bias)
         error[label] -= rate
-        self.embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), self.output @ error)
+        steps = np.outer(shares / (shares @ shares), self.output @ error)
+        self.embeddings[buckets] = vectors - steps
         self.output -= np.outer(average, error) / (1 + average @ average) * _OUTPUT_RATE
         self.bias -= error * _OUTPUT_RATE
 

@@ -57,7 +57,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each row: `page_id`, `host`, `path`, and the longest fitting `rule` with its `verdict`.
 
     The host follows the first `://` and has A to Z lower-cased. A URL that is null or lacks `://`
-    has an empty host and path. Of equally long rules a blocking one wins; without one both are null.
+    has an empty host and path. Of equally long rules a blocking one wins. Without a fitting rule,
+    rule and verdict are null.
     """
     path = extract("coalesce(url, '')", _HOST_AND_PATH, 2)
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
@@ -105,7 +106,9 @@ def judge_urls(
     )
 
 
-def host_reputation(labelled: DataFrame, policy: ReputationPolicy = ReputationPolicy()) -> DataFrame:
+def host_reputation(
+    labelled: DataFrame, policy: ReputationPolicy = ReputationPolicy()
+) -> DataFrame:
     """Each `host` with `bad_rate` and `bad_rate_low`, from rows of `host` and `is_bad` or null.
 
     A prior leaves out the pages of the node that it is for, so that no page counts twice.
@@ -127,9 +130,10 @@ def host_reputation(labelled: DataFrame, policy: ReputationPolicy = ReputationPo
     betas = {name: f"{value}D" for name, value in hosts.measures.items()}
     for parent, level, child in zip(_LEVELS, _LEVELS[1:], _LEVELS[2:]):
         # The prior is as uncertain as the parent's rate and the spread of its children together.
-        prior = f"{parent}_weight * {strengths[level]}D / ({parent}_weight + {strengths[level] + 1}D)"
+        prior = f"{strengths[level]}D / (1 + {strengths[level] + 1}D / {parent}_weight)"
         betas[f"{level}_weight"] = f"{prior} + {level}_n - {child}_n"
-        betas[f"{level}_rate"] = f"({prior} * {parent}_rate + {level}_bad - {child}_bad) / {level}_weight"
+        bad = f"{prior} * {parent}_rate + {level}_bad - {child}_bad"
+        betas[f"{level}_rate"] = f"({bad}) / {level}_weight"
     low = _lower_bound("site_rate", "site_weight", policy.confidence)
     estimated = joined.selectExpr("host", *named(**betas))
     return estimated.selectExpr("host", *named(bad_rate="site_rate", bad_rate_low=low))
@@ -143,10 +147,11 @@ def _host(url: Sql) -> Sql:
 def _hierarchy(host: Sql, compound_suffixes: Sequence[str]) -> dict[str, Sql]:
     """A host without user, port and final dot, and what it belongs to. An address stands alone."""
     suffix = rf"(?:{any_of(compound_suffixes)}|[^.]*+)\z"
+    registered = rf"(?<![^.])(?:[^.]*+\.)?{suffix}"
     is_address = matches("site", r"\A(?:\[.*|[\d.]*)\z")
     return {
         "site": f"regexp_replace({host}, {quote(_AROUND_SITE)}, '')",
-        "domain": f"if({is_address}, site, {extract('site', rf'(?<![^.])(?:[^.]*+[.])?{suffix}', 0)})",
+        "domain": f"if({is_address}, site, {extract('site', registered, 0)})",
         "suffix": f"if({is_address}, '', {extract('domain', f'(?<![^.]){suffix}', 0)})",
         "web": "''",
     }

@@ -50,6 +50,7 @@ _OTHER_COLUMNS = {"path", "headers", *_BLOCK_COLUMNS}
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
 _BUFFER_BYTES = 1 << 20
+_ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 _DRAFT = ".draft"
 
 _COMPARISONS = {
@@ -105,7 +106,7 @@ def _register(spark: SparkSession) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Options: `partitionBytes` and `minPartitions` to read, `fileBytes` and `compress` to write."""
+    """Options to read: `partitionBytes`, `minPartitions`. To write: `fileBytes`, `compress`."""
 
     @classmethod
     def name(cls) -> str:
@@ -172,7 +173,7 @@ class WarcReader(datasource.DataSourceReader):
         if (single := file_system.get_file_info(path)).is_file:
             return [single]
         listed = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        return [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        return [file for file in listed if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)]
 
     def _rows(self, path: str) -> Iterator[dict[str, Any]]:
         file_system, _ = fs.FileSystem.from_uri(self._uri)

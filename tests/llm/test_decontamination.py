@@ -80,7 +80,8 @@ def test_awkward_rows(spark, awkward):
 
 def test_empty_tables(spark, awkward, no_documents):
     assert drop_contaminated(awkward, frame_of(spark, BENCHMARK, [])).count() == awkward.count()
-    assert flag_contamination(no_documents, frame_of(spark, BENCHMARK, [(1, prose(1, 20))])).isEmpty()
+    benchmark = frame_of(spark, BENCHMARK, [(1, prose(1, 20))])
+    assert flag_contamination(no_documents, benchmark).isEmpty()
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

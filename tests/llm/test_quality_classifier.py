@@ -27,7 +27,8 @@ def test_held_out_accuracy(spark, data_dir, shared_rows):
     assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in ids]
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in found)
     for label in (0, 1):
-        assert fmean(row[3] == label for row in found if row[1] and labels.get(row[0]) == label) > 0.9
+        held_out = [row for row in found if row[1] and labels.get(row[0]) == label]
+        assert fmean(row[3] == label for row in held_out) > 0.9
 
 
 def test_scoring_equals_the_softmax_of_the_averaged_vectors():
@@ -53,7 +54,8 @@ def test_shards_learn_word_endings_whatever_the_partitioning(spark, monkeypatch)
 
 
 def test_awkward_rows(spark, awkward):
-    labels = [(1, 0), (2, 0), (4, None), (5, 7), (6, 1), (7, 1), (-9, 1), (-9, 0), (None, 1), (77, 0)]
+    labels = [(1, 0), (2, 0), (4, None), (5, 7), (6, 1), (7, 1), (-9, 1), (-9, 0)]
+    labels += [(None, 1), (77, 0)]
     model = train_classifier(awkward, labels_of(spark, labels).selectExpr("*", "'' AS text"), QUICK)
     found = rows_of(score_documents(awkward, model))
     scores = dict(found)

@@ -78,7 +78,8 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
 
 def test_the_subset_has_the_smallest_determinant_of_all(spark):
     draw = np.random.default_rng(1)
-    cohort = np.vstack([draw.normal(0, 30, (7, 2)) @ [[1, 1], [0, 0.3]], draw.normal(900, 400, (5, 2))])
+    regular = draw.normal(0, 30, (7, 2)) @ [[1, 1], [0, 0.3]]
+    cohort = np.vstack([regular, draw.normal(900, 400, (5, 2))])
     subsets = (cohort[list(chosen)] for chosen in combinations(range(12), 7))
     best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
     estimator = RobustCovariance(["x", "y"])

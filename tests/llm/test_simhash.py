@@ -91,7 +91,8 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_the_index_finds_each_near_pair_of_a_bucket_once(max_distance):
     prints = sorted(clustered_fingerprints(max_distance, 10, 40))
     index = GrayIndex(np.array(prints, np.uint64), np.array([bits % 3 for bits in prints]))
-    found = [sorted(map(int, pair)) for ends in index.near_pairs(max_distance) for pair in zip(*ends)]
+    chunks = index.near_pairs(max_distance)
+    found = [sorted(map(int, pair)) for ends in chunks for pair in zip(*ends)]
     assert sorted(found) == [
         [one, other]
         for one, other in combinations(prints, 2)

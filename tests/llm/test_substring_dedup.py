@@ -14,6 +14,12 @@ from repocatalog.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import awkward_documents, documents, prose, run_sql, words_in
 from tests.support import assert_same_rows, final_plan, rows_of
 
+SHORT_WORDS = st.text("abc", max_size=40).map(" ".join)
+
+
+def places_in(spans):
+    return [span["start"] + n for span in spans for n in range(span["length"])]
+
 
 def repeats(texts, width):
     seen = set()
@@ -32,13 +38,13 @@ def assert_removes_the_repeats(found, rows, width):
         kept = [word for place, word in enumerate(words_in(text)) if place not in removed]
         expected.append((doc_id, kept, len(kept) + len(removed), len(removed), sorted(removed)))
     assert expected == [
-        (doc_id, words_in(text), *counts, [s["start"] + n for s in spans for n in range(s["length"])])
+        (doc_id, words_in(text), *counts, places_in(spans))
         for doc_id, text, *counts, spans in rows_of(found)
     ]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", max_size=40).map(" ".join), min_size=1, max_size=6), st.integers(1, 5))
+@given(st.lists(SHORT_WORDS, min_size=1, max_size=6), st.integers(1, 5))
 def test_the_parse_covers_exactly_the_repeated_windows(passages, width):
     found = lz_factors.repeated_windows(pa.array(passages), width)
     assert found.tolist() == [flag for flags in repeats(passages, width) for flag in flags]

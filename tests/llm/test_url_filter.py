@@ -16,7 +16,8 @@ from tests.support import frame_of, rows_of
 def ruled(page_id, url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = (r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path))
+    for_host = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}"))
+    fitting = (rule for rule in for_host if path.startswith(rule.path))
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return page_id, host, path, rule and rule.name, rule and rule.verdict
 
@@ -26,13 +27,14 @@ def rule_columns(found):
 
 
 def outcomes_of(spark, counts):
-    rows = [(f"http://{host}/", n < bad) for host, (bad, total) in counts.items() for n in range(total)]
+    rows = [(f"x://{host}", n < bad) for host, (bad, total) in counts.items() for n in range(total)]
     return frame_of(spark, "url string, is_bad boolean", [*rows, ("http://good0.test/", None)])
 
 
 def test_the_shared_pages(spark, data_dir, shared_rows):
     found = queries.url_verdicts(spark, data_dir)
-    assert rule_columns(found) == sorted(ruled(p["page_id"], p["url"]) for p in shared_rows("pages"))
+    expected = sorted(ruled(page["page_id"], page["url"]) for page in shared_rows("pages"))
+    assert rule_columns(found) == expected
     assert set(rows_of(found.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}
 
 
@@ -40,7 +42,7 @@ def test_awkward_urls(spark):
     urls = [
         *(None, "", "example.com/en/", "://", "http://com", "http://COM/", "http://telecom/"),
         *("HTTP://WWW.Example.COM/en/a?b#c", "http://a.www.example.com/en/", "x://example.com/EN/"),
-        *("http://awww.example.com/en/", "http://É.net/es/\n", "http://a.net?/es/", "a://b.net#/fr/"),
+        *("http://awww.example.com/en/", "http://É.net/es/\n", "a://a.net?/es/", "a://b.net#/fr/"),
         *("http://u@a.net:80/es/", "/go?to=http://a.net/fr/://b", f"http://{'a.' * 50_000}net/fr/"),
     ]
     rows = [(None, urls[7]), (0, None), *enumerate(urls)]

@@ -1,8 +1,8 @@
 """The WARC data source and the page archive. All pages and archives are made up for the test."""
 
 import gzip
-import hashlib
 import io
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
@@ -69,7 +69,7 @@ def test_awkward_pages_make_the_round_trip(spark, tmp_path):
     assert_same_rows(
         inventory,
         [
-            dict(zip(inventory.columns, (p[0], len(data), hashlib.sha256(data).hexdigest(), *p[3:])))
+            dict(zip(inventory.columns, (p[0], len(data), sha256(data).hexdigest(), *p[3:])))
             for p, data in zip(pages, payloads)
         ],
     )
@@ -88,7 +88,8 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_archives_of_other_writers(spark, foreign):
-    records = read_warc(spark, foreign, "warc_type string, x_note string, http_status int, payload binary")
+    schema = "warc_type string, x_note string, http_status int, payload binary"
+    records = read_warc(spark, foreign, schema)
     expected = [
         ("resource", None, None, b""),
         ("response", "two lines", 404, b"WARC/1.0\r\n\r\nbody"),
@@ -133,7 +134,8 @@ def test_a_retried_task_adds_no_second_copy(spark, tmp_path):
         if not TaskContext.get().attemptNumber():
             raise OSError("lost")
 
-    records = spark.range(0, 30_000, 1, 1).selectExpr("map('N', string(id)) AS headers", "X'' AS block")
+    numbers = spark.range(30_000, numPartitions=1)
+    records = numbers.selectExpr("map('N', string(id)) AS headers", "X'' AS block")
     write_warc(records.mapInArrow(fail_once, records.schema), tmp_path, 100_000, compress=False)
     assert rows_of(read_warc(spark, tmp_path, "n bigint")) == [(n,) for n in range(30_000)]
 
