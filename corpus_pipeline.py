@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Each stage takes what the one before it kept. All but the last return the columns of `documents`;
+other columns are dropped. Texts of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, repeated rows included, keep the one with the smallest id."""
+    """Of near copies, repeated rows included, keep the one with the smallest id.
+
+    Null and empty texts are copies of each other. Rows without an id go.
+    """
     return drop_near_duplicates(docs.select(DOCUMENTS.columns))
 
 
