@@ -2,16 +2,16 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from repocatalog.llm.batches import offsets_of, owners, ranges, text_slices
-from repocatalog.llm.words import as_bytes
+from repocatalog.llm.words import Words, split_words
 from repocatalog.operators.balance import spread
 from repocatalog.runtime.session import share_with_tasks, ship_with_tasks
 
@@ -19,15 +19,20 @@ ship_with_tasks(__name__)
 
 TOKEN_ID = np.dtype("<u4")
 
-# So many words and their ids take about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 32
+_PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_ID_LIST = pa.list_(pa.uint32())
+# The words that a worker remembers take at most this much, with their ids.
+_MEMORY_BYTES = 48 << 20
+_SLICE_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaces .\r\n"
+# A tokenizer is applied word by word only if that gives its own ids for this text.
+_PROBE = " It's  a\tTEST,\n\nof 12 Spaces... e.g., İ.\r\n"
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
-    """Each document's tokens and then `end_id`, cut into pieces only where they exceed `max_tokens`.
+def tokenize_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int
+) -> DataFrame:
+    """Each document's tokens and then `end_id`, cut into pieces only beyond `max_tokens`.
 
     A piece has its `doc_id`, its number `piece`, the `start` and `length` of its tokens, and their
     `ids` as little-endian unsigned 32-bit numbers. The tokenizer is a `tokenizers` JSON file, which
@@ -39,12 +44,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     definition = Path(tokenizer_path).read_text("utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     encoder = share_with_tasks(docs.sparkSession, _Encoder(definition))
-    ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            encoded = [ids + ending for ids in encoder.value.encode(as_bytes(batch["text"]))]
-            n_tokens = np.array([len(ids) for ids in encoded]) // TOKEN_ID.itemsize
+        for batch in text_slices(batches, _SLICE_BYTES):
+            encoded = encoder.value.encode(batch["text"])
+            ids = np.insert(np.asarray(encoded.values, TOKEN_ID), encoded.offsets[1:], end_id)
+            n_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
             n_pieces = -(-n_tokens // max_tokens)
             row, piece = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             length = np.minimum(n_tokens[row] - piece * max_tokens, max_tokens)
@@ -54,25 +59,20 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
                     "piece": piece.astype(np.int32),
                     "start": piece * max_tokens,
                     "length": length,
-                    "ids": _split(b"".join(encoded), length),
+                    "ids": [part.tobytes() for part in np.split(ids, np.cumsum(length)[:-1])],
                 }
             )
 
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
-
-
-def _split(ids: bytes, lengths: np.ndarray) -> list[bytes]:
-    bounds = (offsets_of(lengths) * TOKEN_ID.itemsize).tolist()
-    return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    return texts.mapInArrow(cut, _PIECE)
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it is of a kind that drops white space."""
+    """A tokenizer that encodes each distinct word once, if it ignores case and white space."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,30 +82,45 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        by_word = b"".join(self._encode_words(_SPACING_PROBE.encode().split()))
-        return by_word == self._encode_text(_SPACING_PROBE)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
-        if not self._drops_white_space:
-            return [self._encode_text(text.decode()) for text in texts]
-        split, known = [text.split() for text in texts], self._known
-        is_full = len(known) >= _REMEMBERED_WORDS
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode_words(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if is_full or len(word) > _LONGEST_REMEMBERED_BYTES:
-                del known[word]
-        return encoded
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _goes_by_word(self) -> bool:
+        return self._encode_by_word(pa.array([_PROBE])) == self._encode_whole(pa.array([_PROBE]))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        filled = texts.fill_null("").cast(pa.string())
+        return self._encode_by_word(filled) if self._goes_by_word else self._encode_whole(filled)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        found = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in found], _ID_LIST)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        # Only plain words are simplified: special tokens and combining marks depend on their case.
+        is_plain = pc.match_substring_regex(words.vocabulary, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
+        lowered = pc.ascii_lower(words.vocabulary)
+        simplified = pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,")
+        parts = split_words(pc.if_else(is_plain, simplified, words.vocabulary))
+        return _gathered(_gathered(self._look_up(parts.vocabulary), parts), words)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        # Numbered after the known words, the new ones come last.
+        n_known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, *self._encode_each(numbered.dictionary[n_known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[n_known:])
+
+    def _encode_each(self, words: pa.Array) -> Iterator[pa.ListArray]:
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(found.word_ids, int), minlength=len(some))
-            yield from _split(np.array(found.ids, TOKEN_ID).tobytes(), lengths)
+            yield pa.ListArray.from_arrays(offsets_of(lengths), np.array(found.ids, np.uint32))
+
+
+def _gathered(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """The ids of each text, from those of each word in its vocabulary."""
+    per_word = ids.take(words.ids)
+    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)

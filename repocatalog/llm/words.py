@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from repocatalog.functions.sql import Sql, quote
-from repocatalog.llm.batches import offsets_of
 from repocatalog.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,7 +44,7 @@ def split_words(texts: pa.Array) -> Words:
     """Split texts and number their distinct words, so that work per word is done once."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     # White space at either end of a text leaves an empty part.
-    is_word = pc.binary_length(parts.values).to_numpy() > 0
-    encoded = parts.values.filter(is_word).dictionary_encode()
-    offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
+    is_empty, bounds = pc.equal(parts.values, ""), parts.offsets.to_numpy()
+    encoded = parts.values.filter(pc.invert(is_empty)).dictionary_encode()
+    offsets = bounds - np.searchsorted(pc.indices_nonzero(is_empty).to_numpy(), bounds)
     return Words(encoded.indices.to_numpy(), encoded.dictionary, offsets)

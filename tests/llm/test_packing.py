@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,7 +73,8 @@ def test_two_pieces_in_place_of_one_save_sequences(spark, as_if_large):
 
 def test_the_shared_documents(spark, data_dir, shared_rows):
     docs = [(row["doc_id"], row["text"]) for row in shared_rows("documents")]
-    expected, found = list(pieces_of(docs, tokenizer_path(), 4096)), queries.packed_pieces(spark, data_dir)
+    expected = list(pieces_of(docs, tokenizer_path(), 4096))
+    found = queries.packed_pieces(spark, data_dir)
     assert_same_rows(found.drop("sequence_id", "offset"), expected)
     fewest = sum(row["length"] for row in expected) / 4096
     assert count_gapless_sequences(records_of(found), 4096) < 1.005 * fewest + 1
@@ -84,18 +86,31 @@ def test_awkward_rows_make_the_round_trip(awkward, name):
     expected = list(pieces_of((row[:2] for row in awkward_documents()), path, 64))
     packed = pack_pieces(with_clashing_columns(tokenize_pieces(awkward, path, 64, 1)), 64)
     assert_same_rows(packed.select("doc_id", "piece", "start", "length", "ids"), expected)
-    rows, sequences = records_of(packed), dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
+    rows = records_of(packed)
+    sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert count_gapless_sequences(rows, 64) == len(sequences)
-    assert all(sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"]) for row in rows)
+    for row in rows:
+        assert sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"])
 
 
-def test_a_full_word_memory_stops_growing_and_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    encoder = tokens._Encoder(Tokenizer.from_file(tokenizer_path()).to_str())
-    for seed in range(5):
-        text = f"{prose(seed, 60)} \u00a0 ΟΔΟΣ it's {'x' * 100}"
-        assert encoder.encode([text.encode()]) == [encoder._encode_text(text)]
-    assert 50 <= len(encoder._known) < 130
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens._Encoder(Tokenizer.from_file(tokenizer_path()).to_str())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aSt'.,! \n1İΣ\u00a0\u0301\u030c…J") | st.text(), min_size=1, max_size=5))
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
+    assert encoder._goes_by_word
+    assert encoder.encode(pa.array(texts)) == encoder._encode_whole(pa.array(texts))
+
+
+def test_a_full_word_memory_stops_growing_and_changes_no_id(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 0)
+    texts = pa.array([prose(1, 500), "<|ENDOFTEXT|> J\u030c <|endoftext|>."])
+    known = encoder._known_words
+    assert encoder.encode(texts) == encoder._encode_whole(texts)
+    assert encoder._known_words == known
 
 
 def test_no_documents(no_documents):
