@@ -7,7 +7,8 @@ blocks are formed by content, and text meets only the block that can hold its lo
    Anchors are counted. Text whose anchor occurs once repeats nothing and goes no further.
 2. A task parses the other text of its documents against itself, which settles nearby copies.
 3. What is left travels to its anchor's block and is parsed against all earlier text there. The
-   windows of a very common anchor go by their whole hash instead, which splits its block.
+   windows of a very common anchor go by their whole hash and a salt instead, which splits its
+   block. The first of each salt then meet in a second parse.
 
 The result is exact. Hashes only decide where text is compared.
 """
@@ -22,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from repocatalog.functions.sql import columns
 from repocatalog.llm.batches import (
@@ -44,7 +46,9 @@ WINDOW_WORDS = 20
 # An anchor with more passages has its block split, which loses no repeat.
 BLOCK_PASSAGES = 1000
 
-_PASSAGE = "block bigint, doc_id bigint, start int, n_windows int, text string"
+_SALTS = 4096
+# A passage without text is a factor that has been found. Only salted ones have a `last_block`.
+_PASSAGE = "doc_id bigint, start int, n_windows int, text string, block bigint, last_block bigint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint,"
     " spans array<struct<start: bigint, length: bigint>>"
@@ -65,11 +69,12 @@ def remove_repeated_passages(
     greatest of their texts. Rows without an id have no place in the order and are returned
     unchanged. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    # All three uses read this one shuffle of the texts.
-    texts = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*columns(text="max(text)"))
+    rows = docs.to(StructType.fromDDL("doc_id bigint, text string"))
+    ordered, unordered = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+    # Both joins below read this one shuffle of the texts.
+    texts = ordered.groupBy("doc_id").agg(*columns(text="max(text)"))
 
-    anchors = texts.mapInArrow(partial(_anchors, width=width), "anchor bigint, doc_id bigint")
+    anchors = ordered.mapInArrow(partial(_anchors, width=width), "anchor bigint, doc_id bigint")
     counts = anchors.groupBy("anchor").agg(*columns(n="count(*)")).where("n > 1")
     shared = (
         join_summary(anchors, counts, "anchor")
@@ -82,15 +87,19 @@ def remove_repeated_passages(
         )
     )
     passages = texts.join(shared, "doc_id").mapInArrow(partial(_passages, width=width), _PASSAGE)
-    blocks = passages.repartition("block").sortWithinPartitions("block", "doc_id", "start")
-    factors = blocks.mapInArrow(partial(_factors, width=width), "doc_id bigint, start int, end int")
-    covered = factors.groupBy("doc_id").agg(*columns(factors="collect_list(struct(start, end))"))
+    factors = _parse_in_blocks(_parse_in_blocks(passages, width), width)
+    extents = f"collect_list(struct(start, start + n_windows + {width - 1} AS end))"
+    covered = factors.groupBy("doc_id").agg(*columns(factors=extents))
 
-    unordered = rows.where("doc_id IS NULL")
     marked = texts.join(covered, "doc_id", "left").unionByName(unordered, allowMissingColumns=True)
     return marked.mapInArrow(_without_factors, _RESULT)
 
 
+def _parse_in_blocks(passages: DataFrame, width: int) -> DataFrame:
+    blocks = passages.repartition("block").sortWithinPartitions("block")
+    return blocks.mapInArrow(partial(_parsed, width=width), _PASSAGE)
+
+
 def _shingle_words(width: int) -> int:
     """Longer shingles repeat less often by chance, and shorter ones anchor more windows each."""
     return max(2 * width // 5, 1)
@@ -158,54 +167,40 @@ def _anchors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 
 def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Passages that may repeat, addressed to their blocks. Those settled here carry no text."""
+    """The factors that a task finds by itself, and the other passages that may repeat."""
     for batch in text_slices(batches):
         batch = batch.sort_by("doc_id")
         windows = _Windows.of(batch["text"], width)
+        doc_id, start = batch["doc_id"].to_numpy()[windows.row], windows.start
         suspect = np.flatnonzero(_is_among(windows.anchor, batch["repeated"]))
         stretches = pa.array(windows.texts(*windows.passages(suspect)), pa.string())
         is_settled = repeated_windows(stretches, width)
-
         first, lengths = windows.passages(suspect[is_settled])
-        anywhere = scramble(batch["doc_id"].to_numpy()[windows.row[first]]).view(np.int64)
-        yield _addressed(batch, windows, first, lengths, anywhere, [None] * len(first))
+        yield _factors(doc_id[first], start[first], lengths)
 
         unsettled = suspect[~is_settled]
         is_common = _is_among(windows.anchor, batch["common"])
         singly = np.where(is_common[unsettled], unsettled, -1)
         first, lengths = windows.passages(unsettled, windows.anchor[unsettled], singly)
-        texts, blocks = windows.texts(first, lengths), windows.anchor[first]
+        texts, block = windows.texts(first, lengths), windows.anchor[first]
         for number in np.flatnonzero(is_common[first]):
-            blocks.view(np.uint64)[number] = xxhash.xxh3_64_intdigest(texts[number])
-        yield _addressed(batch, windows, first, lengths, blocks, texts)
+            block.view(np.uint64)[number] = xxhash.xxh3_64_intdigest(texts[number])
+        salt = (scramble(doc_id[first]) % _SALTS).view(np.int64) * is_common[first]
+        yield pa.record_batch(
+            _extents(doc_id[first], start[first], lengths)
+            | {"text": pa.array(texts, pa.string()), "block": block ^ salt}
+            | {"last_block": pa.array(block, mask=~is_common[first])}
+        )
 
 
 def _is_among(anchors: np.ndarray, lists: pa.Array) -> np.ndarray:
     return pc.is_in(anchors, lists.flatten()).to_numpy(zero_copy_only=False)
 
 
-def _addressed(
-    batch: pa.RecordBatch,
-    windows: _Windows,
-    first: np.ndarray,
-    lengths: np.ndarray,
-    blocks: np.ndarray,
-    texts: list[bytes | None],
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "block": blocks,
-            "doc_id": batch["doc_id"].take(windows.row[first]),
-            "start": windows.start[first].astype(np.int32),
-            "n_windows": lengths.astype(np.int32),
-            "text": pa.array(texts, pa.string()),
-        }
-    )
-
-
-def _factors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The word ranges of long factors, from passages sorted by block and then in corpus order."""
-    for batch in whole_groups(batches, "block"):
+def _parsed(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The long factors of each block, and the salted windows that came first in theirs."""
+    for blocks in whole_groups(batches, "block"):
+        batch = blocks.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         n_windows = batch["n_windows"].to_numpy()
         passage, start = owners(n_windows), ranges(batch["start"].to_numpy(), n_windows)
         is_repeat = batch["text"].is_null().to_numpy(zero_copy_only=False)[passage]
@@ -213,13 +208,21 @@ def _factors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         repeats = np.flatnonzero(is_repeat)
         first, lengths = runs(passage[repeats], repeats - np.arange(len(repeats)))
         first = repeats[first]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(passage[first]),
-                "start": start[first].astype(np.int32),
-                "end": (start[first] + lengths + width - 1).astype(np.int32),
-            }
-        )
+        yield _factors(batch["doc_id"].to_numpy()[passage[first]], start[first], lengths)
+
+        onward = batch.filter(~is_repeat[offsets_of(n_windows)[:-1]]).drop_null()
+        blocks = [onward["last_block"], pa.nulls(len(onward), pa.int64())]
+        yield pa.record_batch([*onward.columns[:-2], *blocks], onward.schema.names)
+
+
+def _extents(doc_id: np.ndarray, start: np.ndarray, n_windows: np.ndarray) -> dict[str, np.ndarray]:
+    return {"doc_id": doc_id, "start": np.int32(start), "n_windows": np.int32(n_windows)}
+
+
+def _factors(doc_id: np.ndarray, start: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
+    no_text, no_block = (pa.nulls(len(doc_id), kind) for kind in (pa.string(), pa.int64()))
+    address = {"text": no_text, "block": doc_id, "last_block": no_block}
+    return pa.record_batch(_extents(doc_id, start, n_windows) | address)
 
 
 def _without_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
