@@ -25,8 +25,7 @@ from repocatalog.runtime.session import share_with_tasks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# At eight bytes each, the features of a shard take about 32 MB.
-_FEATURES_PER_SHARD = 4_000_000
+_EXAMPLES_PER_SHARD = 2500
 _TRAINING_SLICE_BYTES = 1 << 18
 
 
@@ -35,7 +34,8 @@ class Training:
     """The model learns from the whole texts of at most `max_examples` ids, chosen by hash.
 
     A shard with fewer than `min_steps` examples goes over them several times in each epoch. The
-    model has `n_buckets` times `dimensions` weights, 8 MB by default.
+    learning rate falls from epoch to epoch. The model has `n_buckets` times `dimensions` weights,
+    8 MB by default.
     """
 
     max_examples: int = 20_000
@@ -57,24 +57,26 @@ def train_classifier(
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     ranked = usable.agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
     sample = checkpoint(ranked.orderBy("draw").limit(training.max_examples))
-    texts = spread(docs.select("doc_id", "text")).join(sample.lookup, "doc_id")
-    examples = checkpoint(
-        texts.selectExpr("xxhash64(draw, text) AS draw", "label", "text").mapInArrow(
+    texts = docs.select("doc_id", "text").join(sample.lookup, "doc_id")
+    n_shards = max(math.ceil(sample.n_rows / _EXAMPLES_PER_SHARD), 1)
+    shards = checkpoint(
+        texts.repartitionById(n_shards, F.hash("draw"))
+        .sortWithinPartitions("draw", "text")
+        .mapInArrow(
             partial(_bags, n_buckets=training.n_buckets),
-            "draw bigint, label int, buckets array<int>, shares array<float>",
-        ),
-        n_features="coalesce(sum(size(buckets)), 0)",
+            "buckets array<int>, shares array<float>, label int",
+        )
     )
     model = SubwordModel.untrained(training.n_buckets, training.dimensions, n_classes=2)
-    if not examples.n_rows:
+    if not shards.n_rows:
         return model
 
-    n_shards = math.ceil(examples.measures["n_features"] / _FEATURES_PER_SHARD)
-    shards = checkpoint(examples.rows.repartitionById(n_shards, F.expr("hash(draw)"))).rows
+    n_passes = math.ceil(training.min_steps * n_shards / shards.n_rows)
     for epoch in range(training.epochs):
         shared = share_with_tasks(docs.sparkSession, model)
-        descend = partial(_descend, shared=shared, epoch=epoch, training=training)
-        results = shards.mapInArrow(descend, "parameters binary").collect()
+        rate = training.learning_rate * (1 - (epoch + 0.5) / training.epochs)
+        descend = partial(_descend, shared=shared, seed=epoch, rate=rate, n_passes=n_passes)
+        results = shards.rows.mapInArrow(descend, "parameters binary").collect()
         parameters = sum(np.frombuffer(row.parameters, np.float32) for row in results)
         model = model.with_parameters(parameters / len(results))
         shared.destroy()
@@ -101,30 +103,20 @@ def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
 def _bags(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _TRAINING_SLICE_BYTES):
         buckets, shares = Features(batch["text"], n_buckets).bags()
-        yield pa.record_batch(
-            {"draw": batch["draw"], "label": batch["label"], "buckets": buckets, "shares": shares}
-        )
+        yield pa.record_batch({"buckets": buckets, "shares": shares, "label": batch["label"]})
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, epoch: int, training: Training
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, seed: int, rate: float, n_passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The weights after one epoch on one shard. The rate falls to zero over all epochs."""
-    examples = sorted(
-        (
-            (draw.as_py(), buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
-            for batch in batches
-            for draw, label, buckets, shares in zip(*batch.columns)
-        ),
-        key=lambda example: example[0],
-    )
-    if not examples:
-        return
+    """The weights after one epoch on one shard, which is held only a batch at a time."""
     parameters = shared.value.parameters
-    model, random = shared.value.with_parameters(parameters), np.random.default_rng(epoch)
-    n_passes = math.ceil(training.min_steps / len(examples))
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(n_passes)])
-    for step, number in enumerate(order):
-        progress = (epoch + step / len(order)) / training.epochs
-        model.learn(*examples[number][1:], rate=training.learning_rate * (1 - progress))
+    model, random = shared.value.with_parameters(parameters), np.random.default_rng(seed)
+    for batch in batches:
+        examples = [
+            (buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
+            for buckets, shares, label in zip(*batch.columns)
+        ]
+        for number in random.permutation(n_passes * len(examples)):
+            model.learn(*examples[number % len(examples)], rate)
     yield pa.record_batch({"parameters": [parameters.tobytes()]})

@@ -44,7 +44,7 @@ def test_scoring_equals_the_softmax_of_the_averaged_vectors():
 
 
 def test_shards_learn_word_endings_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "_FEATURES_PER_SHARD", 5000)
+    monkeypatch.setattr(quality_classifier, "_EXAMPLES_PER_SHARD", 20)
     rows = [(n, prose(n, 20).replace(" ", " " if n % 2 else "$$ ")) for n in range(100)]
     docs, labels = documents(spark, rows), labels_of(spark, [(n, n % 2) for n in range(60)])
     model = train_classifier(docs, labels, QUICK)
