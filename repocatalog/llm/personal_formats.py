@@ -1,6 +1,7 @@
 """The kinds of personal data that get pseudonyms: how each is found, checked, read and written."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from repocatalog.functions.sql import Sql, let, matches, quote
 
@@ -42,7 +43,8 @@ class Format:
 
     A candidate is `prefix`, `body` and `suffix` between two `edges`: regular expressions without
     capturing groups. Only the body changes. The SQL expressions see it as `value`, and `written`
-    also sees the `permuted` digits. By default letters stay letters and digits stay digits.
+    also sees the `permuted` digits. By default letters stay letters and digits stay digits. Only
+    texts with a digit or an `@` are searched, so every valid value must hold one.
     """
 
     kind: str
@@ -118,7 +120,7 @@ def _social_security_number() -> Format:
     )
 
 
-def _ip_address() -> Format:
+def _ipv4_address() -> Format:
     """An IPv4 address. Each octet keeps its number of digits."""
     octets = "split(value, '[.]')"
     lowest = "array(0, 10, 100)[length(octet) - 1]"
@@ -146,6 +148,30 @@ def _date(body: str, layout: str) -> Format:
     )
 
 
+def _hexadecimal(kind: str, body: str, **details: Any) -> Format:
+    """Hexadecimal digits, which stay upper case if any of them is."""
+    in_hex = _with_symbols("transform(permuted, d -> hex(d))")
+    return Format(
+        kind,
+        body,
+        digits=f"transform({_symbols('value')}, symbol -> int(conv(symbol, 16, 10)))",
+        radices=f"array_repeat(16, size({_symbols('value')}))",
+        written=f"if({matches('value', '[A-F]')}, {in_hex}, lower({in_hex}))",
+        **details,
+    )
+
+
+def _ipv6_address() -> Format:
+    """A global IPv6 address with all eight groups, or fewer and one `::`. Its first group stays."""
+    n_groups = f"regexp_count(value, '{_SYMBOL}+')"
+    return _hexadecimal(
+        "ip",
+        r"(?:::?\p{XDigit}{1,4}){2,7}",
+        prefix=r"[23]\p{XDigit}{3}",
+        is_valid=f"regexp_count(value, '::') = int({n_groups} < 7)",
+    )
+
+
 def _secrets() -> tuple[Format, Format]:
     """A long value with a digit that is assigned to a telling name. Hexadecimal stays so."""
     assignment = {
@@ -153,15 +179,7 @@ def _secrets() -> tuple[Format, Format]:
         "edges": ("(?=[AaPpSsTt])", r"(?![\w+/-])"),
         "is_valid": matches("value", r"\d"),
     }
-    in_hex = "array_join(transform(permuted, d -> hex(d)), '')"
-    hexadecimal = Format(
-        "secret",
-        r"\p{XDigit}{16,}+",
-        digits=f"transform({_symbols('value')}, symbol -> int(conv(symbol, 16, 10)))",
-        radices="array_repeat(16, length(value))",
-        written=f"if({matches('value', '[A-F]')}, {in_hex}, lower({in_hex}))",
-        **assignment,
-    )
+    hexadecimal = _hexadecimal("secret", r"\p{XDigit}{16,}+", **assignment)
     return hexadecimal, Format("secret", r"[\w+/-]{16,}+", **assignment)
 
 
@@ -177,7 +195,8 @@ FORMATS = (
     _card(),
     _iban(),
     _social_security_number(),
-    _ip_address(),
+    _ipv4_address(),
+    _ipv6_address(),
     Format("phone", r"[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", prefix=r"\+[17]"),
     Format("phone", r"(?:\)?[ .-]?\(?\d){7,12}", prefix=r"\+[2-689]\d"),
     Format("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
