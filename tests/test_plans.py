@@ -56,17 +56,29 @@ def padded_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("padded"), ODD_TABLES | logs)
 
 
-def shuffled_bytes(spark, job):
-    """What a job shuffles in all its steps, whatever the columns or buffers are called."""
-
-    def total():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = total()
-    job()
-    return total() - before
+@pytest.fixture
+def shuffled_bytes(spark, tmp_path_factory):
+    """Reads from the event log what a job shuffles, in whichever column or buffer."""
+    context = spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(job):
+        folder = tmp_path_factory.mktemp("events")
+        place = (context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()))
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener("job", *place, settings)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        sizes = re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / "job").read_text("utf-8"))
+        return sum(map(int, sizes))
+
+    return measure
 
 
 @pytest.mark.parametrize(
@@ -79,15 +91,15 @@ def shuffled_bytes(spark, job):
         "upsert_keywords",
     ],
 )
-def test_no_page_is_in_any_shuffle(spark, padded_dir, name):
-    n_bytes = shuffled_bytes(spark, lambda: QUERIES[name](spark, padded_dir).collect())
+def test_no_page_is_in_any_shuffle(spark, padded_dir, shuffled_bytes, name):
+    n_bytes = shuffled_bytes(lambda: QUERIES[name](spark, padded_dir).collect())
     assert 0 < n_bytes < PADDING_BYTES
 
 
 @pytest.mark.parametrize("update", [update_url_store, update_page_cache])
-def test_stored_pages_are_not_shuffled_again(spark, padded_dir, tmp_path, update):
+def test_stored_pages_are_not_shuffled_again(spark, padded_dir, tmp_path, shuffled_bytes, update):
     run = partial(update, read_table(spark, padded_dir, ITEM_PAGES), tmp_path)
-    assert shuffled_bytes(spark, run) > PADDING_BYTES > shuffled_bytes(spark, run)
+    assert shuffled_bytes(run) > PADDING_BYTES > shuffled_bytes(run)
 
 
 def test_reports_read_only_their_columns_and_rows(spark, odd_dir, configure):
