@@ -16,6 +16,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from repocatalog.functions.sql import Sql, columns, named, struct
+from repocatalog.operators.balance import join_summary
 from repocatalog.runtime.scratch import Checkpoint, checkpoint
 
 _REWEIGHTING_LEVEL = 0.975
@@ -55,7 +56,7 @@ class RobustCovariance:
         The best subset that concentration finds is widened by one reweighting step.
         """
         cutoff = chi_square_quantile(_REWEIGHTING_LEVEL, len(self._coordinates))
-        scored = points.join(self.fit_subset(points).lookup, "cohort")
+        scored = join_summary(points, self.fit_subset(points).lookup, "cohort")
         moments = self._averaged(scored.where(f"{self.squared_distance} <= {cutoff}"))
         return checkpoint(self._estimates(moments, self._consistency(_REWEIGHTING_LEVEL)))
 
@@ -89,7 +90,7 @@ class RobustCovariance:
         ring = f"floor(log1p({self.squared_distance}) * {_RINGS_PER_LOG_UNIT})"
         sums = {name: f"sum({value})" for name, value in self._moments.items()}
         rings = (
-            points.join(estimates, "cohort")
+            join_summary(points, estimates, "cohort")
             .groupBy("cohort", "start", "lowest", *columns(ring=ring))
             .agg(*columns(n="count(*)", **sums))
         )
