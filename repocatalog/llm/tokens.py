@@ -1,17 +1,14 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from repocatalog.llm.batches import offsets_of, owners, ranges, text_slices
-from repocatalog.llm.words import Words, split_words
+from repocatalog.llm.batches import owners, ranges, text_slices
+from repocatalog.llm.token_encoder import TokenEncoder
 from repocatalog.operators.balance import spread
 from repocatalog.runtime.session import share_with_tasks, ship_with_tasks
 
@@ -20,13 +17,6 @@ ship_with_tasks(__name__)
 TOKEN_ID = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_ID_LIST = pa.list_(pa.uint32())
-# The words that a worker remembers take at most this much, with their ids.
-_MEMORY_BYTES = 48 << 20
-_SLICE_BYTES = 16 << 20
-_WORDS_PER_CALL = 256
-# A tokenizer is applied word by word only if that gives its own ids for this text.
-_PROBE = " It's  a\tTEST,\n\nof 12 Spaces... e.g., İ.\r\n"
 
 
 def tokenize_pieces(
@@ -43,10 +33,10 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    encoder = share_with_tasks(docs.sparkSession, _Encoder(definition))
+    encoder = share_with_tasks(docs.sparkSession, TokenEncoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             encoded = encoder.value.encode(batch["text"])
             ids = np.insert(np.asarray(encoded.values, TOKEN_ID), encoded.offsets[1:], end_id)
             n_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
@@ -65,62 +55,3 @@ def tokenize_pieces(
 
     texts = spread(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     return texts.mapInArrow(cut, _PIECE)
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it ignores case and white space."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LIST)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _goes_by_word(self) -> bool:
-        return self._encode_by_word(pa.array([_PROBE])) == self._encode_whole(pa.array([_PROBE]))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        filled = texts.fill_null("").cast(pa.string())
-        return self._encode_by_word(filled) if self._goes_by_word else self._encode_whole(filled)
-
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        found = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(encoding.ids, np.uint32) for encoding in found], _ID_LIST)
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
-        # Only plain words are simplified: special tokens and combining marks depend on their case.
-        is_plain = pc.match_substring_regex(words.vocabulary, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
-        lowered = pc.ascii_lower(words.vocabulary)
-        simplified = pc.replace_substring(pc.replace_substring(lowered, ".", " ."), ",", " ,")
-        parts = split_words(pc.if_else(is_plain, simplified, words.vocabulary))
-        return _gathered(_gathered(self._look_up(parts.vocabulary), parts), words)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # Numbered after the known words, the new ones come last.
-        n_known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, *self._encode_each(numbered.dictionary[n_known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._known_words, self._known_ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[n_known:])
-
-    def _encode_each(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(found.word_ids, int), minlength=len(some))
-            yield pa.ListArray.from_arrays(offsets_of(lengths), np.array(found.ids, np.uint32))
-
-
-def _gathered(ids: pa.ListArray, words: Words) -> pa.ListArray:
-    """The ids of each text, from those of each word in its vocabulary."""
-    per_word = ids.take(words.ids)
-    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)

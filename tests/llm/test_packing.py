@@ -7,19 +7,21 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from repocatalog.llm import queries, tokens
+from repocatalog.llm import queries, token_encoder
 from repocatalog.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from repocatalog.llm.settings import tokenizer_path
+from repocatalog.llm.token_encoder import TokenEncoder
 from repocatalog.llm.tokens import tokenize_pieces
 from tests.llm.corpus import awkward_documents, prose, with_clashing_columns
 from tests.model.dataset import grouped
 from tests.support import assert_same_rows, frame_of, records_of, rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
+TRICKY_TEXT = st.text("aSt'.,!<| \n1İΣÉß\u00a0\u0301\u030c…J")
 
 
 def pieces_of(docs, path, max_tokens):
@@ -95,22 +97,24 @@ def test_awkward_rows_make_the_round_trip(awkward, name):
 
 @pytest.fixture(scope="module")
 def encoder():
-    return tokens._Encoder(Tokenizer.from_file(tokenizer_path()).to_str())
+    return TokenEncoder(Tokenizer.from_file(tokenizer_path()).to_str())
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("aSt'.,! \n1İΣ\u00a0\u0301\u030c…J") | st.text(), min_size=1, max_size=5))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(TRICKY_TEXT | st.text(st.characters(max_codepoint=255)), min_size=1, max_size=5))
+@example(["<|ENDOFTEXT|> J\u030c a<|endoftext|>.", "x" * 24, "1" * 11])
+@example(["x" * 25, "1" * 11, "\x00" * 30])
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
-    assert encoder._goes_by_word
-    assert encoder.encode(pa.array(texts)) == encoder._encode_whole(pa.array(texts))
+    assert encoder.goes_by_word
+    assert encoder.encode(pa.array(texts)) == encoder.encode_whole(pa.array(texts))
 
 
-def test_a_full_word_memory_stops_growing_and_changes_no_id(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 0)
-    texts = pa.array([prose(1, 500), "<|ENDOFTEXT|> J\u030c <|endoftext|>."])
-    known = encoder._known_words
-    assert encoder.encode(texts) == encoder._encode_whole(texts)
-    assert encoder._known_words == known
+def test_words_that_compete_for_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(token_encoder, "_N_SLOTS", 16)
+    encoder = TokenEncoder(Tokenizer.from_file(tokenizer_path()).to_str())
+    for seed in range(20):
+        texts = pa.array([prose(seed, 100)])
+        assert encoder.goes_by_word and encoder.encode(texts) == encoder.encode_whole(texts)
 
 
 def test_no_documents(no_documents):
