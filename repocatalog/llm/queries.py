@@ -21,7 +21,7 @@ from repocatalog.llm.substring_dedup import remove_repeated_passages
 from repocatalog.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from repocatalog.llm.tokens import tokenize_pieces
 from repocatalog.llm.url_filter import Rule, judge_urls
-from repocatalog.llm.words import words_of
+from repocatalog.llm.words import single_spaced
 from repocatalog.runtime.scratch import new_folder
 from repocatalog.sources.tables import read_table, read_tables
 
@@ -76,7 +76,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
-    digest = f"sha2(array_join({words_of('text')}, ' '), 256) AS kept_sha256"
+    digest = f"sha2({single_spaced('text')}, 256) AS kept_sha256"
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)
 
 

@@ -14,14 +14,11 @@ The result is exact. Hashes only decide where text is compared.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -47,12 +44,14 @@ WINDOW_WORDS = 20
 BLOCK_PASSAGES = 1000
 
 _SALTS = 4096
+_ANCHORED = "doc_id bigint, anchors array<bigint>"
 # A passage without text is a factor that has been found. Only salted ones have a `last_block`.
 _PASSAGE = "doc_id bigint, start int, n_windows int, text string, block bigint, last_block bigint"
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint,"
     " spans array<struct<start: bigint, length: bigint>>"
 )
+_MARGIN = b" " * 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,7 +73,8 @@ def remove_repeated_passages(
     # Both joins below read this one shuffle of the texts.
     texts = ordered.groupBy("doc_id").agg(*columns(text="max(text)"))
 
-    anchors = ordered.mapInArrow(partial(_anchors, width=width), "anchor bigint, doc_id bigint")
+    anchored = ordered.mapInArrow(partial(_anchors, width=width), _ANCHORED)
+    anchors = anchored.selectExpr("explode(anchors) AS anchor", "doc_id")
     counts = anchors.groupBy("anchor").agg(*columns(n="count(*)")).where("n > 1")
     shared = (
         join_summary(anchors, counts, "anchor")
@@ -105,42 +105,54 @@ def _shingle_words(width: int) -> int:
     return max(2 * width // 5, 1)
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """All windows of some texts: the `row` of each, its `start` there and its `place` in `words`.
+def _word_bounds(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in UTF-8 text that has white space at both ends."""
+    octets = np.frombuffer(spaced, np.uint8)
+    is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:]) + 1
+    return edges[::2], edges[1::2]
+
+
+def _sliding_hashes(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """For each place, a hash of the next so many hashes."""
+    combined = hashes
+    for shift in range(1, n_words):
+        combined = combined[:-1] * _ODD_MULTIPLIER + hashes[shift:]
+    return scramble(combined).view(np.int64)
 
-    `shingles` has the hash of the shingle at each place.
-    """
 
-    width: int
-    words: list[bytes]
-    shingles: np.ndarray
-    row: np.ndarray
-    start: np.ndarray
-    place: np.ndarray
-    anchor: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, width: int) -> "_Windows":
-        split = [text.split() for text in as_bytes(texts)]
-        words, n_words = list(chain.from_iterable(split)), np.array([len(part) for part in split])
-        n_windows = np.maximum(n_words - width + 1, 0)
-        row, start = owners(n_windows), ranges(np.zeros_like(n_windows), n_windows)
-        place = offsets_of(n_words)[row] + start
-
-        hashes = shingles = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        for shift in range(1, _shingle_words(width)):
-            shingles = shingles[:-1] * _ODD_MULTIPLIER + hashes[shift:]
-        shingles = smallest = scramble(shingles).view(np.int64)
+class _Windows:
+    """All windows of some texts: the `row` of each, its `start` there and its `anchor`."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        parts = [_MARGIN + text for text in as_bytes(texts)]
+        self._width, self._data = width, b"".join([*parts, _MARGIN])
+        starts, ends = self._starts, self._ends = _word_bounds(self._data)
+        first_word = np.searchsorted(starts, offsets_of([len(part) for part in parts]))
+        n_windows = np.maximum(np.diff(first_word) - width + 1, 0)
+        self.row, self._place = owners(n_windows), ranges(first_word[:-1], n_windows)
+        self.start = self._place - first_word[self.row]
+
+        # A word goes by its length and up to eight bytes from each end. That is enough to route it.
+        eight_from = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+        lengths = (ends - starts).view(np.uint64)
+        spare_bits = 64 - 8 * np.minimum(lengths, 8)
+        head, tail = eight_from[starts] << spare_bits, eight_from[ends - 8] >> spare_bits
+        self._hashes = (tail * _ODD_MULTIPLIER + lengths) * _ODD_MULTIPLIER ^ head
+        self._shingles = smallest = _sliding_hashes(self._hashes, _shingle_words(width))
         for _ in range(width - _shingle_words(width)):
             smallest = np.minimum(smallest[:-1], smallest[1:])
-        return cls(width, words, shingles, row, start, place, smallest[place])
+        self.anchor = smallest[self._place]
+
+    def whole_hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """A hash of all the words of each chosen window."""
+        return _sliding_hashes(self._hashes, self._width)[self._place[chosen]]
 
     def has_anchor_twice(self, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Whether each run of windows with one anchor holds its shingle more than once."""
-        n_shingles = lengths + self.width - _shingle_words(self.width)
-        run = owners(n_shingles)
-        is_anchor = self.shingles[ranges(self.place[first], n_shingles)] == self.anchor[first][run]
+        n_shingles = lengths + self._width - _shingle_words(self._width)
+        run, places = owners(n_shingles), ranges(self._place[first], n_shingles)
+        is_anchor = self._shingles[places] == self.anchor[first][run]
         return np.bincount(run[is_anchor], minlength=len(first)) > 1
 
     def passages(self, chosen: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,28 +161,28 @@ class _Windows:
         return chosen[first], lengths
 
     def texts(self, first: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        """The words of those passages, joined by spaces."""
-        starts = self.place[first]
-        ends = starts + lengths + self.width - 1
-        return [b" ".join(self.words[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        """The text of those passages."""
+        starts = self._starts[self._place[first]]
+        ends = self._ends[self._place[first] + lengths + self._width - 2]
+        return [self._data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row for each run of windows with one anchor; two if the anchor occurs twice within it."""
+    """Per document, the anchor of each run of windows: twice if it occurs twice within the run."""
     for batch in text_slices(batches):
-        windows = _Windows.of(batch["text"], width)
+        windows = _Windows(batch["text"], width)
         first, lengths = runs(windows.row, windows.anchor)
         first = np.repeat(first, 1 + windows.has_anchor_twice(first, lengths))
-        yield pa.record_batch(
-            {"anchor": windows.anchor[first], "doc_id": batch["doc_id"].take(windows.row[first])}
-        )
+        offsets = np.searchsorted(windows.row[first], np.arange(batch.num_rows + 1))
+        anchors = pa.ListArray.from_arrays(offsets, windows.anchor[first])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "anchors": anchors})
 
 
 def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The factors that a task finds by itself, and the other passages that may repeat."""
     for batch in text_slices(batches):
         batch = batch.sort_by("doc_id")
-        windows = _Windows.of(batch["text"], width)
+        windows = _Windows(batch["text"], width)
         doc_id, start = batch["doc_id"].to_numpy()[windows.row], windows.start
         suspect = np.flatnonzero(_is_among(windows.anchor, batch["repeated"]))
         stretches = pa.array(windows.texts(*windows.passages(suspect)), pa.string())
@@ -182,9 +194,8 @@ def _passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         is_common = _is_among(windows.anchor, batch["common"])
         singly = np.where(is_common[unsettled], unsettled, -1)
         first, lengths = windows.passages(unsettled, windows.anchor[unsettled], singly)
-        texts, block = windows.texts(first, lengths), windows.anchor[first]
-        for number in np.flatnonzero(is_common[first]):
-            block.view(np.uint64)[number] = xxhash.xxh3_64_intdigest(texts[number])
+        texts = windows.texts(first, lengths)
+        block = np.where(is_common[first], windows.whole_hashes(first), windows.anchor[first])
         salt = (scramble(doc_id[first]) % _SALTS).view(np.int64) * is_common[first]
         yield pa.record_batch(
             _extents(doc_id[first], start[first], lengths)
@@ -242,9 +253,7 @@ def _without_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _cut(text: bytes, factors: pa.ListScalar) -> tuple[bytes, int, list[tuple[int, int]]]:
     """A text without the words of its factors, its number of words, and the merged spans."""
-    data = np.frombuffer(b" " + text, np.uint8)
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    word_starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+    word_starts = np.append(_word_bounds(b" %b " % text)[0] - 1, len(text))
     n_words = len(word_starts) - 1
     if not factors.is_valid:
         return text, n_words, []

@@ -16,12 +16,19 @@ ship_with_tasks(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_OTHER_SPACING = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<! ))"
+
 
 def words_of(text: Sql, pattern: str = WORD) -> Sql:
     """The words of a text, as an array."""
     return f"regexp_extract_all(coalesce({text}, ''), {quote(pattern)}, 0)"
 
 
+def single_spaced(text: Sql) -> Sql:
+    """The words of a text, joined by one space."""
+    return f"trim(regexp_replace(coalesce({text}, ''), {quote(_OTHER_SPACING)}, ' '))"
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8, so that `split()` gives its words and `lower()` changes only A to Z."""
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
