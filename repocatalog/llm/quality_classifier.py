@@ -27,6 +27,9 @@ ship_with_tasks(__name__)
 
 _EXAMPLES_PER_SHARD = 2500
 _TRAINING_SLICE_BYTES = 1 << 18
+# The change of the weights travels as half-precision numbers, in parts that are averaged apart.
+_UPDATE = "part bigint, update binary"
+_UPDATE_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,10 @@ def train_classifier(
         shared = share_with_tasks(docs.sparkSession, model)
         rate = training.learning_rate * (1 - (epoch + 0.5) / training.epochs)
         descend = partial(_descend, shared=shared, seed=epoch, rate=rate, n_passes=n_passes)
-        results = shards.rows.mapInArrow(descend, "parameters binary").collect()
-        parameters = sum(np.frombuffer(row.parameters, np.float32) for row in results)
-        model = model.with_parameters(parameters / len(results))
+        updates = shards.rows.mapInArrow(descend, _UPDATE)
+        means = updates.groupBy("part").applyInArrow(_mean_update, _UPDATE).toArrow()
+        update = np.frombuffer(b"".join(means.sort_by("part")["update"].to_pylist()), np.float16)
+        model = model.with_parameters(model.parameters + update)
         shared.destroy()
     return model
 
@@ -109,7 +113,7 @@ def _bags(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.Reco
 def _descend(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, seed: int, rate: float, n_passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The weights after one epoch on one shard, which is held only a batch at a time."""
+    """How one epoch on one shard changes the weights. It holds only a batch at a time."""
     parameters = shared.value.parameters
     model, random = shared.value.with_parameters(parameters), np.random.default_rng(seed)
     for batch in batches:
@@ -119,4 +123,11 @@ def _descend(
         ]
         for number in random.permutation(n_passes * len(examples)):
             model.learn(*examples[number % len(examples)], rate)
-    yield pa.record_batch({"parameters": [parameters.tobytes()]})
+    parts = np.array_split(np.float16(parameters - shared.value.parameters), _UPDATE_PARTS)
+    yield pa.record_batch({"part": range(len(parts)), "update": [part.tobytes() for part in parts]})
+
+
+def _mean_update(shards: pa.Table) -> pa.Table:
+    updates = [np.frombuffer(update, np.float16) for update in shards["update"].to_pylist()]
+    mean = np.float16(np.mean(updates, axis=0, dtype=np.float64))
+    return pa.table({"part": shards["part"][:1], "update": [mean.tobytes()]})
