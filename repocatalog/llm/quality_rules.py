@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from repocatalog.functions.sql import Sql, let, matches, named, quote
+from repocatalog.functions.sql import Sql, let, matches, named, quote, struct
 from repocatalog.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from repocatalog.llm.words import WORD, words_of
 from repocatalog.operators.balance import spread
