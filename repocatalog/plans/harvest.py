@@ -65,14 +65,14 @@ def harvest_searches(
     change = open_catalog(spark, catalog_folder).begin()
     resolved = resolve_searches(searches, site)
     invalid = searches.join(resolved.where("NOT valid"), "search_id", "left_semi")
-    pages, n_invalid = run_together(
+    visits, n_invalid = run_together(
         spark,
-        partial(read_result_pages, captures, site),
+        partial(_visit, resolved.where("valid"), captures, site),
         partial(change.append, REJECTED_SEARCHES, invalid.subtract(change.read(REJECTED_SEARCHES))),
     )
     if n_invalid:
         log.warning("Rejected %d searches that have neither a URL nor a location", n_invalid)
-    rows = _listed_rows(_visit(resolved.where("valid"), pages), captures, site)
+    rows = _listed_rows(visits, captures, site)
     return _store(change, rows, _found_by_searches(change, rows))
 
 
@@ -91,10 +91,15 @@ def harvest_collections(
         f"{site.results_per_page} AS rpp",
         "true AS paginate",
     )
-    visits = _visit(searches, read_result_pages(captures, site))
+    visits = _visit(searches, captures, site)
     rows = _listed_rows(visits, captures, site)
     additions = _found_by_searches(change, rows)
-    return SweepReport(_store(change, rows, additions), _yields(searches, visits, rows, additions))
+    report, yields = run_together(
+        captures.sparkSession,
+        partial(_store, change, rows, additions),
+        lambda: checkpoint(_yields(searches, visits, rows, additions)).rows,
+    )
+    return SweepReport(report, yields)
 
 
 def set_aside_rejects(change: Change, rows: DataFrame) -> int:
@@ -104,10 +109,15 @@ def set_aside_rejects(change: Change, rows: DataFrame) -> int:
     return change.append(REJECTED_LISTINGS, rejects)
 
 
-def _visit(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def _visit(searches: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     """Walk only the first of equal searches: the others cannot find anything new."""
     distinct = searches.groupBy(ROUTE).agg(F.expr("min(search_id) AS search_id"))
-    return checkpoint(walk_pages(distinct, pages)).rows
+    pages, routes = run_together(
+        captures.sparkSession,
+        partial(read_result_pages, captures, site),
+        partial(checkpoint, distinct),
+    )
+    return checkpoint(walk_pages(routes.rows, pages)).rows
 
 
 def _listed_rows(visits: DataFrame, captures: DataFrame, site: Site) -> DataFrame:

@@ -11,7 +11,6 @@ from repocatalog.functions import urls
 from repocatalog.functions.sql import named
 from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures, logged_items
 from repocatalog.operators.prefilter import prefilter
-from repocatalog.runtime.scratch import checkpoint
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import CACHED_PAGES, Table
 
@@ -79,12 +78,8 @@ def add_first_captures(
     """
     cached = cached_ids(change, adopted_ids)
     uncached = items.select("thesis_id").join(cached, "thesis_id", "left_anti")
-    wanted = checkpoint(uncached)
-    if not wanted.n_rows:
-        return 0
-    candidates = prefilter(item_captures(captures), wanted.rows, "thesis_id")
-    pages = first_captures(candidates, "thesis_id")
-    return change.append(ADDED_PAGES, pages.join(wanted.lookup, "thesis_id", "left_semi"))
+    pages = first_captures(prefilter(item_captures(captures), uncached, "thesis_id"), "thesis_id")
+    return change.append(ADDED_PAGES, pages.join(uncached, "thesis_id", "left_semi"))
 
 
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:
