@@ -4,6 +4,7 @@ After Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). W
 the character n-grams of each word are hashed into buckets that have a learned vector each.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,18 +12,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from repocatalog.llm.batches import code_points, offsets_of, owners, ranges, scramble
+from repocatalog.llm.batches import code_points, offsets_of, owners, ranges
 from repocatalog.llm.words import split_words
 from repocatalog.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHARACTER_NGRAMS = range(2, 5)
+LONGEST_NGRAM = 4
 
 # Every text has this feature once, so that an empty one has a vector too.
-_END_OF_TEXT = 0
+_END_OF_TEXT = 1
 # The output layer takes part in every step, so its steps are this much smaller.
 _OUTPUT_RATE = 0.1
+_NO_BUCKET = -1
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Features:
@@ -33,13 +36,14 @@ class Features:
         self._n_texts, self._n_buckets = len(texts), n_buckets
         self._word_ids, self._text_of_word = words.ids, owners(words.counts)
 
-        marked = [f" {word} " for word in words.vocabulary.to_pylist()]
-        word_hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in marked), np.uint64)
-        lengths = pc.utf8_length(words.vocabulary).to_numpy() + 2
-        codes = code_points("".join(marked))
-        self._entry_of_subword, subwords = _subwords(codes, lengths, word_hashes)
-        self._subwords = self._buckets(subwords)
-        self._n_subwords = np.bincount(self._entry_of_subword, minlength=len(marked))
+        spelled = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, spelled))
+        word_hashes = np.fromiter(hashes, np.uint64)
+        # The distinct words lie end to end, each between two spaces of its own.
+        self._lengths = pc.utf8_length(words.vocabulary).to_numpy() + 2
+        self._starts = offsets_of(self._lengths)[:-1]
+        codes = code_points("  ".join(["", *spelled, ""]))[1:-1]
+        self._subwords = list(self._subword_buckets(codes, word_hashes))
 
         # A pair goes by the difference of its hashes, so all words said twice share one bucket.
         in_one_text = np.diff(self._text_of_word) == 0
@@ -48,20 +52,38 @@ class Features:
         self._text_of_other = np.append(self._text_of_word[1:][in_one_text], np.arange(len(texts)))
 
     def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return (scramble(hashes) % self._n_buckets).astype(np.int64)
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over all its features of a value per bucket."""
-        per_entry = np.bincount(self._entry_of_subword, values[self._subwords])
-        of_words = np.bincount(self._text_of_word, per_entry[self._word_ids], self._n_texts)
-        return of_words + np.bincount(self._text_of_other, values[self._others], self._n_texts)
+        return ((hashes * _ODD_MULTIPLIER >> 32) * self._n_buckets >> 32).view(np.int64)
+
+    def _subword_buckets(self, codes: np.ndarray, word_hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """For whole words and each size of n-gram, the bucket of the one at each character."""
+        whole_words = np.full(len(codes), _NO_BUCKET)
+        whole_words[self._starts] = self._buckets(word_hashes)
+        yield whole_words
+        remaining = np.repeat(self._starts + self._lengths, self._lengths) - np.arange(len(codes))
+        rolling = codes.astype(np.uint64)
+        for size in range(2, LONGEST_NGRAM + 1):
+            rolling = rolling * _ODD_MULTIPLIER + np.roll(codes, 1 - size)
+            yield np.where(remaining >= size, self._buckets(rolling), _NO_BUCKET)
+
+    def mean(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the mean over all its features of a value per bucket."""
+        padded = np.append(values, np.float32(0))
+        per_word = np.add.reduceat(sum(padded[buckets] for buckets in self._subwords), self._starts)
+        n_subwords = 1 + sum(np.maximum(self._lengths - n, 0) for n in range(1, LONGEST_NGRAM))
+        return self._per_text(per_word, values[self._others]) / self._per_text(n_subwords, None)
+
+    def _per_text(self, per_word: np.ndarray, per_other: np.ndarray | None) -> np.ndarray:
+        of_words = np.bincount(self._text_of_word, per_word[self._word_ids], self._n_texts)
+        return of_words + np.bincount(self._text_of_other, per_other)
 
     def bags(self) -> tuple[pa.ListArray, pa.ListArray]:
         """For each text, its distinct buckets and the share of its features in each."""
-        n_subwords = self._n_subwords[self._word_ids]
-        subwords = self._subwords[ranges(offsets_of(self._n_subwords)[self._word_ids], n_subwords)]
-        text_no = np.append(np.repeat(self._text_of_word, n_subwords), self._text_of_other)
-        keys = text_no * self._n_buckets + np.append(subwords, self._others)
+        lengths = self._lengths[self._word_ids]
+        places = ranges(self._starts[self._word_ids], lengths)
+        texts = np.repeat(self._text_of_word, lengths) * self._n_buckets
+        subwords = (buckets[places] for buckets in self._subwords)
+        of_words = [(texts + buckets)[buckets != _NO_BUCKET] for buckets in subwords]
+        keys = np.concatenate([*of_words, self._text_of_other * self._n_buckets + self._others])
         keys, counts = np.unique(keys, return_counts=True)
         text_no, buckets = np.divmod(keys, self._n_buckets)
         shares = counts / np.bincount(text_no, counts)[text_no]
@@ -72,23 +94,6 @@ class Features:
         )
 
 
-def _subwords(
-    codes: np.ndarray, lengths: np.ndarray, word_hashes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For words laid end to end: the word and the hash of each n-gram and each whole word."""
-    word_no, offsets = owners(lengths), offsets_of(lengths)
-    remaining = offsets[1:][word_no] - np.arange(len(codes))
-    hashes, fits = [word_hashes[word_no]], [remaining == 1]
-    rolling = scramble(codes)
-    for size in range(2, CHARACTER_NGRAMS.stop):
-        rolling = scramble(rolling + np.roll(codes, 1 - size))
-        if size in CHARACTER_NGRAMS:
-            hashes.append(rolling)
-            fits.append(remaining >= size)
-    is_subword = np.column_stack(fits)
-    return np.repeat(word_no, is_subword.sum(axis=1)), np.column_stack(hashes)[is_subword]
-
-
 @dataclass
 class SubwordModel:
     """A vector for each bucket, and the softmax layer that turns their average into classes."""
@@ -137,10 +142,10 @@ class SubwordModel:
 
 def class_probabilities(texts: pa.Array, bucket_logits: np.ndarray) -> np.ndarray:
     """A row of probabilities for each text."""
-    n_buckets = bucket_logits.shape[1]
-    features = Features(texts, n_buckets)
-    totals = np.column_stack([features.total(logits) for logits in bucket_logits])
-    return softmax(totals / features.total(np.ones(n_buckets, np.float32))[:, np.newaxis])
+    features = Features(texts, n_buckets=bucket_logits.shape[1])
+    # Only the differences from one class matter, which spares averaging that class.
+    leads = [features.mean(logits - bucket_logits[0]) for logits in bucket_logits[1:]]
+    return softmax(np.column_stack([np.zeros(len(texts)), *leads]))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
