@@ -59,8 +59,12 @@ def read_records(
     while length := _member_length(_peek(file, _GZIP_HEADER_BYTES)):
         end = file.tell() + length
         member = io.BufferedReader(_Inflating(file), _INFLATE_STEP)
-        if headers := _read_headers(member):
-            yield headers, _read_block(member, headers) if needs_block(headers) else None
+        headers = _read_headers(member)
+        if headers and needs_block(headers):
+            # Only inflating a member to its end verifies its checksum.
+            yield headers, _read_block(io.BytesIO(member.read()), headers)
+        elif headers:
+            yield headers, None
         _jump(file, end)
     stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 3) == _GZIP_MAGIC else file
     while headers := _read_headers(stream):
