@@ -16,9 +16,11 @@ ship_with_tasks(__name__)
 # Header fields by lower-cased name.
 Headers = dict[str, str]
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
+RECORD_START = b"WARC/"
+GZIP_MAGIC = b"\x1f\x8b\x08"
+
 # A gzip header whose only extra field is `sl`, the compressed and plain length of its member.
-_GZIP_START = _GZIP_MAGIC + b"\x04\x00\x00\x00\x00\x00\xff"
+_GZIP_START = GZIP_MAGIC + b"\x04\x00\x00\x00\x00\x00\xff"
 _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _PAIR, _PAIR_BYTES = "<II", 8
 _GZIP_HEADER_BYTES = len(_GZIP_START) + len(_SKIP_FIELD) + _PAIR_BYTES
@@ -58,7 +60,7 @@ def read_records(
     """
     while length := _member_length(_peek(file, _GZIP_HEADER_BYTES)):
         end = file.tell() + length
-        member = io.BufferedReader(_Inflating(file), _INFLATE_STEP)
+        member = io.BufferedReader(GzipMember(file), _INFLATE_STEP)
         headers = _read_headers(member)
         if headers and needs_block(headers):
             # Only inflating a member to its end verifies its checksum.
@@ -66,7 +68,7 @@ def read_records(
         elif headers:
             yield headers, None
         _jump(file, end)
-    stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 3) == _GZIP_MAGIC else file
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 3) == GZIP_MAGIC else file
     while headers := _read_headers(stream):
         end = stream.tell() + int(headers["content-length"])
         yield headers, _read_block(stream, headers) if needs_block(headers) else None
@@ -106,7 +108,7 @@ def _read_headers(stream: BinaryIO) -> Headers | None:
         pass
     if not version:
         return None
-    if not version.startswith(b"WARC/"):
+    if not version.startswith(RECORD_START):
         raise ValueError(f"Expected a WARC record, found {version[:40]!r}.")
     headers, name = {}, ""
     while (line := stream.readline().decode(errors="replace")) not in ("\r\n", "\n", ""):
@@ -129,13 +131,18 @@ def _read_block(stream: BinaryIO, headers: Headers) -> bytes:
     return block
 
 
-class _Inflating(io.RawIOBase):
+class GzipMember(io.RawIOBase):
     """The gzip member at a file's position, inflated no further than it is read."""
 
     def __init__(self, file: BinaryIO):
         self._file = file
         self._inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
 
+    @property
+    def end(self) -> int:
+        """Where in the file the member ends, once it has been read."""
+        return self._file.tell() - len(self._inflater.unused_data)
+
     def readable(self) -> bool:
         return True
 

@@ -14,7 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ from repocatalog.llm.warc_records import (
     read_records,
     split_http,
 )
+from repocatalog.llm.warc_sections import Section
 from repocatalog.runtime.folders import Folder
 from repocatalog.runtime.session import ship_with_tasks
 
@@ -50,6 +51,8 @@ _OTHER_COLUMNS = {"path", "headers", *_BLOCK_COLUMNS}
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
 _BUFFER_BYTES = 1 << 20
+# Archives are not cut finer than this just to keep all cores busy.
+_SMALL_SECTION_BYTES = 4 << 20
 _ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 _DRAFT = ".draft"
 
@@ -124,8 +127,26 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options)
 
 
+@dataclass(frozen=True)
+class _ByteRange:
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
+def _byte_ranges(archive: fs.FileInfo, section_bytes: float) -> Iterator[_ByteRange]:
+    """Equal ranges of about that size. In a plain archive only the start is a sure boundary."""
+    n_ranges = max(round(archive.size / section_bytes), 1) if archive.extension == "gz" else 1
+    bounds = (archive.size * n // n_ranges for n in range(n_ranges + 1))
+    return (_ByteRange(archive.path, start, end) for start, end in pairwise(bounds))
+
+
 class WarcReader(datasource.DataSourceReader):
-    """Reads whole files, several to a partition, and tests each record on its headers first."""
+    """Cuts large files, packs small ones together, and tests each record on its headers first."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         self._uri = options["path"]
@@ -148,14 +169,16 @@ class WarcReader(datasource.DataSourceReader):
         archives = self._archives()
         total_bytes = sum(archive.size for archive in archives)
         limit = min(self._partition_bytes, total_bytes / self._min_partitions)
+        section_bytes = min(self._partition_bytes, max(limit, _SMALL_SECTION_BYTES))
+        parts = chain.from_iterable(_byte_ranges(archive, section_bytes) for archive in archives)
         groups, filled = [[]], 0
-        for archive in sorted(archives, key=lambda archive: (-archive.size, archive.path)):
-            if filled and filled + archive.size > limit:
+        for part in sorted(parts, key=lambda part: (-part.size, part.path, part.start)):
+            if filled and filled + part.size > limit:
                 groups.append([])
                 filled = 0
-            groups[-1].append(archive.path)
-            filled += archive.size
-        return [datasource.InputPartition(paths) for paths in groups]
+            groups[-1].append(part)
+            filled += part.size
+        return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -175,15 +198,16 @@ class WarcReader(datasource.DataSourceReader):
         listed = file_system.get_file_info(fs.FileSelector(path, recursive=True))
         return [file for file in listed if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)]
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, part: _ByteRange) -> Iterator[dict[str, Any]]:
         file_system, _ = fs.FileSystem.from_uri(self._uri)
-        with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
+        with file_system.open_input_file(part.path) as file:
+            section = io.BufferedReader(Section(file, part.start, part.end), _BUFFER_BYTES)
             try:
-                for headers, block in read_records(file, self._needs_block):
+                for headers, block in read_records(section, self._needs_block):
                     if block is not None or self._is_wanted(headers):
-                        yield self._row(path, headers, block)
+                        yield self._row(part.path, headers, block)
             except (ValueError, EOFError, zlib.error) as error:
-                raise ValueError(f"Damaged archive {path}: {error}") from error
+                raise ValueError(f"Damaged archive {part.path}: {error}") from error
 
     def _row(self, path: str, headers: Headers, block: bytes | None) -> dict[str, Any]:
         row = {column: self._field(headers, column) for column in self._is_number}

@@ -2,7 +2,11 @@
 
 import gzip
 import io
+import random
+import zlib
+from collections import Counter
 from hashlib import sha256
+from itertools import accumulate, batched, pairwise
 
 import pytest
 from hypothesis import given
@@ -14,6 +18,7 @@ from repocatalog.llm import queries
 from repocatalog.llm.page_archive import archive_inventory, archive_pages
 from repocatalog.llm.tables import PAGES
 from repocatalog.llm.warc_records import encode_record, gzip_member, read_records
+from repocatalog.llm.warc_sections import Section
 from repocatalog.llm.warc_source import read_warc, write_warc
 from tests.llm.corpus import prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame_of, rows_of
@@ -154,3 +159,64 @@ def test_a_cut_off_archive_is_noticed(pack, needs_block):
     archive = io.BytesIO(pack(encode_record([], prose(1, 5000).encode()))[:-100])
     with pytest.raises(ValueError, match="ends within a record"):
         list(read_records(archive, lambda _: needs_block))
+
+
+def blocks_by_section(archive, cuts):
+    ranges = pairwise(sorted({0, *cuts, len(archive)}))
+    sections = (io.BufferedReader(Section(io.BytesIO(archive), *bounds)) for bounds in ranges)
+    return [[block for _, block in read_records(part, lambda _: True)] for part in sections]
+
+
+def random_blocks(n_blocks, max_bytes):
+    draw = random.Random(n_blocks)
+    return [draw.randbytes(draw.randrange(max_bytes)) for _ in range(n_blocks)]
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, gzip_member])
+@pytest.mark.parametrize("shift", [-2, -1, 0, 1, 2])
+def test_a_record_belongs_to_the_section_in_which_it_starts(pack, shift):
+    blocks = random_blocks(40, 9000)
+    members = [pack(encode_record([], block)) for block in blocks]
+    cuts = [end + shift for end in accumulate(map(len, members[:-1]))]
+    singly = [[block] for block in blocks]
+    expected = [blocks[:2], *singly[2:], []] if shift > 0 else singly
+    assert blocks_by_section(b"".join(members), cuts) == expected
+
+
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("n_inner", [3, 400])
+def test_an_archive_within_a_payload_is_not_cut(n_inner, level):
+    inner = [gzip_member(encode_record([], block)) for block in random_blocks(n_inner, 4000)]
+    blocks = [b"first", b"".join(inner), b"between", b"".join(inner)]
+    archive = b"".join(gzip.compress(encode_record([], block), level) for block in blocks)
+    assert level or inner[0] in archive
+    sections = blocks_by_section(archive, range(0, len(archive), len(archive) // 50))
+    assert sum(sections, []) == blocks and sum(map(bool, sections)) > 1
+
+
+@pytest.mark.parametrize("member_bytes", [None, 1000, 1 << 30])
+def test_archives_without_a_member_per_record_are_read_once(member_bytes):
+    blocks = [gzip_member(encode_record([], block)) for block in random_blocks(9, 200_000)]
+    archive = b"".join(encode_record([], block) for block in blocks)
+    if member_bytes:
+        archive = b"".join(gzip.compress(bytes(part)) for part in batched(archive, member_bytes))
+    assert sum(blocks_by_section(archive, range(0, len(archive), 30_000)), []) == blocks
+
+
+def test_damage_at_the_edge_of_a_section_is_noticed():
+    members = [gzip_member(encode_record([], block)) for block in random_blocks(3, 500)]
+    # The checksum of the second member is corrupted on purpose.
+    members[1] = members[1][:-8] + bytes(8)
+    with pytest.raises(zlib.error):
+        blocks_by_section(b"".join(members), [len(members[0])])
+
+
+def test_one_large_archive_is_shared_among_tasks(spark, configure, tmp_path):
+    numbers = spark.range(20_000, numPartitions=1)
+    write_warc(numbers.selectExpr("map('N', string(id)) AS headers", "X'' AS block"), tmp_path)
+    (archive,) = tmp_path.iterdir()
+    (tmp_path / "empty.warc.gz").touch()
+    configure({"spark.sql.files.maxPartitionBytes": archive.stat().st_size // 10})
+    records = read_warc(spark, tmp_path, "n bigint").selectExpr("n", "spark_partition_id() AS task")
+    found, tasks = zip(*rows_of(records))
+    assert found == tuple(range(20_000)) and max(Counter(tasks).values()) < 2200
