@@ -3,7 +3,8 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros. Equal seeds
 bring a document and a benchmark item together, and the tokens around the hit are then compared.
 Everything is Spark SQL. A Bloom filter of fixed size discards a document's seeds on the scan, so
-only hits are shuffled, however large the benchmark is.
+only hits are shuffled, however large the benchmark is. A stock phrase that many items and many
+documents share is compared in tiles, so no task gets all of its pairs.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, columns, let, named, struct
 from repocatalog.llm.words import words_of
-from repocatalog.operators.balance import spread
+from repocatalog.operators.balance import join_in_tiles, spread
 from repocatalog.operators.prefilter import prefilter
 from repocatalog.runtime.scratch import checkpoint
 
@@ -83,7 +84,7 @@ def benchmark_overlaps(
         "seed", "doc_id", "place", f"{_context(rule)} AS context"
     )
     # Saving the hits keeps the comparison out of the scan, where rows still carry whole texts.
-    candidates = checkpoint(hits).rows.join(item_seeds, "seed")
+    candidates = join_in_tiles(checkpoint(hits).rows, item_seeds, "seed")
     windows = candidates.selectExpr("doc_id", "item_id", "width", f"inline({_verified(rule)})")
     return windows.groupBy("doc_id", "item_id").agg(
         *columns(

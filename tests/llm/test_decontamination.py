@@ -14,6 +14,7 @@ from repocatalog.llm.decontamination import (
     flag_contamination,
 )
 from repocatalog.llm.tables import BENCHMARK
+from repocatalog.operators.balance import TILE_ROWS
 from tests.llm.corpus import awkward_documents, documents, prose
 from tests.support import frame_of, rows_of
 
@@ -55,6 +56,14 @@ def test_edited_excerpts_are_found_exactly_when_close_enough(spark, as_if_large,
     assert {row[-1] for row in expected} == set(range(rule.max_substitutions + 1))
 
 
+def test_a_stock_phrase_on_both_sides_hides_no_leak(spark):
+    phrase, n_rows = "which of the following statements is true", TILE_ROWS + 10
+    items = [(n, f"{phrase} {prose(n, 10, 'fi')}") for n in range(n_rows)]
+    rows = [(n, f"{phrase} {prose(n, 10)}") if n % 50 else items[n] for n in range(n_rows)]
+    found = benchmark_overlaps(documents(spark, rows), frame_of(spark, BENCHMARK, items))
+    assert rows_of(found) == [(n, n, 0, 17, 0) for n in range(0, n_rows, 50)]
+
+
 def test_the_shared_documents(spark, data_dir, shared_rows):
     items = [" ".join(tokens_in(row["text"])) for row in shared_rows("benchmark")]
     texts = {row["doc_id"]: " ".join(tokens_in(row["text"])) for row in shared_rows("documents")}
