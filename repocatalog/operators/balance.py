@@ -14,6 +14,12 @@ _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_SHARE = 64 << 10
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from, as far as Spark knows it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(n).computeStats().sizeInBytes() for n in range(inputs.size()))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are costly to process among the cores, if their input is small.
 
@@ -23,8 +29,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(inputs.apply(n).computeStats().sizeInBytes() for n in range(inputs.size()))
+    n_bytes = input_bytes(rows)
     if not _SMALLEST_SHARE < n_bytes < cores * _SMALLEST_SPLIT:
         return rows
     return rows.repartition(min(cores, n_bytes // _SMALLEST_SHARE + 1), *keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.ordering import number_rows
+from repocatalog.operators.prefilter import narrowed
 from repocatalog.sources.tables import KEYWORDS, PEOPLE, THESIS_KEYWORDS, THESIS_PEOPLE
 
 _SAME_PERSON = "name = stored_name AND year_born <=> stored_year"
@@ -24,7 +25,7 @@ def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
     unseen = (
         mentions.groupBy("name", "year_born")
         .agg(F.expr(f"{first_mention} AS mention"))
-        .join(_identities(people), F.expr(_SAME_PERSON), "left_anti")
+        .join(_identities(people, mentions), F.expr(_SAME_PERSON), "left_anti")
         .select("name", "year_born", "mention.*")
     )
     numbered = with_next_ids(unseen, people, "item_seq", "advises", "sort_order")
@@ -33,10 +34,11 @@ def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
 
 def unseen_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     """The rows to add to `keywords`, numbered in order of first mention and spelled as there."""
+    known = narrowed(keywords.select("keyword_norm"), mentions, "keyword_norm")
     unseen = (
         mentions.groupBy("keyword_norm")
         .agg(F.expr("min(struct(item_seq, sort_order, keyword)) AS mention"))
-        .join(keywords.select("keyword_norm"), "keyword_norm", "left_anti")
+        .join(known, "keyword_norm", "left_anti")
         .select("keyword_norm", "mention.*")
     )
     return with_next_ids(unseen, keywords, "item_seq", "sort_order").select(KEYWORDS.columns)
@@ -48,7 +50,7 @@ def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
     Should a person be stored twice, the link goes to the lower id.
     """
     return (
-        mentions.join(_identities(people), F.expr(_SAME_PERSON))
+        mentions.join(_identities(people, mentions), F.expr(_SAME_PERSON))
         .groupBy("thesis_id", "role", "name", "year_born")
         .agg(*columns(person_id="min(person_id)", sort_order="min(sort_order)"))
         .select(THESIS_PEOPLE.columns)
@@ -57,16 +59,18 @@ def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
 
 def link_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     """One `thesis_keywords` row per mention. Of a keyword stored twice, the lower id counts."""
+    known = narrowed(keywords.select("id", "keyword_norm"), mentions, "keyword_norm")
     return (
-        mentions.join(keywords.select("id", "keyword_norm"), "keyword_norm")
+        mentions.join(known, "keyword_norm")
         .groupBy("thesis_id", "sort_order")
         .agg(*columns(keyword_id="min(id)"))
         .select(THESIS_KEYWORDS.columns)
     )
 
 
-def _identities(people: DataFrame) -> DataFrame:
-    return people.selectExpr("id AS person_id", "name AS stored_name", "year_born AS stored_year")
+def _identities(people: DataFrame, mentions: DataFrame) -> DataFrame:
+    named = narrowed(people, mentions, "name")
+    return named.selectExpr("id AS person_id", "name AS stored_name", "year_born AS stored_year")
 
 
 def with_next_ids(unseen: DataFrame, stored: DataFrame, *order: str) -> DataFrame:

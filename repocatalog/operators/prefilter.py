@@ -1,12 +1,19 @@
-"""Discarding wide rows that a later join would discard anyway, before they are shuffled."""
+"""Discarding rows that a later join would discard anyway, before they are read or shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import columns
+from repocatalog.functions.sql import Sql, columns
+from repocatalog.operators.balance import input_bytes
+from repocatalog.runtime.scratch import checkpoint
 
 # The broadcast has at most this many rows of two numbers, 32 MB, however many keys there are.
 FILTER_WORDS = 1 << 21
+# A table up to this size is read whole sooner than it is narrowed.
+SMALL_TABLE_BYTES = 32 << 20
+
+# Keys that agree in all but the lowest bits share a bucket. This many bits give at most 65 buckets.
+_BUCKET_BITS = 6
 
 
 def prefilter(
@@ -22,3 +29,29 @@ def prefilter(
     words = wanted.groupBy(*columns(word_no=word)).agg(*columns(word_bits=f"bit_or({mask})"))
     passes = F.expr(f"{word} = word_no AND (({mask}) & ~word_bits) = 0")
     return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """As `prefilter`, for a stored table that a change meets in a join, where null matches nothing.
+
+    Ids are also gathered into a few ranges that reach the scan. Of files sorted by the key, Parquet
+    then reads only the row groups and pages that overlap one.
+    """
+    if input_bytes(table) <= SMALL_TABLE_BYTES:
+        return table
+    if dict(table.dtypes)[key] != "bigint":
+        return prefilter(table, wanted, key)
+    ids = checkpoint(
+        wanted.selectExpr(f"bigint({key}) AS {key}").dropna(),
+        lowest=f"coalesce(min({key}), 0)",
+        highest=f"coalesce(max({key}), 0)",
+    )
+    span = ids.measures["highest"] - ids.measures["lowest"]
+    return prefilter(table.where(_within_buckets(ids.rows, key, span)), ids.rows, key)
+
+
+def _within_buckets(ids: DataFrame, key: str, span: int) -> Sql:
+    """Whether the key lies between the first and the last id of some bucket."""
+    bucket = F.shiftright(key, max(span.bit_length() - _BUCKET_BITS, 0))
+    ranges = ids.groupBy(bucket).agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(["false", *(f"{key} BETWEEN {low}L AND {high}L" for _, low, high in ranges)])

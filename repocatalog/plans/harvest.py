@@ -15,7 +15,7 @@ from repocatalog.operators.balance import join_summary
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.page_parts import read_per_capture, result_rows
 from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
-from repocatalog.operators.prefilter import prefilter
+from repocatalog.operators.prefilter import narrowed, prefilter
 from repocatalog.operators.searches import plan_searches, resolve_searches
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import run_together
@@ -104,7 +104,7 @@ def harvest_collections(
 
 def set_aside_rejects(change: Change, rows: DataFrame) -> int:
     """Add the listed rows without an id to `rejected_listings`, unless they are there already."""
-    known = change.read(REJECTED_LISTINGS)
+    known = narrowed(change.read(REJECTED_LISTINGS), rows, "page_id")
     rejects = rows.where("id IS NULL").join(known, ["page_id", "row_pos"], "left_anti")
     return change.append(REJECTED_LISTINGS, rejects)
 

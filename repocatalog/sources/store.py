@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocatalog.operators.balance import join_summary
+from repocatalog.operators.prefilter import narrowed
 from repocatalog.runtime.folders import Folder
 from repocatalog.runtime.scratch import write_counted
 from repocatalog.runtime.session import run_together
@@ -47,15 +48,21 @@ class Snapshot:
         """The tables that exist."""
         return [Table(name, *declaration) for name, declaration in self.declared.items()]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table, with its declared schema; none if it was never written."""
-        return self._live_rows(table, self.parts.get(table.name, []))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a table, with its declared schema; none if it was never written.
 
-    def _live_rows(self, table: Table, parts: list[str]) -> DataFrame:
-        if not self.retired.get(table.name):
-            return self._scan(parts, table.schema)
-        rows = self._scan(parts, f"{table.schema}, written_in bigint")
-        marks = self._marks(table, self.retired[table.name])
+        Given `keys`, rows that have none of them may be left out, and mostly are if they are many.
+        """
+        return self._live_rows(table, self.parts.get(table.name, []), keys)
+
+    def _live_rows(self, table: Table, parts: list[str], keys: DataFrame | None) -> DataFrame:
+        retired = self.retired.get(table.name)
+        rows = self._scan(parts, f"{table.schema}, written_in bigint" if retired else table.schema)
+        if keys is not None:
+            rows = narrowed(rows, keys, table.key)
+        if not retired:
+            return rows
+        marks = self._marks(table, retired)
         is_outdated = f"{table.key} = retired_key AND coalesce(written_in, 0) < retired_in"
         return join_summary(rows, marks, F.expr(is_outdated), "left_anti").drop("written_in")
 
@@ -92,9 +99,9 @@ class Change:
         content = json.loads(_manifest(base))
         self._draft = Snapshot(base.spark, base.folder, base.version + 1, **content)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table with the writes made so far."""
-        return self._draft.read(table)
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """As `Snapshot.read`, with the writes made so far."""
+        return self._draft.read(table, keys)
 
     def create(self, table: Table) -> None:
         """Declare a table, empty, unless it exists."""
@@ -106,11 +113,13 @@ class Change:
         self._add_part(table, Folder(self.base.spark, location).absolute_location)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to a table and return their number."""
+        """Add rows to a table, each file in order of its key, and return their number."""
         columns = table.columns
         if table.key and self.base.parts.get(table.name):
             columns.append(f"{self._draft.version}L AS written_in")
-        part, n_rows = self._write(table, "rows", rows.selectExpr(*columns))
+        rows = rows.selectExpr(*columns)
+        in_order = rows.sortWithinPartitions(table.key) if table.key else rows
+        part, n_rows = self._write(table, "rows", in_order)
         if n_rows:
             self._add_part(table, part)
         return n_rows
@@ -123,7 +132,7 @@ class Change:
         """
         if not self.base.parts.get(table.name):
             return 0
-        stored = self.base.read(table).select(table.key).distinct()
+        stored = self.base.read(table, keys).select(table.key).distinct()
         hit = stored.join(keys, table.key, "left_semi")
         marks = (f"{table.key} AS retired_key", f"{self._draft.version}L AS retired_in")
         part, n_keys = self._write(table, "retired", hit.selectExpr(*marks))
@@ -168,7 +177,7 @@ class Change:
     def _merge(self, table: Table) -> None:
         draft = self._draft
         if recent := self._take_recent(draft.parts[table.name]):
-            live_rows = draft._live_rows(table, recent).hint("rebalance")
+            live_rows = draft._live_rows(table, recent, keys=None).hint("rebalance")
             (self.append if draft.parts[table.name] else self.overwrite)(table, live_rows)
         if recent := self._take_recent(draft.retired.get(table.name, [])):
             marks = draft._marks(table, recent).groupBy("retired_key")

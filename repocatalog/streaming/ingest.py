@@ -37,8 +37,8 @@ def stream_listing_ingest(
 
     def ingest(change: Change, batch: DataFrame) -> None:
         rows = checkpoint(extract_listing_rows(batch, site)).rows
-        stored = change.read(THESIS).selectExpr("id", "true AS is_stored")
-        origins = change.read(LISTING_ORIGINS)
+        stored = change.read(THESIS, rows).selectExpr("id", "true AS is_stored")
+        origins = change.read(LISTING_ORIGINS, rows)
         winners = checkpoint(
             first_listings(rows, "page_id", "row_pos")
             .join(stored, "id", "left")
@@ -66,7 +66,7 @@ def stream_item_load(
     """
 
     def load(change: Change, batch: DataFrame) -> None:
-        pages = newer_captures(batch, change.read(LOADED_CAPTURES))
+        pages = newer_captures(batch, change.read(LOADED_CAPTURES, logged_items(batch)))
         with staged(records_in_id_order(pages, site=site), "records") as records:
             note_origins = partial(change.replace, LOADED_CAPTURES, records, records)
             prepare_load(change, records, origins=note_origins).write()

@@ -11,9 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from repocatalog.analytics.trends import IS_IN_TREND, TREND_KEYS, dated_theses, degree_trend
 from repocatalog.functions.sql import columns, named
 from repocatalog.operators.balance import join_summary, spread
-from repocatalog.operators.captures import IS_USABLE, item_captures, newer_captures, with_item_id
+from repocatalog.operators.captures import (
+    IS_USABLE,
+    item_captures,
+    logged_items,
+    newer_captures,
+    with_item_id,
+)
 from repocatalog.operators.page_parts import read_parts, result_rows
-from repocatalog.operators.prefilter import prefilter
+from repocatalog.operators.prefilter import narrowed
 from repocatalog.operators.records import read_records
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import run_together, ship_with_tasks
@@ -46,7 +52,7 @@ CAPTURE_LAGS = Table(
     key="thesis_id",
 )
 # When each item was captured. A listing that arrives late can match any of these.
-CAPTURE_TIMES = Table("capture_times", "thesis_id bigint, fetched_at timestamp")
+CAPTURE_TIMES = Table("capture_times", "thesis_id bigint, fetched_at timestamp", key="thesis_id")
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -68,17 +74,19 @@ def stream_degree_trend(
     placement = ["thesis_id", "university", "degree_level"]
 
     def recount(change: Change, batch: DataFrame) -> None:
-        placed = change.read(PLACEMENTS)
+        placed = change.read(PLACEMENTS, logged_items(batch))
         pages = spread(newer_captures(batch, placed))
         fresh = checkpoint(read_records(pages, placement[1:], site)).rows
         moved_ids = fresh.select("thesis_id")
         by_page = placed.select(placement).join(moved_ids, "thesis_id", "left_semi")
         never_placed = moved_ids.join(placed, "thesis_id", "left_anti")
-        by_record = metadata.select(placement).join(never_placed, "thesis_id", "left_semi")
+        records = narrowed(metadata.select(placement), moved_ids, "thesis_id")
+        by_record = records.join(never_placed, "thesis_id", "left_semi")
         departures = by_page.union(by_record).selectExpr("*", "-1L AS thesis_count")
         moves = departures.union(fresh.selectExpr(*placement, "1L"))
+        moved_theses = narrowed(thesis, moved_ids.toDF("id"), "id")
         counts = (
-            dated_theses(thesis, moves.where(IS_IN_TREND), "thesis_count")
+            dated_theses(moved_theses, moves.where(IS_IN_TREND), "thesis_count")
             .select(DEGREE_TREND.columns)
             .union(change.read(DEGREE_TREND))
             .groupBy(TREND_KEYS)
@@ -170,12 +178,11 @@ def stream_listing_to_page_lag(
         listed = (
             seen.groupBy("thesis_id")
             .agg(*columns(newly_listed="min(if(is_listing, fetched_at, NULL))"))
-            .join(change.read(CAPTURE_LAGS), "thesis_id", "left")
+            .join(change.read(CAPTURE_LAGS, seen), "thesis_id", "left")
             .selectExpr("thesis_id", "least(listed_at, newly_listed) AS listed_at")
             .where("listed_at IS NOT NULL")
         )
-        past_times = prefilter(change.read(CAPTURE_TIMES), seen, "thesis_id")
-        lags = _capture_lags(listed, past_times.union(new_times), within)
+        lags = _capture_lags(listed, change.read(CAPTURE_TIMES, seen).union(new_times), within)
         run_together(
             batch.sparkSession,
             partial(change.append, CAPTURE_TIMES, new_times),

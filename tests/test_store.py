@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
+from repocatalog.operators import prefilter
 from repocatalog.plans.compaction import compact_tables
 from repocatalog.queries.loading import create_catalog
 from repocatalog.runtime import scratch
@@ -102,6 +103,28 @@ def test_merging_recent_parts_keeps_the_rows_and_leaves_large_parts_alone(spark,
     assert stored.parts["thesis"][0] == start.parts["thesis"][0]
 
 
+def test_reading_some_keys_skips_most_of_a_large_table(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 1)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    ids = spark.range(500_000, numPartitions=1).selectExpr("id * 7919 % 500000 AS id")
+    rows = ids.unionByName(frame_of(spark, THESIS, []), allowMissingColumns=True)
+    stored = copy_into_catalog(open_catalog(spark, tmp_path), {THESIS: rows})
+    wanted = [(7,), (499_990,), (499_999,)]
+    found = stored.read(THESIS, frame_of(spark, THESIS, wanted)).select("id")
+    assert sorted(found.collect()) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+@pytest.mark.parametrize("ids", [[], [None], [1, 1], [-(2**63), -1, 2, 2**63 - 1]])
+def test_narrowing_loses_no_key(spark, catalog, monkeypatch, ids):
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 1)
+    extremes = frame_of(spark, THESIS, [(-(2**63),), (2**63 - 1,)])
+    stored = copy_into_catalog(catalog, {THESIS: extremes})
+    left = [(n,) for n in (-(2**63), 1, 2, 2**63 - 1) if n not in ids]
+    assert rows_of(replaced(stored, [(n,) for n in ids], []).read(THESIS), "id") == [(None,), *left]
+
+
 def test_a_failed_write_hides_the_writes_that_succeeded(spark, catalog):
     failing = frame_of(spark, PEOPLE, [(1, "x")]).selectExpr("* EXCEPT (id)", "id DIV 0 AS id")
     with pytest.raises(PySparkException):
