@@ -57,8 +57,8 @@ def train_classifier(
     Labels that are null, have another value or lack a document are ignored. An id with several
     labels takes the lowest. Without any example the model gives every text the score 0.5.
     """
-    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
-    ranked = usable.agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
+    usable = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    ranked = usable.groupBy("doc_id").agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
     sample = checkpoint(ranked.orderBy("draw").limit(training.max_examples))
     texts = docs.select("doc_id", "text").join(sample.lookup, "doc_id")
     n_shards = max(math.ceil(sample.n_rows / _EXAMPLES_PER_SHARD), 1)

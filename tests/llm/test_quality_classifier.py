@@ -68,3 +68,11 @@ def test_empty_tables(spark, awkward, no_documents):
     model = train_classifier(no_documents, labels_of(spark, []), QUICK)
     assert set(rows_of(score_documents(awkward, model), "score")) == {(0.5,)}
     assert score_documents(no_documents, model).isEmpty()
+
+
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = documents(spark, [(n, prose(n, 30, "en" if n % 2 else "fi")) for n in range(20)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS label")
+    model = train_classifier(docs, labels, Training(max_examples=20, n_buckets=4096, epochs=2))
+    scores = rows_of(score_documents(docs, model))
+    assert [score > 0.5 for _, score in scores] == [False, True] * 10
