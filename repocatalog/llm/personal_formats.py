@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Any
 
-from repocatalog.functions.sql import Sql, let, matches, quote
+from repocatalog.functions.sql import Sql, array_of, let, matches, quote
 
 # A number may not be part of a word or of a longer dotted number. A time may follow a date.
 _NUMBER_EDGES = (r"(?=[0-9A-Z+(])(?<!\p{Alnum})(?<!\d\.)", r"(?!(?!T\d)\p{Alnum}|\.\d)")
@@ -11,6 +11,18 @@ _SYMBOL = "[0-9A-Za-z]"
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
+# Latin, accented Latin, Greek and Cyrillic letters. One in an address becomes another of its row.
+_LETTERS = (
+    "abcdefghijklmnopqrstuvwxyz",
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+# How the keys of AWS, Google, GitHub, GitLab, Slack and Stripe begin, as their issuers document it.
+_ISSUER = (
+    r"(?:A[KS]IA(?=[0-9A-Z]{16}(?!\p{Alnum}))|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-"
+    r"|[rs]k_(?:live|test)_)"
+)
 
 
 def interleaved(gaps: Sql, fillings: Sql) -> Sql:
@@ -18,13 +30,13 @@ def interleaved(gaps: Sql, fillings: Sql) -> Sql:
     return f"array_join(zip_with({gaps}, {fillings}, (gap, fill) -> concat_ws('', gap, fill)), '')"
 
 
-def _symbols(text: Sql) -> Sql:
-    return f"regexp_extract_all({text}, '{_SYMBOL}', 0)"
+def _symbols(text: Sql, pattern: str = _SYMBOL) -> Sql:
+    return f"regexp_extract_all({text}, '{pattern}', 0)"
 
 
-def _with_symbols(symbols: Sql) -> Sql:
-    """`value` with its ASCII letters and digits replaced and its punctuation kept."""
-    return interleaved(f"split(value, '{_SYMBOL}')", symbols)
+def _with_symbols(symbols: Sql, pattern: str = _SYMBOL) -> Sql:
+    """`value` with its letters and digits replaced and its punctuation kept."""
+    return interleaved(f"split(value, '{pattern}')", symbols)
 
 
 _ZERO_OF_SYMBOL = "ascii(CASE WHEN symbol >= 'a' THEN 'a' WHEN symbol >= 'A' THEN 'A' ELSE '0' END)"
@@ -44,7 +56,7 @@ class Format:
     A candidate is `prefix`, `body` and `suffix` between two `edges`: regular expressions without
     capturing groups. Only the body changes. The SQL expressions see it as `value`, and `written`
     also sees the `permuted` digits. By default letters stay letters and digits stay digits. Only
-    texts with a digit or an `@` are searched, so every valid value must hold one.
+    texts with some format's `telltale` are searched, so every valid candidate must hold its own.
     """
 
     kind: str
@@ -52,6 +64,7 @@ class Format:
     prefix: str = ""
     suffix: str = ""
     edges: tuple[str, str] = _NUMBER_EDGES
+    telltale: str = "[0-9@]"
     is_valid: Sql = "true"
     digits: Sql = _SYMBOL_DIGITS
     radices: Sql = _SYMBOL_RADICES
@@ -62,6 +75,24 @@ class Format:
         return f"({self.prefix})({self.body})({self.suffix})"
 
 
+def _email_address() -> Format:
+    """An e-mail address. Its punctuation, its last label and letters of other scripts stay."""
+    alphabets = ("0123456789", *_LETTERS, *map(str.upper, _LETTERS))
+    pattern = f"[{''.join(alphabets)}]"
+    symbols = _symbols("value", pattern)
+    alphabet = f"filter({array_of(alphabets)}, alphabet -> contains(alphabet, symbol))[0]"
+    new_symbols = f"zip_with({symbols}, permuted, (symbol, d) -> substr({alphabet}, d + 1, 1))"
+    return Format(
+        "email",
+        r"[\p{L}\d._%+-]++@[\p{L}\d][\p{L}\d.-]{0,252}",
+        suffix=r"\.[A-Za-z]{2,}+",
+        edges=(r"(?<![\p{L}\d._%+-])", ""),
+        digits=f"transform({symbols}, symbol -> instr({alphabet}, symbol) - 1)",
+        radices=f"transform({symbols}, symbol -> length({alphabet}))",
+        written=_with_symbols(new_symbols, pattern),
+    )
+
+
 def _luhn_remainder(digits: Sql) -> Sql:
     terms = f"transform(reverse({digits}), (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
     return f"aggregate({terms}, 0, (total, term) -> total + term) % 10"
@@ -172,25 +203,32 @@ def _ipv6_address() -> Format:
     )
 
 
-def _secrets() -> tuple[Format, Format]:
-    """A long value with a digit that is assigned to a telling name. Hexadecimal stays so."""
+def _secrets() -> tuple[Format, Format, Format]:
+    """A key that names its issuer, or a long value with a digit that is assigned to a telling name.
+
+    The issuer's prefix stays, and hexadecimal stays so.
+    """
+    issued = Format(
+        "secret",
+        r"[\w-]{16,}+",
+        prefix=_ISSUER,
+        edges=(r"(?=[Agrsx])(?<!\p{Alnum})", ""),
+        telltale=f"(?=[Agrsx]){_ISSUER}",
+    )
+    name = r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
     assignment = {
-        "prefix": r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?""",
+        # An issued key is left to its own format, so that it has one pseudonym wherever it stands.
+        "prefix": f"{name}(?!{issued.prefix}{issued.body})",
         "edges": ("(?=[AaPpSsTt])", r"(?![\w+/-])"),
         "is_valid": matches("value", r"\d"),
     }
     hexadecimal = _hexadecimal("secret", r"\p{XDigit}{16,}+", **assignment)
-    return hexadecimal, Format("secret", r"[\w+/-]{16,}+", **assignment)
+    return issued, hexadecimal, Format("secret", r"[\w+/-]{16,}+", **assignment)
 
 
 # Where two formats match at the same place, the earlier one counts.
 FORMATS = (
-    Format(
-        "email",
-        r"[\p{L}\d._%+-]++@[\p{L}\d][\p{L}\d.-]{0,252}",
-        suffix=r"\.[A-Za-z]{2,}+",
-        edges=(r"(?<![\p{L}\d._%+-])", ""),
-    ),
+    _email_address(),
     *_secrets(),
     _card(),
     _iban(),
@@ -202,7 +240,9 @@ FORMATS = (
     Format("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     _date(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     _date(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    _date(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     _date(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    _date(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
     _date(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     _date(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
 )

@@ -20,9 +20,6 @@ from repocatalog.operators.balance import spread
 
 FEISTEL_ROUNDS = 10
 
-# Every format holds one of these, so most texts need no further look.
-_TELLTALE = "[0-9@]"
-
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """The rows of `docs` with pseudonyms in `text`, their number `n_replaced`, and `n_<kind>`.
@@ -72,7 +69,9 @@ def _rewritten(text: Sql, key: str, formats: Sequence[Format]) -> Sql:
         struct(text=interleaved(f"split({text}, {candidate})", "judged.text"), kinds="judged.kind"),
     )
     untouched = struct(text=text, kinds="CAST(array() AS array<string>)")
-    return f"if({matches(text, _TELLTALE)}, {changed}, {untouched})"
+    # Most texts hold no telltale and need no further look.
+    telltale = "|".join(dict.fromkeys(form.telltale for form in formats))
+    return f"if({matches(text, telltale)}, {changed}, {untouched})"
 
 
 def _any_candidate(formats: Sequence[Format]) -> str:
