@@ -17,6 +17,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+_IS_REVISIT = "page_id > first_id"
+_STORED_PAYLOAD = f"if({_IS_REVISIT}, X'', payload)"
 
 # A digest and an id take under 128 bytes, so this many take under 16 MB.
 _MAX_BROADCAST_DIGESTS = 125_000
@@ -37,37 +39,58 @@ def archive_pages(
     URL leaves its field out. Other columns are ignored, and no rows leave an empty folder.
     """
     digested = spread(pages.select("page_id", "url", "html")).selectExpr(
-        "page_id", "url", "binary(coalesce(html, '')) AS payload", "sha2(payload, 256) AS digest"
+        "page_id",
+        "url",
+        "binary(coalesce(html, '')) AS payload",
+        *named(digest="sha2(payload, 256)", n_bytes="length(payload)"),
     )
-    copies = digested.where(f"length(payload) >= {min_revisit_bytes}").groupBy("digest")
-    counted = copies.agg(*columns(first_id="min(page_id)", n_pages="count(*)"))
-    repeated = checkpoint(counted.where("n_pages > 1").drop("n_pages"))
-    is_small = repeated.n_rows <= _MAX_BROADCAST_DIGESTS
-    originals = F.broadcast(repeated.rows) if is_small else repeated.rows
-
-    is_revisit = "page_id > first_id"
     date = (captured_at or datetime.now(UTC)).astimezone(UTC)
     fields = {
-        "WARC-Type": f"if({is_revisit}, 'revisit', 'response')",
+        "WARC-Type": f"if({_IS_REVISIT}, 'revisit', 'response')",
         "WARC-Record-ID": _record_id("page_id"),
         "WARC-Date": quote(f"{date:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": "url",
         "WARC-Payload-Digest": "concat('sha256:', digest)",
-        "WARC-Refers-To": f"if({is_revisit}, {_record_id('first_id')}, NULL)",
-        "WARC-Profile": f"if({is_revisit}, {quote(_REVISIT_PROFILE)}, NULL)",
+        "WARC-Refers-To": f"if({_IS_REVISIT}, {_record_id('first_id')}, NULL)",
+        "WARC-Profile": f"if({_IS_REVISIT}, {quote(_REVISIT_PROFILE)}, NULL)",
         "Content-Type": "'application/http; msgtype=response'",
         "Page-ID": "string(page_id)",
     }
-    http_head = f"binary(format_string({quote(_HTTP_HEAD)}, length(payload)))"
-    records = digested.join(originals, "digest", "left").selectExpr(
+    http_head = f"binary(format_string({quote(_HTTP_HEAD)}, n_bytes))"
+    records = _with_first_ids(digested, f"n_bytes >= {min_revisit_bytes}").selectExpr(
         *named(
             headers=f"map_from_arrays({array_of(fields)}, array({', '.join(fields.values())}))",
-            block=f"concat({http_head}, if({is_revisit}, X'', payload))",
+            block=f"concat({http_head}, {_STORED_PAYLOAD})",
         )
     )
     write_warc(records, location, file_bytes)
 
 
+def _with_first_ids(digested: DataFrame, may_be_revisited: Sql) -> DataFrame:
+    """Add `first_id`, the smallest id among the copies of a page; null if it has none.
+
+    The largest groups of copies are always broadcast. If the others need a shuffle, the revisits of
+    the largest enter it without their payloads and spread over all tasks.
+    """
+    copies = digested.where(may_be_revisited).groupBy("digest")
+    counted = copies.agg(*columns(first_id="min(page_id)", n_pages="count(*)"))
+    groups = checkpoint(counted.where("n_pages > 1"), n_copies="sum(n_pages)")
+    if groups.n_rows <= _MAX_BROADCAST_DIGESTS:
+        return digested.join(F.broadcast(groups.rows.drop("n_pages")), "digest", "left")
+
+    # Fewer than n groups can each hold more than an nth of the copies.
+    is_large = f"n_pages > {groups.measures['n_copies'] // _MAX_BROADCAST_DIGESTS}"
+    large = groups.rows.where(is_large).drop("n_pages")
+    small = groups.rows.where(f"NOT {is_large}").selectExpr("digest AS route", "first_id AS found")
+    route = f"if({may_be_revisited} AND first_id IS NULL, digest, string(xxhash64(page_id, url)))"
+    routed = digested.join(F.broadcast(large), "digest", "left").selectExpr(
+        "* EXCEPT (payload)", *named(payload=_STORED_PAYLOAD, route=route)
+    )
+    return routed.join(small, "route", "left").selectExpr(
+        *digested.columns, "coalesce(first_id, found) AS first_id"
+    )
+
+
 def _record_id(page_id: Sql) -> Sql:
     """A UUID made from a page's id and payload digest, the same in every attempt of a task."""
     name = f"sha2(concat_ws(' ', {page_id}, digest), 256)"

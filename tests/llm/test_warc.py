@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from repocatalog.llm import queries
+from repocatalog.llm import page_archive, queries
 from repocatalog.llm.page_archive import archive_inventory, archive_pages
 from repocatalog.llm.tables import PAGES
 from repocatalog.llm.warc_records import encode_record, gzip_member, read_records
@@ -87,6 +87,22 @@ def test_awkward_pages_make_the_round_trip(spark, tmp_path):
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in archives)
 
 
+@pytest.mark.parametrize("common", [prose(0, 50), None], ids=["copies", "empty"])
+def test_a_common_payload_is_spread_over_tasks_when_groups_are_many(
+    spark, as_if_large, monkeypatch, tmp_path, common
+):
+    monkeypatch.setattr(page_archive, "_MAX_BROADCAST_DIGESTS", 5)
+    pages = [(n, "u", prose(1 + n % 150, 50) if n < 200 else common) for n in range(1000)]
+    archive_pages(frame_of(spark, PAGES, pages), tmp_path)
+    first_ids = {html: page_id for page_id, _, html in reversed(pages)}
+    assert rows_of(archive_inventory(spark, tmp_path), "page_id", "payload_bytes", "refers_to") == [
+        (n, len(html or ""), first_ids[html] if html and n > first_ids[html] else None)
+        for n, _, html in pages
+    ]
+    sizes = [gzip.decompress(file.read_bytes()).count(b"Page-ID") for file in tmp_path.iterdir()]
+    assert sum(sizes) == len(pages) and max(sizes) < 200
+
+
 def test_no_pages(spark, tmp_path):
     archive_pages(frame_of(spark, PAGES, []), tmp_path / "new")
     assert archive_inventory(spark, tmp_path / "new").isEmpty()
