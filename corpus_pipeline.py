@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return the column
 other columns are dropped. Texts of any length are read whole, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from repocatalog.llm.settings import END_ID, SEQUENCE_TOKENS, pseudonym_key, tok
 from repocatalog.llm.simhash import drop_near_duplicates
 from repocatalog.llm.tables import BENCHMARK, DOCUMENTS
 from repocatalog.llm.tokens import tokenize_pieces
-from repocatalog.runtime.scratch import stage
+from repocatalog.runtime.scratch import stage, staged
 from repocatalog.sources.tables import read_table
 
 
@@ -62,8 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's `documents`, through Parquet in scratch space."""
+    """Apply the stages to the data folder's `documents`, through Parquet in scratch space.
+
+    A stage's table is removed once the next one is written, so at most two exist at a time.
+    """
+    *filters, (last_name, apply_last) = STAGES
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as previous:
+        for name, apply in filters:
+            current = ExitStack()
+            docs = current.enter_context(staged(apply(spark, docs, sf_dir), name))
+            previous.close()
+            previous.push(current)
+        return stage(apply_last(spark, docs, sf_dir), last_name)

@@ -1,12 +1,15 @@
 """The corpus pipeline on planted cases. The card number is made up for the test."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from repocatalog.llm.settings import tokenizer_path
 from repocatalog.llm.tables import BENCHMARK, DOCUMENTS
-from repocatalog.runtime.scratch import stage
+from repocatalog.runtime.scratch import scratch_root, stage
 from repocatalog.sources.tables import read_table, table_path
 from tests.llm.corpus import awkward_documents, prose
 from tests.llm.test_packing import pieces_of
@@ -43,7 +46,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert (first, last) == (rows[0], rows[5]) and CARD not in private[1]
 
     expected = list(pieces_of(rows_of(docs, "doc_id", "text"), tokenizer_path(), 4096))
+    scratch = Path(urlsplit(scratch_root(spark)).path)
+    before = set(scratch.iterdir())
     assert_same_rows(corpus_pipeline.run(spark, folder).drop("sequence_id", "offset"), expected)
+    left_over = {path.name.rpartition("-")[0] for path in set(scratch.iterdir()) - before}
+    assert left_over - {"rdd"} == {"best_fit_packing"}
 
 
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
