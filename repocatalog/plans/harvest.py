@@ -133,7 +133,7 @@ def _found_by_searches(change: Change, rows: DataFrame) -> DataFrame:
 
 
 def _absent(change: Change, listings: DataFrame) -> DataFrame:
-    return listings.join(change.read(THESIS).select("id"), "id", "left_anti")
+    return listings.join(change.read(THESIS, listings).select("id"), "id", "left_anti")
 
 
 def _store(change: Change, rows: DataFrame, additions: DataFrame) -> HarvestReport:

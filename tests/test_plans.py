@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from repocatalog.operators import balance
+from repocatalog.operators import balance, prefilter
 from repocatalog.runtime import scratch
 from repocatalog.sources.page_cache import update_page_cache
 from repocatalog.sources.tables import ITEM_PAGES, LISTING_PAGES, read_table
@@ -130,6 +130,12 @@ def test_without_broadcasts_the_results_are_the_same(spark, odd_dir, name):
     assert not re.search("Broadcast|Cartesian", final_plan(result))
 
 
+@pytest.mark.parametrize("name", ["ingest_listing_pages", "harvest_collections"])
+def test_a_harvest_that_narrows_the_catalog_adds_the_same_theses(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 0)
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
+
+
 @pytest.mark.parametrize("name", ["walk_listing_pages", "upsert_people"])
 def test_without_adaptive_execution_the_results_are_the_same(spark, odd_dir, configure, name):
     configure({"spark.sql.adaptive.enabled": "false"})
