@@ -8,17 +8,26 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions.sql import Sql
+from repocatalog.llm.collocations import mine_collocations, top_collocations
 from repocatalog.llm.decontamination import flag_contamination
 from repocatalog.llm.language_id import identify_languages, learn_profiles
+from repocatalog.llm.main_text import extract_main_text
 from repocatalog.llm.packing import pack_pieces
 from repocatalog.llm.page_archive import archive_inventory, archive_pages
 from repocatalog.llm.pseudonyms import pseudonymize
 from repocatalog.llm.quality_classifier import score_documents, train_classifier
 from repocatalog.llm.quality_rules import judge_quality
-from repocatalog.llm.settings import END_ID, SEQUENCE_TOKENS, pseudonym_key, tokenizer_path
+from repocatalog.llm.settings import (
+    ALIGNED_TOKENIZER_FILES,
+    END_ID,
+    SEQUENCE_TOKENS,
+    pseudonym_key,
+    tokenizer_path,
+)
 from repocatalog.llm.simhash import near_duplicate_groups
 from repocatalog.llm.substring_dedup import remove_repeated_passages
 from repocatalog.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from repocatalog.llm.token_alignment import align_tokenizers
 from repocatalog.llm.tokens import tokenize_pieces
 from repocatalog.llm.url_filter import Rule, judge_urls
 from repocatalog.llm.words import single_spaced
@@ -33,6 +42,7 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 MIN_QUALITY_SCORE = 0.3
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +116,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what its host repeats around it."""
+    return extract_main_text(read_table(spark, data_dir, PAGES))
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two to four words that hold together best."""
+    scored = mine_collocations(read_table(spark, data_dir, DOCUMENTS))
+    return top_collocations(scored, COLLOCATIONS_PER_LANGUAGE)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    paths = (tokenizer_path(file=file) for file in ALIGNED_TOKENIZER_FILES)
+    return align_tokenizers(read_table(spark, data_dir, DOCUMENTS), *paths).documents
+
+
 def plain_sql(name: str) -> str:
     """One of the statements in the folder `sql`."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")

@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 KEY_SETTING = "spark.repocatalog.pseudonyms.secret"
 _TRIAL_KEY = "public key for trial runs"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer's file in that folder, by default the one that `TOKENIZER_DIR` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in that folder, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -70,7 +70,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     no_rule = struct(rule="string(NULL)", verdict="string(NULL)")
     return (
-        pages.selectExpr("page_id", *named(host=_host("url"), path=path))
+        pages.selectExpr("page_id", *named(host=host_of("url"), path=path))
         .selectExpr("*", f"coalesce({', '.join([*fitting, no_rule])}) AS winner")
         .select("page_id", "host", "path", "winner.*")
     )
@@ -96,7 +96,7 @@ def judge_urls(
         labelled = ruled.selectExpr("host", "verdict = 'block' AS is_bad")
     else:
         unlabelled = ruled.selectExpr("host", "NULL")
-        labelled = outcomes.selectExpr(f"{_host('url')} AS host", "is_bad").union(unlabelled)
+        labelled = outcomes.selectExpr(f"{host_of('url')} AS host", "is_bad").union(unlabelled)
     is_disreputable = f"host != '' AND bad_rate_low > {policy.max_bad_rate}"
     return join_summary(ruled, host_reputation(labelled, policy), "host", "left").selectExpr(
         *ruled.columns[:-1],
@@ -139,7 +139,8 @@ def host_reputation(
     return estimated.selectExpr("host", *named(bad_rate="site_rate", bad_rate_low=low))
 
 
-def _host(url: Sql) -> Sql:
+def host_of(url: Sql) -> Sql:
+    """What follows the first `://` up to the path, with A to Z lower-cased; else empty."""
     written = extract(f"coalesce({url}, '')", _HOST_AND_PATH, 1)
     return f"translate({written}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
