@@ -46,9 +46,10 @@ class Pick:
     that are not blank are cleaned too. `within` picks among each element's descendants.
 
     Unclosed elements hold the rest of their page, so building all their texts takes quadratic
-    space. Three conditions leave elements out before that: `having` those in which another pick
-    finds nothing, `beside` those with no sibling that it finds, and `reading`, after the limit,
-    those whose text is none of some labels, whatever its case and final colons.
+    space. `clip` builds only a text's first so many characters, and four conditions leave elements
+    out beforehand: `having` those in which other picks find less than their limit, and `beside`
+    those with no sibling that one finds; then, after the limit, `linking` those whose href lacks a
+    string, and `reading` those whose text is none of some labels, whatever its case and end colons.
     """
 
     def __init__(
@@ -57,14 +58,17 @@ class Pick:
         *facts: str,
         limit: int = 0,
         tidy: bool = False,
-        having: "Pick | None" = None,
+        clip: int = 0,
+        having: Collection["Pick | None"] = (),
         beside: "Pick | None" = None,
+        linking: str = "",
         reading: Collection[str] | None = None,
         **within: "Pick",
     ):
         self.selectors = [_selector_parts(selector) for selector in selectors.split()]
         self.facts, self.limit, self.tidy, self.within = facts, limit, tidy, within
-        self.having, self.beside, self.reading = having, beside, reading
+        self.having, self.beside, self.linking, self.reading = having, beside, linking, reading
+        self.clip = clip
 
 
 def _selector_parts(selector: str) -> tuple[str, str | None, str | None]:
@@ -127,7 +131,7 @@ class _Elements:
         return self._describe(self.roots, Pick("", **picks))
 
     def _describe(self, elements: np.ndarray, pick: Pick) -> pa.StructArray:
-        fields = {fact: self._fact(elements, fact, pick.tidy) for fact in pick.facts}
+        fields = {fact: self._fact(elements, fact, pick) for fact in pick.facts}
         for name, inner in pick.within.items():
             fields[name] = self._inside(elements, inner)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -144,8 +148,8 @@ class _Elements:
         """The list offsets and the elements that a pick finds in each container."""
         fits = np.any([self._fits(*selector) for selector in pick.selectors], axis=0)
         found = np.flatnonzero(fits[self.codes])
-        if pick.having:
-            found = found[np.diff(self._find(found, pick.having)[0]) > 0]
+        for inner in filter(None, pick.having):
+            found = found[np.diff(self._find(found, inner)[0]) >= max(inner.limit, 1)]
         if pick.beside:
             families = parents(self._find(self.roots, pick.beside)[1], self.ends)
             found = found[np.isin(parents(found, self.ends), families)]
@@ -156,10 +160,14 @@ class _Elements:
         elif pick.limit < 0:
             first = np.maximum(first, stop + pick.limit)
         offsets, members = _ranges(first, stop)
-        if pick.reading is None:
-            return offsets, found[members]
-        is_label = self._reads(found[members], pick.reading)
-        return np.append(0, np.cumsum(is_label))[offsets], found[members][is_label]
+        found, passes = found[members], np.ones(len(members), bool)
+        if pick.linking:
+            codes, back = np.unique(self.codes[found], return_inverse=True)
+            hrefs = self._attribute(codes, "href")
+            passes &= np.array([pick.linking in (href or "") for href in hrefs], bool)[back]
+        if pick.reading is not None:
+            passes &= self._reads(found, pick.reading)
+        return np.append(0, np.cumsum(passes))[offsets], found[passes]
 
     def _fits(self, name: str, attribute: str | None, word: str | None) -> np.ndarray:
         fits = self.is_start.copy()
@@ -173,16 +181,16 @@ class _Elements:
             fits[fits] = [v is not None and (not word or word in v.split()) for v in values]
         return fits
 
-    def _fact(self, elements: np.ndarray, fact: str, tidy: bool) -> pa.Array:
+    def _fact(self, elements: np.ndarray, fact: str, pick: Pick) -> pa.Array:
         if fact == "text":
-            return self._text(elements)
+            return self._text(elements, pick.clip)
         if fact == "position":
             return pa.array(elements)
         if fact == "parent":
             return pa.array(parents(elements, self.ends))
         codes, back = np.unique(self.codes[elements], return_inverse=True)
         values = pa.array(self._attribute(codes, fact), pa.string())
-        return (pc.coalesce(_cleaned(values), values) if tidy else values).take(back)
+        return (pc.coalesce(_cleaned(values), values) if pick.tidy else values).take(back)
 
     def _attribute(self, codes: np.ndarray, name: str) -> list[str | None]:
         return [self.attributes(tag).get(name) for tag in self.tags.take(codes).to_numpy(False)]
@@ -198,10 +206,14 @@ class _Elements:
         reads[reads] = np.array(verdicts, bool)[texts.indices.to_numpy()]
         return reads
 
-    def _text(self, elements: np.ndarray) -> pa.Array:
+    def _text(self, elements: np.ndarray, clip: int) -> pa.Array:
         pieces, first, stop = self._pieces(elements)
+        if clip:
+            pieces = pc.utf8_slice_codeunits(pieces, 0, clip)
+            stop = np.minimum(stop, first + clip // 2 + 1)
         self._reserve(_joined_lengths(pc.binary_length(pieces), first, stop).sum())
-        return pc.if_else(stop > first, _joined(pieces, first, stop), None)
+        texts = pc.if_else(stop > first, _joined(pieces, first, stop), None)
+        return pc.utf8_slice_codeunits(texts, 0, clip) if clip else texts
 
     def _pieces(self, elements: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The cleaned texts between the elements' tags, each once, and every element's range."""

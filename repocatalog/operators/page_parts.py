@@ -5,6 +5,7 @@ A `Part` names the elements it needs and the expression that reads them from the
 """
 
 from collections.abc import Collection
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,12 @@ def hrefs() -> Part:
 
 def next_url(site: Site) -> Part:
     """Where the link to the next result page leads. A link's text counts before its `rel`."""
-    picks = {"links": Pick("a[href]", "text", "href"), "related": Pick("a[rel]", "rel", "href")}
+    # One character beyond the longest label is enough to tell that a text is none of them.
+    clip = max(map(len, site.wording.next_link_texts), default=0) + 1
+    picks = {
+        "links": Pick("a[href]", "text", "href", clip=clip),
+        "related": Pick("a[rel]", "rel", "href"),
+    }
     reads_next = f"array_contains({array_of(site.wording.next_link_texts)}, lower(a.text))"
     by_text = first_value(f"filter(page.links, a -> {reads_next}).href")
     by_rel = first_value("filter(page.related, a -> contains(a.rel, 'next')).href")
@@ -57,21 +63,30 @@ def next_url(site: Site) -> Part:
     return Part(picks, let("href", href, urls.absolute_url("href", site)))
 
 
+def _results(*facts: str, **within: Pick) -> Pick:
+    """The table rows with three or more cells whose first link is to a handle."""
+    marks = (Pick("th td", limit=3), Pick("a[href]", limit=1, linking="/handle/"))
+    return Pick("tr", *facts, having=marks, **within)
+
+
 def n_results() -> Part:
     """The number of `result_rows`, for which no text has to be read."""
-    cells, links = Pick("th td", "position", limit=3), Pick("a[href]", "href", limit=1)
-    is_result = f"size(tr.cells) = 3 AND contains({first_value('tr.links')}.href, '/handle/')"
-    count = f"bigint(size(filter(page.counted, tr -> {is_result})))"
-    return Part({"counted": Pick("tr", cells=cells, links=links)}, count)
+    return Part({"counted": _results("position")}, "bigint(size(page.counted))")
+
+
+def result_ids(site: Site) -> Part:
+    """The `id` of each of the `result_rows`, which may be null. No text is read for that either."""
+    picks = {"linked": _results(links=Pick("a[href]", "href", limit=1))}
+    address = urls.absolute_url("tr.links[0].href", site)
+    item_id = let("address", address, urls.listed_item_id("address"))
+    return Part(picks, f"transform(page.linked, tr -> {item_id})")
 
 
 def result_rows(site: Site) -> Part:
-    """The listed theses: table rows with three or more cells whose first link is to a handle."""
+    """The listed theses, as typed rows. No text is built for a table row that lists none."""
     cells, links = Pick("th td", "text", limit=3), Pick("a[href]", "text", "href", limit=1)
-    picks = {"listed": Pick("tr", cells=cells, links=links)}
-    content = struct(cells="tr.cells.text", link=first_value("tr.links"))
-    rows = f"transform(page.listed, tr -> {content})"
-    results = f"filter({rows}, tr -> size(tr.cells) = 3 AND contains(tr.link.href, '/handle/'))"
+    picks = {"listed": _results(cells=cells, links=links)}
+    results = f"transform(page.listed, tr -> {struct(cells='tr.cells.text', link='tr.links[0]')})"
     listing = struct(
         id=urls.listed_item_id("address"),
         date_text="result.cells[0]",
@@ -97,7 +112,7 @@ def _label(selectors: str, wanted: Wanted, limit: int = 1) -> Pick | None:
 
 def table_pairs(wanted: Wanted = None) -> Part:
     """Source 0: the first two cells of every table row."""
-    rows = Pick("tr", having=_label("th td", wanted), cells=Pick("th td", "text", limit=2))
+    rows = Pick("tr", having=[_label("th td", wanted)], cells=Pick("th td", "text", limit=2))
     return Part({"rows": rows}, _shown_pairs(0, "transform(page.rows, tr -> tr.cells.text)"))
 
 
@@ -142,7 +157,7 @@ def attribute_pairs(site: Site, wanted: Wanted = None) -> Part:
     """Source 3: the label of every field block with each list item, or else all, of its content."""
     blocks = Pick(
         site.layout.field_block,
-        having=_label(site.layout.field_label, wanted),
+        having=[_label(site.layout.field_label, wanted)],
         labels=Pick(site.layout.field_label, "text", limit=1),
         bodies=Pick(site.layout.field_content, "text", limit=1, items=Pick("li", "text")),
     )
@@ -168,6 +183,20 @@ def pairs(site: Site, wanted: Wanted = None) -> Part:
     return Part(picks, f"concat({', '.join(source.value for source in sources)})")
 
 
+def has_pairs(site: Site) -> Part:
+    """Whether a page has any of the `pairs`. Of each text only the first character is built."""
+
+    def clipped(pick: Pick) -> Pick:
+        brief = copy(pick)
+        brief.clip, brief.within = 1, {name: clipped(inner) for name, inner in pick.within.items()}
+        return brief
+
+    whole = pairs(site)
+    page = struct(**{name: f"page.brief_{name}" for name in whole.picks})
+    picks = {f"brief_{name}": clipped(pick) for name, pick in whole.picks.items()}
+    return Part(picks, let("page", page, f"size({whole.value}) > 0"))
+
+
 def _in_any(lists: Sql) -> Sql:
     """Elements of containers that may be nested, each once. They must have a `position`."""
     return f"if(size({lists}) = 1, {lists}[0], array_distinct(flatten({lists})))"

@@ -139,3 +139,36 @@ def test_classes_and_headers_may_be_spelled_with_entities(spark):
 def test_unsupported_selectors_are_refused():
     with pytest.raises(ValueError, match="nav>a"):
         page_parts.trail(replace(DEFAULT_SITE, layout=Layout(trail="nav>a")))
+
+
+SPARING_PARTS = ("result_rows", "result_ids", "next_url", "has_pairs")
+
+
+@pytest.mark.parametrize(
+    "row",
+    [
+        "<tr><td>{n}.2.2020<td>No link<td>Anna Berg",
+        "<tr><td>{n}<td><a href=/search>Other</a><a href=/handle/1/{n}>link</a><td>first",
+        "<a href=/page/{n}>Page {n} of the results",
+        "<a href=/{n}>:::::::::",
+    ],
+)
+def test_result_pages_without_end_tags_build_no_text_that_is_not_a_result(row):
+    pages = pa.array(["".join(row.format(n=n) for n in range(9000))[:100_000]])
+    parts = [getattr(page_parts, name)(DEFAULT_SITE) for name in SPARING_PARTS]
+    for part in (*parts, page_parts.n_results()):
+        assert sum(group.nbytes for group in markup.read_pages(pages, part.picks)) < pages.nbytes
+
+
+def test_short_cuts_agree_with_whole_texts(spark):
+    draw = random.Random(3)
+    soup = SOUP + ["<tr><td>1<td><a href=/handle/1/2>", "<a href=/n>", "Ne", "xt", "Næsta", ":"] * 2
+    pages = ["".join(draw.choices(soup, k=draw.randrange(40))) for _ in range(3000)]
+    parts = {name: getattr(page_parts, name)(DEFAULT_SITE) for name in SPARING_PARTS}
+    rows = read(spark, pages, n_results=page_parts.n_results(), **parts)
+    for row in rows:
+        expected = page(row["html"])
+        ids = [result["id"] for result in expected.results]
+        assert (row["n_results"], row["result_ids"]) == (len(ids), ids), row["html"]
+        assert (row["next_url"], row["has_pairs"]) == (expected.next_url, bool(expected.pairs))
+    assert all(sum(bool(row[name]) for row in rows) > 20 for name in parts)
