@@ -3,15 +3,18 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.plans import (
     compaction,
+    expiry,
     harvest,
     load,
     maintenance,
     merge,
+    publishing,
     refresh,
     repair,
     reports,
@@ -21,6 +24,7 @@ from repocatalog.runtime.session import start_session
 from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.sources import page_cache, tables
 from repocatalog.sources.catalog import export_catalog, open_catalog, register_catalog
+from repocatalog.sources.listing_index import update_listing_index
 from repocatalog.sources.page_files import read_page_files
 from repocatalog.sources.store import Snapshot, open_store
 from repocatalog.sources.tables import read_table, read_tables
@@ -31,6 +35,8 @@ _OPTIONS = {
     "--catalog": {"required": True, "help": "folder of the catalog"},
     "--cache": {"required": True, "help": "folder of the page cache"},
     "--data": {"required": True, "help": "folder of the input tables, as <table>.parquet"},
+    "--index": {"help": "folder of a listing index to walk from; `index` keeps it current"},
+    "--retain-hours": {"type": float, "default": 24, "help": "how long readers may take"},
     "--base-url": {"default": DEFAULT_SITE.base_url, "help": "address of the repository site"},
     "--handle-prefix": {"default": DEFAULT_SITE.handle_prefix, "help": "as in /handle/<prefix>/7"},
     "--first-year": {"type": int, "default": SWEEP_YEARS[0]},
@@ -54,6 +60,12 @@ def _init(spark: SparkSession, options: Options) -> None:
         print(f"CREATE TABLE {table.name} ({table.schema});")
 
 
+def _index(spark: SparkSession, options: Options) -> None:
+    """Add the result pages captured since the last run to the listing index in a folder."""
+    captures = read_table(spark, options.data, tables.LISTING_PAGES)
+    update_listing_index(captures, options.folder, _site(options))
+
+
 def _search(spark: SparkSession, options: Options) -> None:
     """Pass one for one search, or else for all in the table `searches`."""
     if options.url or options.location:
@@ -63,13 +75,14 @@ def _search(spark: SparkSession, options: Options) -> None:
     else:
         searches = read_table(spark, options.data, tables.SEARCHES)
     captures = read_table(spark, options.data, tables.LISTING_PAGES)
-    harvest.harvest_searches(searches, captures, options.catalog, _site(options))
+    settings = (options.catalog, _site(options), _given_index(spark, options))
+    harvest.harvest_searches(searches, captures, *settings)
 
 
 def _sweep(spark: SparkSession, options: Options) -> DataFrame:
     """Pass one for every collection and year."""
     inputs = read_tables(spark, options.data, tables.COLLECTIONS, tables.LISTING_PAGES)
-    settings = (options.catalog, _years(options), _site(options))
+    settings = (options.catalog, _years(options), _site(options), _given_index(spark, options))
     return harvest.harvest_collections(*inputs, *settings).yields
 
 
@@ -89,7 +102,7 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     logs = (tables.LISTING_PAGES, tables.ITEM_PAGES)
     inputs = read_tables(spark, options.data, tables.COLLECTIONS, *logs)
     settings = (options.catalog, options.cache, _years(options), _site(options))
-    return refresh.refresh_catalog(*inputs, *settings).trend
+    return refresh.refresh_catalog(*inputs, *settings, _given_index(spark, options)).trend
 
 
 def _import_pages(spark: SparkSession, options: Options) -> None:
@@ -127,6 +140,19 @@ def _compact(spark: SparkSession, options: Options) -> DataFrame:
     return compaction.compact_tables(spark, _existing(spark, options.folder).folder).summary
 
 
+def _list_expired(spark: SparkSession, options: Options) -> None:
+    """Print the locations in a folder of tables that nothing needs any more, one per line."""
+    folder = _existing(spark, options.folder).folder
+    for location in expiry.expired_files(spark, folder, timedelta(hours=options.retain_hours)):
+        print(location)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Write the loaded theses as yearly CSV files, and print the folder of this edition."""
+    catalog = _existing(spark, options.catalog)
+    print(publishing.publish_dataset(spark, catalog.folder, options.folder))
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the six tables as plain Parquet, for the queries here or for other tools."""
     export_catalog(_existing(spark, options.catalog), options.folder)
@@ -154,16 +180,19 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 _SEARCH = ("--location", "--url", "--year", "--rpp", "--no-paginate")
 _COMMANDS = {
     "init": (_init, "--catalog"),
-    "search": (_search, "--data", "--catalog", *_SEARCH, *_SITE),
-    "sweep": (_sweep, "--data", "--catalog", *_YEARS, *_SITE, "--output"),
+    "index": (_index, "folder", "--data", *_SITE),
+    "search": (_search, "--data", "--catalog", "--index", *_SEARCH, *_SITE),
+    "sweep": (_sweep, "--data", "--catalog", "--index", *_YEARS, *_SITE, "--output"),
     "load": (_load, "--data", "--catalog", "--cache", "--ids", "--urls", *_SITE),
-    "refresh": (_refresh, "--data", "--catalog", "--cache", *_YEARS, *_SITE, "--output"),
+    "refresh": (_refresh, "--data", "--catalog", "--cache", "--index", *_YEARS, *_SITE, "--output"),
     "import-pages": (_import_pages, "folder", "--cache"),
     "rebuild": (_rebuild, "--catalog", "--cache", *_SITE),
     "merge-people": (_merge_people, "--catalog", "--output"),
     "merge": (_merge, "folder", "--catalog"),
     "repair": (_repair, "--data", "--catalog", "--cache", *_SITE, "--output"),
     "compact": (_compact, "folder", "--output"),
+    "list-expired": (_list_expired, "folder", "--retain-hours"),
+    "publish": (_publish, "folder", "--catalog"),
     "export": (_export, "folder", "--catalog"),
     "sql": (_sql, "statement", "--catalog", *_SITE, "--output"),
     "report": (_report, "reports", "--catalog", *_SITE, "--output"),
@@ -186,6 +215,10 @@ def _existing(spark: SparkSession, folder: str) -> Snapshot:
     return stored
 
 
+def _given_index(spark: SparkSession, options: Options) -> Snapshot | None:
+    return _existing(spark, options.index) if options.index else None
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

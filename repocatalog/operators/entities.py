@@ -1,7 +1,8 @@
 """People and keywords: one stored row per identity, and the links from theses to them.
 
 Mentions come from `records.person_mentions` and `records.keyword_mentions`, with the `thesis_id`
-and `item_seq` of their item.
+and `item_seq` of their item. Of the stored people and keywords only those with a mentioned name
+are needed, and for numbering new ones `last_ids`, some stored ids among which is the largest.
 """
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.ordering import number_rows
-from repocatalog.operators.prefilter import narrowed
 from repocatalog.sources.tables import KEYWORDS, PEOPLE, THESIS_KEYWORDS, THESIS_PEOPLE
 
 _SAME_PERSON = "name = stored_name AND year_born <=> stored_year"
 
 
-def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
+def unseen_people(
+    mentions: DataFrame, people: DataFrame, last_ids: DataFrame | None = None
+) -> DataFrame:
     """The rows to add to `people`, numbered in order of first mention.
 
     A person is a name with a year of birth, both exactly as written. An item's authors come before
@@ -25,23 +27,25 @@ def unseen_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
     unseen = (
         mentions.groupBy("name", "year_born")
         .agg(F.expr(f"{first_mention} AS mention"))
-        .join(_identities(people, mentions), F.expr(_SAME_PERSON), "left_anti")
+        .join(_identities(people), F.expr(_SAME_PERSON), "left_anti")
         .select("name", "year_born", "mention.*")
     )
-    numbered = with_next_ids(unseen, people, "item_seq", "advises", "sort_order")
+    numbered = with_next_ids(unseen, last_ids or people, "item_seq", "advises", "sort_order")
     return numbered.select(PEOPLE.columns)
 
 
-def unseen_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
+def unseen_keywords(
+    mentions: DataFrame, keywords: DataFrame, last_ids: DataFrame | None = None
+) -> DataFrame:
     """The rows to add to `keywords`, numbered in order of first mention and spelled as there."""
-    known = narrowed(keywords.select("keyword_norm"), mentions, "keyword_norm")
     unseen = (
         mentions.groupBy("keyword_norm")
         .agg(F.expr("min(struct(item_seq, sort_order, keyword)) AS mention"))
-        .join(known, "keyword_norm", "left_anti")
+        .join(keywords.select("keyword_norm"), "keyword_norm", "left_anti")
         .select("keyword_norm", "mention.*")
     )
-    return with_next_ids(unseen, keywords, "item_seq", "sort_order").select(KEYWORDS.columns)
+    numbered = with_next_ids(unseen, last_ids or keywords, "item_seq", "sort_order")
+    return numbered.select(KEYWORDS.columns)
 
 
 def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
     Should a person be stored twice, the link goes to the lower id.
     """
     return (
-        mentions.join(_identities(people, mentions), F.expr(_SAME_PERSON))
+        mentions.join(_identities(people), F.expr(_SAME_PERSON))
         .groupBy("thesis_id", "role", "name", "year_born")
         .agg(*columns(person_id="min(person_id)", sort_order="min(sort_order)"))
         .select(THESIS_PEOPLE.columns)
@@ -59,18 +63,16 @@ def link_people(mentions: DataFrame, people: DataFrame) -> DataFrame:
 
 def link_keywords(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     """One `thesis_keywords` row per mention. Of a keyword stored twice, the lower id counts."""
-    known = narrowed(keywords.select("id", "keyword_norm"), mentions, "keyword_norm")
     return (
-        mentions.join(known, "keyword_norm")
+        mentions.join(keywords.select("id", "keyword_norm"), "keyword_norm")
         .groupBy("thesis_id", "sort_order")
         .agg(*columns(keyword_id="min(id)"))
         .select(THESIS_KEYWORDS.columns)
     )
 
 
-def _identities(people: DataFrame, mentions: DataFrame) -> DataFrame:
-    named = narrowed(people, mentions, "name")
-    return named.selectExpr("id AS person_id", "name AS stored_name", "year_born AS stored_year")
+def _identities(people: DataFrame) -> DataFrame:
+    return people.selectExpr("id AS person_id", "name AS stored_name", "year_born AS stored_year")
 
 
 def with_next_ids(unseen: DataFrame, stored: DataFrame, *order: str) -> DataFrame:

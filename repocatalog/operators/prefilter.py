@@ -1,21 +1,82 @@
-"""Discarding rows that a later join would discard anyway, before they are read or shuffled."""
+"""Discarding rows that a later join would discard anyway, before they are read or shuffled.
+
+The fewer keys a job wants, the more exactly they reach the scan:
+
+- a few, one by one, so that Parquet's page index skips all but their own pages;
+- some thousands, as a set, which Parquet tests against each row group's Bloom filter;
+- any more, as some ranges of ids, and as a Bloom filter of fixed size right after the scan.
+"""
+
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import Sql, columns
+from repocatalog.functions.sql import Sql, columns, quote
 from repocatalog.operators.balance import input_bytes
 from repocatalog.runtime.scratch import checkpoint
 
 # The broadcast has at most this many rows of two numbers, 32 MB, however many keys there are.
 FILTER_WORDS = 1 << 21
-# A table up to this size is read whole sooner than it is narrowed.
+# A table up to this size is read whole sooner than it is narrowed to many keys.
 SMALL_TABLE_BYTES = 32 << 20
+FEW_KEYS = 200
+MAX_LISTED_KEYS = 10_000
 
+_MAX_LISTED_KEY_BYTES = 1000
 # Keys that agree in all but the lowest bits share a bucket. This many bits give at most 65 buckets.
 _BUCKET_BITS = 6
 
 
+class Keys:
+    """The values, `bigint` or `string`, that a job looks for. Null matches nothing.
+
+    What a scan needs to know about them is found out once, when first asked for. `n_keys`, their
+    number or a bound on it, spares counting them.
+    """
+
+    def __init__(self, rows: DataFrame, value: Sql, n_keys: int | None = None):
+        self.rows, self.n_keys = rows.selectExpr(f"{value} AS key").dropna(), n_keys
+        self.are_ids = self.rows.dtypes[0][1] != "string"
+        if self.are_ids:
+            self.rows = self.rows.selectExpr("bigint(key) AS key")
+
+    @classmethod
+    def of(cls, wanted: "DataFrame | Keys", column: str) -> "Keys":
+        """The keys as they are, or the values of a column."""
+        return wanted if isinstance(wanted, Keys) else cls(wanted, column)
+
+    def mapped(self, value: Sql) -> "Keys":
+        """The values of an expression over `key`."""
+        return Keys(self.rows, value, self.n_keys)
+
+    @property
+    def are_few(self) -> bool:
+        if (self.n_keys or 0) > FEW_KEYS:
+            return False
+        return self.hashes is not None and len(self.hashes) <= FEW_KEYS
+
+    @cached_property
+    def hashes(self) -> dict[int | str, int] | None:
+        """Each key with its `xxhash64`, unless they are too many or too long to be listed."""
+        if (self.n_keys or 0) > MAX_LISTED_KEYS:
+            return None
+        fits = f"octet_length(key) <= {_MAX_LISTED_KEY_BYTES} AND is_valid_utf8(key)"
+        listed = self.rows.selectExpr(f"if({self.are_ids or fits}, key, NULL)", "xxhash64(key)")
+        found = dict(listed.distinct().limit(MAX_LISTED_KEYS + 1).collect())
+        return None if None in found or len(found) > MAX_LISTED_KEYS else found
+
+    @cached_property
+    def id_ranges(self) -> list[tuple[int, int]]:
+        """The first and the last id of each bucket."""
+        ids = checkpoint(self.rows, lowest="coalesce(min(key), 0)", highest="coalesce(max(key), 0)")
+        self.rows, span = ids.rows, ids.measures["highest"] - ids.measures["lowest"]
+        bucket = F.shiftright("key", max(span.bit_length() - _BUCKET_BITS, 0))
+        ranges = ids.rows.groupBy(bucket).agg(F.min("key"), F.max("key"))
+        return [(low, high) for _, low, high in ranges.collect()]
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, key: str, n_words: int = FILTER_WORDS
 ) -> DataFrame:
@@ -31,27 +92,39 @@ def prefilter(
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """As `prefilter`, for a stored table that a change meets in a join, where null matches nothing.
+def is_small(table: DataFrame) -> bool:
+    """Whether reading all of a table costs less than finding out where many keys lie in it."""
+    return input_bytes(table) <= SMALL_TABLE_BYTES
 
-    Ids are also gathered into a few ranges that reach the scan. Of files sorted by the key, Parquet
-    then reads only the row groups and pages that overlap one.
-    """
-    if input_bytes(table) <= SMALL_TABLE_BYTES:
+
+def pruned(table: DataFrame, keys: Keys, key: str) -> DataFrame:
+    """As `prefilter`, but of Parquet files that are sorted by the key little else is even read."""
+    if keys.are_few:
+        return table.where(is_among(key, keys.hashes))
+    if not is_small(table):
+        if keys.are_ids:
+            table = table.where(_any([f"{key} BETWEEN {a}L AND {b}L" for a, b in keys.id_ranges]))
+        if keys.hashes is not None:
+            return table.where(is_among(key, keys.hashes))
+    return prefilter(table, keys.rows.toDF(key), key)
+
+
+def narrowed(table: DataFrame, wanted: DataFrame | Keys, key: str) -> DataFrame:
+    """As `pruned`, for rows that only take part in a join: a small table is left as it is."""
+    n_bytes = input_bytes(table)
+    if n_bytes <= SMALL_TABLE_BYTES // 64:
         return table
-    if dict(table.dtypes)[key] != "bigint":
-        return prefilter(table, wanted, key)
-    ids = checkpoint(
-        wanted.selectExpr(f"bigint({key}) AS {key}").dropna(),
-        lowest=f"coalesce(min({key}), 0)",
-        highest=f"coalesce(max({key}), 0)",
-    )
-    span = ids.measures["highest"] - ids.measures["lowest"]
-    return prefilter(table.where(_within_buckets(ids.rows, key, span)), ids.rows, key)
-
-
-def _within_buckets(ids: DataFrame, key: str, span: int) -> Sql:
-    """Whether the key lies between the first and the last id of some bucket."""
-    bucket = F.shiftright(key, max(span.bit_length() - _BUCKET_BITS, 0))
-    ranges = ids.groupBy(bucket).agg(F.min(key), F.max(key)).collect()
-    return " OR ".join(["false", *(f"{key} BETWEEN {low}L AND {high}L" for _, low, high in ranges)])
+    keys = Keys.of(wanted, key)
+    return pruned(table, keys, key) if n_bytes > SMALL_TABLE_BYTES or keys.are_few else table
+
+
+def is_among(value: Sql, keys: Collection[int | str]) -> Sql:
+    """Whether a value is one of some listed keys, in the form that Parquet makes the most of."""
+    literals = [quote(key) if isinstance(key, str) else f"{key}L" for key in keys]
+    if len(literals) > FEW_KEYS:
+        return f"{value} IN ({', '.join(literals)})"
+    return _any([f"{value} = {literal}" for literal in literals])
+
+
+def _any(conditions: list[Sql]) -> Sql:
+    return " OR ".join(conditions) or "false"

@@ -23,6 +23,18 @@ def plan_searches(
     )
 
 
+def sweep_searches(
+    collections: DataFrame, years: range = SWEEP_YEARS, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The planned searches as resolved ones. Their `search_id` is the `name` and the `year`."""
+    return plan_searches(collections, years, site).selectExpr(
+        "struct(name, year) AS search_id",
+        "url AS start_url",
+        f"{site.results_per_page} AS rpp",
+        "true AS paginate",
+    )
+
+
 def resolve_searches(searches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Fill in each search's defaults and give its `start_url`.
 

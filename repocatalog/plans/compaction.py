@@ -16,7 +16,9 @@ _SUMMARY = (
 )
 
 
-class _Content(NamedTuple):
+class Content(NamedTuple):
+    """What a table holds, and in how many files."""
+
     n_rows: int
     checksum: int
     n_files: int
@@ -33,8 +35,10 @@ class Compaction:
 def compact_tables(spark: SparkSession, folder: str) -> Compaction:
     """Rewrite each scattered table in a folder as few files, without the rows that were replaced.
 
+    No two files of a table then overlap in their keys: they hold disjoint ranges of item ids, or
+    disjoint hash buckets of pages, people or keywords. Adopted files are copied into that layout.
     The new files are read back and published only if every table has its former rows; otherwise
-    this raises `RuntimeError`. Earlier files are left in place for readers that still use them.
+    this raises `RuntimeError`. Earlier files stay for their readers, until they expire.
     """
     change = open_store(spark, folder).begin()
     figures = run_together(spark, *(partial(_compact, change, t) for t in change.base.tables))
@@ -43,18 +47,18 @@ def compact_tables(spark: SparkSession, folder: str) -> Compaction:
 
 def _compact(change: Change, table: Table) -> tuple:
     rows = change.base.read(table)
-    before = after = _measure(rows)
-    if change.base.is_scattered(table):
-        change.overwrite(table, rows.hint("rebalance").coalesce(max(before.n_files - 1, 1)))
-        after = _measure(change.read(table))
+    before = after = measure_content(rows)
+    if not change.base.is_clustered(table):
+        change.cluster(table, rows, before.n_rows, max_files=max(before.n_files - 1, 1))
+        after = measure_content(change.read(table))
     if (before.n_rows, before.checksum) != (after.n_rows, after.checksum):
         raise RuntimeError(f"Compacting would change the rows of {table.name}.")
     return table.name, *(figure for pair in zip(before, after) for figure in pair)
 
 
-def _measure(rows: DataFrame) -> _Content:
+def measure_content(rows: DataFrame) -> Content:
     """The checksum adds the first 32 bits of each row's SHA-256, so order does not matter."""
     values = ", ".join(f"coalesce(string(`{column}`), '<null>')" for column in rows.columns)
     digest = f"CAST(conv(left(sha2(concat_ws('|', {values}), 256), 8), 16, 10) AS decimal(28))"
     n_rows, checksum = rows.selectExpr("count(*)", f"coalesce(sum({digest}), 0)").first()
-    return _Content(n_rows, int(checksum) % 2**63, len(rows.inputFiles()))
+    return Content(n_rows, int(checksum) % 2**63, len(rows._jdf.inputFiles()))

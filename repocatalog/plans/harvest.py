@@ -1,9 +1,13 @@
 """Pass one: add the theses listed on search result pages to the catalog.
 
 The pass only inserts. A stored thesis is never updated, whatever a listing says about it now.
+
+Given a listing `index` of the captures, searches are walked from it, and only those pages are read
+that list something which the catalog lacks. A harvest then costs as much as there is news.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,15 +16,17 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.balance import join_summary
+from repocatalog.operators.late_reads import with_pages
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.page_parts import read_per_capture, result_rows
-from repocatalog.operators.paging import ROUTE, read_result_pages, walk_pages
-from repocatalog.operators.prefilter import narrowed, prefilter
-from repocatalog.operators.searches import plan_searches, resolve_searches
-from repocatalog.runtime.scratch import checkpoint
+from repocatalog.operators.paging import ROUTE, pages_for, read_result_pages, walk_pages
+from repocatalog.operators.prefilter import narrowed
+from repocatalog.operators.searches import resolve_searches, sweep_searches
+from repocatalog.runtime.scratch import Checkpoint, checkpoint
 from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
 from repocatalog.sources.catalog import REJECTED_LISTINGS, REJECTED_SEARCHES, open_catalog
+from repocatalog.sources.listing_index import INDEXED_PAGES
 from repocatalog.sources.store import Change, Snapshot
 from repocatalog.sources.tables import THESIS
 
@@ -55,7 +61,11 @@ def ingest_listings(
 
 
 def harvest_searches(
-    searches: DataFrame, captures: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE
+    searches: DataFrame,
+    captures: DataFrame,
+    catalog_folder: str,
+    site: Site = DEFAULT_SITE,
+    index: Snapshot | None = None,
 ) -> HarvestReport:
     """Add the theses that the given searches list, as if they ran in `search_id` order.
 
@@ -65,14 +75,16 @@ def harvest_searches(
     change = open_catalog(spark, catalog_folder).begin()
     resolved = resolve_searches(searches, site)
     invalid = searches.join(resolved.where("NOT valid"), "search_id", "left_semi")
-    visits, n_invalid = run_together(
+    valid = resolved.where("valid")
+    routes, pages, n_invalid = run_together(
         spark,
-        partial(_visit, resolved.where("valid"), captures, site),
+        partial(_routes, valid),
+        partial(pages_for, valid, _page_source(captures, site, index)),
         partial(change.append, REJECTED_SEARCHES, invalid.subtract(change.read(REJECTED_SEARCHES))),
     )
     if n_invalid:
         log.warning("Rejected %d searches that have neither a URL nor a location", n_invalid)
-    rows = _listed_rows(visits, captures, site)
+    rows = _listed_rows(change, checkpoint(walk_pages(routes, pages)), pages, captures, site)
     return _store(change, rows, _found_by_searches(change, rows))
 
 
@@ -82,50 +94,69 @@ def harvest_collections(
     catalog_folder: str,
     years: range = SWEEP_YEARS,
     site: Site = DEFAULT_SITE,
+    index: Snapshot | None = None,
 ) -> SweepReport:
     """Sweep every collection year by year, as if in order of name and year."""
     change = open_catalog(captures.sparkSession, catalog_folder).begin()
-    searches = plan_searches(collections, years, site).selectExpr(
-        "struct(name, year) AS search_id",
-        "url AS start_url",
-        f"{site.results_per_page} AS rpp",
-        "true AS paginate",
+    searches = sweep_searches(collections, years, site)
+    routes, pages = run_together(
+        captures.sparkSession, partial(_routes, searches), _page_source(captures, site, index)
     )
-    visits = _visit(searches, captures, site)
-    rows = _listed_rows(visits, captures, site)
+    visits = checkpoint(walk_pages(routes, pages))
+    rows = _listed_rows(change, visits, pages, captures, site)
     additions = _found_by_searches(change, rows)
     report, yields = run_together(
         captures.sparkSession,
         partial(_store, change, rows, additions),
-        lambda: checkpoint(_yields(searches, visits, rows, additions)).rows,
+        lambda: checkpoint(_yields(searches, visits.rows, rows, additions)).rows,
     )
     return SweepReport(report, yields)
 
 
 def set_aside_rejects(change: Change, rows: DataFrame) -> int:
     """Add the listed rows without an id to `rejected_listings`, unless they are there already."""
+    return change.append(REJECTED_LISTINGS, _unknown_rejects(change, rows))
+
+
+def _unknown_rejects(change: Change, rows: DataFrame) -> DataFrame:
     known = narrowed(change.read(REJECTED_LISTINGS), rows, "page_id")
-    rejects = rows.where("id IS NULL").join(known, ["page_id", "row_pos"], "left_anti")
-    return change.append(REJECTED_LISTINGS, rejects)
+    return rows.where("id IS NULL").join(known, ["page_id", "row_pos"], "left_anti")
 
 
-def _visit(searches: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
-    """Walk only the first of equal searches: the others cannot find anything new."""
-    distinct = searches.groupBy(ROUTE).agg(F.expr("min(search_id) AS search_id"))
-    pages, routes = run_together(
-        captures.sparkSession,
-        partial(read_result_pages, captures, site),
-        partial(checkpoint, distinct),
-    )
-    return checkpoint(walk_pages(routes.rows, pages)).rows
+def _page_source(captures: DataFrame, site: Site, index: Snapshot | None) -> Callable:
+    if index:
+        return partial(index.read, INDEXED_PAGES)
+    return partial(read_result_pages, captures, site)
+
+
+def _routes(searches: DataFrame) -> DataFrame:
+    """Only the first of equal searches: the others cannot find anything new."""
+    return checkpoint(searches.groupBy(ROUTE).agg(F.expr("min(search_id) AS search_id"))).rows
+
 
+def _listed_rows(
+    change: Change, visits: Checkpoint, pages: DataFrame, captures: DataFrame, site: Site
+) -> DataFrame:
+    """The rows of every visited page, with the first visit to it. Other pages are not read.
+
+    Where `pages` has the ids, a page that can add nothing is not read either, and has only those.
+    """
 
-def _listed_rows(visits: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
-    """The rows of every visited page, with the first visit to it. Other pages are not parsed."""
-    first_visits = visits.groupBy("page_id").agg(F.expr("min(struct(search_id, page_no)) AS visit"))
-    visited = prefilter(captures, visits, "page_id")
-    pages = read_per_capture(visited, results=result_rows(site)).join(first_visits, "page_id")
-    return checkpoint(unnest_results(pages.select("page_id", "visit.*", "results"))).rows
+    def parsed(chosen: Checkpoint) -> DataFrame:
+        return read_per_capture(with_pages(chosen, captures), results=result_rows(site))
+
+    first_visit = F.expr("min(struct(search_id, page_no)) AS visit")
+    visited = visits.rows.groupBy("page_id").agg(first_visit).select("page_id", "visit.*")
+    if "row_ids" not in pages.columns:
+        return checkpoint(unnest_results(parsed(visits).join(visited, "page_id"))).rows
+
+    ids = pages.selectExpr("page_id", "posexplode(row_ids) AS (row_pos, id)")
+    rows = checkpoint(visited.join(ids, "page_id")).rows
+    first_page = F.expr("min_by(page_id, struct(search_id, page_no)) AS page_id")
+    unseen = _absent(change, rows.dropna(subset="id").groupBy("id").agg(first_page))
+    news = unseen.select("page_id").union(_unknown_rejects(change, rows).select("page_id"))
+    details = unnest_results(parsed(checkpoint(news.distinct()))).drop("id")
+    return checkpoint(rows.join(details.hint("merge"), ["page_id", "row_pos"], "left")).rows
 
 
 def _found_by_searches(change: Change, rows: DataFrame) -> DataFrame:

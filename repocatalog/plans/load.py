@@ -16,10 +16,10 @@ from repocatalog.functions import urls
 from repocatalog.functions.sql import named
 from repocatalog.operators import entities
 from repocatalog.operators.balance import spread
-from repocatalog.operators.prefilter import prefilter
+from repocatalog.operators.prefilter import Keys, prefilter
 from repocatalog.operators.records import keyword_mentions, person_mentions, read_records
 from repocatalog.operators.work_lists import pending_items, requested_items
-from repocatalog.runtime.scratch import staged
+from repocatalog.runtime.scratch import checkpoint, staged
 from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.catalog import MISSING_PAGES, open_catalog
@@ -136,42 +136,51 @@ def records_in_id_order(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     return read_records(spread(pages.selectExpr("*", "thesis_id AS item_seq")), ALL_COLUMNS, site)
 
 
-def prepare_load(change: Change, records: DataFrame, **more: Callable[[], int]) -> PreparedLoad:
-    """Plan the writes that replace the records' items, together with any `more` writes."""
+def prepare_load(
+    change: Change, records: DataFrame, n_items: int | None = None, **more: Callable[[], int]
+) -> PreparedLoad:
+    """Plan the writes that replace the records' items, at most `n_items`, and any `more` writes."""
+    items = Keys(records, "thesis_id", n_items)
     writes = {
-        "metadata": partial(change.replace, THESIS_METADATA, records, records),
-        "people": partial(replace_people, change, records),
-        "keywords": partial(replace_keywords, change, records),
-        "no longer missing": partial(change.retire, MISSING_PAGES, records),
+        "metadata": partial(change.replace, THESIS_METADATA, items, records),
+        "people": partial(replace_people, change, records, items),
+        "keywords": partial(replace_keywords, change, records, items),
+        "no longer missing": partial(change.retire, MISSING_PAGES, items),
     }
     return PreparedLoad(change, writes | more)
 
 
-def add_people(change: Change, records: DataFrame) -> int:
-    """Add the records' unseen people and return their number."""
+def add_people(change: Change, records: DataFrame, names: Keys | None = None) -> int:
+    """Add the records' unseen people and return their number. Only namesakes are read for that."""
     mentions = person_mentions(records, "item_seq")
-    return change.append(PEOPLE, entities.unseen_people(mentions, change.read(PEOPLE)))
+    stored = change.read(PEOPLE, names or mentions), change.read_last_ids(PEOPLE)
+    return change.append(PEOPLE, entities.unseen_people(mentions, *stored))
 
 
-def add_keywords(change: Change, records: DataFrame) -> int:
-    """Add the records' unseen keywords and return their number."""
+def add_keywords(change: Change, records: DataFrame, norms: Keys | None = None) -> int:
+    """Add the records' unseen keywords and return their number. Only theirs are read for that."""
     mentions = keyword_mentions(records, "item_seq")
-    return change.append(KEYWORDS, entities.unseen_keywords(mentions, change.read(KEYWORDS)))
+    stored = change.read(KEYWORDS, norms or mentions), change.read_last_ids(KEYWORDS)
+    return change.append(KEYWORDS, entities.unseen_keywords(mentions, *stored))
 
 
-def replace_people(change: Change, records: DataFrame) -> int:
+def replace_people(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their people, and only those. Returns the number of new people."""
-    n_new = add_people(change, records)
-    links = entities.link_people(person_mentions(records, "thesis_id"), change.read(PEOPLE))
-    change.replace(THESIS_PEOPLE, records, links)
+    mentions = person_mentions(records, "thesis_id")
+    names = Keys(mentions, "name")
+    n_new = add_people(change, records, names)
+    links = entities.link_people(mentions, change.read(PEOPLE, names))
+    change.replace(THESIS_PEOPLE, items or records, links)
     return n_new
 
 
-def replace_keywords(change: Change, records: DataFrame) -> int:
+def replace_keywords(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their keywords, and only those. Returns the number of new ones."""
-    n_new = add_keywords(change, records)
-    links = entities.link_keywords(keyword_mentions(records, "thesis_id"), change.read(KEYWORDS))
-    change.replace(THESIS_KEYWORDS, records, links)
+    mentions = keyword_mentions(records, "thesis_id")
+    norms = Keys(mentions, "keyword_norm")
+    n_new = add_keywords(change, records, norms)
+    links = entities.link_keywords(mentions, change.read(KEYWORDS, norms))
+    change.replace(THESIS_KEYWORDS, items or records, links)
     return n_new
 
 
@@ -182,19 +191,22 @@ def prepare_work_list(
     """Plan the writes that load a work list as part of a change.
 
     Uncached pages are written once, into the cache, and all pages are then parsed where they lie.
+    Of cache, log and catalog little is read beyond what concerns the items.
     The cache may get ahead of the catalog: a restart then reads the same pages from it.
     """
     cache = open_store(captures.sparkSession, cache_folder).begin()
     if cache.base.folder == change.base.folder:
         raise ValueError("The page cache needs a folder of its own, apart from the catalog.")
-    n_cached = add_first_captures(cache, captures, work)
+    saved = checkpoint(work)
+    work, wanted = saved.rows, Keys(saved.rows, "thesis_id", saved.n_rows)
+    n_cached = add_first_captures(cache, captures, wanted)
 
     def publish_cache() -> int:
         cache.commit()
         return n_cached
 
-    pages = prefilter(cached_pages(cache), work, "thesis_id").selectExpr("*", "true AS has_page")
-    parsed = read_records(spread(pages), ALL_COLUMNS, site)
+    pages = prefilter(cached_pages(cache, wanted), work, "thesis_id")
+    parsed = read_records(spread(pages.selectExpr("*", "true AS has_page")), ALL_COLUMNS, site)
     # Records compress too well for their size on disk to show that they are unfit for a broadcast.
     with staged(work.join(parsed.hint("merge"), "thesis_id", "left"), "records") as items:
         item_url = named(item_url=urls.item_url("thesis_id", site))
@@ -202,6 +214,7 @@ def prepare_work_list(
         yield prepare_load(
             change,
             items.where("has_page"),
+            saved.n_rows,
             missing=partial(_list_missing, change, missing),
             cache=publish_cache,
         )
@@ -209,6 +222,6 @@ def prepare_work_list(
 
 def _list_missing(change: Change, missing: DataFrame) -> int:
     """Put the items into `missing_pages` unless they are there, and count them all."""
-    unlisted = missing.join(change.base.read(MISSING_PAGES), "thesis_id", "left_anti")
+    unlisted = missing.join(change.base.read(MISSING_PAGES, missing), "thesis_id", "left_anti")
     change.append(MISSING_PAGES, unlisted.hint("rebalance"))
     return missing.count()

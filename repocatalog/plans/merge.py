@@ -58,7 +58,8 @@ def _merge_register(change: Change, source: Snapshot, register: Register, items:
     theirs = source.read(register.entries).withColumn("identity", identity)
     unknown = theirs.join(target_ids(), "identity", "left_anti").groupBy("identity")
     first = unknown.agg(*columns(entry="min_by(struct(*), id)")).select("entry.*")
-    change.append(register.entries, with_next_ids(first, change.read(register.entries), "id"))
+    last_ids = change.read_last_ids(register.entries)
+    change.append(register.entries, with_next_ids(first, last_ids, "id"))
 
     translation = theirs.join(target_ids(), "identity").selectExpr(
         f"id AS {register.reference}", "target_id"

@@ -11,6 +11,7 @@ from repocatalog.operators.records import item_records
 from repocatalog.plans.harvest import SweepReport, harvest_collections
 from repocatalog.plans.load import LoadReport, load_pending_items
 from repocatalog.site_profile import DEFAULT_SITE, SWEEP_YEARS, Site
+from repocatalog.sources.store import Snapshot
 from repocatalog.sources.tables import THESIS, THESIS_METADATA
 
 
@@ -31,9 +32,10 @@ def refresh_catalog(
     cache_folder: str,
     years: range = SWEEP_YEARS,
     site: Site = DEFAULT_SITE,
+    index: Snapshot | None = None,
 ) -> RefreshReport:
     """Sweep the collections, then load all pending items, the newly listed ones included."""
-    sweep = harvest_collections(collections, listing_pages, catalog_folder, years, site)
+    sweep = harvest_collections(collections, listing_pages, catalog_folder, years, site, index)
     load = load_pending_items(item_pages, catalog_folder, cache_folder, site)
     trend = degree_trend(load.catalog.read(THESIS), load.catalog.read(THESIS_METADATA))
     return RefreshReport(sweep, load, trend)

@@ -1,4 +1,4 @@
-"""Looking after a stored catalog: repairing it and reporting on it in place."""
+"""Looking after a stored catalog: repairing it, reporting on it in place and publishing it."""
 
 from functools import partial, reduce
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import named, quote
 from repocatalog.operators.ordering import number_rows
-from repocatalog.plans import load, repair, reports
+from repocatalog.plans import load, publishing, repair, reports
 from repocatalog.queries.workspace import working_cache, working_catalog
+from repocatalog.runtime.scratch import new_folder
 from repocatalog.runtime.session import run_together
 from repocatalog.sources.tables import CATALOG_TABLES, ITEM_PAGES, read_table
 
@@ -39,6 +40,14 @@ def run_catalog_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, listings)
 
 
+def publish_thesis_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded theses as yearly CSV files; returns the records read back from them."""
+    catalog = working_catalog(spark, data_dir, *CATALOG_TABLES)
+    output = new_folder(spark, "dataset")
+    publishing.publish_dataset(spark, catalog.folder, output)
+    return publishing.read_dataset(spark, output)
+
+
 def _as_text(name: str, report: DataFrame) -> DataFrame:
     numbered = number_rows(report, *map(F.asc_nulls_last, report.columns))
     cells = f"array({', '.join(f'string({column})' for column in report.columns)})"

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repocatalog.functions.sql import columns
 from repocatalog.operators import listings, paging, searches
 from repocatalog.plans import harvest
 from repocatalog.queries.workspace import read_with_additions, working_catalog
+from repocatalog.runtime.scratch import new_folder
+from repocatalog.sources.listing_index import INDEXED_PAGES, update_listing_index, walk_index
 from repocatalog.sources.tables import (
     COLLECTIONS,
     LISTING_PAGES,
@@ -50,6 +53,28 @@ def walk_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.join(pages, "page_id").select("search_id", "page_no", "page_id", "url", "n_rows")
 
 
+def index_listing_pages(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
+    """Deliver the result pages to a new index in several runs, and walk the searches from it.
+
+    Returns each URL's entry with the `item_ids` that it lists and the `n_searches` that visit it.
+    """
+    requested, captures = read_tables(spark, data_dir, SEARCHES, LISTING_PAGES)
+    folder = new_folder(spark, "listing-index")
+    for run in range(n_runs):
+        index = update_listing_index(captures.where(f"pmod(page_id, {n_runs}) = {run}"), folder)
+    visits = walk_index(searches.resolve_searches(requested), index)
+    counts = visits.groupBy("page_id").agg(*columns(n_searches="count(*)"))
+    return index.read(INDEXED_PAGES).join(counts, "page_id", "left").selectExpr(
+        "url",
+        "page_id",
+        "fetched_at",
+        "n_rows",
+        "array_compact(row_ids) AS item_ids",
+        "next_url",
+        "coalesce(n_searches, 0) AS n_searches",
+    )
+
+
 def ingest_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every thesis listed in the capture log; returns `thesis` with the new rows marked."""
     before = working_catalog(spark, data_dir, THESIS)

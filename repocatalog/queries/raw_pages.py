@@ -8,6 +8,7 @@ from repocatalog.operators import captures, fetch_plan, work_lists
 from repocatalog.queries.workspace import cache_as_files, working_cache
 from repocatalog.runtime.scratch import new_folder
 from repocatalog.sources import page_cache, page_files, url_store
+from repocatalog.sources.store import open_store
 from repocatalog.sources.tables import (
     CACHED_PAGES,
     ITEM_PAGES,
@@ -36,8 +37,9 @@ def select_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending item with its page from the cache or the capture log, or marked as missing."""
     pending = work_lists.pending_items(*read_tables(spark, data_dir, THESIS, THESIS_METADATA))
-    files, log = read_tables(spark, data_dir, CACHED_PAGES, ITEM_PAGES)
-    return work_lists.attach_pages(pending, page_cache.pages_in_files(files), log).drop("item_seq")
+    cache = open_store(spark, working_cache(spark, data_dir))
+    log = read_table(spark, data_dir, ITEM_PAGES)
+    return page_cache.attach_pages(pending, cache, log).drop("item_seq")
 
 
 def plan_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

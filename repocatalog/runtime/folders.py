@@ -6,12 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The absolute locations that this run has made, which are the only ones that it may remove.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(self.location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,6 +49,42 @@ class Folder:
         """Whether the folder holds a file of that name."""
         return self._file_system.exists(self._to_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """What the folder holds, in order; nothing if it does not exist."""
+        if not self._file_system.isDirectory(self._path):
+            return []
+        helpers = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        if not (paths := helpers.stat2Paths(self._file_system.listStatus(self._path))):
+            return []
+        # One call for all paths, as `{a,b}`, instead of several for each.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+
+    def modified_at(self, name: str) -> float:
+        """When a file or subfolder was last changed, in seconds since the epoch."""
+        status = self._file_system.getFileStatus(self._to_path(self._path, name))
+        return status.getModificationTime() / 1000
+
+    def n_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        if not self._file_system.exists(self._path):
+            return 0
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def claim(self, prefix: str, suffix: str = "") -> str:
+        """A name that nothing has had before, for a subfolder that this run is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}{suffix}"
+        _made_in_this_run.add(f"{self.absolute_location}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a file or subfolder if this run has made it, and say whether it had."""
+        if (location := f"{self.absolute_location}/{name}") not in _made_in_this_run:
+            return False
+        self._file_system.delete(self._to_path(self._path, name), True)
+        _made_in_this_run.discard(location)
+        return True
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._to_path(self._path, name))
@@ -64,3 +104,4 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._to_path(self._path, name)):
             self._file_system.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name}")
+        _made_in_this_run.add(f"{self.absolute_location}/{name}")

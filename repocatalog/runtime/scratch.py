@@ -24,6 +24,7 @@ from repocatalog.runtime.folders import Folder
 # At eight bytes each, the numbers in a broadcast checkpoint take at most 16 MB.
 MAX_BROADCAST_NUMBERS = 2_000_000
 
+_ROWS_LEFT_TO_SPARK = 20_000
 _ROWS_WORTH_A_TASK = 1000
 
 _root_lock = threading.Lock()
@@ -60,13 +61,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, location: str) -> int:
-    """Write rows as Parquet to a location that must not exist, and return their number."""
-    observation = Observation()
-    rows.observe(observation, F.expr("count(*) AS n_rows")).write.parquet(location)
-    return observation.get["n_rows"]
-
-
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute wide rows once, as a Parquet table, so that each reader scans only its columns."""
     return _written(rows, new_folder(rows.sparkSession, purpose))
@@ -102,8 +96,13 @@ class Checkpoint:
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as a side of a join: broadcast if they are small, else shuffled."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows as a side of a join: broadcast if they are small, else shuffled.
+
+        Spark would judge them by the size of their source, even if they are many times that.
+        """
+        if self.is_small:
+            return F.broadcast(self.rows)
+        return self.rows.hint("merge") if self.n_rows > _ROWS_LEFT_TO_SPARK else self.rows
 
     @property
     def spread(self) -> DataFrame:

@@ -2,19 +2,29 @@
 
 It is a folder of stored tables (see `store`) rather than of page files, because no file system
 lists billions of small files quickly. A table of `file_name` and `html` that mirrors an older
-folder of files can be adopted as it is.
+folder of files can be adopted as it is. Pages lie in order of their item, in hash buckets (see
+`layout`), so reading some `items` costs about as much as their own pages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions import urls
 from repocatalog.functions.sql import named
-from repocatalog.operators.captures import IS_USABLE, first_captures, item_captures, logged_items
-from repocatalog.operators.prefilter import prefilter
+from repocatalog.operators import work_lists
+from repocatalog.operators.captures import IS_USABLE, logged_items, with_item_id
+from repocatalog.operators.late_reads import candidate_captures, first_usable_captures
+from repocatalog.operators.prefilter import Keys, is_small
+from repocatalog.runtime.scratch import Checkpoint, checkpoint
+from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.store import Change, Snapshot, open_store
-from repocatalog.sources.tables import CACHED_PAGES, Table
+from repocatalog.sources.tables import CACHED_PAGES, PAGES_PER_FILE, Table
 
-ADDED_PAGES = Table("added_pages", "thesis_id bigint, page_id bigint, html string")
+ADDED_PAGES = Table(
+    "added_pages",
+    "thesis_id bigint, page_id bigint, html string",
+    lookup="thesis_id",
+    file_rows=PAGES_PER_FILE,
+)
 
 
 def pages_in_files(files: DataFrame) -> DataFrame:
@@ -30,20 +40,21 @@ def adopt_files(spark: SparkSession, cache_folder: str, location: str) -> Snapsh
     return change.commit()
 
 
-def adopted_pages(cache: Snapshot | Change) -> DataFrame:
+def adopted_pages(cache: Snapshot | Change, items: Keys | None = None) -> DataFrame:
     """The pages among the adopted files: `thesis_id` and `html`."""
-    return pages_in_files(cache.read(CACHED_PAGES))
+    file_names = items and items.mapped(urls.page_file_name("key"))
+    return pages_in_files(cache.read(CACHED_PAGES, file_names))
 
 
-def added_pages(cache: Snapshot | Change) -> DataFrame:
+def added_pages(cache: Snapshot | Change, items: Keys | None = None) -> DataFrame:
     """The pages added since: `thesis_id`, `file_name`, the capture's `page_id`, and `html`."""
     file_name = named(file_name=urls.page_file_name("thesis_id"))
-    return cache.read(ADDED_PAGES).selectExpr("thesis_id", *file_name, "page_id", "html")
+    return cache.read(ADDED_PAGES, items).selectExpr("thesis_id", *file_name, "page_id", "html")
 
 
-def cached_pages(cache: Snapshot | Change) -> DataFrame:
-    """Every usable page: `thesis_id` and `html`."""
-    return adopted_pages(cache).union(added_pages(cache).select("thesis_id", "html"))
+def cached_pages(cache: Snapshot | Change, items: Keys | None = None) -> DataFrame:
+    """Every usable page: `thesis_id` and `html`. Given `items`, others may be left out."""
+    return adopted_pages(cache, items).union(added_pages(cache, items).select("thesis_id", "html"))
 
 
 def cache_entries(cache: Snapshot) -> DataFrame:
@@ -54,32 +65,51 @@ def cache_entries(cache: Snapshot) -> DataFrame:
     return files.where(IS_USABLE).union(unfilled).union(added)
 
 
-def cached_ids(cache: Snapshot | Change, adopted_ids: DataFrame | None = None) -> DataFrame:
-    """The `thesis_id` of every usable page.
+def uncached_items(
+    cache: Snapshot | Change, items: Keys, adopted_ids: DataFrame | None = None
+) -> Checkpoint:
+    """The `thesis_id` of those of some distinct items that have no usable page.
 
     `adopted_ids`, those of `adopted_pages`, spares reading the adopted files again.
     """
-    adopted = adopted_pages(cache) if adopted_ids is None else adopted_ids
-    return adopted.select("thesis_id").union(added_pages(cache).select("thesis_id"))
+    adopted = adopted_pages(cache, items) if adopted_ids is None else adopted_ids
+    cached = adopted.select("thesis_id").union(added_pages(cache, items).select("thesis_id"))
+    return checkpoint(items.rows.toDF("thesis_id").join(cached, "thesis_id", "left_anti"))
+
+
+def attach_pages(
+    work: DataFrame, cache: Snapshot, captures: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """As `work_lists.attach_pages`, reading of cache and log only what the work list needs."""
+    saved = checkpoint(work)
+    items = Keys(saved.rows, "thesis_id", saved.n_rows)
+    if items.are_few or not is_small(captures):
+        uncached = uncached_items(cache, items)
+        captures = candidate_captures(with_item_id(captures), uncached, "thesis_id")
+    return work_lists.attach_pages(saved.rows, cached_pages(cache, items), captures, site)
 
 
 def add_pages(change: Change, pages: DataFrame) -> int:
     """Of one `html` per `thesis_id`, write those of items without a usable page, and count them."""
-    absent = pages.join(cached_ids(change), "thesis_id", "left_anti")
-    return change.append(ADDED_PAGES, absent.selectExpr("*", "bigint(NULL) AS page_id"))
+    uncached = uncached_items(change, Keys(pages, "thesis_id"))
+    absent = pages.join(uncached.lookup, "thesis_id", "left_semi")
+    return change.append(ADDED_PAGES, absent.selectExpr("*", "NULL AS page_id"), uncached.n_rows)
 
 
 def add_first_captures(
-    change: Change, captures: DataFrame, items: DataFrame, adopted_ids: DataFrame | None = None
+    change: Change,
+    captures: DataFrame,
+    items: DataFrame | Keys,
+    adopted_ids: DataFrame | None = None,
 ) -> int:
     """Write the first usable capture of each of the items that has no usable page, and count them.
 
-    Most of a long log is cached already or not wanted. Those pages are discarded on the scan.
+    Most of a long log is cached already or not wanted, and those pages are not read. If all items
+    are cached, the log is not opened at all.
     """
-    cached = cached_ids(change, adopted_ids)
-    uncached = items.select("thesis_id").join(cached, "thesis_id", "left_anti")
-    pages = first_captures(prefilter(item_captures(captures), uncached, "thesis_id"), "thesis_id")
-    return change.append(ADDED_PAGES, pages.join(uncached, "thesis_id", "left_semi"))
+    uncached = uncached_items(change, Keys.of(items, "thesis_id"), adopted_ids)
+    pages = first_usable_captures(with_item_id(captures), uncached, "thesis_id")
+    return change.append(ADDED_PAGES, pages, uncached.n_rows)
 
 
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:

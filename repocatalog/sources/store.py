@@ -7,8 +7,8 @@ repair. There is one writer at a time; of two that start from the same version,
 """
 
 import json
-import uuid
-from dataclasses import dataclass, field
+import re
+from dataclasses import astuple, dataclass, field
 from functools import partial
 from itertools import chain
 
@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repocatalog.operators.balance import join_summary
-from repocatalog.operators.prefilter import narrowed
+from repocatalog.operators.prefilter import Keys
 from repocatalog.runtime.folders import Folder
-from repocatalog.runtime.scratch import write_counted
 from repocatalog.runtime.session import run_together
+from repocatalog.sources import layout
 from repocatalog.sources.tables import Table
 
 # Recent parts of similar size are merged once there are this many.
 MERGE_FAN_IN = 4
 
+# Values of a table's `order` column, or rows that have such a column.
+Wanted = DataFrame | Keys
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -33,13 +36,14 @@ class Snapshot:
     spark: SparkSession
     folder: str
     version: int = 0
-    # Per table, its schema and key.
-    declared: dict[str, list[str | None]] = field(default_factory=dict)
+    # Per table, its schema and how it is stored.
+    declared: dict[str, list] = field(default_factory=dict)
     # Per table, the locations of its rows and of the keys whose earlier rows no longer count.
     parts: dict[str, list[str]] = field(default_factory=dict)
     retired: dict[str, list[str]] = field(default_factory=dict)
-    # The number of rows in each of those locations, unless it was adopted.
+    # The number of rows in each of those locations, and their largest `id`, unless it was adopted.
     sizes: dict[str, int] = field(default_factory=dict)
+    largest_ids: dict[str, int] = field(default_factory=dict)
     # Per stream, the last batch that the tables include.
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -48,27 +52,40 @@ class Snapshot:
         """The tables that exist."""
         return [Table(name, *declaration) for name, declaration in self.declared.items()]
 
-    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+    @property
+    def locations(self) -> set[str]:
+        """The parts of all tables that this version needs."""
+        return set(chain(*self.parts.values(), *self.retired.values()))
+
+    def read(self, table: Table, keys: Wanted | None = None) -> DataFrame:
         """The rows of a table, with its declared schema; none if it was never written.
 
         Given `keys`, rows that have none of them may be left out, and mostly are if they are many.
         """
         return self._live_rows(table, self.parts.get(table.name, []), keys)
 
-    def _live_rows(self, table: Table, parts: list[str], keys: DataFrame | None) -> DataFrame:
+    def read_last_ids(self, table: Table) -> DataFrame:
+        """Some `id`s of a table without retired rows, the largest among them.
+
+        Only adopted files are read for that, and only where their statistics show a larger id.
+        """
+        parts = self.parts.get(table.name, [])
+        adopted = self._scan([part for part in parts if part not in self.largest_ids], "id bigint")
+        if not (known := [self.largest_ids[part] for part in parts if part in self.largest_ids]):
+            return adopted
+        return adopted.where(f"id > {max(known)}L").union(self.spark.sql(f"SELECT {max(known)}L"))
+
+    def _live_rows(self, table: Table, parts: list[str], keys: Wanted | None) -> DataFrame:
         retired = self.retired.get(table.name)
-        rows = self._scan(parts, f"{table.schema}, written_in bigint" if retired else table.schema)
-        if keys is not None:
-            rows = narrowed(rows, keys, table.key)
+        schema = f"{table.schema}, written_in bigint" if retired else table.schema
+        keys = Keys.of(keys, table.order) if parts and keys is not None else None
+        rows = self._scan(parts, schema, keys, table.order)
         if not retired:
             return rows
-        marks = self._marks(table, retired)
+        marks = self._scan(retired, _marks_of(table).schema, keys, "retired_key")
         is_outdated = f"{table.key} = retired_key AND coalesce(written_in, 0) < retired_in"
         return join_summary(rows, marks, F.expr(is_outdated), "left_anti").drop("written_in")
 
-    def _marks(self, table: Table, parts: list[str]) -> DataFrame:
-        return self._scan(parts, f"retired_key {table.column_types[table.key]}, retired_in bigint")
-
     def read_added(self, table: Table, since: "Snapshot") -> DataFrame:
         """The rows written to a table after an earlier version, without reading any others."""
         earlier = set(since.parts.get(table.name, []))
@@ -79,16 +96,20 @@ class Snapshot:
         """Whether reading the table means combining the results of several changes."""
         return len(self.parts.get(table.name, [])) > 1 or table.name in self.retired
 
+    def is_clustered(self, table: Table) -> bool:
+        """Whether the table is as `Change.cluster` leaves it."""
+        own = all("/clustered-v" in part for part in self.parts.get(table.name, []))
+        return not self.is_scattered(table) and (own or not table.order)
+
     def begin(self) -> "Change":
         """Start a change on top of this version."""
         return Change(self)
 
-    def _scan(self, parts: list[str], schema: str) -> DataFrame:
-        if not parts:
-            no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
-            return self.spark.sql(no_rows)
+    def _scan(
+        self, parts: list[str], schema: str, keys: Keys | None = None, key: str | None = None
+    ) -> DataFrame:
         locations = [self.folder + part[1:] if part.startswith("./") else part for part in parts]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return layout.scan_parts(self.spark, locations, schema, keys, key)
 
 
 class Change:
@@ -99,32 +120,37 @@ class Change:
         content = json.loads(_manifest(base))
         self._draft = Snapshot(base.spark, base.folder, base.version + 1, **content)
 
-    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, keys: Wanted | None = None) -> DataFrame:
         """As `Snapshot.read`, with the writes made so far."""
         return self._draft.read(table, keys)
 
+    def read_last_ids(self, table: Table) -> DataFrame:
+        """As `Snapshot.read_last_ids`, with the writes made so far."""
+        return self._draft.read_last_ids(table)
+
     def create(self, table: Table) -> None:
         """Declare a table, empty, unless it exists."""
-        self._draft.declared.setdefault(table.name, [table.schema, table.key])
+        self._draft.declared[table.name] = list(astuple(table)[1:])
         self._draft.parts.setdefault(table.name, [])
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of a table without copying it. It must stay in place."""
         self._add_part(table, Folder(self.base.spark, location).absolute_location)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows to a table, each file in order of its key, and return their number."""
-        columns = table.columns
-        if table.key and self.base.parts.get(table.name):
-            columns.append(f"{self._draft.version}L AS written_in")
-        rows = rows.selectExpr(*columns)
-        in_order = rows.sortWithinPartitions(table.key) if table.key else rows
-        part, n_rows = self._write(table, "rows", in_order)
-        if n_rows:
-            self._add_part(table, part)
-        return n_rows
+    def append(self, table: Table, rows: DataFrame, n_expected: int | None = None) -> int:
+        """Add rows to a table, laid out as `layout` describes, and return their number.
 
-    def retire(self, table: Table, keys: DataFrame) -> int:
+        Rows for a table with a `lookup` are counted first, unless about `n_expected` are to come.
+        """
+        n_files = 1
+        if table.lookup:
+            n_expected = rows.count() if n_expected is None else n_expected
+            n_files = layout.n_files_for(table, n_expected)
+        if n_files > 1:
+            rows = layout.clustered(table, self._as_stored(table, rows), n_files)
+        return self._append(table, "rows", rows, n_expected, n_files)
+
+    def retire(self, table: Table, keys: Wanted) -> int:
         """Drop the committed rows that have one of the keys, and count the keys that had any.
 
         Of the table only the key column is read, and only keys are written. Readers skip the
@@ -132,25 +158,34 @@ class Change:
         """
         if not self.base.parts.get(table.name):
             return 0
+        keys = Keys.of(keys, table.key)
         stored = self.base.read(table, keys).select(table.key).distinct()
-        hit = stored.join(keys, table.key, "left_semi")
+        hit = stored.join(keys.rows.toDF(table.key), table.key, "left_semi")
         marks = (f"{table.key} AS retired_key", f"{self._draft.version}L AS retired_in")
-        part, n_keys = self._write(table, "retired", hit.selectExpr(*marks))
+        part, n_keys = self._write(_marks_of(table), "retired", hit.selectExpr(*marks))
         if n_keys:
             self._draft.retired.setdefault(table.name, []).append(part)
         return n_keys
 
-    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> int:
+    def replace(
+        self, table: Table, keys: Wanted, rows: DataFrame, n_expected: int | None = None
+    ) -> int:
         """Retire the committed rows of the keys, add the given rows, and count those."""
-        steps = (partial(self.append, table, rows), partial(self.retire, table, keys))
+        steps = (partial(self.append, table, rows, n_expected), partial(self.retire, table, keys))
         return run_together(self.base.spark, *steps)[0]
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Make the rows the whole content of a table and return their number."""
-        self._draft.retired.pop(table.name, None)
-        self._draft.parts.get(table.name, []).clear()
+        self._clear(table)
         return self.append(table, rows)
 
+    def cluster(self, table: Table, rows: DataFrame, n_rows: int, max_files: int) -> int:
+        """As `overwrite`, in files of which only one can hold any given key."""
+        self._clear(table)
+        n_files = min(layout.n_files_for(table, n_rows), max_files)
+        dealt = layout.clustered(table, rows, n_files)
+        return self._append(table, "clustered", dealt, n_rows, n_files)
+
     def merge_recent_parts(self) -> None:
         """Rewrite the small parts that recent changes left in any table, without retired rows.
 
@@ -166,23 +201,30 @@ class Change:
     def commit(self) -> Snapshot:
         """Publish all writes at once. A change without any effect makes no new version."""
         draft = self._draft
-        for part in draft.sizes.keys() - chain(*draft.parts.values(), *draft.retired.values()):
+        for part in draft.sizes.keys() - draft.locations:
             del draft.sizes[part]
+            draft.largest_ids.pop(part, None)
         if _manifest(draft) == _manifest(self.base):
             return self.base
-        versions = _versions(draft.spark, draft.folder)
-        versions.publish_text(_manifest_name(draft.version), _manifest(draft))
+        versions, published = manifests(draft.spark, draft.folder)
+        if max(published, default=0) != self.base.version:
+            raise FileExistsError(f"{draft.folder} has changed since version {self.base.version}.")
+        versions.publish_text(f"{draft.version:010d}.json", _manifest(draft))
         return draft
 
     def _merge(self, table: Table) -> None:
         draft = self._draft
         if recent := self._take_recent(draft.parts[table.name]):
-            live_rows = draft._live_rows(table, recent, keys=None).hint("rebalance")
-            (self.append if draft.parts[table.name] else self.overwrite)(table, live_rows)
+            n_rows = sum(map(draft.sizes.get, recent))
+            n_files = layout.n_files_for(table, n_rows)
+            merged = layout.clustered(table, draft._live_rows(table, recent, keys=None), n_files)
+            if not draft.parts[table.name]:
+                self._clear(table)
+            self._append(table, "rows", merged, n_rows, n_files)
         if recent := self._take_recent(draft.retired.get(table.name, [])):
-            marks = draft._marks(table, recent).groupBy("retired_key")
+            marks = draft._scan(recent, _marks_of(table).schema).groupBy("retired_key")
             newest = marks.agg(F.max("retired_in").alias("retired_in"))
-            part, _ = self._write(table, "retired", newest)
+            part, _ = self._write(_marks_of(table), "retired", newest)
             draft.retired[table.name].append(part)
 
     def _take_recent(self, parts: list[str]) -> list[str]:
@@ -201,42 +243,68 @@ class Change:
         self.create(table)
         self._draft.parts[table.name].append(part)
 
-    def _write(self, table: Table, content: str, rows: DataFrame) -> tuple[str, int]:
-        part = f"{table.name}/{content}-v{self._draft.version}-{uuid.uuid4().hex}"
-        n_rows = write_counted(rows, f"{self._draft.folder}/{part}")
-        self._draft.sizes[f"./{part}"] = n_rows
-        return f"./{part}", n_rows
+    def _clear(self, table: Table) -> None:
+        self._draft.retired.pop(table.name, None)
+        self._draft.parts.get(table.name, []).clear()
 
+    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.column_types.items()]
+        if table.key and self.base.parts.get(table.name):
+            columns.append(f"{self._draft.version}L AS written_in")
+        return rows.selectExpr(*columns)
 
-def open_store(spark: SparkSession, folder: str) -> Snapshot:
-    """The latest version of the tables in a folder. A new folder is version 0 and has none."""
+    def _append(
+        self, table: Table, content: str, rows: DataFrame, n_expected: int | None, n_files: int
+    ) -> int:
+        if n_expected == 0:
+            return 0
+        stored = self._as_stored(table, rows)
+        part, n_rows = self._write(table, content, stored, n_expected, n_files)
+        if n_rows:
+            self._add_part(table, part)
+        return n_rows
+
+    def _write(
+        self,
+        table: Table,
+        content: str,
+        rows: DataFrame,
+        n_expected: int | None = None,
+        n_files: int = 1,
+    ) -> tuple[str, int]:
+        draft = self._draft
+        home = Folder(draft.spark, f"{draft.folder}/{table.name}")
+        name = home.claim(f"{content}-v{draft.version}", layout.name_suffix(table, n_files))
+        n_rows, largest_id = layout.write_part(table, rows, f"{home.location}/{name}", n_expected)
+        part = f"./{table.name}/{name}"
+        draft.sizes[part] = n_rows
+        if largest_id is not None:
+            draft.largest_ids[part] = largest_id
+        return part, n_rows
+
+
+def open_store(spark: SparkSession, folder: str, version: int | None = None) -> Snapshot:
+    """The tables in a folder, by default as of the latest version. A new folder is version 0."""
     folder = str(folder).rstrip("/")
-    versions = _versions(spark, folder)
-    version = _latest_version(versions)
-    content = json.loads(versions.read_text(_manifest_name(version))) if version else {}
+    versions, published = manifests(spark, folder)
+    version = max(published, default=0) if version is None else version
+    content = json.loads(versions.read_text(published[version])) if version else {}
     return Snapshot(spark, folder, version, **content)
 
 
-def _latest_version(versions: Folder) -> int:
-    """Versions have no gaps, so probing in growing and shrinking steps finds the last one."""
-    version, step = 0, 1
-    while step:
-        if versions.has(_manifest_name(version + step)):
-            version, step = version + step, step * 2
-        else:
-            step //= 2
-    return version
-
-
-def _versions(spark: SparkSession, folder: str) -> Folder:
-    return Folder(spark, f"{folder}/versions")
+def manifests(spark: SparkSession, folder: str) -> tuple[Folder, dict[int, str]]:
+    """Where a folder of tables keeps its manifests, and the name of each version's."""
+    versions = Folder(spark, f"{folder}/versions")
+    found = (re.fullmatch(r"([0-9]+)\.json", name) for name in versions.names())
+    return versions, {int(name[1]): name[0] for name in found if name}
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _marks_of(table: Table) -> Table:
+    schema = f"retired_key {table.column_types[table.key]}, retired_in bigint"
+    return Table(table.name, schema, key="retired_key")
 
 
 def _manifest(snapshot: Snapshot) -> str:
-    sections = ("declared", "parts", "retired", "sizes", "batches")
+    sections = ("declared", "parts", "retired", "sizes", "largest_ids", "batches")
     content = {name: getattr(snapshot, name) for name in sections}
     return json.dumps(content, indent=1, sort_keys=True)

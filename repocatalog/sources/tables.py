@@ -7,11 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. `key` is the column by which stored rows can be replaced."""
+    """A table's name and schema, and how it is stored.
+
+    `key` is the column by which stored rows can be replaced. `lookup` is one by whose scattered
+    values single rows are looked up, and `file_rows` are the rows that make a file of good size.
+    """
 
     name: str
     schema: str
     key: str | None = None
+    lookup: str | None = None
+    file_rows: int = 1_000_000
+
+    @property
+    def order(self) -> str | None:
+        """The column by which files are sorted, and by which reads can be narrowed."""
+        return self.lookup or self.key
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -22,6 +33,8 @@ class Table:
         return list(self.column_types)
 
 
+PAGES_PER_FILE = 10_000
+
 _CAPTURE_LOG = "page_id bigint, url string, fetched_at timestamp, html string"
 
 COLLECTIONS = Table("collections", "name string, location string")
@@ -31,7 +44,9 @@ SEARCHES = Table(
 LOAD_REQUESTS = Table("load_requests", "request_id bigint, ids string, urls string")
 LISTING_PAGES = Table("listing_pages", _CAPTURE_LOG)
 ITEM_PAGES = Table("item_pages", _CAPTURE_LOG)
-CACHED_PAGES = Table("cached_pages", "file_name string, html string")
+CACHED_PAGES = Table(
+    "cached_pages", "file_name string, html string", lookup="file_name", file_rows=PAGES_PER_FILE
+)
 
 # The text columns of a metadata record.
 RECORD_FIELDS = (
@@ -59,14 +74,17 @@ THESIS_METADATA = Table(
     "thesis_metadata",
     ", ".join(["thesis_id bigint", *(f"{field} string" for field in RECORD_FIELDS)]),
     key="thesis_id",
+    file_rows=200_000,
 )
-PEOPLE = Table("people", "id bigint, name string, year_born int, year_died int")
+PEOPLE = Table("people", "id bigint, name string, year_born int, year_died int", lookup="name")
 THESIS_PEOPLE = Table(
     "thesis_people",
     "thesis_id bigint, person_id bigint, role string, sort_order int",
     key="thesis_id",
 )
-KEYWORDS = Table("keywords", "id bigint, keyword string, keyword_norm string")
+KEYWORDS = Table(
+    "keywords", "id bigint, keyword string, keyword_norm string", lookup="keyword_norm"
+)
 THESIS_KEYWORDS = Table(
     "thesis_keywords", "thesis_id bigint, keyword_id bigint, sort_order int", key="thesis_id"
 )

@@ -1,6 +1,7 @@
 """A page store for any URL, such as result pages: one page per URL, which is never overwritten.
 
-Like the page cache, which goes by item id, it is a folder of stored tables.
+Like the page cache, which goes by item id, it is a folder of stored tables. Pages lie in hash
+buckets and in order of their key (see `layout`), so serving some URLs reads few of the others.
 """
 
 from dataclasses import dataclass
@@ -11,12 +12,18 @@ from repocatalog.functions import urls
 from repocatalog.functions.sql import Sql, columns, named
 from repocatalog.operators.balance import join_summary
 from repocatalog.operators.captures import IS_USABLE, first_captures
-from repocatalog.operators.prefilter import prefilter
+from repocatalog.operators.late_reads import candidate_captures
+from repocatalog.operators.prefilter import Keys
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.sources.store import Snapshot, open_store
-from repocatalog.sources.tables import Table
+from repocatalog.sources.tables import PAGES_PER_FILE, Table
 
-STORED_PAGES = Table("stored_pages", "store_key string, url string, page_id bigint, html string")
+STORED_PAGES = Table(
+    "stored_pages",
+    "store_key string, url string, page_id bigint, html string",
+    lookup="store_key",
+    file_rows=PAGES_PER_FILE,
+)
 
 _STORE_KEY = named(store_key=urls.store_key("url"))
 
@@ -33,25 +40,25 @@ def serve_requests(captures: DataFrame, folder: str) -> Serving:
     """Take each capture as a request for its URL, in order of time, `kind` (if given) and id.
 
     A request is a `hit` if the store has a page by then. Otherwise its own page is `stored`, or it
-    has `failed` if that is not usable. Only the pages of unstored URLs are shuffled.
+    has `failed` if that is not usable. Only early pages of unstored URLs are read.
     """
     change = open_store(captures.sparkSession, folder).begin()
     order = [column for column in ("fetched_at", "kind", "page_id") if column in captures.columns]
     turn = f"struct({', '.join(order)})"
-    unstored = checkpoint(
-        captures.groupBy("url")
-        .agg(*columns(first_usable=f"min(if({IS_USABLE}, {turn}, NULL))", is_new="true"))
-        .join(change.read(STORED_PAGES), "url", "left_anti")
-    ).rows
-    pages = first_captures(prefilter(captures, unstored, "url"), "url", order)
-    absent = pages.join(unstored, "url", "left_semi")
-    change.append(STORED_PAGES, absent.selectExpr("*", *_STORE_KEY))
-
+    asked = captures.select("url").distinct()
+    stored = change.read(STORED_PAGES, _keys_of(asked))
+    unstored = checkpoint(asked.join(stored, "url", "left_anti"))
+    candidates = candidate_captures(captures, unstored, "url", order)
+    absent = first_captures(candidates, "url", order).join(unstored.rows, "url", "left_semi")
+    change.append(STORED_PAGES, absent.selectExpr("*", *_STORE_KEY), unstored.n_rows)
+
+    firsts = candidates.where(IS_USABLE).groupBy("url").agg(*columns(first_usable=f"min({turn})"))
+    news = unstored.rows.selectExpr("url", "true AS is_new").join(firsts, "url", "left")
     outcome = f"""CASE
         WHEN is_new IS NULL OR {turn} > first_usable THEN 'hit'
         WHEN {turn} = first_usable THEN 'stored'
         ELSE 'failed' END"""
-    requests = join_summary(captures.select("url", *order).distinct(), unstored, "url", "left")
+    requests = join_summary(captures.select("url", *order).distinct(), news, "url", "left")
     outcomes = requests.selectExpr(*order[1:], "url", *_STORE_KEY, *named(outcome=outcome))
     return Serving(change.commit(), outcomes)
 
@@ -64,7 +71,12 @@ def update_url_store(captures: DataFrame, folder: str) -> Snapshot:
 def attach_stored_pages(wanted: DataFrame, store: Snapshot, *content: Sql) -> DataFrame:
     """Add the stored `html`, or else expressions over it, to rows that have a `url`.
 
-    They are null where no page is stored. Expressions are evaluated before the shuffle.
+    They are null where no page is stored. Expressions are evaluated before the shuffle, and after
+    the pages of other URLs have been left out.
     """
-    pages = store.read(STORED_PAGES).selectExpr("url", *(content or ["html"]))
+    pages = store.read(STORED_PAGES, _keys_of(wanted)).selectExpr("url", *(content or ["html"]))
     return wanted.join(pages.hint("merge"), "url", "left")
+
+
+def _keys_of(rows: DataFrame) -> Keys:
+    return Keys(rows, urls.store_key("url"))

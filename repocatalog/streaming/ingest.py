@@ -1,5 +1,6 @@
-"""Keeping the catalog and the page cache current while captures arrive."""
+"""Keeping the catalog, the page cache and the listing index current while captures arrive."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repocatalog.operators.captures import logged_items, newer_captures
 from repocatalog.operators.listings import extract_listing_rows, first_listings
+from repocatalog.plans.expiry import DEFAULT_RETENTION
 from repocatalog.plans.harvest import set_aside_rejects
 from repocatalog.plans.load import prepare_load, records_in_id_order
 from repocatalog.runtime.scratch import checkpoint, staged
@@ -14,6 +16,7 @@ from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources import page_cache
 from repocatalog.sources.catalog import open_catalog
+from repocatalog.sources.listing_index import extend_index
 from repocatalog.sources.store import Change, open_store
 from repocatalog.sources.tables import THESIS, Table
 from repocatalog.streaming.sink import start_stream
@@ -27,7 +30,11 @@ LOADED_CAPTURES = Table(
 
 
 def stream_listing_ingest(
-    captures: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE, every: str | None = None
+    captures: DataFrame,
+    catalog_folder: str,
+    site: Site = DEFAULT_SITE,
+    every: str | None = None,
+    retention: timedelta = DEFAULT_RETENTION,
 ) -> StreamingQuery:
     """Add unseen theses to the catalog as result pages arrive.
 
@@ -54,11 +61,15 @@ def stream_listing_ingest(
         )
 
     open_catalog(captures.sparkSession, catalog_folder)
-    return start_stream("listing_ingest", captures, catalog_folder, ingest, every)
+    return start_stream("listing_ingest", captures, catalog_folder, ingest, every, retention)
 
 
 def stream_item_load(
-    captures: DataFrame, catalog_folder: str, site: Site = DEFAULT_SITE, every: str | None = None
+    captures: DataFrame,
+    catalog_folder: str,
+    site: Site = DEFAULT_SITE,
+    every: str | None = None,
+    retention: timedelta = DEFAULT_RETENTION,
 ) -> StreamingQuery:
     """Keep each captured item's metadata, people and keywords at its newest page.
 
@@ -72,11 +83,14 @@ def stream_item_load(
             prepare_load(change, records, origins=note_origins).write()
 
     open_catalog(captures.sparkSession, catalog_folder)
-    return start_stream("item_load", captures, catalog_folder, load, every)
+    return start_stream("item_load", captures, catalog_folder, load, every, retention)
 
 
 def stream_page_cache(
-    captures: DataFrame, cache_folder: str, every: str | None = None
+    captures: DataFrame,
+    cache_folder: str,
+    every: str | None = None,
+    retention: timedelta = DEFAULT_RETENTION,
 ) -> StreamingQuery:
     """Store one usable capture of each item that the cache lacks, as captures arrive."""
     # Telling which adopted files are usable means reading them, so it is done once, not per batch.
@@ -86,4 +100,16 @@ def stream_page_cache(
     def add(change: Change, batch: DataFrame) -> None:
         page_cache.add_first_captures(change, batch, logged_items(batch), adopted_ids)
 
-    return start_stream("page_cache", captures, cache_folder, add, every)
+    return start_stream("page_cache", captures, cache_folder, add, every, retention)
+
+
+def stream_listing_index(
+    captures: DataFrame,
+    index_folder: str,
+    site: Site = DEFAULT_SITE,
+    every: str | None = None,
+    retention: timedelta = DEFAULT_RETENTION,
+) -> StreamingQuery:
+    """Extend the listing index as result pages arrive, so that no harvest has to scan their log."""
+    extend = partial(extend_index, site=site)
+    return start_stream("listing_index", captures, index_folder, extend, every, retention)

@@ -1,10 +1,12 @@
 """Applying a stream's batches to stored tables exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from repocatalog.plans.expiry import DEFAULT_RETENTION, expire_files
 from repocatalog.runtime.session import STREAM_SETTINGS, default_settings
 from repocatalog.sources.store import Change, open_store
 
@@ -15,12 +17,14 @@ def start_stream(
     folder: str,
     apply_batch: Callable[[Change, DataFrame], object],
     every: str | None = None,
+    retention: timedelta = DEFAULT_RETENTION,
 ) -> StreamingQuery:
     """Start a query that turns each batch into one change of the tables in `folder`.
 
     The batch's number is committed together with its rows, so a batch that Spark replays after a
     restart is skipped. The query's own progress is kept under `streams/<name>` in the same folder.
-    It runs with `STREAM_SETTINGS` wherever the session has no value of its own.
+    It runs with `STREAM_SETTINGS` wherever the session has no value of its own. Files that it has
+    written and superseded are deleted after the `retention`, so polling does not fill the disk.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -35,6 +39,7 @@ def start_stream(
         change.merge_recent_parts()
         change.mark_batch(query_id, batch_id)
         change.commit()
+        expire_files(batch.sparkSession, folder, retention)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (

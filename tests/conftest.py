@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.event_log import measure_work
 from tests.odd_tables import ODD_TABLES
 from tests.support import write_data_dir
 
@@ -70,3 +72,10 @@ def as_if_large(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def work_of(spark, tmp_path_factory, configure):
+    """Runs a job and tells what it has read, parsed and shuffled."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    return partial(measure_work, spark, tmp_path_factory)

@@ -79,6 +79,18 @@ def walk_listing_pages(data):
             yield search | capture | {"page_no": page_no, "n_rows": len(_listed([capture]))}
 
 
+def index_listing_pages(data):
+    n_searches = Counter(capture["url"] for _, chain, _ in _searched(data) for capture in chain)
+    for url, (first, *_) in data.histories("listing_pages", str).items():
+        ids = [row["id"] for row in _listed([first])]
+        yield first | {
+            "n_rows": len(ids),
+            "item_ids": [item for item in ids if item is not None],
+            "next_url": page(first["html"]).next_url,
+            "n_searches": n_searches[url],
+        }
+
+
 def plan_page_fetches(data):
     served = data.by("thesis_metadata", "thesis_id") | data.first_pages() | data.cached_pages()
     wanted = {
@@ -119,19 +131,24 @@ def harvest_searches(data):
     return _insert(data.by("thesis", "id"), _listed(walk_listing_pages(data)))
 
 
-def sweep(data):
-    """The `thesis` table after a sweep, by id, and the yield of each search."""
-    histories, thesis, yields = data.histories("listing_pages", str), data.by("thesis", "id"), []
+def _swept(data):
+    histories = data.histories("listing_pages", str)
     for name, collection in sorted(data.by("collections", "name").items()):
         for year in range(2010, 2027) if collection["location"] else ():
-            chain, _ = _chain(histories, search_url(collection["location"], year, 25), 25)
-            rows = _listed(chain)
-            ids = [row["id"] for row in rows]
-            unseen = {row["id"]: row for row in reversed(rows) if row["id"] not in thesis}
-            unseen.pop(None, None)
-            thesis |= unseen
-            counts = {"n_rows": len(ids), "n_rejected": ids.count(None), "n_added": len(unseen)}
-            yields.append({"name": name, "year": year, "n_pages": len(chain), **counts})
+            yield name, year, _chain(histories, search_url(collection["location"], year, 25), 25)[0]
+
+
+def sweep(data):
+    """The `thesis` table after a sweep, by id, and the yield of each search."""
+    thesis, yields = data.by("thesis", "id"), []
+    for name, year, chain in _swept(data):
+        rows = _listed(chain)
+        ids = [row["id"] for row in rows]
+        unseen = {row["id"]: row for row in reversed(rows) if row["id"] not in thesis}
+        unseen.pop(None, None)
+        thesis |= unseen
+        counts = {"n_rows": len(ids), "n_rejected": ids.count(None), "n_added": len(unseen)}
+        yields.append({"name": name, "year": year, "n_pages": len(chain), **counts})
     return thesis, yields
 
 
@@ -139,6 +156,24 @@ def harvest_collections(data):
     return sweep(data)[1]
 
 
+def reconcile_harvest(data):
+    names = grouped((row["id"], name) for name, _, chain in _swept(data) for row in _listed(chain))
+    thesis, metadata = data.by("thesis", "id"), data.by("thesis_metadata", "thesis_id")
+    pages = data.first_pages() | data.cached_pages()
+    for item in {*names, *thesis, *metadata} - {None}:
+        degree = metadata.get(item, {}).get("degree_level")
+        obstacles = {
+            "not_stored": item not in thesis,
+            "no_page": item not in metadata and item not in pages,
+            "not_loaded": item not in metadata,
+            "no_date": thesis.get(item, {}).get("date_accepted") is None,
+            "no_degree": degree is None,
+            "other_degree": degree not in ("bachelor", "master"),
+        }
+        stage = next(filter(obstacles.get, obstacles), "counted")
+        yield {"thesis_id": item, "listed_in": sorted(set(names[item])), "stage": stage}
+
+
 def listing_drift(data):
     stored = data.by("thesis", "id")
     latest = {row["id"]: row for row in sorted(extract_listing_rows(data), key=in_time_order)}

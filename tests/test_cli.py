@@ -1,5 +1,7 @@
 """The command line, used the way a data team would."""
 
+from pathlib import Path
+
 import pytest
 
 from repocatalog.cli import main
@@ -56,3 +58,18 @@ def test_rebuilding_from_a_folder_of_files_for_another_site(spark, tmp_path, cap
 def test_reading_a_catalog_that_is_not_there_is_an_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="no stored tables"):
         run("sql", "SELECT 1", "--catalog", tmp_path)
+
+
+def test_indexing_harvesting_publishing_and_listing_what_expired(spark, odd_dir, tmp_path, capsys):
+    data, catalog = ("--data", odd_dir), ("--catalog", tmp_path / "catalog")
+    run("index", tmp_path / "index", *data)
+    run("refresh", *data, *catalog, "--cache", tmp_path / "cache", "--index", tmp_path / "index")
+    capsys.readouterr()
+    run("publish", tmp_path / "dataset", *catalog)
+    assert list(Path(capsys.readouterr().out.strip()).glob("year=2019/*.csv"))
+
+    run("list-expired", tmp_path / "catalog")
+    assert capsys.readouterr().out == ""
+    run("list-expired", tmp_path / "catalog", "--retain-hours", 0)
+    listed = capsys.readouterr().out.splitlines()
+    assert listed and all(Path(location).exists() for location in listed)

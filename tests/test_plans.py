@@ -57,28 +57,8 @@ def padded_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def shuffled_bytes(spark, tmp_path_factory):
-    """Reads from the event log what a job shuffles, in whichever column or buffer."""
-    context = spark.sparkContext._jsc.sc()
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    settings.set("spark.eventLog.rolling.enabled", "false")
-
-    def measure(job):
-        folder = tmp_path_factory.mktemp("events")
-        place = (context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()))
-        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener("job", *place, settings)
-        log.start()
-        context.addSparkListener(log)
-        try:
-            job()
-        finally:
-            context.listenerBus().waitUntilEmpty()
-            context.removeSparkListener(log)
-            log.stop()
-        sizes = re.findall(r'"Shuffle Bytes Written":(\d+)', (folder / "job").read_text("utf-8"))
-        return sum(map(int, sizes))
-
-    return measure
+def shuffled_bytes(work_of):
+    return lambda job: work_of(job).shuffled_bytes
 
 
 @pytest.mark.parametrize(

@@ -11,9 +11,10 @@ from repocatalog.operators import prefilter
 from repocatalog.plans.compaction import compact_tables
 from repocatalog.queries.loading import create_catalog
 from repocatalog.runtime import scratch
+from repocatalog.sources import layout
 from repocatalog.sources.catalog import copy_into_catalog, open_catalog, register_catalog
 from repocatalog.sources.page_files import read_page_files, write_page_files
-from repocatalog.sources.store import Change, open_store
+from repocatalog.sources.store import open_store
 from repocatalog.sources.tables import CACHED_PAGES, CATALOG_TABLES, PEOPLE, THESIS, THESIS_METADATA
 from tests.model.dataset import Dataset
 from tests.support import final_plan, frame_of, rows_of
@@ -80,8 +81,8 @@ def test_compaction_keeps_the_content(spark, catalog):
 
 
 def test_a_compaction_that_would_lose_a_row_is_not_published(spark, catalog, monkeypatch):
-    scattered, overwrite = replaced(catalog, [(1,)], [(1, None, "uno")]), Change.overwrite
-    monkeypatch.setattr(Change, "overwrite", lambda *job: overwrite(*job[:2], job[2].limit(2)))
+    scattered = replaced(catalog, [(1,)], [(1, None, "uno")])
+    monkeypatch.setattr(layout, "clustered", lambda table, rows, n_files: rows.limit(2))
     with pytest.raises(RuntimeError, match="would change the rows of thesis"):
         compact_tables(spark, catalog.folder)
     assert open_store(spark, catalog.folder) == scattered
