@@ -23,7 +23,8 @@ from repocatalog.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble no language that `lang` teaches.
 
-    If no row has a language, nothing is learned and nothing is kept.
+    If no row has a language, nothing is learned and nothing is kept. A text that is equally near
+    two languages stays, and repeated rows stay or go together.
     """
     return keep_identified(docs.select(DOCUMENTS.columns), learn_profiles(docs))
 
@@ -37,19 +38,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the data folder's `benchmark`. Null texts stay."""
+    """Drop documents that hold a passage of the data folder's `benchmark`, or all of a short item.
+
+    Null and empty texts stay. Repeated rows, and others that share an id, stay or go together.
+    """
     return drop_contaminated(docs.select(DOCUMENTS.columns), read_table(spark, sf_dir, BENCHMARK))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into the texts, and measure those that change anew. Every row stays."""
+    """Put pseudonyms into the texts, and measure those that change anew.
+
+    Every row stays, repeated ones too. Null and empty texts stay as they are.
+    """
     replaced = pseudonymize(docs.select(DOCUMENTS.columns), pseudonym_key(spark))
     n_chars = "if(n_replaced > 0, length(text), n_chars) AS n_chars"
     return replaced.selectExpr("doc_id", "text", "lang", "source", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row with its token `ids`, their checksum and its place in a sequence."""
+    """Each piece of each row with its token `ids`, their checksum and its place in a sequence.
+
+    A null or empty text is one piece that holds only the end token. Repeated rows are all packed.
+    """
     pieces = tokenize_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
 
