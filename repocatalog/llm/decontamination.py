@@ -3,8 +3,11 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros. Equal seeds
 bring a document and a benchmark item together, and the tokens around the hit are then compared.
 Everything is Spark SQL. A Bloom filter of fixed size discards a document's seeds on the scan, so
-only hits are shuffled, however large the benchmark is. A stock phrase that many items and many
-documents share is compared in tiles, so no task gets all of its pairs.
+only hits are shuffled, however large the benchmark is.
+
+A stock phrase gives a crowded seed, one that many items share. Its hits are not compared with them
+all. The windows around it get heavier masks instead, one for each choice of substituted places, so
+that a document meets only the items that it really overlaps.
 """
 
 from dataclasses import dataclass
@@ -13,46 +16,55 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import Sql, columns, let, named, struct
+from repocatalog.functions.sql import Sql, columns, named
 from repocatalog.llm.words import words_of
-from repocatalog.operators.balance import join_in_tiles, spread
+from repocatalog.operators.balance import join_summary, spread
 from repocatalog.operators.prefilter import prefilter
 from repocatalog.runtime.scratch import checkpoint
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U000323af"
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+# A seed at more places in the benchmark than this is crowded. That changes only the plan.
+CROWDED_PLACES = 16
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` consecutive tokens of an item with few enough substitutions.
 
-    Tokens are lower-cased runs of letters and digits. A shorter item must occur whole, with as many
-    substitutions as the masks are sure to bridge at its length. One below `min_tokens` is too
-    common a phrase to be evidence. Masks that could miss an overlap are refused.
+    Tokens are lower-cased runs of letters and digits or, in scripts without spaces, single letters.
+    A shorter item, however short, must occur whole, with proportionally fewer substitutions. Masks
+    that could miss an overlap of a whole window are refused.
     """
 
     window: int = 13
     max_substitutions: int = 2
-    min_tokens: int = 8
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
 
     def __post_init__(self):
-        fits_short_items = self.tolerance(self.min_tokens) >= 0
-        if self.tolerance(self.window) < self.max_substitutions or not fits_short_items:
+        if self.masks_for(self.window) != self.masks:
             raise ValueError("These masks would miss some overlaps.")
 
-    def tolerance(self, length: int) -> int:
-        """The substitutions allowed among so many tokens; -1 if no mask fits them at all."""
+    def tolerance(self, width: int) -> int:
+        """The substitutions allowed among so many tokens."""
+        return self.max_substitutions * width // self.window
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Masks of which one is sure to fit between the substitutions among so many tokens."""
+        n_changed = self.tolerance(width)
         placements = [
             {shift + place for place in _ones(mask)}
             for mask in self.masks
-            for shift in range(length - len(mask) + 1)
+            for shift in range(width - len(mask) + 1)
         ]
-        for n_changed in range(self.max_substitutions + 1):
-            for changed in combinations(range(length), n_changed):
-                if not any(placement.isdisjoint(changed) for placement in placements):
-                    return n_changed - 1
-        return self.max_substitutions
+        changes = combinations(range(width), n_changed)
+        if all(any(ones.isdisjoint(changed) for ones in placements) for changed in changes):
+            return self.masks
+        # Of two parts more than there are substitutions, two are left as they were.
+        if n_changed and (part := width // (n_changed + 2)):
+            return tuple("1" * part + "0" * part * gap + "1" * part for gap in range(n_changed + 1))
+        return ("1" * (width // (n_changed + 1)),)
 
 
 def _ones(mask: str) -> list[int]:
@@ -64,32 +76,18 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` that overlap.
 
-    The overlaps lie from the document's `first_token` up to its `end_token`, counted from 0, and
-    the closest has `n_substitutions`. Items with the same tokens go by their smallest id. Null and
-    empty texts overlap nothing. Rows that share a `doc_id`, null included, are reported together.
-    Columns other than the ids and `text` are ignored, and an empty table gives no overlaps.
+    The overlaps lie from the document's `first_token` up to its `end_token`, counted from 0. Each
+    is `match_tokens` long, and the closest has `n_substitutions`. Items with the same tokens go by
+    their smallest id. Null and empty texts overlap nothing, and very long ones are searched whole.
+    Rows that share a `doc_id`, null included, are reported together. Columns other than the ids and
+    `text` are ignored, and an empty table gives no overlaps.
     """
-    items = benchmark.groupBy(*columns(tokens=_tokens(rule))).agg(F.min("item_id").alias("item_id"))
-    item_seeds = checkpoint(
-        _seeds(items, rule)
-        .where(f"n_tokens >= {rule.min_tokens}")
-        .selectExpr(
-            "seed",
-            "item_id",
-            *named(width=f"least(n_tokens, {rule.window})", item_context=_context(rule)),
-        )
-    ).rows
-    texts = spread(docs.select("doc_id", "text")).selectExpr("doc_id", f"{_tokens(rule)} AS tokens")
-    hits = prefilter(_seeds(texts, rule), item_seeds, "seed").selectExpr(
-        "seed", "doc_id", "place", f"{_context(rule)} AS context"
-    )
-    # Saving the hits keeps the comparison out of the scan, where rows still carry whole texts.
-    candidates = join_in_tiles(checkpoint(hits).rows, item_seeds, "seed")
-    windows = candidates.selectExpr("doc_id", "item_id", "width", f"inline({_verified(rule)})")
+    windows = _overlapping_windows(docs, benchmark, rule, every_item=True)
     return windows.groupBy("doc_id", "item_id").agg(
         *columns(
             first_token="min(start)",
             end_token="max(start + width)",
+            match_tokens="max(width)",
             n_substitutions="min(n_substitutions)",
         )
     )
@@ -98,21 +96,104 @@ def benchmark_overlaps(
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """For each row of `docs`: `doc_id`, `contaminated`, `n_items` and the smallest `item_id`."""
-    overlaps = benchmark_overlaps(docs, benchmark, rule).groupBy(*columns(leaking_id="doc_id"))
-    leaks = checkpoint(overlaps.agg(*columns(n_items="count(*)", item_id="min(item_id)"))).lookup
-    flagged = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left")
-    return flagged.selectExpr(
-        "doc_id", "isnotnull(n_items) AS contaminated", "coalesce(n_items, 0) AS n_items", "item_id"
+    """For each row of `docs`: `doc_id`, whether it is `contaminated`, and by what.
+
+    That is the smallest `item_id` and the most `match_tokens` among its `benchmark_overlaps`. An
+    item of a few words may occur by chance, so weigh such a match by its length.
+    """
+    leaks = checkpoint(_leaks(docs, benchmark, rule)).lookup
+    return docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left").selectExpr(
+        "doc_id",
+        "isnotnull(match_tokens) AS contaminated",
+        "item_id",
+        "coalesce(match_tokens, 0) AS match_tokens",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    min_match_tokens: int = 1,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `doc_id` has no overlap of that length."""
+    weighty = _leaks(docs, benchmark, rule).where(f"match_tokens >= {min_match_tokens}")
+    leaks = checkpoint(weighty.select("leaking_id")).lookup
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaking_id"]), "left_anti")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    windows = _overlapping_windows(docs, benchmark, rule, every_item=False)
+    per_document = windows.groupBy(*columns(leaking_id="doc_id"))
+    return per_document.agg(*columns(item_id="min(item_id)", match_tokens="max(width)"))
+
+
+def _overlapping_windows(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, every_item: bool
+) -> DataFrame:
+    """The `start` and `width` of the documents' windows that overlap an `item_id`, with repeats.
+
+    Without `every_item`, items that agree under a heavy mask go by their smallest id, so that even
+    a passage which all items and documents share gives no pairs of them.
+    """
+    items = benchmark.groupBy(*columns(tokens=_tokens(rule))).agg(F.min("item_id").alias("item_id"))
+    width = f"least(size(tokens) - {2 * (rule.window - 1)}, {rule.window}) AS width"
+    sized = checkpoint(items.selectExpr("*", width).where("width > 0"), widths="collect_set(width)")
+    widths = sorted(sized.measures["widths"]) or [rule.window]
+    masks = {mask for width in widths for mask in rule.masks_for(width)}
+    suits = {
+        mask: f"width IN ({', '.join(str(n) for n in widths if mask in rule.masks_for(n))})"
+        for mask in sorted(masks)
+    }
+    seeded = _seeds(sized.spread, rule, suits)
+    item_seeds = checkpoint(seeded.selectExpr(*_hit(rule, "item_id", "width")))
+
+    texts = spread(docs.select("doc_id", "text")).selectExpr("doc_id", f"{_tokens(rule)} AS tokens")
+    found = prefilter(_seeds(texts, rule, dict.fromkeys(suits, "true")), item_seeds.rows, "seed")
+    # Saving the hits keeps the comparison out of the scan, where rows still carry whole texts.
+    hits = checkpoint(found.selectExpr(*_hit(rule, "doc_id"))).rows
+
+    sizes = item_seeds.rows.groupBy("seed", "width").count()
+    crowded = checkpoint(sizes.where(f"count > {CROWDED_PLACES}").drop("count"))
+    sparse = item_seeds.rows.join(crowded.lookup, ["seed", "width"], "left_anti")
+    theirs = sparse.selectExpr("seed", "item_id", "width", "context AS item_context")
+    # Spark would take the seeds for as small as the texts that they come from, and broadcast them.
+    pairs = _windows(hits.join(theirs.hint("merge"), "seed"), rule).where(_is_whole("item_context"))
+    candidates = pairs.selectExpr("*", "slice(item_context, shift + 1, width) AS item_tokens")
+    if crowded.n_rows:
+        ours = _windows(hits.join(crowded.lookup, "seed"), rule)
+        theirs = _windows(item_seeds.rows.join(crowded.lookup, ["seed", "width"]), rule)
+        close = _close_windows(ours, theirs, {n: rule.tolerance(n) for n in widths}, every_item)
+        candidates = candidates.select(close.columns).union(close)
+
+    differences = "filter(zip_with(tokens, item_tokens, (ours, theirs) -> ours != theirs), x -> x)"
+    return candidates.selectExpr(
+        "doc_id", "item_id", "start", "width", f"size({differences}) AS n_substitutions"
+    ).where(f"n_substitutions * {rule.window} <= {rule.max_substitutions} * width")
+
+
+def _close_windows(
+    ours: DataFrame, theirs: DataFrame, tolerances: dict[int, int], every_item: bool
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` overlaps no benchmark item."""
-    leaks = checkpoint(benchmark_overlaps(docs, benchmark, rule).select("doc_id").distinct()).lookup
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """Pair the windows of documents and items that are equal but for the tolerated places."""
+    choices = ""
+    for width, n_changed in tolerances.items():
+        bit_sets = map(sum, combinations([1 << place for place in range(width)], n_changed))
+        choices += f" WHEN {width} THEN array({', '.join(f'{bits}L' for bits in bit_sets)})"
+    seen = (f"if(getbit(ignored, {n}) = 0, get(tokens, {n}), NULL)" for n in range(max(tolerances)))
+    seed = f"xxhash64(ignored, {', '.join(seen)}) AS seed"
+
+    def seeded(windows: DataFrame) -> DataFrame:
+        masked = windows.distinct().selectExpr("*", f"explode(CASE width {choices} END) AS ignored")
+        return masked.selectExpr("* EXCEPT (ignored)", seed)
+
+    items = seeded(theirs.select("item_id", "width", "tokens"))
+    if not every_item:
+        first = "min(struct(isnull(item_id), item_id, tokens)) AS first"
+        items = items.groupBy("seed").agg(F.expr(first)).select("seed", "first.*")
+    items = checkpoint(items.selectExpr("seed", "item_id", "tokens AS item_tokens")).rows
+    hits = prefilter(seeded(ours.select("doc_id", "start", "width", "tokens")), items, "seed")
+    return join_summary(hits, items.hint("merge"), "seed").drop("seed")
 
 
 def _tokens(rule: OverlapRule) -> Sql:
@@ -122,37 +203,39 @@ def _tokens(rule: OverlapRule) -> Sql:
     return f"concat({margin}, {hashes}, {margin})"
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row for each `place` in `tokens` and each mask that fits there, with its `seed`."""
-    margin = rule.window - 1
-    seeds = []
-    for number, mask in enumerate(rule.masks):
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: dict[str, Sql]) -> DataFrame:
+    """A `seed` for each `place` in `tokens` and each mask that fits there and suits the text."""
+    margin, seeds = rule.window - 1, []
+    for number, (mask, suits) in enumerate(masks.items()):
         chosen = ", ".join(f"get(tokens, place + {margin + shift})" for shift in _ones(mask))
-        seeds.append(f"if(place + {len(mask)} <= n_tokens, xxhash64({number}, {chosen}), NULL)")
+        fits = f"{suits} AND place + {len(mask)} <= n_tokens"
+        seeds.append(f"if({fits}, xxhash64({number}, {chosen}), NULL)")
     return (
         texts.selectExpr("*", f"size(tokens) - {2 * margin} AS n_tokens")
         .selectExpr("*", "explode(sequence(0, n_tokens)) AS place")
-        .selectExpr("*", f"explode(array({', '.join(seeds)})) AS seed")
+        .selectExpr("*", f"posexplode(array({', '.join(seeds)})) AS (mask_no, seed)")
         .where("seed IS NOT NULL")
+        .selectExpr("*", f"array({', '.join(str(len(mask)) for mask in masks)})[mask_no] AS span")
     )
 
 
-def _context(rule: OverlapRule) -> Sql:
-    """The tokens of all windows that contain `place`."""
-    return f"slice(tokens, place + 1, {2 * rule.window - 1})"
+def _hit(rule: OverlapRule, *kept: str) -> list[Sql]:
+    """What is kept of a seed. Its `context` is the tokens of all windows that contain `place`."""
+    context = f"slice(tokens, place + 1, {2 * rule.window - 1}) AS context"
+    return ["seed", "place", "span", context, *kept]
 
 
-def _verified(rule: OverlapRule) -> Sql:
-    """The `start` and `n_substitutions` of the windows around a hit that are overlaps."""
-    # A window that reaches into a margin sums a null and is left out.
-    window = struct(
-        start=f"place - {rule.window - 1} + shift",
-        n_substitutions="aggregate(slice(differs, shift + 1, width), 0, (total, n) -> total + n)",
-    )
-    windows = let(
-        "differs",
-        "zip_with(context, item_context, (ours, theirs) -> int(ours != theirs))",
-        f"transform(sequence(0, {rule.window - 1}), shift -> {window})",
+def _windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The `tokens` and the `start` of each window of `width` tokens that contains a seed."""
+    margin = rule.window - 1
+    window = named(start=f"place - {margin} + shift", tokens="slice(context, shift + 1, width)")
+    return (
+        hits.selectExpr("*", f"explode(sequence({margin} - width + span, {margin})) AS shift")
+        .where(_is_whole("context"))
+        .selectExpr("*", *window)
     )
-    tolerances = ", ".join(str(rule.tolerance(length)) for length in range(rule.window + 1))
-    return f"filter({windows}, found -> found.n_substitutions <= array({tolerances})[width])"
+
+
+def _is_whole(context: Sql) -> Sql:
+    """Whether a window keeps out of the margins."""
+    return f"isnotnull(get({context}, shift)) AND isnotnull(get({context}, shift + width - 1))"

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import regex
 
-from repocatalog.llm import queries
+from repocatalog.llm import decontamination, queries
 from repocatalog.llm.decontamination import (
     OverlapRule,
     benchmark_overlaps,
@@ -14,30 +14,33 @@ from repocatalog.llm.decontamination import (
     flag_contamination,
 )
 from repocatalog.llm.tables import BENCHMARK
-from repocatalog.operators.balance import TILE_ROWS
 from tests.llm.corpus import awkward_documents, documents, prose
 from tests.support import frame_of, rows_of
 
 
 def tokens_in(text):
-    return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+    return regex.findall(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", text.lower())
 
 
 def overlap(text, item, rule):
     ours, theirs = tokens_in(text), tokens_in(item)
     width = min(rule.window, len(theirs))
-    if width < rule.min_tokens or len(ours) < width:
+    if len(ours) < width:
         return None
     windows = [np.lib.stride_tricks.sliding_window_view(side, width) for side in (ours, theirs)]
     distances = (windows[0][:, np.newaxis] != windows[1]).sum(axis=2).min(axis=1)
-    starts = np.flatnonzero(distances <= rule.tolerance(width))
-    return (starts[0], starts[-1] + width, distances.min()) if len(starts) else None
+    starts = np.flatnonzero(distances / width <= rule.max_substitutions / rule.window)
+    return (starts[0], starts[-1] + width, width, distances.min()) if len(starts) else None
 
 
-@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(11, 3, 5, ("1101",))])
-def test_edited_excerpts_are_found_exactly_when_close_enough(spark, as_if_large, rule):
+@pytest.mark.parametrize("crowded_places", [0, 1000])
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(11, 3, ("1101",))])
+def test_edited_excerpts_are_found_exactly_when_close_enough(
+    spark, as_if_large, monkeypatch, rule, crowded_places
+):
+    monkeypatch.setattr(decontamination, "CROWDED_PLACES", crowded_places)
     draw = random.Random(5)
-    items = [(n, prose(n, length)) for n, length in enumerate([4, 7, 8, 10, 12, 13, 14, 30, 45])]
+    items = [(n, prose(n, length)) for n, length in enumerate([*range(1, 15), 30, 45])]
     rows = []
     for doc_id in range(250):
         words = draw.choice(items)[1].split()[draw.choice([0, 0, 0, 3]) :]
@@ -57,11 +60,57 @@ def test_edited_excerpts_are_found_exactly_when_close_enough(spark, as_if_large,
 
 
 def test_a_stock_phrase_on_both_sides_hides_no_leak(spark):
-    phrase, n_rows = "which of the following statements is true", TILE_ROWS + 10
+    phrase, n_rows = "which of the following statements is true", 522
     items = [(n, f"{phrase} {prose(n, 10, 'fi')}") for n in range(n_rows)]
     rows = [(n, f"{phrase} {prose(n, 10)}") if n % 50 else items[n] for n in range(n_rows)]
     found = benchmark_overlaps(documents(spark, rows), frame_of(spark, BENCHMARK, items))
-    assert rows_of(found) == [(n, n, 0, 17, 0) for n in range(0, n_rows, 50)]
+    assert rows_of(found) == [(n, n, 0, 17, 13, 0) for n in range(0, n_rows, 50)]
+
+
+@pytest.mark.parametrize("n_shared", [7, 10, 15])
+def test_the_work_on_a_stock_phrase_grows_linearly(spark, work_of, n_shared):
+    def rows(n_rows, side):
+        return [(n, f"{prose(0, n_shared)} " + f"{side}{n} " * 9) for n in range(n_rows)]
+
+    def joined_rows(n_rows):
+        tables = documents(spark, rows(n_rows, "d")), frame_of(spark, BENCHMARK, rows(n_rows, "q"))
+        work = work_of(lambda: rows_of(flag_contamination(*tables), "item_id", "match_tokens"))
+        assert work.result == [(0, 13) if n_shared > 10 else (None, 0)] * n_rows
+        return work.rows_from("Join")
+
+    assert joined_rows(400) < 2.2 * joined_rows(200)
+
+
+def test_a_large_benchmark_is_not_broadcast(spark, tmp_path, work_of):
+    items = [(n, prose(n, 60)) for n in range(3000)]
+    frame_of(spark, BENCHMARK, items).write.parquet(str(tmp_path / "items"))
+    tables = documents(spark, [items[77]]), spark.read.parquet(str(tmp_path / "items"))
+    work = work_of(lambda: rows_of(flag_contamination(*tables)))
+    assert work.result == [(77, True, 77, 13)]
+    joins = (node["simpleString"] for node, _ in work.nodes if "Join" in node["nodeName"])
+    on_seeds = {join.split()[0] for join in joins if "[seed#" in join and "Inner" in join}
+    assert on_seeds == {"SortMergeJoin"}
+
+
+def test_short_items_and_unspaced_scripts_are_found_and_can_be_weighed(spark):
+    items = [
+        "What is the capital city of Australia?",
+        "请问下列哪一项最能说明植物在白天进行光合作用时吸收二氧化碳并释放氧气的原因？",
+        "Who wrote the novel about a white whale",
+        "Green tea",
+    ]
+    texts = [
+        f"A quiz. {items[0]} Send it in.",
+        f"今天的作业{items[1].replace('白天', '夜里')}请回答",
+        "So who wrote the book about a white whale, then?",
+        "They drink green tea.",
+        "What is the largest lake of Australia?",
+    ]
+    tables = documents(spark, enumerate(texts)), frame_of(spark, BENCHMARK, enumerate(items))
+    assert [row[2:] for row in rows_of(flag_contamination(*tables))] == [
+        (0, 7), (1, 13), (2, 8), (3, 2), (None, 0),
+    ]
+    assert rows_of(drop_contaminated(*tables, min_match_tokens=5), "doc_id") == [(3,), (4,)]
 
 
 def test_the_shared_documents(spark, data_dir, shared_rows):
@@ -80,8 +129,10 @@ def test_awkward_rows(spark, awkward):
     flags = rows_of(flag_contamination(awkward, benchmark))
     assert len(flags) == len(awkward_documents())
     assert [(row[0], *row[2:]) for row in flags if row[1]] == [
-        (None, 1, None), (6, 1, 3), (7, 1, 5), (7, 1, 5), (8, 1, 5),
+        (None, None, 13), (6, 3, 13), (7, 5, 13), (7, 5, 13), (8, 5, 13),
     ]
+    overlaps = benchmark_overlaps(awkward, benchmark)
+    assert rows_of(overlaps, "doc_id", "item_id") == [(None, None), (6, 3), (7, 5), (8, 5)]
     kept = drop_contaminated(awkward, benchmark)
     assert kept.columns == awkward.columns
     assert rows_of(kept, "doc_id") == [row[:1] for row in flags if not row[1]]
