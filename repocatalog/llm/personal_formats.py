@@ -23,9 +23,30 @@ _ISSUER = (
     r"(?:A[KS]IA(?=[0-9A-Z]{16}(?!\p{Alnum}))|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-"
     r"|[rs]k_(?:live|test)_)"
 )
-
-
-def interleaved(gaps: Sql, fillings: Sql) -> Sql:
+# The countries that use IBANs (ISO 13616), by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _interleaved(gaps: Sql, fillings: Sql) -> Sql:
     """Put a split text together again, with new fillings between its parts."""
     return f"array_join(zip_with({gaps}, {fillings}, (gap, fill) -> concat_ws('', gap, fill)), '')"
 
@@ -36,7 +57,7 @@ def _symbols(text: Sql, pattern: str = _SYMBOL) -> Sql:
 
 def _with_symbols(symbols: Sql, pattern: str = _SYMBOL) -> Sql:
     """`value` with its letters and digits replaced and its punctuation kept."""
-    return interleaved(f"split(value, '{pattern}')", symbols)
+    return _interleaved(f"split(value, '{pattern}')", symbols)
 
 
 _ZERO_OF_SYMBOL = "ascii(CASE WHEN symbol >= 'a' THEN 'a' WHEN symbol >= 'A' THEN 'A' ELSE '0' END)"
@@ -57,6 +78,7 @@ class Format:
     capturing groups. Only the body changes. The SQL expressions see it as `value`, and `written`
     also sees the `permuted` digits. By default letters stay letters and digits stay digits. Only
     texts with some format's `telltale` are searched, so every valid candidate must hold its own.
+    `invariant` is something about the `permuted` digits that must be as it is for the value's own.
     """
 
     kind: str
@@ -69,6 +91,12 @@ class Format:
     digits: Sql = _SYMBOL_DIGITS
     radices: Sql = _SYMBOL_RADICES
     written: Sql = _with_symbols(_symbols_for("permuted"))
+    invariant: Sql | None = None
+
+    @property
+    def is_number(self) -> bool:
+        """Whether a candidate is short, and may overlap another that starts at a later group."""
+        return self.edges == _NUMBER_EDGES
 
     @property
     def shape(self) -> str:
@@ -125,9 +153,11 @@ def _iban() -> Format:
     """A bank account number that passes the modulo 97 check. Its country stays."""
     account = f"substr({_with_symbols(_symbols_for('concat(array(0, 0, 0, 0), permuted)'))}, 5)"
     check_digits = f"format_string('%02d', 98 - {_iban_remainder('draft')})"
+    countries = {length: codes.replace(" ", "|") for length, codes in _IBAN_COUNTRIES.items()}
+    listed = (rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, codes in countries.items())
     return Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+        rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(listed)})",
         is_valid=f"{_iban_remainder('value')} = 1",
         digits=f"slice({_SYMBOL_DIGITS}, 5, length(value))",
         radices=f"slice({_SYMBOL_RADICES}, 5, length(value))",
@@ -166,7 +196,10 @@ def _ipv4_address() -> Format:
 
 
 def _date(body: str, layout: str) -> Format:
-    """A day from 1900 to 2099. There are 73,049 of them, which is 17 times 4,297."""
+    """A day from 1900 to 2099. There are 73,049 of them, which is 17 times 4,297.
+
+    A day of the month above 12 stays so, since only that shows that a date is written day first.
+    """
     date = f"try_to_date(value, {quote(layout)})"
     new_date = "DATE'1900-01-01' + (permuted[0] + 17 * permuted[1])"
     return Format(
@@ -176,6 +209,7 @@ def _date(body: str, layout: str) -> Format:
         digits=let("n", f"datediff({date}, DATE'1900-01-01')", "array(n % 17, int(n DIV 17))"),
         radices="array(17, 4297)",
         written=f"date_format({new_date}, {quote(layout)})",
+        invariant=f"day({new_date}) > 12",
     )
 
 
@@ -238,11 +272,15 @@ FORMATS = (
     Format("phone", r"[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", prefix=r"\+[17]"),
     Format("phone", r"(?:\)?[ .-]?\(?\d){7,12}", prefix=r"\+[2-689]\d"),
     Format("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
+    Format("phone", r"(?:\(\d{3}\) ?|\d{3} )\d{3}[ -]\d{4}"),
     _date(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     _date(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     _date(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     _date(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     _date(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
+    _date(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    _date(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    _date(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
     _date(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     _date(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
 )

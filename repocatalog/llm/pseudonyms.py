@@ -15,23 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, extract, let, matches, quote, struct
-from repocatalog.llm.personal_formats import FORMATS, Format, interleaved
+from repocatalog.llm.personal_formats import FORMATS, Format
 from repocatalog.operators.balance import spread
 
 FEISTEL_ROUNDS = 10
 
+_NO_KINDS = "CAST(array() AS array<string>)"
+# If a third of all values share an invariant, a walk is longer than this once in 10^22 times.
+_LONGEST_WALK = 128
+
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """The rows of `docs` with pseudonyms in `text`, their number `n_replaced`, and `n_<kind>`.
 
-    Everything else in a text stays as it is, including numbers that fail their check. A null text
-    stays null and has counts of zero. Rows are treated one by one, so repeated rows stay repeated.
-    Other columns are kept, unless a count takes their name.
+    Everything else in a text stays as it is, including numbers that fail their check. Those hide
+    nothing: a value is looked for from every group of digits on, and of valid ones that overlap the
+    first counts. A null text stays null and an empty one empty, with counts of zero, and a very
+    long one is searched whole. Rows are treated one by one, so repeated rows stay repeated and no
+    rows give no rows. Other columns are kept, unless a count takes their name.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
     key_digest = hashlib.sha256(key.encode()).hexdigest()
-    counts = {"n_replaced": "size(array_compact(result.kinds))"} | {
+    counts = {"n_replaced": "size(result.kinds)"} | {
         f"n_{form.kind}": f"size(filter(result.kinds, kind -> kind = {quote(form.kind)}))"
         for form in formats
     }
@@ -59,21 +65,54 @@ def feistel(digits: Sql, radices: Sql, key: str) -> Sql:
 
 
 def _rewritten(text: Sql, key: str, formats: Sequence[Format]) -> Sql:
-    """The new `text`, and the `kinds` of its candidates: null for one that was left alone."""
-    candidate = quote(_any_candidate(formats))
+    """The new `text`, and the `kinds` of the values that were replaced."""
+    # The text is cut wherever a candidate starts, even inside a number, but not inside a long word.
+    candidate = _any_candidate(formats)
+    head = f"(?:{_any_candidate([form for form in formats if not form.is_number]) or '(?!)'}|.)"
+    padded = f"concat(' ', {text})"
+    pieces = f"regexp_extract_all({padded}, {quote(rf'(?s){head}.*?(?={candidate}|\z)')}, 0)"
+    found = f"regexp_extract_all({padded}, {quote(rf'(?s)(?=(\A|{candidate})){head}')}, 1)"
+
     cases = " ".join(_case("found", key, form) for form in formats)
-    judged = f"CASE {cases} ELSE {struct(kind='string(NULL)', text='found')} END"
-    changed = let(
-        "judged",
-        f"transform(regexp_extract_all({text}, {candidate}, 0), found -> {judged})",
-        struct(text=interleaved(f"split({text}, {candidate})", "judged.text"), kinds="judged.kind"),
-    )
-    untouched = struct(text=text, kinds="CAST(array() AS array<string>)")
+    judged = struct(piece="piece", length="length(found)", new=f"CASE {cases} END")
+    changed = _spliced(f"zip_with({pieces}, {found}, (piece, found) -> {judged})")
+    untouched = struct(text=text, kinds=_NO_KINDS)
     # Most texts hold no telltale and need no further look.
     telltale = "|".join(dict.fromkeys(form.telltale for form in formats))
     return f"if({matches(text, telltale)}, {changed}, {untouched})"
 
 
+def _spliced(judged: Sql) -> Sql:
+    """Join pieces that may each start with a value of some `length` and have a `new` one for it.
+
+    `covered` counts the characters ahead that belong to the last value replaced. The n pieces are
+    joined in runs of about the root of n, so that no text is copied more often than that.
+    """
+    is_replaced = "done.covered = 0 AND next.new IS NOT NULL"
+    covered = f"if({is_replaced}, next.length, done.covered)"
+    added = f"if({is_replaced}, next.new.text, ''), substr(next.piece, {covered} + 1)"
+    with_piece = struct(
+        text=f"concat(done.text, {added})",
+        kinds=f"if({is_replaced}, array_append(done.kinds, next.new.kind), done.kinds)",
+        covered=f"greatest({covered} - length(next.piece), 0)",
+    )
+
+    def nothing(covered: Sql) -> Sql:
+        return struct(text="''", kinds=_NO_KINDS, covered=covered)
+
+    run_size = "int(sqrt(size(judged))) + 16"
+    run = f"slice(judged, first, {run_size}), {nothing('whole.covered')}"
+    with_run = let(
+        "run",
+        f"aggregate({run}, (done, next) -> {with_piece})",
+        "struct(whole.text || run.text AS text, whole.kinds || run.kinds AS kinds, run.covered)",
+    )
+    unpadded = struct(text="substr(whole.text, 2)", kinds="whole.kinds")
+    firsts = f"sequence(1, size(judged), {run_size})"
+    steps = f"(whole, first) -> {with_run}, whole -> {unpadded}"
+    return let("judged", judged, f"aggregate({firsts}, {nothing('0')}, {steps})")
+
+
 def _any_candidate(formats: Sequence[Format]) -> str:
     """One expression for all formats, in which those with the same edges test them once."""
     shapes: dict[tuple[str, str], list[str]] = {}
@@ -87,8 +126,18 @@ def _case(found: Sql, key: str, form: Format) -> Sql:
     """The branch of a CASE that replaces a candidate if it is a valid value of the format."""
     whole = rf"\A{form.shape}\z"
     prefix, value, suffix = (extract(found, whole, group) for group in (1, 2, 3))
-    permuted = let("radices", form.radices, feistel(form.digits, "radices", f"{key} {form.kind}"))
+    permuted = let("radices", form.radices, _permuted(form, f"{key} {form.kind}"))
     pseudonym = let("value", value, let("permuted", permuted, form.written))
     is_valid = f"if({matches(found, whole)}, {let('value', value, form.is_valid)}, false)"
     replaced = struct(kind=quote(form.kind), text=f"concat({prefix}, {pseudonym}, {suffix})")
     return f"WHEN {is_valid} THEN {replaced}"
+
+
+def _permuted(form: Format, key: str) -> Sql:
+    """Permute a value's digits, again and again until its invariant is back: cycle walking."""
+    first = feistel(form.digits, "radices", key)
+    if not form.invariant:
+        return first
+    step = f"if(({form.invariant}) = own, permuted, {feistel('permuted', 'radices', key)})"
+    walk = f"aggregate(sequence(1, {_LONGEST_WALK}), {first}, (permuted, n_steps) -> {step})"
+    return let("own", let("permuted", form.digits, form.invariant), walk)
