@@ -14,6 +14,7 @@ from repocatalog.llm.language_id import identify_languages, learn_profiles
 from repocatalog.llm.main_text import extract_main_text
 from repocatalog.llm.packing import pack_pieces
 from repocatalog.llm.page_archive import archive_inventory, archive_pages
+from repocatalog.llm.page_outcomes import page_outcomes
 from repocatalog.llm.pseudonyms import pseudonymize
 from repocatalog.llm.quality_classifier import score_documents, train_classifier
 from repocatalog.llm.quality_rules import judge_quality
@@ -65,7 +66,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, and of how many items."""
+    """Whether each document holds a passage of the benchmark, of which item and how long a one."""
     return flag_contamination(*read_tables(spark, data_dir, DOCUMENTS, BENCHMARK))
 
 
@@ -91,8 +92,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of `URL_RULES`, or else what their verdicts say of its host."""
-    return judge_urls(read_table(spark, data_dir, PAGES), URL_RULES)
+    """Each page's verdict: that of `URL_RULES`, or else what its host's pages have earned."""
+    pages = read_table(spark, data_dir, PAGES)
+    return judge_urls(pages, URL_RULES, page_outcomes(pages))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

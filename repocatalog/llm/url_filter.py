@@ -14,7 +14,17 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from repocatalog.functions.sql import Sql, any_of, columns, extract, matches, named, quote, struct
+from repocatalog.functions.sql import (
+    Sql,
+    any_of,
+    columns,
+    extract,
+    let,
+    matches,
+    named,
+    quote,
+    struct,
+)
 from repocatalog.operators.balance import join_summary
 from repocatalog.runtime.scratch import checkpoint
 
@@ -84,12 +94,13 @@ def judge_urls(
 ) -> DataFrame:
     """As `apply_rules`, with the host's reputation as the `verdict` of pages that no rule fits.
 
-    `outcomes` has the `url` of labelled pages and whether each `is_bad`. By default the pages that
-    a rule decides are the labelled ones. `bad_rate` is the host's posterior mean and `bad_rate_low`
-    its lower bound.
+    `outcomes` has the `url` of labelled pages and whether each `is_bad`; `page_outcomes` derives it
+    from their content. Without it the pages that a rule decides are the labelled ones. `bad_rate`
+    is the host's posterior mean and `bad_rate_low` its lower bound.
 
     Null outcomes are ignored. Pages without a host, or without any outcomes at all, are allowed.
-    Repeated rows count, and are returned, as often as they occur. Other columns are ignored.
+    Repeated rows count, and are returned, as often as they occur. URLs of any length are read
+    whole, other columns are ignored, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules)
     if outcomes is None:
@@ -188,7 +199,15 @@ def _prior_weight(nodes: DataFrame, parent: str) -> float:
 
 
 def _lower_bound(mean: Sql, weight: Sql, confidence: float) -> Sql:
-    """A low quantile of a beta distribution, in Wilson's approximation."""
+    """A low quantile of a beta distribution, by Paulson's cube-root approximation of its odds.
+
+    With less than one page's worth of evidence either way the bound errs on the low side.
+    """
     z = NormalDist().inv_cdf(confidence)
-    spread = f"{z}D * sqrt({mean} * (1 - {mean}) * {weight} + {z * z / 4}D)"
-    return f"({mean} * {weight} + {z * z / 2}D - {spread}) / ({weight} + {z * z}D)"
+    bad, good = f"({mean} * {weight})", f"greatest((1 - {mean}) * {weight}, 1)"
+    # The cube roots of the two gamma variables behind the odds are nearly normal.
+    variances = struct(bad=f"1 / (9 * greatest({bad}, 1e-9))", good=f"1 / (9 * {good})")
+    leading = f"(pow(1 - v.good, 2) - {z * z}D * v.good)"
+    spread = f"{z}D * sqrt(v.bad * {leading} + v.good * pow(1 - v.bad, 2))"
+    root = f"greatest(((1 - v.bad) * (1 - v.good) - {spread}) / {leading}, 0)"
+    return let("odds", let("v", variances, f"pow({root}, 3) * {bad} / {good}"), "odds / (1 + odds)")

@@ -3,14 +3,16 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from repocatalog.llm import queries, url_filter
 from repocatalog.llm.queries import URL_RULES
 from repocatalog.llm.tables import PAGES
 from repocatalog.llm.url_filter import Rule, judge_urls
-from tests.llm.corpus import with_clashing_columns
-from tests.support import frame_of, rows_of
+from repocatalog.sources.tables import table_path
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import arrow_table, frame_of, rows_of
 
 
 def ruled(page_id, url):
@@ -35,7 +37,55 @@ def test_the_shared_pages(spark, data_dir, shared_rows):
     found = queries.url_verdicts(spark, data_dir)
     expected = sorted(ruled(page["page_id"], page["url"]) for page in shared_rows("pages"))
     assert rule_columns(found) == expected
-    assert set(rows_of(found.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}
+    unruled = rows_of(found.where("rule IS NULL"), "verdict", "bad_rate_low")
+    assert all(verdict == ("block" if low > 0.5 else "allow") for verdict, low in unruled)
+    assert len({low for _, low in unruled}) > 10
+
+
+def test_the_query_tells_hosts_of_one_domain_apart_by_their_pages(spark, tmp_path):
+    def page(host, n):
+        is_junk = (host == "junk") != (n % 10 == 0)
+        text = "Buy now &amp; win " * 40 if is_junk else prose(f"{host}{n}", 150)
+        return f"<nav>{prose(1, 30)}</nav><script>{'x = 1; ' * 90}</script><p>{text}"
+
+    hosts = ["junk", *(f"site{n}" for n in range(8))]
+    rows = [(n, f"https://{h}.example.org/{n}", page(h, n)) for h in hosts for n in range(30)]
+    rows += [(30, None, "<p>"), (31, "https://site0.example.org/", None)]
+    pq.write_table(arrow_table(PAGES, rows), table_path(tmp_path, PAGES))
+    verdicts = dict(rows_of(queries.url_verdicts(spark, str(tmp_path)), "host", "verdict"))
+    assert [host for host in verdicts if verdicts[host] == "block"] == ["junk.example.org"]
+
+
+def test_the_posterior_and_its_bound_equal_plain_python(spark, monkeypatch):
+    draw, strengths = random.Random(4), {"web": 40, "suffix": 12, "domain": 5}
+    monkeypatch.setattr(url_filter, "_prior_weight", lambda nodes, parent: strengths[parent])
+    hosts = [f"h{n}.d{n % 7}.{('com', 'org', 'is')[n % 3]}" for n in range(40)]
+    counts = {host: sorted(draw.choices(range(1, 40), k=2)) for host in hosts}
+
+    def totals(ending):
+        members = [count for host, count in counts.items() if f".{host}".endswith(ending)]
+        return sum(bad for bad, _ in members), sum(n - bad for bad, n in members)
+
+    def posterior(host):
+        labels = host.split(".")
+        endings = [*(f".{'.'.join(labels[n:])}" for n in (2, 1, 0)), "no page"]
+        alpha, beta = (1 + count for count in totals(""))
+        for strength, own, child in zip(strengths.values(), endings, endings[1:]):
+            # The beta distribution with the mean and variance of a child's rate under its parent's.
+            mean, weight = alpha / (alpha + beta), alpha + beta
+            variance = mean * (1 - mean) * (1 + weight / (strength + 1)) / (weight + 1)
+            prior = mean * (1 - mean) / variance - 1
+            bad, good = (whole - part for whole, part in zip(totals(own), totals(child)))
+            alpha, beta = prior * mean + bad, prior * (1 - mean) + good
+        return alpha, beta
+
+    pages = frame_of(spark, PAGES, [(n, f"http://{host}/") for n, host in enumerate(hosts)])
+    found = judge_urls(pages, [], outcomes_of(spark, counts))
+    for host, rate, low in rows_of(found, "host", "bad_rate", "bad_rate_low"):
+        alpha, beta = posterior(host)
+        draws = sorted(draw.betavariate(alpha, beta) for _ in range(10_000))
+        assert rate == pytest.approx(alpha / (alpha + beta))
+        assert low == pytest.approx(draws[500], abs=0.02)
 
 
 def test_awkward_urls(spark):
