@@ -7,7 +7,7 @@ from a hash of the letter, so any script works without a table, and all sums are
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
-from repocatalog.llm.batches import code_points, owners, scramble, text_slices
+from repocatalog.llm.batches import code_points, owners, runs, scramble, text_slices
 from repocatalog.operators.balance import spread
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import share_with_tasks, ship_with_tasks
@@ -34,6 +34,9 @@ _SPACE = ord(" ")
 _TEXTS_AT_ONCE = 256
 _TRIGRAMS_AT_ONCE = 512
 
+# Gives the vectors of some numbered trigrams, with a one for each minus sign.
+_Binder = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -88,7 +91,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A text that is null or has no letter is `und` with score 0, as are all if no language was
     learned. Ties go to the first language in alphabetical order. Rows are treated one by one, so
-    repeated rows stay repeated. Other columns are kept, unless the result takes their name.
+    repeated rows stay repeated and no rows give no rows. Other columns are kept, unless the result
+    takes their name.
     """
     shared = share_with_tasks(docs.sparkSession, profiles)
 
@@ -133,22 +137,57 @@ class _Trigrams:
 
     def bundle(self, group_of_text: np.ndarray, dimensions: int) -> np.ndarray:
         """For each group of texts, the weighted sum of the vectors of their trigrams."""
-        n_groups, n_distinct = int(group_of_text.max()) + 1, len(self._distinct)
-        signs = _letter_vectors(self._alphabet, dimensions)
-        rotated = [np.roll(signs, turns, axis=1) for turns in (2, 1, 0)]
-        block_no, place = np.divmod(self._trigram_no, _TRIGRAMS_AT_ONCE)
-        cell = group_of_text[self._text_no] * _TRIGRAMS_AT_ONCE + place
-        sums = np.zeros((n_groups, dimensions))
-        for number, start in enumerate(range(0, n_distinct, _TRIGRAMS_AT_ONCE)):
-            block, used = self._distinct[start : start + _TRIGRAMS_AT_ONCE], block_no == number
-            first, second, third = np.unravel_index(block, [len(self._alphabet)] * 3)
-            bound = rotated[0][first] * rotated[1][second] * rotated[2][third]
-            weights = np.bincount(cell[used], self._weights[used], n_groups * _TRIGRAMS_AT_ONCE)
-            weights = weights.reshape(n_groups, -1)[:, : len(block)]
-            sums += weights.astype(np.float32) @ bound.astype(np.float32)
+        group = group_of_text[self._text_no]
+        sums = np.zeros((int(group_of_text.max()) + 1, dimensions))
+        bind = _binder(self._alphabet, self._distinct, dimensions)
+        # Multiplying a matrix pays only for a trigram that many of the groups have.
+        is_common = np.bincount(self._trigram_no, self._weights) > 4 + len(sums) // 16
+        uses = np.array([group, self._trigram_no, self._weights])
+        _add_by_matrix(sums, *uses[:, is_common[self._trigram_no]], bind)
+        _add_one_by_one(sums, *uses[:, ~is_common[self._trigram_no]], bind)
         return sums
 
 
+def _binder(alphabet: np.ndarray, trigrams: np.ndarray, dimensions: int) -> _Binder:
+    """With a set bit for each minus sign, multiplying vectors is their exclusive or."""
+    is_minus = _letter_vectors(alphabet, dimensions) < 0
+    rotated = [np.packbits(np.roll(is_minus, turns, axis=1), axis=1) for turns in (2, 1, 0)]
+    letters = np.unravel_index(trigrams, [len(alphabet)] * 3)
+
+    def bind(numbers: np.ndarray) -> np.ndarray:
+        first, second, third = (bits[letter[numbers]] for bits, letter in zip(rotated, letters))
+        return np.unpackbits(first ^ second ^ third, axis=1)
+
+    return bind
+
+
+def _add_by_matrix(
+    sums: np.ndarray, group: np.ndarray, trigram: np.ndarray, weight: np.ndarray, bind: _Binder
+) -> None:
+    is_used = np.bincount(trigram) > 0
+    used, column = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[trigram]
+    cells = np.bincount(group * len(used) + column, weight, len(sums) * len(used))
+    weights = cells.reshape(len(sums), len(used))
+    sums += weights.sum(axis=1, keepdims=True)
+    for start in range(0, len(used), _TRIGRAMS_AT_ONCE):
+        block = slice(start, start + _TRIGRAMS_AT_ONCE)
+        is_minus = bind(used[block])[:, : sums.shape[1]]
+        sums -= 2 * (weights[:, block].astype(np.float32) @ is_minus.astype(np.float32))
+
+
+def _add_one_by_one(
+    sums: np.ndarray, group: np.ndarray, trigram: np.ndarray, weight: np.ndarray, bind: _Binder
+) -> None:
+    order = np.argsort(group, kind="stable")
+    group, trigram = (np.repeat(values[order], weight[order]) for values in (group, trigram))
+    for first, size in zip(*runs(group)):
+        # Up to 255 minus signs can be counted in one byte.
+        for start in range(first, first + size, 255):
+            is_minus = bind(trigram[start : min(start + 255, first + size)])
+            n_minus = is_minus.sum(axis=0, dtype=np.uint8)[: sums.shape[1]]
+            sums[group[first]] += len(is_minus) - 2.0 * n_minus
+
+
 def _alphabet(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The space and the lower-case letters and marks in use, and two tables by code point.
 
