@@ -36,7 +36,8 @@ def archive_pages(
     The payload is the HTML in UTF-8; null counts as empty. Of pages with equal payloads of at least
     `min_revisit_bytes`, the smallest id is a `response` and the others are `revisit` records that
     refer to it. Rows without an id, and all rows with that smallest id, are responses. A null id or
-    URL leaves its field out. Other columns are ignored, and no rows leave an empty folder.
+    URL leaves its field out. A very long page is one record. Other columns are ignored, and no rows
+    leave an empty folder.
     """
     digested = spread(pages.select("page_id", "url", "html")).selectExpr(
         "page_id",

@@ -58,7 +58,8 @@ def train_classifier(
     labels takes the lowest. Without any example the model gives every text the score 0.5.
     """
     usable = labels.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    ranked = usable.groupBy("doc_id").agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
+    per_id = usable.groupBy("doc_id")
+    ranked = per_id.agg(*columns(label="int(min(label))", draw="xxhash64(doc_id)"))
     sample = checkpoint(ranked.orderBy("draw").limit(training.max_examples))
     texts = docs.select("doc_id", "text").join(sample.lookup, "doc_id")
     n_shards = max(math.ceil(sample.n_rows / _EXAMPLES_PER_SHARD), 1)
@@ -91,7 +92,8 @@ def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """For each row of `docs`: `doc_id`, and as `score` the probability that its text has label 1.
 
     Null and empty texts get the score of a text without words. Rows are treated one by one, so
-    repeated rows and rows without an id are scored like any other. Other columns are ignored.
+    repeated rows and rows without an id are scored like any other, and no rows give no rows. Very
+    long texts are scored whole. Other columns are ignored.
     """
     logits = share_with_tasks(docs.sparkSession, model.bucket_logits())
 

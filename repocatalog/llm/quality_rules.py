@@ -57,7 +57,8 @@ def judge_quality(
 
     Null and empty texts have no words, so they fail and have a null distance. Null is a cohort
     value like any other. Repeated rows count, and are returned, as often as they occur. A document
-    alone in its cohort is kept. Other columns are ignored, and no rows give no rows.
+    alone in its cohort is kept. Very long texts are measured whole. Other columns are ignored, and
+    no rows give no rows.
     """
     cohort = f"xxhash64(0{''.join(f', `{name}`, `{name}` IS NULL' for name in cohorts)})"
     statistics = _statistics(rules.repeat_window)

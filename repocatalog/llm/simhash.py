@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint zero and link like any other. Repeated rows are repeated
     in the result. A row without an id joins its group but cannot name it; a group of such rows has
-    a null `component_id`. Columns other than `doc_id` and `text` are ignored.
+    a null `component_id`. Very long texts are hashed whole. Columns other than `doc_id` and `text`
+    are ignored, and no rows give no rows.
     """
     prints = checkpoint(fingerprints(docs, shingle_words)).rows
     distinct = checkpoint(prints.groupBy("fingerprint").agg(*columns(first_id="min(doc_id)"))).rows

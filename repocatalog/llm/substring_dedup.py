@@ -66,7 +66,7 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Rows that share an id are one document, with the
     greatest of their texts. Rows without an id have no place in the order and are returned
-    unchanged. Other columns are ignored, and no rows give no rows.
+    unchanged. Very long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = docs.to(StructType.fromDDL("doc_id bigint, text string"))
     ordered, unordered = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")

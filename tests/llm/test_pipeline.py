@@ -59,6 +59,19 @@ def test_every_stage_takes_awkward_rows(spark, tmp_path, awkward, name, apply):
     assert {(-9,), (6,), (7,), (2**62,)} <= set(rows_of(result, "doc_id"))
     assert (result.columns == DOCUMENTS.columns) == (name != "best_fit_packing")
 
+    rows = awkward_documents()
+    if name == "best_fit_packing":
+        expected = list(pieces_of([row[:2] for row in rows], tokenizer_path(), 4096))
+        result = result.drop("sequence_id", "offset")
+    else:
+        # Document 4 is a single word, which resembles no language enough.
+        kept = {
+            "language_id": [row for row in rows if row[0] not in (1, 2, 3, 4)],
+            "simhash_near_dedup": {row for row in rows if row[0] not in (None, 2, 3, 8)},
+        }
+        expected = [dict(zip(DOCUMENTS.columns, row)) for row in kept.get(name, rows)]
+    assert_same_rows(result, expected)
+
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).isEmpty()

@@ -1,16 +1,19 @@
 """The subword classifier: held-out accuracy, its two views of the features, and odd input."""
 
 import zlib
+from collections import Counter
+from itertools import pairwise
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from repocatalog.llm import quality_classifier, queries
 from repocatalog.llm.quality_classifier import Training, score_documents, train_classifier
 from repocatalog.llm.subword_model import Features, SubwordModel, class_probabilities, softmax
-from tests.llm.corpus import awkward_documents, documents, prose
+from tests.llm.corpus import awkward_documents, documents, prose, words_in
 from tests.support import frame_of, rows_of
 
 QUICK = Training(n_buckets=1 << 12, epochs=2, min_steps=300)
@@ -43,6 +46,47 @@ def test_scoring_equals_the_softmax_of_the_averaged_vectors():
     assert sorted(round(share * 24) for share in shares[0]) == [1] * 10 + [2] * 7
 
 
+def test_the_features_equal_those_of_plain_python():
+    multiplier, n_buckets = 0x9E3779B97F4A7C15, 1000
+
+    def bag(text):
+        words = [xxh3_64_intdigest(word.encode()) for word in words_in(text)]
+        ngrams = [
+            sum(ord(sign) * multiplier**n for n, sign in enumerate(spaced[at : at + size][::-1]))
+            for spaced in (f" {word} " for word in words_in(text))
+            for size in (2, 3, 4)
+            for at in range(len(spaced) - size + 1)
+        ]
+        hashes = [*words, *ngrams, *(second - first for first, second in pairwise(words))]
+        buckets = [1, *((value * multiplier % 2**64 >> 32) * n_buckets >> 32 for value in hashes)]
+        return {bucket: n / len(buckets) for bucket, n in Counter(buckets).items()}
+
+    texts = [None, "", "a", " Þú 😀\tab ab\n", prose(1, 200)]
+    buckets, shares = (lists.to_pylist() for lists in Features(pa.array(texts), n_buckets).bags())
+    for text, found in zip(texts, map(zip, buckets, shares)):
+        assert dict(found) == pytest.approx(bag(text))
+
+
+def test_a_learning_step_follows_the_numerical_gradient():
+    buckets, shares, label, rate = np.array([0, 3, 4]), np.array([0.5, 0.2, 0.3]), 1, 0.3
+    shape = SubwordModel.untrained(6, 4, 3)
+    start = np.random.default_rng(2).normal(size=len(shape.parameters))
+
+    def loss(parameters):
+        model = shape.with_parameters(parameters)
+        logits = shares @ model.embeddings[buckets] @ model.output + model.bias
+        return np.log(np.exp(logits).sum()) - logits[label]
+
+    slopes = [(loss(start + d) - loss(start - d)) / 2e-6 for d in 1e-6 * np.eye(len(start))]
+    gradient, learner = shape.with_parameters(np.array(slopes)), shape.with_parameters(start.copy())
+    average = shares @ learner.embeddings[buckets]
+    learner.learn(buckets, shares, label, rate)
+    step = shape.with_parameters((start - learner.parameters) / rate)
+    assert step.embeddings == pytest.approx(gradient.embeddings / (shares @ shares), abs=1e-6)
+    assert step.output == pytest.approx(0.1 * gradient.output / (1 + average @ average), abs=1e-6)
+    assert step.bias == pytest.approx(0.1 * gradient.bias, abs=1e-6)
+
+
 def test_shards_learn_word_endings_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "_EXAMPLES_PER_SHARD", 20)
     rows = [(n, prose(n, 20).replace(" ", " " if n % 2 else "$$ ")) for n in range(100)]

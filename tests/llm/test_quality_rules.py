@@ -48,6 +48,38 @@ def test_the_shared_documents(spark, data_dir, shared_rows):
     assert fmean(row["kept"] for good, row in judged if not good and not row["base_failed"]) < 0.15
 
 
+def plain_distances(texts):
+    """Reweighted minimum-covariance-determinant distances, with exactly ranked concentration."""
+
+    def point(text):
+        counts, n_lines = base_statistics(0, text), len(list(filter(words_in, text.split("\n"))))
+        n_words, n_chars = counts["n_words"], counts["word_chars"]
+        parts = [counts["n_symbols"], sum(map(str.isupper, text)), counts["n_dup_lines"]]
+        shares = np.divide([*parts, counts["n_repeat_words"]], [n_chars, n_chars, n_lines, n_words])
+        return [np.log(n_chars / n_words) / 0.08, *np.arcsin(shares**0.5) / [0.04, 0.06, 0.2, 0.2]]
+
+    def squared_distances(chosen, consistency):
+        scatter = consistency * np.cov(points[chosen].T, bias=True) + np.eye(5)
+        offsets = points - points[chosen].mean(axis=0)
+        return (offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1)
+
+    points = np.array(list(map(point, texts)))
+    squares = ((points - np.median(points, axis=0)) ** 2).sum(axis=1)
+    for _ in range(50):
+        squares = squared_distances(np.argsort(squares)[: len(points) // 2 + 1], 1.9122)
+    return squared_distances(squares <= 12.8325, 1.0555) ** 0.5
+
+
+def test_distances_and_verdicts_equal_those_of_numpy(spark, shared_rows):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in shared_rows("documents")]
+    found = {row["doc_id"]: row for row in records_of(judge_quality(documents(spark, rows)))}
+    for lang in {row[2] for row in rows}:
+        texts = {n: text for n, text, of in rows if of == lang and not found[n]["base_failed"]}
+        for doc_id, distance in zip(texts, plain_distances(texts.values())):
+            assert found[doc_id]["distance"] == pytest.approx(distance, rel=0.01, abs=0.01)
+            assert found[doc_id]["kept"] == (distance**2 <= 25.745)
+
+
 def test_awkward_rows(spark):
     eight = "a b c d e f g h"
     rows = awkward_documents() + [

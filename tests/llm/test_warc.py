@@ -51,6 +51,21 @@ def test_the_shared_pages(spark, data_dir):
     assert_same_rows(queries.archived_pages(spark, data_dir), expected)
 
 
+def test_the_shared_pages_and_copies_of_them_equal_plain_python(spark, shared_rows, tmp_path):
+    pages = [(row["page_id"], row["url"], row["html"]) for row in shared_rows("pages")]
+    pages += [(sign * (10**6 + n), url, html) for sign in (1, -1) for n, url, html in pages[::7]]
+    archive_pages(frame_of(spark, PAGES, pages), str(tmp_path / "archives"))
+    responses, expected = {}, []
+    for page_id, _, html in sorted(pages):
+        payload = html.encode()
+        first = responses.setdefault(payload, page_id)
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *role))
+    found = archive_inventory(spark, str(tmp_path / "archives"))
+    names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert rows_of(found, *names) == expected
+
+
 def test_awkward_pages_make_the_round_trip(spark, tmp_path):
     big, edge, small = prose(1, 300_000), "é" * 50, "x" * 99
     pages = [
