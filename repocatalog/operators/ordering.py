@@ -1,10 +1,13 @@
 """Work in a total order that no single task has to hold."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import columns
 from repocatalog.runtime.scratch import checkpoint
 
+ROWS_FOR_ONE_TASK = 100_000
+
 
 def slice_in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Cut rows into consecutive ranges of similar size, numbered in order by `slice`.
@@ -19,7 +22,12 @@ def slice_in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add `row_no`, from 1 and without gaps, in an order that has no ties."""
-    sliced = slice_in_order(rows, *order)
+    saved = checkpoint(rows)
+    if saved.n_rows <= ROWS_FOR_ONE_TASK:
+        together = saved.rows.coalesce(1).selectExpr("*", "spark_partition_id() AS slice")
+        row_no = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
+        return together.select(*rows.columns, row_no.cast("bigint").alias("row_no"))
+    sliced = slice_in_order(saved.rows, *order)
     # One row per shuffle partition, whatever the size of the data.
     slices = sliced.groupBy("slice").agg(*columns(size="count(*)", last="max(slice_row)")).collect()
     shifts, n_rows = {}, 0

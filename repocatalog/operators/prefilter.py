@@ -37,10 +37,7 @@ class Keys:
     """
 
     def __init__(self, rows: DataFrame, value: Sql, n_keys: int | None = None):
-        self.rows, self.n_keys = rows.selectExpr(f"{value} AS key").dropna(), n_keys
-        self.are_ids = self.rows.dtypes[0][1] != "string"
-        if self.are_ids:
-            self.rows = self.rows.selectExpr("bigint(key) AS key")
+        self._source, self._value, self.n_keys = rows, value, n_keys
 
     @classmethod
     def of(cls, wanted: "DataFrame | Keys", column: str) -> "Keys":
@@ -51,6 +48,17 @@ class Keys:
         """The values of an expression over `key`."""
         return Keys(self.rows, value, self.n_keys)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The column `key`, which may have repeats."""
+        rows = self._source.selectExpr(f"{self._value} AS key").where("key IS NOT NULL")
+        is_usable = rows.dtypes[0][1] in ("bigint", "string")
+        return rows if is_usable else rows.selectExpr("bigint(key) AS key")
+
+    @property
+    def are_ids(self) -> bool:
+        return self.rows.dtypes[0][1] == "bigint"
+
     @property
     def are_few(self) -> bool:
         if (self.n_keys or 0) > FEW_KEYS:

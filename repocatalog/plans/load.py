@@ -150,38 +150,47 @@ def prepare_load(
     return PreparedLoad(change, writes | more)
 
 
-def add_people(change: Change, records: DataFrame, names: Keys | None = None) -> int:
-    """Add the records' unseen people and return their number. Only namesakes are read for that."""
-    mentions = person_mentions(records, "item_seq")
-    stored = change.read(PEOPLE, names or mentions), change.read_last_ids(PEOPLE)
-    return change.append(PEOPLE, entities.unseen_people(mentions, *stored))
+def add_people(change: Change, records: DataFrame, items: Keys | None = None) -> int:
+    """Add the records' unseen people and return their number."""
+    _, unseen = _people_of(change, records)
+    return change.append(PEOPLE, unseen, items and items.n_keys)
 
 
-def add_keywords(change: Change, records: DataFrame, norms: Keys | None = None) -> int:
-    """Add the records' unseen keywords and return their number. Only theirs are read for that."""
-    mentions = keyword_mentions(records, "item_seq")
-    stored = change.read(KEYWORDS, norms or mentions), change.read_last_ids(KEYWORDS)
-    return change.append(KEYWORDS, entities.unseen_keywords(mentions, *stored))
+def add_keywords(change: Change, records: DataFrame, items: Keys | None = None) -> int:
+    """Add the records' unseen keywords and return their number."""
+    _, unseen = _keywords_of(change, records)
+    return change.append(KEYWORDS, unseen, items and items.n_keys)
 
 
 def replace_people(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their people, and only those. Returns the number of new people."""
-    mentions = person_mentions(records, "thesis_id")
-    names = Keys(mentions, "name")
-    n_new = add_people(change, records, names)
-    links = entities.link_people(mentions, change.read(PEOPLE, names))
-    change.replace(THESIS_PEOPLE, items or records, links)
-    return n_new
+    stored, unseen = _people_of(change, records)
+    links = entities.link_people(person_mentions(records, "thesis_id"), stored.union(unseen))
+    add = partial(change.append, PEOPLE, unseen, items and items.n_keys)
+    relink = partial(change.replace, THESIS_PEOPLE, items or records, links)
+    return run_together(records.sparkSession, add, relink)[0]
 
 
 def replace_keywords(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their keywords, and only those. Returns the number of new ones."""
-    mentions = keyword_mentions(records, "thesis_id")
-    norms = Keys(mentions, "keyword_norm")
-    n_new = add_keywords(change, records, norms)
-    links = entities.link_keywords(mentions, change.read(KEYWORDS, norms))
-    change.replace(THESIS_KEYWORDS, items or records, links)
-    return n_new
+    stored, unseen = _keywords_of(change, records)
+    links = entities.link_keywords(keyword_mentions(records, "thesis_id"), stored.union(unseen))
+    add = partial(change.append, KEYWORDS, unseen, items and items.n_keys)
+    relink = partial(change.replace, THESIS_KEYWORDS, items or records, links)
+    return run_together(records.sparkSession, add, relink)[0]
+
+
+def _people_of(change: Change, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored people, among them all that the records mention, and the unseen ones, numbered."""
+    mentions = person_mentions(records, "item_seq")
+    stored = change.read(PEOPLE, mentions)
+    return stored, entities.unseen_people(mentions, stored, change.read_last_ids(PEOPLE))
+
+
+def _keywords_of(change: Change, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    mentions = keyword_mentions(records, "item_seq")
+    stored = change.read(KEYWORDS, mentions)
+    return stored, entities.unseen_keywords(mentions, stored, change.read_last_ids(KEYWORDS))
 
 
 @contextmanager

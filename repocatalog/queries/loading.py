@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions.sql import array_of, quote
 from repocatalog.operators.captures import earliest
+from repocatalog.operators.prefilter import Keys
 from repocatalog.operators.records import item_records
 from repocatalog.operators.views import with_link_counts
 from repocatalog.plans import load, refresh
@@ -144,12 +145,12 @@ def _load_step(
     catalog: Snapshot,
     data_dir: str,
     columns: Sequence[str],
-    step: Callable[[Change, DataFrame], int],
+    step: Callable[[Change, DataFrame, Keys], int],
 ) -> tuple[Snapshot, DataFrame]:
     """Run one step of a load on every item's first capture. Returns the catalog and the items."""
     captured = item_records(read_table(catalog.spark, data_dir, ITEM_PAGES), columns)
     first_records = earliest(captured, "thesis_id").selectExpr("*", "thesis_id AS item_seq")
-    records = checkpoint(first_records).spread
+    records = checkpoint(first_records)
     change = catalog.begin()
-    step(change, records)
-    return change.commit(), records.select("thesis_id")
+    step(change, records.spread, Keys(records.rows, "thesis_id", records.n_rows))
+    return change.commit(), records.rows.select("thesis_id")

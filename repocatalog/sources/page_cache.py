@@ -115,5 +115,6 @@ def add_first_captures(
 def update_page_cache(captures: DataFrame, cache_folder: str) -> Snapshot:
     """Add the first usable capture of each item that has no usable page. A rerun adds nothing."""
     change = open_store(captures.sparkSession, cache_folder).begin()
-    add_first_captures(change, captures, logged_items(captures))
+    items = checkpoint(logged_items(captures))
+    add_first_captures(change, captures, Keys(items.rows, "thesis_id", items.n_rows))
     return change.commit()

@@ -8,7 +8,7 @@ import pytest
 
 from repocatalog.analytics import related
 from repocatalog.analytics.keywords import keyword_cooccurrence
-from repocatalog.operators import graphs
+from repocatalog.operators import graphs, ordering
 from repocatalog.operators.balance import join_in_tiles, join_summary
 from repocatalog.operators.ordering import number_rows
 from repocatalog.operators.prefilter import prefilter
@@ -48,7 +48,9 @@ def check(spark, tmp_path):
     return check_query
 
 
-def test_rows_are_numbered_without_gaps(spark, draw):
+@pytest.mark.parametrize("rows_for_one_task", [0, 2000])
+def test_rows_are_numbered_without_gaps(spark, draw, monkeypatch, rows_for_one_task):
+    monkeypatch.setattr(ordering, "ROWS_FOR_ONE_TASK", rows_for_one_task)
     keys = [(draw.choice([-5, 2**60, n]), n) for n in range(2000)]
     numbered = number_rows(frame_of(spark, EDGES, keys), "src", "dst")
     assert rows_of(numbered) == [(*key, n) for n, key in enumerate(sorted(keys), 1)]
