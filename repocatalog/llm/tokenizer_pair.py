@@ -17,7 +17,9 @@ ship_with_tasks(__name__)
 
 _ID_LIST = pa.list_(pa.int32())
 # The distinct words of this much text are encoded together.
-_BYTES_AT_A_TIME = 8 << 20
+_BYTES_AT_A_TIME = 6 << 20
+# A worker remembers the words that it meets until they and their ids take this much.
+_MEMORY_BYTES = 64 << 20
 
 
 class TokenizerPair:
@@ -39,8 +41,8 @@ class TokenizerPair:
         """
         for batch in text_slices(batches, _BYTES_AT_A_TIME):
             words = self._split(batch["text"])
-            *word_ids, is_spelled = self._encode_words(words.vocabulary)
-            row = owners(words.counts)
+            _, *word_ids, is_spelled = self._recall(words.vocabulary).columns
+            row, is_spelled = owners(words.counts), is_spelled.to_numpy(zero_copy_only=False)
             is_faithful = np.bincount(row[~is_spelled[words.ids]], minlength=len(batch)) == 0
             kept, offsets = words.ids[is_faithful[row]], offsets_of(words.counts * is_faithful)
             for rows in text_slices([batch]):
@@ -101,8 +103,22 @@ class TokenizerPair:
         distinct = words.dictionary_encode()
         return Words(distinct.indices.to_numpy(), distinct.dictionary, cuts.searchsorted(bounds))
 
-    def _encode_words(self, words: pa.Array) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
-        """The A and B ids of words that start with a space, and whether both spell the word."""
+    @cached_property
+    def _memory(self) -> pa.RecordBatch:
+        return self._encode_words(pa.array([" "], pa.large_string()))
+
+    def _recall(self, words: pa.Array) -> pa.RecordBatch:
+        """As `_encode_words`, for distinct words, of which only the new ones are encoded."""
+        places = pc.index_in(self._memory["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        parts = [self._memory.filter(places.is_valid()), self._encode_words(words.take(new))]
+        if self._memory.nbytes + parts[1].nbytes <= _MEMORY_BYTES:
+            self._memory = pa.concat_batches([self._memory, parts[1]])
+        return pa.concat_batches(parts).take(np.argsort(np.append(known, new)))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Words that start with a space, their A and B ids, and whether both spell the word."""
         strings = words.to_numpy(zero_copy_only=False)
         by_a = (self._a.encode(word, add_special_tokens=False).ids for word in strings)
         by_b = (self._b.encode(word[1:]) for word in strings)
@@ -112,7 +128,7 @@ class TokenizerPair:
             tokens = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values))
             agrees = pc.equal(pc.binary_join(tokens, b""), words.cast(pa.binary()))
             is_spelled &= agrees.to_numpy(zero_copy_only=False)
-        return *sides, is_spelled
+        return pa.record_batch([words, *sides, is_spelled], ["word", "a", "b", "is_spelled"])
 
 
 def _regrouped(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
