@@ -105,12 +105,13 @@ def _n_repeat_words(words: Sql, width: int) -> Sql:
     Distinct hashes prove that most texts have none. The rest sort their windows to find them.
     """
     starts = f"sequence(1, size({words}) - {width - 1})"
-    window = f"concat_ws(' ', slice({words}, start, {width}))"
+    window = f"slice({words}, start, {width})"
+    phrase = f"array_join({window}, ' ')"
     n_hashes = f"size(array_distinct(transform({starts}, start -> xxhash64({window}))))"
     has_twin = "w.phrase IN (get(ranked, i - 1).phrase, get(ranked, i + 1).phrase)"
     repeated = let(
         "ranked",
-        f"sort_array(transform({starts}, start -> {struct(phrase=window, start='start')}))",
+        f"sort_array(transform({starts}, start -> {struct(phrase=phrase, start='start')}))",
         f"sort_array(transform(filter(ranked, (w, i) -> {has_twin}), w -> w.start))",
     )
     newly_covered = f"transform(found, (start, i) -> least({width}, start - get(found, i - 1)))"
