@@ -102,21 +102,25 @@ def _statistics(repeat_window: int) -> dict[str, Sql]:
 def _n_repeat_words(words: Sql, width: int) -> Sql:
     """The number of words in windows that occur more than once, in time n log n.
 
-    Distinct hashes prove that most texts have none. The rest sort their windows to find them.
+    Distinct hashes prove that most texts have none. The rest sort their hashes, each in one number
+    with its start, and then compare the words of only those windows whose hash has a twin.
     """
-    starts = f"sequence(1, size({words}) - {width - 1})"
-    window = f"slice({words}, start, {width})"
-    phrase = f"array_join({window}, ' ')"
-    n_hashes = f"size(array_distinct(transform({starts}, start -> xxhash64({window}))))"
+    starts, window = f"sequence(1, size({words}) - {width - 1})", f"slice({words}, start, {width})"
+    hashes = f"transform({starts}, start -> xxhash64({window}))"
+    near = " OR ".join(f"shiftright(code ^ get(codes, i + {n}), 31) = 0" for n in (-1, 1))
+    suspects = let(
+        "codes",
+        "sort_array(transform(hashes, (code, i) -> shiftleft(code, 31) | (i + 1)))",
+        f"transform(filter(codes, (code, i) -> {near}), code -> int(code & {2**31 - 1}))",
+    )
+    phrase = struct(phrase=f"array_join({window}, ' ')", start="start")
     has_twin = "w.phrase IN (get(ranked, i - 1).phrase, get(ranked, i + 1).phrase)"
     repeated = let(
         "ranked",
-        f"sort_array(transform({starts}, start -> {struct(phrase=phrase, start='start')}))",
+        f"sort_array(transform({suspects}, start -> {phrase}))",
         f"sort_array(transform(filter(ranked, (w, i) -> {has_twin}), w -> w.start))",
     )
     newly_covered = f"transform(found, (start, i) -> least({width}, start - get(found, i - 1)))"
     covered = let("found", repeated, f"aggregate({newly_covered}, 0, (total, n) -> total + n)")
-    return f"""CASE
-        WHEN size({words}) <= {width} THEN 0
-        WHEN {n_hashes} = size({words}) - {width - 1} THEN 0
-        ELSE {covered} END"""
+    counted = f"if(size(array_distinct(hashes)) < size(hashes), {covered}, 0)"
+    return f"if(size({words}) > {width}, {let('hashes', hashes, counted)}, 0)"
