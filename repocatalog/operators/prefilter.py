@@ -24,13 +24,13 @@ SMALL_TABLE_BYTES = 32 << 20
 FEW_KEYS = 200
 MAX_LISTED_KEYS = 10_000
 
-_MAX_LISTED_KEY_BYTES = 1000
+_MAX_KEY_BYTES = 1000
 # Keys that agree in all but the lowest bits share a bucket. This many bits give at most 65 buckets.
 _BUCKET_BITS = 6
 
 
 class Keys:
-    """The values, `bigint` or `string`, that a job looks for. Null matches nothing.
+    """The values that a job looks for. Null matches nothing.
 
     What a scan needs to know about them is found out once, when first asked for. `n_keys`, their
     number or a bound on it, spares counting them.
@@ -52,12 +52,11 @@ class Keys:
     def rows(self) -> DataFrame:
         """The column `key`, which may have repeats."""
         rows = self._source.selectExpr(f"{self._value} AS key").where("key IS NOT NULL")
-        is_usable = rows.dtypes[0][1] in ("bigint", "string")
-        return rows if is_usable else rows.selectExpr("bigint(key) AS key")
+        return rows.selectExpr("bigint(key) AS key") if rows.dtypes[0][1] == "int" else rows
 
     @property
-    def are_ids(self) -> bool:
-        return self.rows.dtypes[0][1] == "bigint"
+    def kind(self) -> str:
+        return self.rows.dtypes[0][1]
 
     @property
     def are_few(self) -> bool:
@@ -67,11 +66,11 @@ class Keys:
 
     @cached_property
     def hashes(self) -> dict[int | str, int] | None:
-        """Each key with its `xxhash64`, unless they are too many or too long to be listed."""
-        if (self.n_keys or 0) > MAX_LISTED_KEYS:
+        """Each id or string with its `xxhash64`, unless they are too many or too long to list."""
+        if (self.n_keys or 0) > MAX_LISTED_KEYS or self.kind not in ("bigint", "string"):
             return None
-        fits = f"octet_length(key) <= {_MAX_LISTED_KEY_BYTES} AND is_valid_utf8(key)"
-        listed = self.rows.selectExpr(f"if({self.are_ids or fits}, key, NULL)", "xxhash64(key)")
+        fits = f"octet_length(string(key)) <= {_MAX_KEY_BYTES} AND is_valid_utf8(string(key))"
+        listed = self.rows.selectExpr(f"if({fits}, key, NULL)", "xxhash64(key)")
         found = dict(listed.distinct().limit(MAX_LISTED_KEYS + 1).collect())
         return None if None in found or len(found) > MAX_LISTED_KEYS else found
 
@@ -110,11 +109,12 @@ def pruned(table: DataFrame, keys: Keys, key: str) -> DataFrame:
     if keys.are_few:
         return table.where(is_among(key, keys.hashes))
     if not is_small(table):
-        if keys.are_ids:
+        if keys.kind == "bigint":
             table = table.where(_any([f"{key} BETWEEN {a}L AND {b}L" for a, b in keys.id_ranges]))
         if keys.hashes is not None:
             return table.where(is_among(key, keys.hashes))
-    return prefilter(table, keys.rows.toDF(key), key)
+    wanted = keys.rows.selectExpr(f"try_cast(key AS {dict(table.dtypes)[key]}) AS {key}")
+    return prefilter(table, wanted, key)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame | Keys, key: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name and schema, and how it is stored.
 
-    `key` is the column by which stored rows can be replaced. `lookup` is one by whose scattered
-    values single rows are looked up, and `file_rows` are the rows that make a file of good size.
+    `key` is the column by which stored rows can be replaced. `lookup` is a `bigint` or `string`
+    column by whose scattered values single rows are looked up. `file_rows` fill one file.
     """
 
     name: str
