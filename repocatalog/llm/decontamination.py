@@ -20,7 +20,7 @@ from repocatalog.functions.sql import Sql, columns, named
 from repocatalog.llm.words import words_of
 from repocatalog.operators.balance import join_summary, spread
 from repocatalog.operators.prefilter import prefilter
-from repocatalog.runtime.scratch import checkpoint
+from repocatalog.runtime.scratch import MAX_BROADCAST_NUMBERS, checkpoint
 
 # Scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U000323af"
@@ -157,8 +157,10 @@ def _overlapping_windows(
     crowded = checkpoint(sizes.where(f"count > {CROWDED_PLACES}").drop("count"))
     sparse = item_seeds.rows.join(crowded.lookup, ["seed", "width"], "left_anti")
     theirs = sparse.selectExpr("seed", "item_id", "width", "context AS item_context")
-    # Spark would take the seeds for as small as the texts that they come from, and broadcast them.
-    pairs = _windows(hits.join(theirs.hint("merge"), "seed"), rule).where(_is_whole("item_context"))
+    # Left to itself, Spark would take the seeds for as small as the texts that they come from.
+    is_small = item_seeds.n_rows * (2 * rule.window + 2) <= MAX_BROADCAST_NUMBERS
+    met = hits.join(theirs.hint("broadcast" if is_small else "merge"), "seed")
+    pairs = _windows(met, rule).where(_is_whole("item_context"))
     candidates = pairs.selectExpr("*", "slice(item_context, shift + 1, width) AS item_tokens")
     if crowded.n_rows:
         ours = _windows(hits.join(crowded.lookup, "seed"), rule)
