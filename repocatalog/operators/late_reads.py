@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import Sql
 from repocatalog.operators.captures import IS_USABLE, TIME_ORDER, first_captures
-from repocatalog.operators.prefilter import Keys, is_among, is_small, prefilter, pruned
+from repocatalog.operators.file_pruning import file_of, in_files
+from repocatalog.operators.prefilter import Keys, is_small, prefilter, pruned
 from repocatalog.runtime.scratch import Checkpoint, checkpoint
 
 # Of a much-polled URL only this many captures are read, unless all of them failed.
@@ -21,18 +21,16 @@ EARLY_CAPTURES = 8
 def without_pages(captures: DataFrame) -> DataFrame:
     """A log's columns other than `html`, and `log_file`, which stands for the row's file."""
     narrow = [column for column in captures.columns if column != "html"]
-    return captures.selectExpr(*narrow, f"{_file_of(captures)} AS log_file")
+    return captures.selectExpr(*narrow, f"{file_of(captures)} AS log_file")
 
 
 def with_pages(chosen: Checkpoint, captures: DataFrame) -> DataFrame:
     """The whole rows of the chosen `page_id`s, and perhaps some others. No page is shuffled.
 
-    If the chosen rows have their `log_file`, other files are not even opened.
+    If the chosen rows have their `log_file`, few other files are even opened.
     """
     if "log_file" in chosen.rows.columns:
-        files = Keys(chosen.rows, "log_file")
-        if files.hashes is not None:
-            captures = captures.where(is_among(_file_of(captures), files.hashes))
+        captures = in_files(captures, Keys(chosen.rows, "log_file"))
     return pruned(captures, Keys(chosen.rows, "page_id", chosen.n_rows), "page_id")
 
 
@@ -68,9 +66,3 @@ def candidate_captures(
     unserved = polled.join(usable.join(probes.rows, [key, *order], "left_semi"), key, "left_anti")
     later = logged.join(unserved, key, "left_semi")
     return with_pages(checkpoint(early.rows.drop("turn").unionByName(later)), captures)
-
-
-def _file_of(captures: DataFrame) -> Sql:
-    """Rows that come straight from files know which. Any others count as one file."""
-    hidden_columns = captures._jdf.queryExecution().analyzed().metadataOutput().toString()
-    return "xxhash64(_metadata.file_path)" if "_metadata" in hidden_columns else "0L"

@@ -4,6 +4,9 @@ Files are sorted by the table's `order` and have small pages, which Parquet's pa
 rows of a table with a `lookup` column are instead sorted by its `key_hash`, whose equal ranges are
 `bucket=` folders that Spark prunes as partitions, and their row groups get Parquet's Bloom filters.
 Nothing but the name of a part says how many buckets it has.
+
+Where that does not help, because files were adopted or the keys are too many to list, a table of
+pages is read in two steps: its keys, and then only the files that hold a wanted one.
 """
 
 import re
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repocatalog.functions.sql import Sql, columns, named
+from repocatalog.operators.file_pruning import count_files, in_files_holding
 from repocatalog.operators.prefilter import Keys, is_among, narrowed
 from repocatalog.sources.tables import Table
 
@@ -21,6 +25,8 @@ MAX_BUCKETS = 4096
 _PAGES_PER_FILE = 1000
 # Parquet looks at the size of a page only every so many rows.
 _MIN_PAGE_ROWS = 100
+# So many keys for each file, dealt by hash, leave hardly any file without one.
+_KEYS_PER_FILE = 4
 _BUCKETED_NAME = re.compile(r"-in([0-9]+)buckets\Z")
 
 
@@ -75,7 +81,12 @@ def write_part(
 
 
 def scan_parts(
-    spark: SparkSession, locations: list[str], schema: str, keys: Keys | None, key: str | None
+    spark: SparkSession,
+    locations: list[str],
+    schema: str,
+    keys: Keys | None,
+    key: str | None,
+    keys_first: bool = False,
 ) -> DataFrame:
     """The rows in some locations. Given `keys`, those with another `key` may be left out."""
     if not locations:
@@ -89,9 +100,12 @@ def scan_parts(
             rows = rows.where(is_among("bucket", buckets)).where(is_among("key_hash", hashes))
             looked_up.append(rows.drop("key_hash", "bucket"))
         else:
+            if keys and keys_first and (keys.n_keys or 0) < _KEYS_PER_FILE * count_files(rows):
+                rows = in_files_holding(rows, keys, key)
             others.append(rows.drop("key_hash", "bucket"))
     if plain := [location for location in locations if not _BUCKETED_NAME.search(location)]:
-        others.append(spark.read.schema(schema).parquet(*plain))
+        rows = spark.read.schema(schema).parquet(*plain)
+        others.append(in_files_holding(rows, keys, key) if keys and keys_first else rows)
     if others and keys:
         others = [narrowed(reduce(DataFrame.union, others), keys, key)]
     return reduce(DataFrame.union, looked_up + others)

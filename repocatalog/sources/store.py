@@ -79,7 +79,7 @@ class Snapshot:
         retired = self.retired.get(table.name)
         schema = f"{table.schema}, written_in bigint" if retired else table.schema
         keys = Keys.of(keys, table.order) if parts and keys is not None else None
-        rows = self._scan(parts, schema, keys, table.order)
+        rows = self._scan(parts, schema, keys, table.order, table.has_pages)
         if not retired:
             return rows
         marks = self._scan(retired, _marks_of(table).schema, keys, "retired_key")
@@ -106,10 +106,15 @@ class Snapshot:
         return Change(self)
 
     def _scan(
-        self, parts: list[str], schema: str, keys: Keys | None = None, key: str | None = None
+        self,
+        parts: list[str],
+        schema: str,
+        keys: Keys | None = None,
+        key: str | None = None,
+        keys_first: bool = False,
     ) -> DataFrame:
         locations = [self.folder + part[1:] if part.startswith("./") else part for part in parts]
-        return layout.scan_parts(self.spark, locations, schema, keys, key)
+        return layout.scan_parts(self.spark, locations, schema, keys, key, keys_first)
 
 
 class Change:

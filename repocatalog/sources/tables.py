@@ -24,6 +24,11 @@ class Table:
         """The column by which files are sorted, and by which reads can be narrowed."""
         return self.lookup or self.key
 
+    @property
+    def has_pages(self) -> bool:
+        """Whether a row is so much larger than its key that it pays to read the keys first."""
+        return "html" in self.columns
+
     @property
     def column_types(self) -> dict[str, str]:
         return dict(column.split() for column in self.schema.split(","))
