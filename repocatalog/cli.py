@@ -27,7 +27,8 @@ from repocatalog.sources.catalog import export_catalog, open_catalog, register_c
 from repocatalog.sources.listing_index import update_listing_index
 from repocatalog.sources.page_files import read_page_files
 from repocatalog.sources.store import Snapshot, open_store
-from repocatalog.sources.tables import read_table, read_tables
+from repocatalog.sources.tables import read_stream, read_table, read_tables
+from repocatalog.streaming import ingest
 
 Options = argparse.Namespace
 
@@ -37,6 +38,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables, as <table>.parquet"},
     "--index": {"help": "folder of a listing index to walk from; `index` keeps it current"},
     "--retain-hours": {"type": float, "default": 24, "help": "how long readers may take"},
+    "--every": {"help": "look for new files at this interval, such as '5 minutes'; else once"},
     "--base-url": {"default": DEFAULT_SITE.base_url, "help": "address of the repository site"},
     "--handle-prefix": {"default": DEFAULT_SITE.handle_prefix, "help": "as in /handle/<prefix>/7"},
     "--first-year": {"type": int, "default": SWEEP_YEARS[0]},
@@ -52,6 +54,13 @@ _OPTIONS = {
 }
 _SITE = ("--base-url", "--handle-prefix")
 _YEARS = ("--first-year", "--last-year")
+# What `follow` can keep current: the job, and the log that it reads.
+_STREAMS = {
+    "index": (ingest.stream_listing_index, tables.LISTING_PAGES),
+    "listings": (ingest.stream_listing_ingest, tables.LISTING_PAGES),
+    "cache": (ingest.stream_page_cache, tables.ITEM_PAGES),
+    "items": (ingest.stream_item_load, tables.ITEM_PAGES),
+}
 
 
 def _init(spark: SparkSession, options: Options) -> None:
@@ -66,6 +75,15 @@ def _index(spark: SparkSession, options: Options) -> None:
     update_listing_index(captures, options.folder, _site(options))
 
 
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Bring an index, page cache or catalog up to date from only the new files of a capture log."""
+    start, log = _STREAMS[options.job]
+    settings = {"every": options.every, "retention": timedelta(hours=options.retain_hours)}
+    if start is not ingest.stream_page_cache:
+        settings["site"] = _site(options)
+    start(read_stream(spark, options.data, log), options.folder, **settings).awaitTermination()
+
+
 def _search(spark: SparkSession, options: Options) -> None:
     """Pass one for one search, or else for all in the table `searches`."""
     if options.url or options.location:
@@ -181,6 +199,7 @@ _SEARCH = ("--location", "--url", "--year", "--rpp", "--no-paginate")
 _COMMANDS = {
     "init": (_init, "--catalog"),
     "index": (_index, "folder", "--data", *_SITE),
+    "follow": (_follow, "job", "folder", "--data", "--every", "--retain-hours", *_SITE),
     "search": (_search, "--data", "--catalog", "--index", *_SEARCH, *_SITE),
     "sweep": (_sweep, "--data", "--catalog", "--index", *_YEARS, *_SITE, "--output"),
     "load": (_load, "--data", "--catalog", "--cache", "--ids", "--urls", *_SITE),
@@ -231,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     known = _OPTIONS | {
         "name": {"choices": sorted(all_queries()), "metavar": "name"},
+        "job": {"choices": list(_STREAMS)},
         "reports": {"choices": sorted(reports.REPORTS), "metavar": "name", "nargs": "+"},
     }
     for name, (run, *arguments) in _COMMANDS.items():

@@ -2,15 +2,32 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from repocatalog.cli import main
 from repocatalog.plans.reports import REPORTS, run_reports
 from repocatalog.queries.workspace import working_catalog
+from repocatalog.sources.listing_index import INDEXED_PAGES
+from repocatalog.sources.page_cache import ADDED_PAGES
 from repocatalog.sources.store import open_store
-from repocatalog.sources.tables import CATALOG_TABLES, THESIS, THESIS_METADATA
+from repocatalog.sources.tables import (
+    CATALOG_TABLES,
+    ITEM_PAGES,
+    LISTING_PAGES,
+    THESIS,
+    THESIS_METADATA,
+    table_path,
+)
 from tests.odd_tables import BIG, WIND
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    capture,
+    expected_rows,
+    result_page,
+    rows_of,
+)
 
 
 def run(*arguments):
@@ -73,3 +90,29 @@ def test_indexing_harvesting_publishing_and_listing_what_expired(spark, odd_dir,
     run("list-expired", tmp_path / "catalog", "--retain-hours", 0)
     listed = capsys.readouterr().out.splitlines()
     assert listed and all(Path(location).exists() for location in listed)
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "table", "column"),
+    [
+        ("index", LISTING_PAGES, INDEXED_PAGES, "page_id"),
+        ("listings", LISTING_PAGES, THESIS, "id"),
+        ("cache", ITEM_PAGES, ADDED_PAGES, "thesis_id"),
+        ("items", ITEM_PAGES, THESIS_METADATA, "thesis_id"),
+    ],
+)
+def test_following_a_log_never_opens_a_file_of_an_earlier_run(
+    spark, tmp_path, job, log, table, column
+):
+    files, folder = Path(table_path(tmp_path, log)), tmp_path / job
+    files.mkdir()
+    for item in (1, 2):
+        file = files / f"{item}.parquet"
+        pq.write_table(arrow_table(log, [capture(item, item, result_page(item) + WIND)]), file)
+        run("follow", job, folder, "--data", tmp_path)
+        # Deliberately corrupted for the test, so that opening the file again would fail.
+        file.write_bytes(b"not Parquet")
+    stored = open_store(spark, folder)
+    assert rows_of(stored.read(table), column) == [(1,), (2,)]
+    run("follow", job, folder, "--data", tmp_path)
+    assert open_store(spark, folder) == stored
