@@ -132,7 +132,9 @@ def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how usual their links are."""
     paths = (tokenizer_path(file=file) for file in ALIGNED_TOKENIZER_FILES)
-    return align_tokenizers(read_table(spark, data_dir, DOCUMENTS), *paths).documents
+    digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return align_tokenizers(docs, *paths, details=[digest]).documents
 
 
 def plain_sql(name: str) -> str:

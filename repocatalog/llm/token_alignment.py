@@ -8,10 +8,8 @@ occurs, and copies are counted before the shuffle. Its pairs then weigh as much
 its measures find their way back to the documents by the text's SHA-256.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repocatalog.functions.sql import columns
+from repocatalog.functions.sql import Sql, columns, named
 from repocatalog.llm.batches import offsets_of, owners, ranges, runs
 from repocatalog.llm.tokenizer_pair import TokenizerPair
 from repocatalog.operators.balance import join_summary, spread
@@ -29,14 +27,15 @@ from repocatalog.runtime.session import share_with_tasks, ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_BROADCAST_PAIRS = 1_000_000
+GROUP_COLUMNS = ("groups", "group_ends")
 
 # A `pair` is one number, with the A id above the B id.
 _ID_BITS = 21
 _TEXT = "coalesce(try_validate_utf8(text), '') AS text"
 _TEXT_KEY = "unhex(sha2(text, 256)) AS text_key"
 _ALIGNED = (
-    "text_key binary, n_copies bigint, n_a bigint, n_b bigint, n_groups bigint,"
-    " groups_sha256 string, pairs array<bigint>, pair_links array<bigint>"
+    "text_key binary, n_copies bigint, n_a bigint, n_b bigint, n_groups bigint, groups string,"
+    " group_ends array<int>, pairs array<bigint>, pair_links array<bigint>"
 )
 
 
@@ -49,7 +48,8 @@ class Alignment:
 
     `documents` has a row for each input row: `doc_id`, its tokens `n_a` and `n_b`, `n_groups`,
     `n_links`, the links of best pairs `n_best`, the sum of all its links' counts `count_sum`, and
-    `groups_sha256`, the digest of its groups' ids written as in `a1,a2|b1;a3|b2,b3`.
+    the details that were asked for. By default these are `groups`, the ids of its groups written as
+    in `a1,a2|b1;a3|b2,b3`, and `group_ends`, the offsets in the text's UTF-8 at which they end.
     """
 
     pairs: DataFrame
@@ -61,9 +61,13 @@ def align_tokenizers(
     byte_level_path: str,
     piece_model_path: str,
     max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+    details: Sequence[Sql] = GROUP_COLUMNS,
 ) -> Alignment:
     """Align a byte-level `tokenizers` file (A) with a SentencePiece model (B) on whole texts.
 
+    The groups take several times the bytes of their text. `details` are the expressions over them
+    to keep; each is evaluated once per distinct text, before anything is stored or shuffled.
+
     Executors need not have the files. A text has no tokens, counts of zero and an empty digest if
     it is null, empty or invalid UTF-8, or if a tokenizer changes its bytes. A very long text is
     aligned whole, and the links of a long group are counted without being listed. Repeated rows and
@@ -75,12 +79,11 @@ def align_tokenizers(
 
     texts = docs.selectExpr("doc_id", _TEXT)
     distinct = spread(texts, "text").groupBy("text").agg(*columns(n_copies="count(*)"))
-    aligned = stage(
-        distinct.selectExpr(_TEXT_KEY, "n_copies", "text").mapInArrow(
-            lambda batches: _aligned(batches, tokenizers.value), _ALIGNED
-        ),
-        "alignments",
+    grouped = distinct.selectExpr(_TEXT_KEY, "n_copies", "text").mapInArrow(
+        lambda batches: _aligned(batches, tokenizers.value), _ALIGNED
     )
+    wanted = f"struct({', '.join(['n_groups', *details])}) AS details"
+    aligned = stage(grouped.selectExpr("*", wanted).drop(*GROUP_COLUMNS), "alignments")
     counts = _pair_counts(aligned)
     sums = _with_counts(aligned, counts, max_broadcast_pairs).groupBy("text_key").agg(
         *columns(
@@ -102,11 +105,33 @@ def align_tokenizers(
             "n_b",
             "n_groups",
             *(f"coalesce({name}, 0) AS {name}" for name in sums.columns[1:]),
-            "groups_sha256",
+            "details.* EXCEPT (n_groups)",
         ),
     )
 
 
+def list_groups(documents: DataFrame) -> DataFrame:
+    """One row per group of an alignment's `documents`, which must have the default details.
+
+    A group has its `doc_id`, its `group_no` from 0, its `a_ids` and `b_ids`, and the bytes of the
+    text from `start` up to `end` that both spell. The first one also spells the space put before
+    the text, and may spell nothing else. A document without tokens has no rows.
+    """
+
+    def ids(side: int) -> Sql:
+        return f"CAST(split(split_part(written, '|', {side}), ',') AS array<int>)"
+
+    starts = "slice(array_prepend(group_ends, 0), 1, size(group_ends))"
+    parts = named(written="split(groups, ';')", start=starts, end="group_ends")
+    return (
+        documents.where("groups != ''")
+        .selectExpr("doc_id", *parts)
+        .selectExpr("doc_id", "posexplode(arrays_zip(written, start, `end`)) AS (group_no, part)")
+        .select("doc_id", "group_no", "part.*")
+        .selectExpr("* EXCEPT (written)", *named(a_ids=ids(1), b_ids=ids(2)))
+    )
+
+
 def _pair_counts(aligned: DataFrame) -> Checkpoint:
     """The window is bounded: an A id has at most as many pairs as B has ids."""
     held = aligned.selectExpr("explode(pairs) AS pair", "n_copies")
@@ -160,7 +185,7 @@ def _aligned(
     n_ids = max(map(len, tokenizers.token_sizes))
     if n_ids >> _ID_BITS:
         raise ValueError(f"Token ids must fit {_ID_BITS} bits.")
-    labels = pa.array([f"{n}{mark}" for n in range(n_ids) for mark in ",|;"], pa.large_string())
+    labels = pa.array([f"{n}{mark}" for n in range(n_ids) for mark in (",", "|", ";", "")])
     for rows, *ids in tokenizers.encode(batches):
         a, b = map(_Side, ids, tokenizers.token_sizes)
         a.cut_with(b)
@@ -174,7 +199,8 @@ def _aligned(
                 "n_a": a.n_tokens,
                 "n_b": b.n_tokens,
                 "n_groups": n_groups,
-                "groups_sha256": _digests(a, b, labels),
+                "groups": _written_groups(a, b, labels),
+                "group_ends": _group_ends(a, n_groups),
                 "pairs": pairs,
                 "pair_links": pair_links,
             }
@@ -195,14 +221,22 @@ def _links(a: _Side, b: _Side, n_groups: np.ndarray) -> tuple[pa.ListArray, pa.L
     return pa.ListArray.from_arrays(offsets, pairs), pa.ListArray.from_arrays(offsets, n_links)
 
 
-def _digests(a: _Side, b: _Side, labels: pa.Array) -> list[str]:
-    """`labels` has three entries per id: before another id, closing A's side and closing B's."""
+def _written_groups(a: _Side, b: _Side, labels: pa.Array) -> pa.StringArray:
+    """`labels` has four entries per id: before another id, and closing A's side, B's or a text."""
+    ends_text = np.zeros(len(b.ids), bool)
+    ends_text[np.cumsum(b.n_tokens)[b.n_tokens > 0] - 1] = True
     sequence = np.empty(len(a.ids) + len(b.ids), np.int32)
-    sequence[np.arange(len(a.ids)) + b.bounds[a.group]] = 3 * a.ids + a.closes_group
-    sequence[np.arange(len(b.ids)) + a.bounds[b.group + 1]] = 3 * b.ids + 2 * b.closes_group
+    sequence[np.arange(len(a.ids)) + b.bounds[a.group]] = 4 * a.ids + a.closes_group
+    b_marks = 2 * b.closes_group + ends_text
+    sequence[np.arange(len(b.ids)) + a.bounds[b.group + 1]] = 4 * b.ids + b_marks
     _, offsets, written = labels.take(sequence).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[offsets_of(a.n_tokens + b.n_tokens)].tolist()
-    return [
-        sha256(written[start : end - 1]).hexdigest() if end > start else ""
-        for start, end in pairwise(bounds)
-    ]
+    bounds = np.frombuffer(offsets, np.int32)[offsets_of(a.n_tokens + b.n_tokens)]
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), written)
+
+
+def _group_ends(side: _Side, n_groups: np.ndarray) -> pa.ListArray:
+    """Where each text's groups end, counted from after the space that was put before it."""
+    ends, offsets = side.ends[side.closes_group], offsets_of(n_groups)
+    first_bytes = np.append(0, ends)[offsets[:-1]] + 1
+    within_text = ends - np.repeat(first_bytes, n_groups)
+    return pa.ListArray.from_arrays(offsets, within_text.astype(np.int32))

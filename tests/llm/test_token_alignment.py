@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from repocatalog.llm import queries
 from repocatalog.llm.settings import ALIGNED_TOKENIZER_FILES, tokenizer_path
-from repocatalog.llm.token_alignment import align_tokenizers
+from repocatalog.llm.token_alignment import align_tokenizers, list_groups
 from tests.llm.corpus import awkward_documents, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -55,6 +55,10 @@ def groups_in(text):
     return list(zip(grouped(encoded.ids, a_ends), grouped(b_ids, b_ends), strict=True))
 
 
+def spelling(a_ids):
+    return bytes(BYTE_OF[shown] for n in a_ids for shown in tokenizers()[0].id_to_token(n))
+
+
 def brute_force(rows):
     """The expected documents and pairs."""
     groups = [groups_in(row[1]) for row in rows]
@@ -73,6 +77,8 @@ def brute_force(rows):
             "n_links": len(links),
             "n_best": sum(counts[link] == highest[link[0]] for link in links),
             "count_sum": sum(counts[link] for link in links),
+            "groups": written,
+            "group_ends": [end - 1 for end in accumulate(len(spelling(a)) for a, _ in groups)],
             "groups_sha256": written and sha256(written.encode()).hexdigest(),
         }
 
@@ -110,8 +116,27 @@ def test_long_groups_and_a_large_group_of_copies(spark):
     assert_same_rows(found.documents, brute_force(rows)[0])
 
 
+def test_each_listed_group_spells_its_own_bytes_of_the_text(spark):
+    texts = [None, "1 é😀 unbelievably", "", "a▁b", prose(1, 300), "\n你好", None]
+    found = align_tokenizers(documents(spark, list(enumerate(texts))), *paths()).documents
+    listed = rows_of(list_groups(found), "doc_id", "group_no", "a_ids", "b_ids", "start", "end")
+    assert [row[:4] for row in listed] == [
+        (doc_id, group_no, *group)
+        for doc_id, text in enumerate(texts)
+        for group_no, group in enumerate(groups_in(text))
+    ]
+    for doc_id, group_no, a_ids, _, start, end in listed:
+        assert spelling(a_ids) == b" " * (group_no == 0) + texts[doc_id].encode()[start:end]
+
+
+@pytest.mark.parametrize("details", [[], ["array_max(group_ends) AS n_bytes"]])
+def test_only_the_wanted_details_are_kept(spark, details):
+    found = align_tokenizers(documents(spark, [(1, "the end")]), *paths(), details=details)
+    assert rows_of(found.documents) == [(1, 2, 2, 2, 2, 2, 2, *[7] * len(details))]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_align(spark, rows):
     found = align_tokenizers(documents(spark, rows), *paths())
-    assert rows_of(found.documents) == [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in rows]
-    assert found.pairs.isEmpty()
+    assert rows_of(found.documents) == [(doc_id, 0, 0, 0, 0, 0, 0, "", []) for doc_id, _ in rows]
+    assert found.pairs.isEmpty() and list_groups(found.documents).isEmpty()
