@@ -18,8 +18,11 @@ ship_with_tasks(__name__)
 _ID_LIST = pa.list_(pa.int32())
 # The distinct words of this much text are encoded together.
 _BYTES_AT_A_TIME = 6 << 20
+# Tokens are handed on for this much text. Aligning them takes over a hundred times its bytes.
+_BYTES_PER_SLICE = 256 << 10
 # A worker remembers the words that it meets until they and their ids take this much.
 _MEMORY_BYTES = 64 << 20
+_BYTES_PER_PART = 1 << 20
 
 
 class TokenizerPair:
@@ -45,10 +48,11 @@ class TokenizerPair:
             row, is_spelled = owners(words.counts), is_spelled.to_numpy(zero_copy_only=False)
             is_faithful = np.bincount(row[~is_spelled[words.ids]], minlength=len(batch)) == 0
             kept, offsets = words.ids[is_faithful[row]], offsets_of(words.counts * is_faithful)
-            for rows in text_slices([batch]):
+            for rows in text_slices([batch], _BYTES_PER_SLICE):
                 bounds, offsets = offsets[: len(rows) + 1], offsets[len(rows) :]
                 per_word = (ids.take(kept[bounds[0] : bounds[-1]]) for ids in word_ids)
                 yield rows, *(_regrouped(ids, bounds - bounds[0]) for ids in per_word)
+            pa.default_memory_pool().release_unused()
 
     @cached_property
     def token_sizes(self) -> list[np.ndarray]:
@@ -104,17 +108,21 @@ class TokenizerPair:
         return Words(distinct.indices.to_numpy(), distinct.dictionary, cuts.searchsorted(bounds))
 
     @cached_property
-    def _memory(self) -> pa.RecordBatch:
-        return self._encode_words(pa.array([" "], pa.large_string()))
+    def _memory(self) -> list[pa.RecordBatch]:
+        """The remembered words, in parts, so that adding some does not copy all the others."""
+        return [self._encode_words(pa.array([" "], pa.large_string()))]
 
     def _recall(self, words: pa.Array) -> pa.RecordBatch:
         """As `_encode_words`, for distinct words, of which only the new ones are encoded."""
-        places = pc.index_in(self._memory["word"], words)
+        memory = pa.Table.from_batches(self._memory)
+        places = pc.index_in(memory["word"], words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        parts = [self._memory.filter(places.is_valid()), self._encode_words(words.take(new))]
-        if self._memory.nbytes + parts[1].nbytes <= _MEMORY_BYTES:
-            self._memory = pa.concat_batches([self._memory, parts[1]])
+        encoded = self._encode_words(words.take(new))
+        if memory.nbytes + encoded.nbytes <= _MEMORY_BYTES:
+            unfilled = [self._memory.pop()] if self._memory[-1].nbytes < _BYTES_PER_PART else []
+            self._memory.append(pa.concat_batches([*unfilled, encoded]))
+        parts = [*memory.filter(places.is_valid()).to_batches(), encoded]
         return pa.concat_batches(parts).take(np.argsort(np.append(known, new)))
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:

@@ -5,12 +5,14 @@ from collections import Counter
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate, product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from repocatalog.llm import queries
+from repocatalog.llm import queries, tokenizer_pair
 from repocatalog.llm.settings import ALIGNED_TOKENIZER_FILES, tokenizer_path
 from repocatalog.llm.token_alignment import align_tokenizers, list_groups
 from tests.llm.corpus import awkward_documents, documents, prose
@@ -109,6 +111,20 @@ def test_encoding_word_by_word_changes_no_token(spark):
     assert_same_rows(found.documents, brute_force(rows)[0])
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 20_000, 1 << 20])
+def test_remembered_words_keep_their_tokens(monkeypatch, memory_bytes):
+    sizes = {"_BYTES_AT_A_TIME": 2000, "_BYTES_PER_SLICE": 700, "_BYTES_PER_PART": 5000}
+    for name, n_bytes in (sizes | {"_MEMORY_BYTES": memory_bytes}).items():
+        monkeypatch.setattr(tokenizer_pair, name, n_bytes)
+    a_file, b_file = map(Path, paths())
+    pair = tokenizer_pair.TokenizerPair(a_file.read_text("utf-8"), b_file.read_bytes())
+    texts = [prose(n % 40, 50) for n in range(100)]
+    slices = pair.encode([pa.record_batch({"text": texts})])
+    assert [ids for _, a, b in slices for ids in zip(a.to_pylist(), b.to_pylist())] == [
+        tuple(sum(side, []) for side in zip(*groups_in(text))) for text in texts
+    ]
+
+
 def test_long_groups_and_a_large_group_of_copies(spark):
     runs = [symbol * n for symbol in ("a", "=", "0", " ", "ab", "😀") for n in (255, 1001)]
     rows = list(enumerate([*runs, *[prose(1, 30)] * 500, prose(2, 30)]))
