@@ -100,6 +100,16 @@ def search_url(location: Sql, year: Sql, rpp: Sql, site: Site) -> Sql:
         '&query=&rpp=', {rpp}, '&sort_by=score&order=desc', coalesce({year_filter}, ''))"""
 
 
+def offset(url: Sql) -> Sql:
+    """How many results lie before a result page: its `start` parameter, or 0 without one."""
+    return f"coalesce({extract_number(url, _AROUND_START, 2)}, 0)"
+
+
+def without_offset(url: Sql) -> Sql:
+    """What the pages of one search have in common. `next_offset_url` never changes it."""
+    return f"translate(regexp_replace({url}, '[?&]start=-?[0-9]+', ''), '?', '&')"
+
+
 def next_offset_url(url: Sql, rpp: Sql) -> Sql:
     """The same search with its `start` parameter one page further."""
     head, tail = extract(url, _AROUND_START, 1), extract(url, _AROUND_START, 3)

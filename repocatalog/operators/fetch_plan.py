@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from repocatalog.functions.sql import columns
 from repocatalog.operators.captures import with_item_id
-from repocatalog.operators.paging import read_result_pages, unfetched_pages
+from repocatalog.operators.paging import unfetched_pages
+from repocatalog.operators.reach import pages_from_log
 from repocatalog.operators.searches import resolve_searches
 from repocatalog.operators.work_lists import items_without_page
 from repocatalog.site_profile import DEFAULT_SITE, Site
@@ -14,7 +15,8 @@ def listing_fetches(
     searches: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The result pages at which searches are stuck, with the number of searches that wait."""
-    stops = unfetched_pages(resolve_searches(searches, site), read_result_pages(captures, site))
+    resolved = resolve_searches(searches, site)
+    stops = unfetched_pages(resolved, pages_from_log(resolved, captures, site))
     wanted = stops.groupBy("url").agg(*columns(n_waiting="count(*)"))
     return _with_attempts(wanted, captures, "url")
 

@@ -2,12 +2,9 @@
 
 A page has at most one successor per page size, so the chains are found by pointer jumping: each
 pass quadruples the distance covered, and a chain of a million pages takes ten passes. Only page
-ids take part in them. A few searches first look their own pages up, and leave all others alone.
+ids take part in them.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +13,16 @@ from repocatalog.functions.sql import named
 from repocatalog.operators import page_parts
 from repocatalog.operators.balance import spread
 from repocatalog.operators.captures import IS_USABLE, TIME_ORDER, earliest
-from repocatalog.operators.late_reads import with_pages, without_pages
 from repocatalog.operators.page_parts import read_parts
-from repocatalog.operators.prefilter import Keys, pruned
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.site_profile import DEFAULT_SITE, Site
 
 # Searches that agree in these columns visit the same pages.
 ROUTE = ["start_url", "rpp", "paginate"]
-
-# Up to this many searches look their pages up one step at a time, for up to this many steps.
-FEW_SEARCHES = 5
-MAX_LOOKUPS = 16
+# Where a search goes from a described page.
+ONWARD_URL = f"coalesce(next_url, if(n_rows >= rpp, {urls.next_offset_url('url', 'rpp')}, NULL))"
 
 _JUMPS_PER_PASS = 3
-_ONWARD_URL = f"coalesce(next_url, if(n_rows >= rpp, {urls.next_offset_url('url', 'rpp')}, NULL))"
 
 
 def describe_result_pages(captures: DataFrame, site: Site, with_ids: bool = False) -> DataFrame:
@@ -43,38 +35,13 @@ def describe_result_pages(captures: DataFrame, site: Site, with_ids: bool = Fals
 
 
 def read_result_pages(
-    captures: DataFrame, site: Site = DEFAULT_SITE, only: Keys | None = None, with_ids: bool = False
+    captures: DataFrame, site: Site = DEFAULT_SITE, with_ids: bool = False
 ) -> DataFrame:
-    """What a walk needs of each `url`'s first capture: `page_id`, `n_rows` and `next_url`.
-
-    Given `only` some URLs, the pages of others are not read.
-    """
-    if only:
-        chosen = checkpoint(pruned(without_pages(captures), only, "url"))
-        captures = with_pages(chosen, captures)
+    """What a walk needs of each `url`'s first capture: `page_id`, `n_rows` and `next_url`."""
     pages = describe_result_pages(captures.where(IS_USABLE), site, with_ids).drop("is_usable")
     return checkpoint(earliest(pages, "url").drop("fetched_at")).rows
 
 
-def pages_for(searches: DataFrame, look_up: Callable[[Keys | None], DataFrame]) -> DataFrame:
-    """The described pages that a walk of the searches needs, and perhaps others.
-
-    `look_up` gives at least the pages of some URLs or, without any, all pages. Many searches or
-    long chains take all, since pointer jumping then costs less than a lookup per step.
-    """
-    starts = searches.where("start_url IS NOT NULL").selectExpr("start_url AS url", *ROUTE[1:])
-    frontier, steps = checkpoint(starts.distinct()), []
-    while 0 < frontier.n_rows <= FEW_SEARCHES and len(steps) < MAX_LOOKUPS:
-        found = look_up(Keys(frontier.rows, "url", frontier.n_rows))
-        steps.append(checkpoint(found.join(F.broadcast(frontier.rows), "url")).rows)
-        seen = reduce(DataFrame.union, steps)
-        onward = steps[-1].where("paginate").selectExpr(f"{_ONWARD_URL} AS url", *ROUTE[1:])
-        frontier = checkpoint(onward.dropna().join(F.broadcast(seen), onward.columns, "left_anti"))
-        if not frontier.n_rows:
-            return checkpoint(seen.drop(*ROUTE[1:]).distinct()).rows
-    return look_up(None)
-
-
 def walk_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per search and page it visits: the search's columns, `page_no` and `page_id`.
 
@@ -157,7 +124,7 @@ def unfetched_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     onward = (
         walk_pages(searches.where("paginate"), pages)
         .join(pages, "page_id")
-        .selectExpr(*searches.columns, "page_no + 1 AS page_no", f"{_ONWARD_URL} AS url")
+        .selectExpr(*searches.columns, "page_no + 1 AS page_no", f"{ONWARD_URL} AS url")
     )
     wanted = searches.selectExpr("*", "0 AS page_no", "start_url AS url").unionByName(onward)
     return wanted.where("url IS NOT NULL").join(pages.select("url"), "url", "left_anti")

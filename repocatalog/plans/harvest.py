@@ -2,12 +2,12 @@
 
 The pass only inserts. A stored thesis is never updated, whatever a listing says about it now.
 
-Given a listing `index` of the captures, searches are walked from it, and only those pages are read
-that list something which the catalog lacks. A harvest then costs as much as there is news.
+Searches parse little more of a large log than their own pages. Given a listing `index` of the
+captures, they are walked from it, and only those pages are read that list something which the
+catalog lacks. A harvest then costs as much as there is news.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +19,9 @@ from repocatalog.operators.balance import join_summary
 from repocatalog.operators.late_reads import with_pages
 from repocatalog.operators.listings import extract_listing_rows, first_listings, unnest_results
 from repocatalog.operators.page_parts import read_per_capture, result_rows
-from repocatalog.operators.paging import ROUTE, pages_for, read_result_pages, walk_pages
+from repocatalog.operators.paging import ROUTE, walk_pages
 from repocatalog.operators.prefilter import narrowed
+from repocatalog.operators.reach import pages_from_index, pages_from_log
 from repocatalog.operators.searches import resolve_searches, sweep_searches
 from repocatalog.runtime.scratch import Checkpoint, checkpoint
 from repocatalog.runtime.session import run_together
@@ -79,7 +80,7 @@ def harvest_searches(
     routes, pages, n_invalid = run_together(
         spark,
         partial(_routes, valid),
-        partial(pages_for, valid, _page_source(captures, site, index)),
+        partial(_pages_of, valid, captures, site, index),
         partial(change.append, REJECTED_SEARCHES, invalid.subtract(change.read(REJECTED_SEARCHES))),
     )
     if n_invalid:
@@ -100,7 +101,9 @@ def harvest_collections(
     change = open_catalog(captures.sparkSession, catalog_folder).begin()
     searches = sweep_searches(collections, years, site)
     routes, pages = run_together(
-        captures.sparkSession, partial(_routes, searches), _page_source(captures, site, index)
+        captures.sparkSession,
+        partial(_routes, searches),
+        partial(_pages_of, searches, captures, site, index),
     )
     visits = checkpoint(walk_pages(routes, pages))
     rows = _listed_rows(change, visits, pages, captures, site)
@@ -123,10 +126,12 @@ def _unknown_rejects(change: Change, rows: DataFrame) -> DataFrame:
     return rows.where("id IS NULL").join(known, ["page_id", "row_pos"], "left_anti")
 
 
-def _page_source(captures: DataFrame, site: Site, index: Snapshot | None) -> Callable:
+def _pages_of(
+    searches: DataFrame, captures: DataFrame, site: Site, index: Snapshot | None
+) -> DataFrame:
     if index:
-        return partial(index.read, INDEXED_PAGES)
-    return partial(read_result_pages, captures, site)
+        return pages_from_index(searches, partial(index.read, INDEXED_PAGES))
+    return pages_from_log(searches, captures, site)
 
 
 def _routes(searches: DataFrame) -> DataFrame:

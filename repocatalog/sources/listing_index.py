@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from repocatalog.operators.captures import earliest
 from repocatalog.operators.late_reads import with_pages, without_pages
-from repocatalog.operators.paging import describe_result_pages, pages_for, walk_pages
+from repocatalog.operators.paging import describe_result_pages, walk_pages
+from repocatalog.operators.reach import pages_from_index
 from repocatalog.runtime.scratch import checkpoint
 from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, Site
@@ -68,5 +69,5 @@ def extend_index(change: Change, captures: DataFrame, site: Site = DEFAULT_SITE)
 
 def walk_index(searches: DataFrame, index: Snapshot) -> DataFrame:
     """One row per resolved search and page it visits: the search, `page_no` and its entry."""
-    pages = pages_for(searches, partial(index.read, INDEXED_PAGES))
+    pages = pages_from_index(searches, partial(index.read, INDEXED_PAGES))
     return walk_pages(searches, pages).join(pages, "page_id")

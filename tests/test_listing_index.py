@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from repocatalog.operators import paging
+from repocatalog.operators import reach
 from repocatalog.operators.searches import resolve_searches
 from repocatalog.plans import harvest
 from repocatalog.queries.workspace import working_catalog
@@ -105,7 +105,7 @@ def test_without_an_index_one_search_parses_only_its_own_pages(spark, long_log,
 
 @pytest.mark.parametrize("max_lookups", [2, 16])
 def test_looking_pages_up_follows_offsets_and_cycles(spark, tmp_path, monkeypatch, max_lookups):
-    monkeypatch.setattr(paging, "MAX_LOOKUPS", max_lookups)
+    monkeypatch.setattr(reach, "MAX_LOOKUPS", max_lookups)
     urls = [f"x:s?start={start}" for start in range(5)]
     pages = [capture(n, url, result_page(1, 2)) for n, url in enumerate(urls[:-1])]
     pages += [capture(4, urls[4], result_page(next_url=urls[1]))]
