@@ -37,6 +37,8 @@ _OPTIONS = {
     "--cache": {"required": True, "help": "folder of the page cache"},
     "--data": {"required": True, "help": "folder of the input tables, as <table>.parquet"},
     "--index": {"help": "folder of a listing index to walk from; `index` keeps it current"},
+    "--page-files": {"help": "folder of <id>.html files, opened by name for uncached items"},
+    "--split-large": {"action": "store_true", "help": "also split files that have too many rows"},
     "--retain-hours": {"type": float, "default": 24, "help": "how long readers may take"},
     "--every": {"help": "look for new files at this interval, such as '5 minutes'; else once"},
     "--base-url": {"default": DEFAULT_SITE.base_url, "help": "address of the repository site"},
@@ -107,7 +109,7 @@ def _sweep(spark: SparkSession, options: Options) -> DataFrame:
 def _load(spark: SparkSession, options: Options) -> None:
     """Pass two for the given items, or else for all pending ones."""
     captures = read_table(spark, options.data, tables.ITEM_PAGES)
-    job = (captures, options.catalog, options.cache, _site(options))
+    job = (captures, options.catalog, options.cache, _site(options), options.page_files)
     if options.ids or options.urls:
         request = (0, options.ids, options.urls)
         load.reload_items(spark.createDataFrame([request], tables.LOAD_REQUESTS.schema), *job)
@@ -155,7 +157,8 @@ def _repair(spark: SparkSession, options: Options) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
     """Rewrite the tables that many changes have scattered."""
-    return compaction.compact_tables(spark, _existing(spark, options.folder).folder).summary
+    folder = _existing(spark, options.folder).folder
+    return compaction.compact_tables(spark, folder, options.split_large).summary
 
 
 def _list_expired(spark: SparkSession, options: Options) -> None:
@@ -202,14 +205,14 @@ _COMMANDS = {
     "follow": (_follow, "job", "folder", "--data", "--every", "--retain-hours", *_SITE),
     "search": (_search, "--data", "--catalog", "--index", *_SEARCH, *_SITE),
     "sweep": (_sweep, "--data", "--catalog", "--index", *_YEARS, *_SITE, "--output"),
-    "load": (_load, "--data", "--catalog", "--cache", "--ids", "--urls", *_SITE),
+    "load": (_load, "--data", "--catalog", "--cache", "--page-files", "--ids", "--urls", *_SITE),
     "refresh": (_refresh, "--data", "--catalog", "--cache", "--index", *_YEARS, *_SITE, "--output"),
     "import-pages": (_import_pages, "folder", "--cache"),
     "rebuild": (_rebuild, "--catalog", "--cache", *_SITE),
     "merge-people": (_merge_people, "--catalog", "--output"),
     "merge": (_merge, "folder", "--catalog"),
     "repair": (_repair, "--data", "--catalog", "--cache", *_SITE, "--output"),
-    "compact": (_compact, "folder", "--output"),
+    "compact": (_compact, "folder", "--split-large", "--output"),
     "list-expired": (_list_expired, "folder", "--retain-hours"),
     "publish": (_publish, "folder", "--catalog"),
     "export": (_export, "folder", "--catalog"),

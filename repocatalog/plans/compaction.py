@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.runtime.session import run_together
+from repocatalog.sources.layout import n_files_for
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import Table
 
@@ -32,24 +33,31 @@ class Compaction:
     summary: DataFrame
 
 
-def compact_tables(spark: SparkSession, folder: str) -> Compaction:
+def compact_tables(spark: SparkSession, folder: str, split_large: bool = False) -> Compaction:
     """Rewrite each scattered table in a folder as few files, without the rows that were replaced.
 
     No two files of a table then overlap in their keys: they hold disjoint ranges of item ids, or
     disjoint hash buckets of pages, people or keywords. Adopted files are copied into that layout.
     The new files are read back and published only if every table has its former rows; otherwise
     this raises `RuntimeError`. Earlier files stay for their readers, until they expire.
+
+    No table gains files unless `split_large` is set. Files with over twice the rows that fill one,
+    as in a table adopted from a single file, are then split too, by as many tasks as files result.
     """
     change = open_store(spark, folder).begin()
-    figures = run_together(spark, *(partial(_compact, change, t) for t in change.base.tables))
+    jobs = (partial(_compact, change, table, split_large) for table in change.base.tables)
+    figures = run_together(spark, *jobs)
     return Compaction(change.commit(), spark.createDataFrame(figures, _SUMMARY))
 
 
-def _compact(change: Change, table: Table) -> tuple:
+def _compact(change: Change, table: Table, split_large: bool) -> tuple:
     rows = change.base.read(table)
     before = after = measure_content(rows)
-    if not change.base.is_clustered(table):
-        change.cluster(table, rows, before.n_rows, max_files=max(before.n_files - 1, 1))
+    n_filled = n_files_for(table, before.n_rows)
+    is_split = split_large and n_filled > 2 * max(before.n_files, 1)
+    if is_split or not change.base.is_clustered(table):
+        max_files = n_filled if is_split else max(before.n_files - 1, 1)
+        change.cluster(table, rows, before.n_rows, max_files)
         after = measure_content(change.read(table))
     if (before.n_rows, before.checksum) != (after.n_rows, after.checksum):
         raise RuntimeError(f"Compacting would change the rows of {table.name}.")

@@ -24,6 +24,7 @@ from repocatalog.runtime.session import run_together
 from repocatalog.site_profile import DEFAULT_SITE, Site
 from repocatalog.sources.catalog import MISSING_PAGES, open_catalog
 from repocatalog.sources.page_cache import add_first_captures, cached_pages
+from repocatalog.sources.page_files import add_item_files
 from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import (
     KEYWORDS,
@@ -84,24 +85,33 @@ class PreparedLoad:
 
 
 def load_pending_items(
-    captures: DataFrame, catalog_folder: str, cache_folder: str, site: Site = DEFAULT_SITE
+    captures: DataFrame,
+    catalog_folder: str,
+    cache_folder: str,
+    site: Site = DEFAULT_SITE,
+    page_files: str | None = None,
 ) -> LoadReport:
     """Load every listed thesis that has no metadata yet.
 
-    An item is read from the page cache, or else from its first capture, which then joins the
-    cache. Items without a page stay pending and are listed in the table `missing_pages`.
+    An item is read from the page cache, else from its `<id>.html` in a folder of `page_files`, else
+    from its first capture; the page then joins the cache. Items without a page stay pending and
+    are listed in the table `missing_pages`.
     """
-    with prepare_pending_load(captures, catalog_folder, cache_folder, site) as prepared:
+    with prepare_pending_load(captures, catalog_folder, cache_folder, site, page_files) as prepared:
         return prepared.run()
 
 
 def prepare_pending_load(
-    captures: DataFrame, catalog_folder: str, cache_folder: str, site: Site = DEFAULT_SITE
+    captures: DataFrame,
+    catalog_folder: str,
+    cache_folder: str,
+    site: Site = DEFAULT_SITE,
+    page_files: str | None = None,
 ) -> AbstractContextManager[PreparedLoad]:
     """Do the reading and parsing of `load_pending_items`, and none of its writes."""
     catalog = open_catalog(captures.sparkSession, catalog_folder)
     work = pending_items(catalog.read(THESIS), catalog.read(THESIS_METADATA))
-    return prepare_work_list(catalog.begin(), work, captures, cache_folder, site)
+    return prepare_work_list(catalog.begin(), work, captures, cache_folder, site, page_files)
 
 
 def reload_items(
@@ -110,14 +120,15 @@ def reload_items(
     catalog_folder: str,
     cache_folder: str,
     site: Site = DEFAULT_SITE,
+    page_files: str | None = None,
 ) -> LoadReport:
     """Replace the metadata and links of the items that requests name by `ids` or `urls`.
 
     The items need not be listed in `thesis`. People and keywords that lose their links stay.
     """
-    catalog = open_catalog(captures.sparkSession, catalog_folder)
+    change = open_catalog(captures.sparkSession, catalog_folder).begin()
     work = requested_items(requests, site)
-    with prepare_work_list(catalog.begin(), work, captures, cache_folder, site) as prepared:
+    with prepare_work_list(change, work, captures, cache_folder, site, page_files) as prepared:
         return prepared.run()
 
 
@@ -195,7 +206,12 @@ def _keywords_of(change: Change, records: DataFrame) -> tuple[DataFrame, DataFra
 
 @contextmanager
 def prepare_work_list(
-    change: Change, work: DataFrame, captures: DataFrame, cache_folder: str, site: Site
+    change: Change,
+    work: DataFrame,
+    captures: DataFrame,
+    cache_folder: str,
+    site: Site,
+    page_files: str | None = None,
 ) -> Iterator[PreparedLoad]:
     """Plan the writes that load a work list as part of a change.
 
@@ -208,7 +224,8 @@ def prepare_work_list(
         raise ValueError("The page cache needs a folder of its own, apart from the catalog.")
     saved = checkpoint(work)
     work, wanted = saved.rows, Keys(saved.rows, "thesis_id", saved.n_rows)
-    n_cached = add_first_captures(cache, captures, wanted)
+    n_cached = add_item_files(cache, wanted, page_files) if page_files else 0
+    n_cached += add_first_captures(cache, captures, wanted)
 
     def publish_cache() -> int:
         cache.commit()

@@ -30,6 +30,10 @@ class Folder:
         """The absolute location with special characters escaped, for libraries other than Spark."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the location."""
+        return self._file_system.isDirectory(self._path)
+
     def create(self) -> None:
         """Make the folder. Raises `FileExistsError` rather than mix with what is there."""
         if self._file_system.exists(self._path):

@@ -1,19 +1,30 @@
-"""Folders with one `<id>.html` file per item page, as single-machine fetchers keep them."""
+"""Folders with one file per page, as single-machine fetchers keep them.
+
+An item's file is named `<id>.html`, and that of any URL by its `store_key`. A job that knows what
+it wants therefore has its tasks open those files by name, and the folder is never listed.
+"""
 
 import logging
+import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from repocatalog.functions import urls
-from repocatalog.functions.sql import matches, named
+from repocatalog.functions.sql import Sql, matches, named
 from repocatalog.operators.balance import spread
+from repocatalog.operators.captures import IS_USABLE
+from repocatalog.operators.prefilter import Keys
 from repocatalog.runtime.folders import Folder
+from repocatalog.runtime.scratch import Checkpoint
 from repocatalog.site_profile import DEFAULT_SITE, Site
-from repocatalog.sources.page_cache import pages_in_files
-from repocatalog.sources.tables import Table
+from repocatalog.sources.page_cache import ADDED_PAGES, pages_in_files, uncached_items
+from repocatalog.sources.store import Change
+from repocatalog.sources.tables import PAGES_PER_FILE, Table
+from repocatalog.sources.url_store import STORED_PAGES, unstored_urls
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +32,14 @@ IMPORTED_PAGES = Table("imported_pages", "thesis_id bigint, url string, html str
 
 # Spark counts every file as 4 MB at least, which makes a task of just 32 small ones.
 _SPLITS_PER_TASK = 128
+# A task opens this many files at a time, since each is mostly a wait on a remote file system.
+_FILES_AT_A_TIME = 16
+_FILES_WORTH_A_TASK = 500
 
 # A name that stays inside the folder, is not hidden, and that Hadoop can list.
 _PLAIN_NAME = r"^(?!\.)[^/\\:\p{Cntrl}]+\z"
+_IS_PLAIN = f"{matches('file_name', _PLAIN_NAME)} AND octet_length(file_name) <= 255"
+_HTML = "make_valid_utf8(CAST(content AS string)) AS html"
 
 
 def write_page_files(files: DataFrame, folder: str) -> int:
@@ -44,10 +60,9 @@ def write_page_files(files: DataFrame, folder: str) -> int:
                     file.write(html.encode())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    is_plain = f"{matches('file_name', _PLAIN_NAME)} AND octet_length(file_name) <= 255"
-    if n_skipped := files.where(f"({is_plain}) IS NOT TRUE").count():
+    if n_skipped := files.where(f"({_IS_PLAIN}) IS NOT TRUE").count():
         log.warning("Leaving out %d files whose names are not plain file names", n_skipped)
-    contents = files.where(is_plain).selectExpr("file_name", "coalesce(html, '') AS html")
+    contents = files.where(_IS_PLAIN).selectExpr("file_name", "coalesce(html, '') AS html")
     counts = spread(contents).mapInArrow(write_batches, "n_files bigint")
     return counts.selectExpr("coalesce(sum(n_files), 0)").first()[0]
 
@@ -55,9 +70,7 @@ def write_page_files(files: DataFrame, folder: str) -> int:
 def read_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per page file: `thesis_id`, `url` and the whole `html`. Strays are skipped."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(str(folder))
-    files = files.selectExpr(
-        "_metadata.file_name", "make_valid_utf8(CAST(content AS string)) AS html"
-    )
+    files = files.selectExpr("_metadata.file_name", _HTML)
     n_tasks = max(
         spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK
     )
@@ -65,6 +78,70 @@ def read_page_files(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE)
     return pages_in_files(files.coalesce(n_tasks)).selectExpr("thesis_id", *url, "html")
 
 
+def open_page_files(wanted: Checkpoint, file_name: Sql, folder: str) -> DataFrame:
+    """The wanted rows whose file holds a page, each with its whole `html`.
+
+    Rows whose file is absent, empty or a folder, or whose `file_name` is not a plain one, are left
+    out. Invalid UTF-8 is replaced. A missing `folder` or an unreadable file is an error, so that
+    pages out of reach do not pass for pages never fetched.
+    """
+    spark = wanted.rows.sparkSession
+    source = Folder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(source.location)
+    uri = source.uri
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+
+        def content_of(name: str) -> bytes | None:
+            try:
+                with file_system.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    return file.readall()
+            except OSError:
+                of_folder, of_file = file_system.get_file_info([root, f"{root}/{name}"])
+                if of_folder.type != FileType.Directory or of_file.is_file:
+                    raise
+                return None
+
+        with ThreadPoolExecutor(_FILES_AT_A_TIME) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_A_TIME):
+                    rows = batch.slice(start, _FILES_AT_A_TIME)
+                    contents = list(pool.map(content_of, rows["file_name"].to_pylist()))
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+
+    # Spark would size the tasks by the names, which are tiny beside the pages.
+    cores = spark.sparkContext.defaultParallelism
+    n_busy = min(cores, wanted.n_rows // _FILES_WORTH_A_TASK + 1)
+    n_tasks = max(math.ceil(wanted.n_rows / PAGES_PER_FILE), n_busy)
+    names = wanted.rows.selectExpr("*", *named(file_name=file_name)).where(_IS_PLAIN)
+    schema = names.selectExpr("*", "binary(NULL) AS content").schema
+    files = names.repartition(n_tasks).mapInArrow(read_batches, schema)
+    return files.selectExpr(*wanted.rows.columns, _HTML).where(IS_USABLE)
+
+
+def add_item_files(cache: Change, items: Keys, folder: str) -> int:
+    """Copy the files of some distinct items into a page cache, and count them.
+
+    The files of items that the cache holds are not opened, so a file is read once at most.
+    """
+    uncached = uncached_items(cache, items)
+    pages = open_page_files(uncached, urls.page_file_name("thesis_id"), folder)
+    return cache.append(ADDED_PAGES, pages.selectExpr("*", "NULL AS page_id"), uncached.n_rows)
+
+
+def add_url_files(store: Change, wanted: DataFrame, folder: str) -> int:
+    """As `add_item_files`, for a store by URL and rows with a `url`, which may repeat.
+
+    Listing such a folder would not do, since a file's name does not tell its URL.
+    """
+    unstored, store_key = unstored_urls(store, wanted), urls.store_key("url")
+    pages = open_page_files(unstored, store_key, folder)
+    keyed = pages.selectExpr("*", *named(store_key=store_key, page_id="NULL"))
+    return store.append(STORED_PAGES, keyed, unstored.n_rows)
+
+
 def import_page_files(
     spark: SparkSession, folder: str, destination: str, site: Site = DEFAULT_SITE
 ) -> DataFrame:

@@ -14,8 +14,8 @@ from repocatalog.operators.balance import join_summary
 from repocatalog.operators.captures import IS_USABLE, first_captures
 from repocatalog.operators.late_reads import candidate_captures
 from repocatalog.operators.prefilter import Keys
-from repocatalog.runtime.scratch import checkpoint
-from repocatalog.sources.store import Snapshot, open_store
+from repocatalog.runtime.scratch import Checkpoint, checkpoint
+from repocatalog.sources.store import Change, Snapshot, open_store
 from repocatalog.sources.tables import PAGES_PER_FILE, Table
 
 STORED_PAGES = Table(
@@ -45,9 +45,7 @@ def serve_requests(captures: DataFrame, folder: str) -> Serving:
     change = open_store(captures.sparkSession, folder).begin()
     order = [column for column in ("fetched_at", "kind", "page_id") if column in captures.columns]
     turn = f"struct({', '.join(order)})"
-    asked = captures.select("url").distinct()
-    stored = change.read(STORED_PAGES, _keys_of(asked))
-    unstored = checkpoint(asked.join(stored, "url", "left_anti"))
+    unstored = unstored_urls(change, captures)
     candidates = candidate_captures(captures, unstored, "url", order)
     absent = first_captures(candidates, "url", order).join(unstored.rows, "url", "left_semi")
     change.append(STORED_PAGES, absent.selectExpr("*", *_STORE_KEY), unstored.n_rows)
@@ -63,6 +61,12 @@ def serve_requests(captures: DataFrame, folder: str) -> Serving:
     return Serving(change.commit(), outcomes)
 
 
+def unstored_urls(store: Snapshot | Change, wanted: DataFrame) -> Checkpoint:
+    """Each `url` of the wanted rows that has no page in the store."""
+    asked = wanted.select("url").distinct()
+    return checkpoint(asked.join(store.read(STORED_PAGES, _keys_of(asked)), "url", "left_anti"))
+
+
 def update_url_store(captures: DataFrame, folder: str) -> Snapshot:
     """Store the first usable capture of every URL that has no page yet."""
     return serve_requests(captures, folder).store
