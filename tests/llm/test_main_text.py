@@ -27,7 +27,7 @@ DECLARED = """<div>{menu}</div><div class=z>{stray}</div>
     <article><header><h1>{title}</h1></header>{paragraphs}<p>{notice}</article>{comments}"""
 
 
-def site(layout, host, n_pages, first_id=0):
+def site(layout, host, n_pages, first_id=0, n_adverts=5):
     """The rows of a host's pages, and the article of each."""
     draw, rows, articles = random.Random(host), [], {}
     fixed = {part: prose(host + part, 12) for part in ("menu", "notice", "footer")}
@@ -39,7 +39,7 @@ def site(layout, host, n_pages, first_id=0):
         html = layout.format(
             title=title,
             paragraphs="".join(f"<p>{escape(line)}</p>" for line in body),
-            advert=prose(f"advert {draw.randrange(5)}", 15),
+            advert=prose(f"advert {draw.randrange(n_adverts)}", 15),
             comments="".join(f"<div class=k>{comment}</div>" for comment in comments),
             stray=prose(f"stray {n}", 10),
             number=n,
@@ -89,6 +89,23 @@ def test_repeats_alone_find_the_article_in_whole_hosts_and_in_shards(spark, shar
     assert texts_of(spark, rows, shard_bytes=shard_bytes) == articles
 
 
+def test_adverts_that_repeat_only_across_shards_go(spark, as_if_large):
+    rows, articles = site(NESTED, "large.test", 3000, n_adverts=2000)
+    pages, texts = site(NESTED, "small.test", 25, len(rows))
+    assert texts_of(spark, rows + pages) == articles | texts
+
+
+def test_what_repeats_only_on_copies_or_other_hosts_stays(spark):
+    layout = "<div class=b><h1>{}</h1><div class=d><p>{}<div class=e>{}</div></div></div>"
+    rows, articles = [], {}
+    for host in ("one.test", "two.test"):
+        for n in [*range(200)] * 3:
+            lines = [prose(f"{host} {n}", 5), prose(f"{n} {host}", 60), prose(f"caption {n}", 15)]
+            articles[len(rows)] = "\n".join(lines)
+            rows.append((len(rows), f"https://{host}/{n}", layout.format(*lines)))
+    assert texts_of(spark, rows, shard_bytes=50_000) == articles
+
+
 def test_two_pages_show_a_template_but_only_on_their_own_host(spark):
     rows, articles = site(FLAT, "one.test", 2)
     assert texts_of(spark, rows) == articles
@@ -147,7 +164,7 @@ def test_awkward_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "https://a.test/", None)]])
+@pytest.mark.parametrize("rows", [[(1, "https://a.test/", None)] * n for n in (0, 1, 1000)])
 def test_no_text_at_all(spark, rows):
     found = records_of(extract_main_text(frame_of(spark, PAGES, rows)))
     assert [(row["text"], row["n_chars"]) for row in found] == [("", 0)] * len(rows)
