@@ -9,9 +9,10 @@ import pytest
 from repocatalog.analytics import related
 from repocatalog.analytics.keywords import keyword_cooccurrence
 from repocatalog.operators import graphs, ordering
-from repocatalog.operators.balance import join_in_tiles, join_summary
+from repocatalog.operators.balance import input_bytes, join_in_tiles, join_summary
 from repocatalog.operators.ordering import number_rows
 from repocatalog.operators.prefilter import prefilter
+from repocatalog.runtime.scratch import checkpoint
 from repocatalog.sources import tables
 from tests.model import networks
 from tests.model.harvest import one_page_on
@@ -124,6 +125,22 @@ def test_paging_through_long_chains_that_merge_and_loop(check, draw):
     check("walk_listing_pages", {tables.LISTING_PAGES: pages, tables.SEARCHES: searches})
 
 
+def test_a_harvest_reaches_the_end_of_a_long_chain(check):
+    urls = [f"https://repo.test/s?q=&start={n}" for n in range(1101)]
+    pages = [capture(n, urls[n], result_page(n + 1, next_url=urls[n + 1])) for n in range(1100)]
+    searches = [(1, None, None, 1, urls[0], True)]
+    check("harvest_searches", {tables.LISTING_PAGES: pages, tables.SEARCHES: searches})
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    rows = spark.range(100)
+    for _ in range(6):
+        rows = checkpoint(rows.join(rows, "id")).rows
+        assert input_bytes(rows) < 2**63
+    assert rows_of(rows) == [(n,) for n in range(100)]
+    assert input_bytes(checkpoint(spark.range(100)).rows) == input_bytes(spark.range(100))
+
+
 @pytest.mark.parametrize("run_lengths", [[1, 2, 3], [1, 90, 200]])
 def test_versions_of_a_polled_item_span_slices(check, draw, run_lengths):
     contents = [page for _ in range(200) for page in draw.choice("abc") * draw.choice(run_lengths)]
