@@ -3,6 +3,9 @@
 Every keyword starts as an area of its own. In turn, each thesis joins the area that most of its
 keywords are in, and each keyword the area that most of its theses are in. Votes travel along the
 links only, so no pairs of keywords are formed.
+
+All joins are merge joins. The areas change with every vote, so a broadcast would gather a row per
+keyword or thesis on one machine as many times as there are votes.
 """
 
 import logging
@@ -25,19 +28,16 @@ def keyword_communities(keywords: DataFrame, thesis_keywords: DataFrame) -> Data
 
     Voting goes on until the areas are what they have been before: at a fixed point or in a cycle.
     """
-    known = keywords.selectExpr("id AS keyword_id", "keyword")
+    known = keywords.selectExpr("id AS keyword_id", "keyword").hint("merge")
     links = checkpoint(thesis_keywords.join(known, "keyword_id", "left_semi")).rows
     state = "bit_xor(xxhash64(keyword_id, area))"
     areas, earlier = checkpoint(_own_areas(links), state=state), []
     while areas.measures["state"] not in earlier:
         earlier.append(areas.measures["state"])
-        of_theses = _elect(links.join(areas.lookup, "keyword_id"), "thesis_id")
-        of_keywords = _elect(join_summary(links, of_theses, "thesis_id"), "keyword_id")
-        moved = of_keywords.drop("weight").join(areas.lookup.drop("area", "pull"), "keyword_id")
-        areas = checkpoint(moved, state=state)
+        areas = checkpoint(_vote(links, areas.rows.hint("merge")), state=state)
     period = len(earlier) - earlier.index(areas.measures["state"])
     log.info("Subject areas repeat with period %d after %d votes", period, len(earlier))
-    return _name_areas(areas.lookup.join(known, "keyword_id"))
+    return _name_areas(areas.rows.join(known, "keyword_id"))
 
 
 def _own_areas(links: DataFrame) -> DataFrame:
@@ -54,6 +54,13 @@ def _own_areas(links: DataFrame) -> DataFrame:
     )
 
 
+def _vote(links: DataFrame, areas: DataFrame) -> DataFrame:
+    """The keywords' areas after the theses and then the keywords have voted once."""
+    of_theses = _elect(links.join(areas, "keyword_id"), "thesis_id").hint("merge")
+    of_keywords = _elect(join_summary(links, of_theses, "thesis_id"), "keyword_id")
+    return of_keywords.drop("weight").join(areas.drop("area", "pull"), "keyword_id")
+
+
 def _elect(votes: DataFrame, voter: str) -> DataFrame:
     """The area with the most weight per voter; ties go to the area of the more used keyword."""
     tallies = votes.groupBy(voter, "area", "pull").agg(*columns(votes="sum(weight)"))
@@ -65,7 +72,7 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
 def _name_areas(members: DataFrame) -> DataFrame:
     leader = "max_by(struct(keyword_id, keyword), struct(weight * n_theses, ~keyword_id))"
     names = members.groupBy("area").agg(*columns(leader=leader, community_size="count(*)"))
-    return join_summary(members, names, "area").selectExpr(
+    return join_summary(members, names.hint("merge"), "area").selectExpr(
         "keyword_id",
         "keyword",
         "n_theses",

@@ -10,7 +10,7 @@ from repocatalog.analytics import classifiers, communities, suggestions, topics
 from repocatalog.queries import subjects
 from repocatalog.sources.tables import KEYWORDS, THESIS_KEYWORDS, THESIS_METADATA, THESIS_PEOPLE
 from tests.model.dataset import Dataset, grouped
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, rows_of, write_data_dir
 
 
 def purity(pairs):
@@ -138,6 +138,20 @@ def test_an_area_spreads_along_a_chain_for_as_long_as_it_takes(spark, caplog):
     assert period == 1 and n_votes > 10
 
 
+def test_votes_on_subject_areas_send_no_rows_through_a_broadcast(spark, tmp_path, work_of):
+    draw = random.Random(2)
+    links = [(n, 10 * (n % 4) + k, 0) for n in range(200) for k in draw.sample(range(10), 4)]
+    keywords = [(n, f"k{n}", f"k{n}") for n in range(40)]
+    folder = write_data_dir(tmp_path, {KEYWORDS: keywords, THESIS_KEYWORDS: links})
+    work = work_of(
+        lambda: rows_of(subjects.keyword_communities(spark, folder), "community_id", "keyword_id")
+    )
+    areas = grouped(work.result)
+    assert sorted(areas.values()) == [list(range(n, n + 10)) for n in range(0, 40, 10)]
+    assert work.rows_from("Broadcast") == 0
+    assert work.rows_from("SortMergeJoin") > len(links)
+
+
 def test_subject_areas_follow_the_faculties(spark, data_dir):
     data = Dataset(data_dir)
     found = subjects.keyword_communities(spark, data_dir)
