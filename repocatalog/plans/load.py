@@ -34,6 +34,7 @@ from repocatalog.sources.tables import (
     THESIS_KEYWORDS,
     THESIS_METADATA,
     THESIS_PEOPLE,
+    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ PEOPLE_COLUMNS = ("author_mentions", "advisor_mentions")
 KEYWORD_COLUMNS = ("keywords",)
 ALL_COLUMNS = (*RECORD_FIELDS, *PEOPLE_COLUMNS, *KEYWORD_COLUMNS)
 
+_ITEM = ("thesis_id", "item_seq")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -163,20 +166,23 @@ def prepare_load(
 
 def add_people(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Add the records' unseen people and return their number."""
-    _, unseen = _people_of(change, records)
+    mentions = person_mentions(records, "item_seq")
+    unseen = _people_of(change, mentions, change.read(PEOPLE, mentions))
     return change.append(PEOPLE, unseen, items and items.n_keys)
 
 
 def add_keywords(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Add the records' unseen keywords and return their number."""
-    _, unseen = _keywords_of(change, records)
+    mentions = keyword_mentions(records, "item_seq")
+    unseen = _keywords_of(change, mentions, change.read(KEYWORDS, mentions))
     return change.append(KEYWORDS, unseen, items and items.n_keys)
 
 
 def replace_people(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their people, and only those. Returns the number of new people."""
-    stored, unseen = _people_of(change, records)
-    links = entities.link_people(person_mentions(records, "thesis_id"), stored.union(unseen))
+    mentions, stored = _look_up(change, PEOPLE, person_mentions(records, *_ITEM))
+    unseen = checkpoint(_people_of(change, mentions, stored)).rows
+    links = entities.link_people(mentions, stored.union(unseen))
     add = partial(change.append, PEOPLE, unseen, items and items.n_keys)
     relink = partial(change.replace, THESIS_PEOPLE, items or records, links)
     return run_together(records.sparkSession, add, relink)[0]
@@ -184,24 +190,32 @@ def replace_people(change: Change, records: DataFrame, items: Keys | None = None
 
 def replace_keywords(change: Change, records: DataFrame, items: Keys | None = None) -> int:
     """Link the records' items to their keywords, and only those. Returns the number of new ones."""
-    stored, unseen = _keywords_of(change, records)
-    links = entities.link_keywords(keyword_mentions(records, "thesis_id"), stored.union(unseen))
+    mentions, stored = _look_up(change, KEYWORDS, keyword_mentions(records, *_ITEM))
+    unseen = checkpoint(_keywords_of(change, mentions, stored)).rows
+    links = entities.link_keywords(mentions, stored.union(unseen))
     add = partial(change.append, KEYWORDS, unseen, items and items.n_keys)
     relink = partial(change.replace, THESIS_KEYWORDS, items or records, links)
     return run_together(records.sparkSession, add, relink)[0]
 
 
-def _people_of(change: Change, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored people, among them all that the records mention, and the unseen ones, numbered."""
-    mentions = person_mentions(records, "item_seq")
-    stored = change.read(PEOPLE, mentions)
-    return stored, entities.unseen_people(mentions, stored, change.read_last_ids(PEOPLE))
+def _look_up(change: Change, entries: Table, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mentions, and stored entries among which are all that they name.
 
+    Both are saved, since numbering the unseen entries and linking the items each need them.
+    """
+    saved = checkpoint(mentions, n_names=f"approx_count_distinct({entries.lookup})")
+    # The estimate only chooses how the scan is narrowed; every way finds all the names.
+    names = Keys(saved.rows, entries.lookup, saved.measures["n_names"])
+    return saved.rows, checkpoint(change.read(entries, names)).rows
 
-def _keywords_of(change: Change, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    mentions = keyword_mentions(records, "item_seq")
-    stored = change.read(KEYWORDS, mentions)
-    return stored, entities.unseen_keywords(mentions, stored, change.read_last_ids(KEYWORDS))
+
+def _people_of(change: Change, mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The mentioned people who are not among the stored ones, numbered."""
+    return entities.unseen_people(mentions, stored, change.read_last_ids(PEOPLE))
+
+
+def _keywords_of(change: Change, mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    return entities.unseen_keywords(mentions, stored, change.read_last_ids(KEYWORDS))
 
 
 @contextmanager
@@ -248,6 +262,8 @@ def prepare_work_list(
 
 def _list_missing(change: Change, missing: DataFrame) -> int:
     """Put the items into `missing_pages` unless they are there, and count them all."""
-    unlisted = missing.join(change.base.read(MISSING_PAGES, missing), "thesis_id", "left_anti")
+    saved = checkpoint(missing)
+    listed = change.base.read(MISSING_PAGES, Keys(saved.rows, "thesis_id", saved.n_rows))
+    unlisted = saved.rows.join(listed, "thesis_id", "left_anti")
     change.append(MISSING_PAGES, unlisted.hint("rebalance"))
-    return missing.count()
+    return saved.n_rows
