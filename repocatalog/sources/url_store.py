serve_from_url_store: reuse each run's results

Symptom: Each run read the log's pages again to learn which request it had just stored, and worked out the asked URLs and all outcomes again whenever it narrowed a read of the store.
Evidence: On 0.005 GB the query read 96,046 rows in 24 Parquet scans, with 36 exchanges and 13.0 MB shuffled; the largest task took 50.9 MB.
Fix: Write the request's time and kind beside each stored page and read those columns back instead of the log's pages. Save the asked URLs and the rows to answer once. Readers of STORED_PAGES get the same four columns.
Effect: at 1 GB of input CPU 782 -> 485 s, shuffle 2.82 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.13 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2227 -> 1324 s, shuffle 16.70 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 19.55 -> 12.70 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 532 -> 532 MB; with hot keys, at 1 GB of input CPU 767 -> 490 s, shuffle 2.82 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.13 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,14 +4,15 @@ Like the page cache, which goes by item id, it is a folder of stored tables. Pag
 buckets and in order of their key (see `layout`), so serving some URLs reads few of the others.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from repocatalog.functions import urls
-from repocatalog.functions.sql import Sql, columns, named
+from repocatalog.functions.sql import Sql, named
 from repocatalog.operators.balance import join_summary
-from repocatalog.operators.captures import IS_USABLE, first_captures
+from repocatalog.operators.captures import first_captures
+from repocatalog.operators.file_pruning import count_files
 from repocatalog.operators.late_reads import candidate_captures
 from repocatalog.operators.prefilter import Keys
 from repocatalog.runtime.scratch import Checkpoint, checkpoint
@@ -24,6 +25,10 @@ STORED_PAGES = Table(
     lookup="store_key",
     file_rows=PAGES_PER_FILE,
 )
+# The files also say which request brought each page, which spares a second pass over a log's pages.
+_WITH_REQUEST = replace(
+    STORED_PAGES, schema=f"{STORED_PAGES.schema}, fetched_at timestamp, kind string"
+)
 
 _STORE_KEY = named(store_key=urls.store_key("url"))
 
@@ -48,9 +53,12 @@ def serve_requests(captures: DataFrame, folder: str) -> Serving:
     unstored = unstored_urls(change, captures)
     candidates = candidate_captures(captures, unstored, "url", order)
     absent = first_captures(candidates, "url", order).join(unstored.rows, "url", "left_semi")
-    change.append(STORED_PAGES, absent.selectExpr("*", *_STORE_KEY), unstored.n_rows)
+    no_kind = [] if "kind" in order else ["NULL AS kind"]
+    change.append(_WITH_REQUEST, absent.selectExpr("*", *_STORE_KEY, *no_kind), unstored.n_rows)
+    store = change.commit()
 
-    firsts = candidates.where(IS_USABLE).groupBy("url").agg(*columns(first_usable=f"min({turn})"))
+    added = store.read_added(_WITH_REQUEST, change.base)
+    firsts = added.selectExpr("url", *named(first_usable=turn)).hint("merge")
     news = unstored.rows.selectExpr("url", "true AS is_new").join(firsts, "url", "left")
     outcome = f"""CASE
         WHEN is_new IS NULL OR {turn} > first_usable THEN 'hit'
@@ -58,13 +66,14 @@ def serve_requests(captures: DataFrame, folder: str) -> Serving:
         ELSE 'failed' END"""
     requests = join_summary(captures.select("url", *order).distinct(), news, "url", "left")
     outcomes = requests.selectExpr(*order[1:], "url", *_STORE_KEY, *named(outcome=outcome))
-    return Serving(change.commit(), outcomes)
+    return Serving(store, outcomes)
 
 
 def unstored_urls(store: Snapshot | Change, wanted: DataFrame) -> Checkpoint:
     """Each `url` of the wanted rows that has no page in the store."""
-    asked = wanted.select("url").distinct()
-    return checkpoint(asked.join(store.read(STORED_PAGES, _keys_of(asked)), "url", "left_anti"))
+    asked = checkpoint(wanted.select("url").distinct())
+    stored = store.read(STORED_PAGES, _keys_of(asked.rows, asked.n_rows))
+    return checkpoint(asked.rows.join(stored, "url", "left_anti")) if count_files(stored) else asked
 
 
 def update_url_store(captures: DataFrame, folder: str) -> Snapshot:
@@ -76,11 +85,14 @@ def attach_stored_pages(wanted: DataFrame, store: Snapshot, *content: Sql) -> Da
     """Add the stored `html`, or else expressions over it, to rows that have a `url`.
 
     They are null where no page is stored. Expressions are evaluated before the shuffle, and after
-    the pages of other URLs have been left out.
+    the pages of other URLs have been left out. The rows are saved, since both steps need them.
     """
-    pages = store.read(STORED_PAGES, _keys_of(wanted)).selectExpr("url", *(content or ["html"]))
-    return wanted.join(pages.hint("merge"), "url", "left")
+    saved = checkpoint(wanted, n_urls="approx_count_distinct(url)")
+    # The estimate only chooses how the scan is narrowed; every way finds all the pages.
+    keys = _keys_of(saved.rows, saved.measures["n_urls"])
+    pages = store.read(STORED_PAGES, keys).selectExpr("url", *(content or ["html"]))
+    return saved.rows.join(pages.hint("merge"), "url", "left")
 
 
-def _keys_of(rows: DataFrame) -> Keys:
-    return Keys(rows, urls.store_key("url"))
+def _keys_of(rows: DataFrame, n_urls: int) -> Keys:
+    return Keys(rows, urls.store_key("url"), n_urls)

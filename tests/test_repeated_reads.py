@@ -1,6 +1,9 @@
 """Jobs read what they need once, and give the same rows for it. All pages are made up."""
 
+from collections import Counter
+
 from repocatalog.plans import load
+from repocatalog.sources import url_store
 from repocatalog.sources.catalog import MISSING_PAGES, adopt_into_catalog, open_catalog
 from repocatalog.sources.tables import (
     ITEM_PAGES,
@@ -37,3 +40,55 @@ def test_a_load_splits_its_records_and_looks_up_their_names_once(spark, tmp_path
         assert loaded.rows_read(f"/{table.name}.parquet", table.lookup) == len(stored)
         # One more scan finds the largest id.
         assert loaded.rows_read(f"/{table.name}.parquet") == 2 * len(stored)
+
+
+def requests_in(spark, location, rows):
+    log = frame_of(spark, "kind string, page_id bigint, url string, second int, html string", rows)
+    timed = log.selectExpr("* EXCEPT (second)", "timestamp_seconds(second) AS fetched_at")
+    timed.coalesce(1).write.parquet(str(location))
+    return spark.read.parquet(str(location))
+
+
+def answers_to(requests, folder):
+    serving = url_store.serve_requests(requests, folder)
+    answered = url_store.attach_stored_pages(serving.outcomes, serving.store)
+    return Counter(map(tuple, answered.select("kind", "page_id", "outcome", "html").collect()))
+
+
+def test_serving_reads_the_pages_of_a_log_once(spark, tmp_path, work_of):
+    rows = [
+        ("item", 1, "a", 1, ""),
+        ("item", 1, "a", 2, "first"),
+        ("item", 1, "a", 2, "first"),
+        ("listing", 1, "a", 2, "second"),
+        ("item", 2, "b", 1, None),
+        ("item", 3, None, 1, "no URL"),
+        (None, 8, "c", None, "no time"),
+        ("item", 4, "c", 1, "later"),
+        ("item", None, "e", 1, "no id"),
+        ("item", 9, "e", 2, "with id"),
+    ]
+    requests, folder = requests_in(spark, tmp_path / "requests", rows), tmp_path / "store"
+
+    served = work_of(lambda: answers_to(requests, folder))
+    assert served.result == {
+        ("item", 1, "failed", "first"): 1,
+        ("item", 1, "stored", "first"): 1,
+        ("listing", 1, "hit", "first"): 1,
+        ("item", 2, "failed", None): 1,
+        ("item", 3, "hit", None): 1,
+        (None, 8, "stored", "no time"): 1,
+        ("item", 4, "hit", "no time"): 1,
+        ("item", None, "failed", "with id"): 1,
+        ("item", 9, "stored", "with id"): 1,
+    }
+    assert served.rows_read(tmp_path / "requests", "html") == len(rows)
+
+    rows = [("item", 5, "a", 0, "earlier"), ("item", 6, "b", 3, "now"), ("item", 7, "d", 3, "")]
+    assert answers_to(requests_in(spark, tmp_path / "more", rows), folder) == {
+        ("item", 5, "hit", "first"): 1,
+        ("item", 6, "stored", "now"): 1,
+        ("item", 7, "failed", None): 1,
+    }
+    assert not answers_to(requests.where("page_id < 0"), folder)
+    assert not answers_to(requests.limit(0), folder)
