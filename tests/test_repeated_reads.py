@@ -1,15 +1,20 @@
 """Jobs read what they need once, and give the same rows for it. All pages are made up."""
 
 from collections import Counter
+from datetime import timedelta
 
-from repocatalog.plans import load
+import pyarrow.parquet as pq
+
+from repocatalog.plans import expiry, load
 from repocatalog.sources import url_store
 from repocatalog.sources.catalog import MISSING_PAGES, adopt_into_catalog, open_catalog
+from repocatalog.sources.store import open_store
 from repocatalog.sources.tables import (
     ITEM_PAGES,
     KEYWORDS,
     LOAD_REQUESTS,
     PEOPLE,
+    THESIS,
     THESIS_KEYWORDS,
     THESIS_PEOPLE,
 )
@@ -92,3 +97,30 @@ def test_serving_reads_the_pages_of_a_log_once(spark, tmp_path, work_of):
     }
     assert not answers_to(requests.where("page_id < 0"), folder)
     assert not answers_to(requests.limit(0), folder)
+
+
+def test_disk_usage_scans_only_parts_of_unknown_size(spark, tmp_path, work_of):
+    rows = frame_of(spark, THESIS, [(1, None, "one"), (1, None, "one"), (None, None, None)])
+    for is_committed in (True, True, False):
+        change = open_store(spark, tmp_path).begin()
+        change.create(PEOPLE)
+        change.replace(THESIS, rows, rows)
+        if is_committed:
+            change.commit()
+
+    def counted_and_scanned():
+        usage = work_of(lambda: expiry.disk_usage(spark, tmp_path))
+        n_rows = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+        counts = rows_of(usage.result, "relation", "rows_on_disk")
+        assert counts == [("people", 0), ("thesis", n_rows)]
+        return n_rows, usage.rows_read(tmp_path)
+
+    assert counted_and_scanned() == (11, 4)
+    expiry.expire_files(spark, tmp_path, timedelta(0))
+    assert counted_and_scanned() == (7, 0)
+    change = open_store(spark, tmp_path).begin()
+    change.overwrite(THESIS, rows)
+    change.commit()
+    assert counted_and_scanned() == (10, 0)
+    rows.write.parquet(str(tmp_path / "thesis" / "someone's copy"))
+    assert counted_and_scanned() == (13, 13)
